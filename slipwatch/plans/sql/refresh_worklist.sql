@@ -1,0 +1,3 @@
+SELECT i.*, if(old.interval_id IS NULL, 0, 1) AS status, old.interval_id AS old_interval_id
+FROM merge_intervals i
+LEFT JOIN (SELECT * FROM pull_intervals WHERE pull = 'first year') old USING (user_id, start_ts, stop_ts)

@@ -1,0 +1,4 @@
+SELECT * EXCLUDE (run, fits)
+FROM run_checked_rows
+WHERE fits AND if(order_ts >= DATE '2022-01-01' AND order_ts < DATE '2022-07-01',
+                  run = 'overlap', run IN ('first', 'second'))

@@ -1,0 +1,4 @@
+SELECT x.*, if(early.pull IS NULL, 2, 1) AS load_no
+FROM extract_access_logs x
+LEFT JOIN (SELECT * FROM pulled_rows WHERE pull = 'first year' AND NOT is_bad) early
+    USING (access_time, process_id, access_instant)
