@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipwatch.functions.clock import shift
+from slipwatch.functions.clock import MICROSECOND, shift
 from slipwatch.operators.access import user_actions
 from slipwatch.operators.hot_keys import HotKeys
-from slipwatch.operators.ranges import latest_before, with_trailing_counts
+from slipwatch.operators.ranges import count_between, latest_before, with_trailing_counts
 from slipwatch.operators.sequences import with_previous, with_running
 
 
@@ -17,6 +17,18 @@ def busy_accounts(access_log: DataFrame) -> HotKeys:
     return HotKeys.measure(access_log, ["user_id"], "access_time")
 
 
+def count_window_rows(events: DataFrame, access_log: DataFrame, *shared: str) -> DataFrame:
+    """Add ``access_rows`` in each event's window, and the ``rows_before_order`` among them.
+
+    A row counts if it has the event's user, and agrees with it in any further ``shared`` columns.
+    """
+    hot = HotKeys.measure(access_log, ["user_id", *shared], "access_time")
+    actions = hot.pin(user_actions(access_log).select(*hot.keys, "access_time"))
+    start, end = F.col("window_start"), shift("window_stop", MICROSECOND)
+    spans = {"access_rows": (start, end), "rows_before_order": (start, F.least("order_ts", end))}
+    return count_between(events, actions, hot, "access_time", spans)
+
+
 def with_last_chart(orders: DataFrame, access_log: DataFrame) -> DataFrame:
     """Add the patient and time of the chart that the user last touched before each order."""
     charts = access_log.dropna(subset=["user_id", "patient_id"])

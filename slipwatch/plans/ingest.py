@@ -1,12 +1,11 @@
 """Taking delivery of a site's extracts."""
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipwatch.session import side_by_side
 from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.layouts import SOURCES
 from slipwatch.sources.outputs import Outputs
@@ -23,14 +22,12 @@ def ingest_sources(spark: SparkSession, source: Source, target: str | None = Non
     sources, outputs = Sources.of(spark, source), Outputs(spark, target)
     sources.check()
 
-    @inheritable_thread_target(spark)
     def ingest(name: str) -> DataFrame:
         delivered, copy = sources[name], _staged_copy(outputs, name)
         copy.replace(delivered.distinct())
         return _profile(name, copy.read(), delivered.count())
 
-    with ThreadPoolExecutor(len(SOURCES)) as pool:
-        return reduce(DataFrame.unionByName, pool.map(ingest, SOURCES))
+    return reduce(DataFrame.unionByName, side_by_side(spark, ingest, SOURCES))
 
 
 def staged_sources(spark: SparkSession, target: str) -> Sources:

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipwatch.functions.clock import MICROSECOND, calendar_date, shift
-from slipwatch.operators.access import join_access_intervals, user_actions
+from slipwatch.functions.clock import calendar_date
+from slipwatch.operators.access import join_access_intervals
+from slipwatch.operators.activity import count_window_rows
 from slipwatch.operators.enrichment import log_window
-from slipwatch.operators.hot_keys import HotKeys
 from slipwatch.operators.intervals import merge_event_windows, without_overlap
-from slipwatch.operators.ranges import count_between
 from slipwatch.plans.events import stored_events
 from slipwatch.plans.intervals import pull_intervals
 from slipwatch.plans.search import Search
@@ -39,36 +38,26 @@ def estimate_log_volume(
     )
 
 
+def windowed_events(search: Search) -> DataFrame:
+    """Every detected event with its patient and window, staged for repeated use."""
+    events = log_window(search.events(), search.study).select(
+        "order_id", "user_id", "patient_id", "order_ts", "window_start", "window_stop"
+    )
+    return stage_result(events, "events")
+
+
 def access_rows_per_event(
     spark: SparkSession, source: Source, study: Study = STANDARD
 ) -> DataFrame:
     """Count the access rows in each event's own window, to test the rule of thumb."""
     search = Search(spark, source, study)
-    events = log_window(search.events(), study).select(
-        "order_id", "user_id", "patient_id", "order_ts", "window_start", "window_stop"
-    )
-    events = stage_result(events, "events")
-    actions = user_actions(search.sources["access_log"])
-    actions = stage_result(actions.select("user_id", "patient_id", "access_time"), "actions")
-    start, end = F.col("window_start"), shift("window_stop", MICROSECOND)
-
-    by_user = count_between(
-        events,
-        actions,
-        HotKeys.measure(actions, ["user_id"], "access_time"),
-        "access_time",
-        {"access_rows": (start, end), "rows_before_order": (start, F.least("order_ts", end))},
-    )
-    chart = ["user_id", "patient_id"]
-    by_chart = count_between(
-        events,
-        actions.join(events, chart, "left_semi"),
-        HotKeys.measure(actions, chart, "access_time"),
-        "access_time",
-        {"wrong_patient_rows": (start, end)},
-    )
-    return by_user.select("order_id", "user_id", "access_rows", "rows_before_order").join(
-        by_chart.select("order_id", "wrong_patient_rows"), "order_id"
+    events, log = windowed_events(search), search.sources["access_log"]
+    in_wrong_chart = log.join(events, ["user_id", "patient_id"], "left_semi")
+    by_chart = count_window_rows(events, stage_result(in_wrong_chart, "charts"), "patient_id")
+    return (
+        count_window_rows(events, log)
+        .select("order_id", "user_id", "access_rows", "rows_before_order")
+        .join(by_chart.selectExpr("order_id", "access_rows AS wrong_patient_rows"), "order_id")
     )
 
 

@@ -1,10 +1,15 @@
-"""The Spark session of the command line."""
+"""Starting a Spark session, and running independent jobs on it together."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 DEFAULTS = {
     "spark.app.name": "slipwatch",
     "spark.ui.enabled": "false",
@@ -18,3 +23,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on its settings, not even on its time zone."""
     conf = SparkConf().setAll([*{**DEFAULTS, **(settings or {})}.items()])
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Run a job for each of a few items at once, so that none leaves the cluster idle."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(job), items))

@@ -25,6 +25,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self._path, name))
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self._path, name))
         try:

@@ -1,16 +1,23 @@
 """Working data in the cluster's shared folder, where it outlives any executor.
 
-Nothing is deleted here, because a returned DataFrame may still read it. Each application writes
-under ``slipwatch-<application id>``, which can go once the application has ended.
+A returned DataFrame may still read its working data, so batch jobs leave that in place. Each
+application writes under ``slipwatch-<application id>``, which can go once it has ended.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slipwatch.sources.files import Folder
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, inside ``spark.checkpoint.dir``."""
@@ -24,13 +31,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/slipwatch-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
-def stage_result(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the written result.
+def stage_result(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, and scan the written result in their session or in ``reader``.
 
     This cuts the lineage like ``checkpoint()``. Being Parquet, the result also has a measured
     size for Spark to choose joins by, and each later reader scans only the columns it needs.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
+    _short_lived.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the results staged inside the block when it ends, so a stream leaves none behind."""
+    staged: list[str] = []
+    outer = _short_lived.set(staged)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in staged:
+            Folder(spark, path).remove()
