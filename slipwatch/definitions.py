@@ -20,22 +20,26 @@ def defined_names() -> list[str]:
     return list(_statements())
 
 
-def definition(name: str) -> str:
+def definition(name: str, **replaced: str) -> str:
     """The named result as one statement over the source tables."""
-    return with_definitions(f"SELECT * FROM {name}")
+    return with_definitions(f"SELECT * FROM {name}", **replaced)
 
 
-def with_definitions(statement: str) -> str:
-    """Make a statement stand alone by putting the definitions that it uses in front of it."""
-    uses, waiting = {}, _used_by(statement)
+def with_definitions(statement: str, **replaced: str) -> str:
+    """Make a statement stand alone by putting the definitions that it uses in front of it.
+
+    Keyword arguments give other SQL for a definition, such as other ``search_periods``.
+    """
+    known = {**_statements(), **replaced}
+
+    def used_by(sql: str) -> list[str]:
+        return sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", sql)) & set(known))
+
+    uses, waiting = {}, used_by(statement)
     while waiting:
         name = waiting.pop()
-        uses[name] = _used_by(_statements()[name])
+        uses[name] = used_by(known[name])
         waiting += [used for used in uses[name] if used not in uses]
     ordered = TopologicalSorter(uses).static_order()
-    clauses = ",\n".join(f"{name} AS MATERIALIZED (\n{_statements()[name]})" for name in ordered)
+    clauses = ",\n".join(f"{name} AS MATERIALIZED (\n{known[name]})" for name in ordered)
     return f"WITH {clauses}\nSELECT * FROM (\n{statement}\n)" if uses else statement
-
-
-def _used_by(statement: str) -> list[str]:
-    return sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", statement)) & set(_statements()))

@@ -9,7 +9,7 @@ from slipwatch.functions.clock import MICROSECOND, shift
 from slipwatch.operators.access import user_actions
 from slipwatch.operators.hot_keys import HotKeys
 from slipwatch.operators.ranges import count_between, latest_before, with_trailing_counts
-from slipwatch.operators.sequences import with_previous, with_running
+from slipwatch.operators.sequences import PREVIOUS, with_neighbour, with_running
 
 
 def busy_accounts(access_log: DataFrame) -> HotKeys:
@@ -104,7 +104,8 @@ def transitions(access_log: DataFrame) -> DataFrame:
     order = ["access_time", "access_instant", "metric_id", "patient_id"]
     hot = HotKeys.measure(access_log, keys, "access_time")
     actions = access_log.dropna(subset=["user_id", "metric_id"]).select(*keys, *order).distinct()
-    steps = with_previous(hot.pin(actions), hot, order, ["metric_id", "patient_id"], {"last": ()})
+    fields = ["metric_id", "patient_id"]
+    steps = with_neighbour(hot.pin(actions), hot, PREVIOUS, order, fields, {"last": ()})
     return steps.dropna(subset="last").selectExpr(
         "user_id",
         "access_time",

@@ -5,7 +5,7 @@ never anyone's "next order". No join is hinted: Spark broadcasts a side only if
 allows, and otherwise splits skewed partitions itself.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import wall_clock
@@ -48,8 +48,13 @@ def keep_valid_patients(orders: DataFrame, valid_patients: DataFrame) -> DataFra
 
 
 def logged_once(orders: DataFrame) -> DataFrame:
-    """One row per order. The log delivers some rows again, unchanged."""
-    return orders.dropDuplicates(["order_id"])
+    """One row per order. The log delivers some rows again, unchanged.
+
+    Spark applies the rank filter before the shuffle too, and for rows with text it is faster than
+    ``dropDuplicates``.
+    """
+    copy_no = F.row_number().over(Window.partitionBy("order_id").orderBy("order_id"))
+    return orders.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 
 def join_subtypes(orders: DataFrame, sources: Sources) -> DataFrame:
@@ -130,7 +135,7 @@ def admitted_orders(sources: Sources, study: Study) -> DataFrame:
     shuffle.
     """
     orders = filter_standard_orders(filter_date_range(sources["order_log"], study.period), study)
-    orders = keep_valid_patients(orders.drop("order_mode", "order_desc"), sources["valid_patients"])
+    orders = keep_valid_patients(orders, sources["valid_patients"])
     orders = join_subtypes(logged_once(orders), sources)
     return exclude_background(orders, background_users(sources["user_accounts"], study))
 

@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 from slipwatch.sources.layouts import Layout
 
 
+class Checked(NamedTuple):
+    """Rows that a table can hold, and the others with their ``reason``."""
+
+    storable: DataFrame
+    rejected: DataFrame
+
+
 class _Rule(NamedTuple):
     """One constraint on one column. ``broken`` and ``length`` are SQL expressions."""
 
@@ -42,13 +49,13 @@ def breach_reason(layout: Layout, *further: Column) -> Column:
     return F.nullif(F.concat_ws("; ", F.expr(f"array({messages})"), *further), F.lit(""))
 
 
-def conform_schema(rows: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those that the layout can store and the rest, with their ``reason``.
+def conform_schema(rows: DataFrame, layout: Layout) -> Checked:
+    """Split rows by whether they meet the layout's constraints.
 
     A value is never shortened to fit: a truncated id would name another person.
     """
     fits = conforms(layout)
-    return rows.where(fits), rows.where(~fits).withColumn("reason", breach_reason(layout))
+    return Checked(rows.where(fits), rows.where(~fits).withColumn("reason", breach_reason(layout)))
 
 
 def list_breaches(rows: DataFrame, layout: Layout, *keep: str) -> DataFrame:

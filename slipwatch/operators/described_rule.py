@@ -66,7 +66,7 @@ def described_reorders(orders: DataFrame, study: Study) -> DataFrame:
 
 def _next(column: str, *shared: str) -> Column:
     """The next non-null value. A probe comes after the orders of its own instant."""
-    onward = Window.partitionBy("user_id", BLOCK, *shared).orderBy("at", "is_probe", "order_id")
+    onward = Window.partitionBy(BLOCK, "user_id", *shared).orderBy("at", "is_probe", "order_id")
     return F.expr(f"lead({column}) IGNORE NULLS").over(onward)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import minute_boundaries
 from slipwatch.operators.hot_keys import HotKeys
-from slipwatch.operators.sequences import with_next, with_previous
+from slipwatch.operators.sequences import NEXT, PREVIOUS, with_neighbour
 from slipwatch.study import Study
 
 RULE_INPUT = (
@@ -30,6 +30,8 @@ RULE_INPUT = (
     "retract_ts",
 )
 
+SUCCESSOR_FIELDS = ("order_id", "order_ts", "patient_id")
+
 
 class Lane(NamedTuple):
     """The columns of one lane: its item, and the results that detection adds for it."""
@@ -50,33 +52,34 @@ def busy_users(orders: DataFrame) -> HotKeys:
     return HotKeys.measure(orders, ["user_id"], "order_id", "order_ts")
 
 
-def next_same_item(orders: DataFrame, hot: HotKeys, scope: Sequence[str] = ()) -> DataFrame:
-    """Add each cancelled order's successor per lane: the user's next order of the item, by id."""
-    groups = {lane.successor: [*scope, lane.item] for lane in LANES}
-    orders = with_next(orders, hot, ["order_id"], ["order_id", "order_ts", "patient_id"], groups)
-    cancelled = F.isnotnull("action_code")
-    return orders.withColumns({name: F.when(cancelled, F.col(name)) for name in groups})
-
-
-def next_patient(orders: DataFrame, hot: HotKeys, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``next_patient_id``: the patient of the user's next order of any kind, by time."""
-    orders = with_next(orders, hot, ["order_ts", "order_id"], ["patient_id"], {"next": scope})
-    return orders.withColumn("next_patient_id", F.col("next.patient_id")).drop("next")
+def if_cancelled(orders: DataFrame, *columns: str) -> DataFrame:
+    """Blank the columns for all orders but the cancelled ones, which alone can be events."""
+    return orders.withColumns(
+        {name: F.expr(f"if(action_code IS NULL, NULL, {name})") for name in columns}
+    )
 
 
 def find_successors(orders: DataFrame, hot: HotKeys, scope: Sequence[str] = ()) -> DataFrame:
-    """Add both lanes' successors and the next patient.
+    """Add ``next_patient_id`` to every order, and each lane's successor to the cancelled ones.
 
-    Orders that differ in a ``scope`` column do not see each other, so that many separate searches
-    can run as one.
+    The next patient is that of the user's next order of any kind, by time. A successor is the
+    user's next order of the same item, by id. Orders that differ in a ``scope`` column do not see
+    each other, so that many separate searches can run as one.
     """
-    return next_patient(next_same_item(hot.pin(orders), hot, scope), hot, scope)
+    orders = hot.pin(orders)
+    same_item = {lane.successor: [*scope, lane.item] for lane in LANES}
+    by_id, by_time = ["order_id"], ["order_ts", "order_id"]
+    found = with_neighbour(orders, hot, NEXT, by_id, SUCCESSOR_FIELDS, same_item)
+    found = if_cancelled(found, *same_item)
+    found = with_neighbour(found, hot, NEXT, by_time, ["patient_id"], {"next": scope}, orders)
+    return found.withColumn("next_patient_id", F.col("next.patient_id"))
 
 
 def mark_candidates(orders: DataFrame) -> DataFrame:
     """Add ``is_candidate``: the order has a next patient and a successor in some lane."""
-    successor = F.coalesce(*(lane.successor for lane in LANES))
-    return orders.withColumn("is_candidate", F.isnotnull("next_patient_id") & successor.isNotNull())
+    has_successor = " OR ".join(f"{lane.successor} IS NOT NULL" for lane in LANES)
+    is_candidate = F.expr(f"next_patient_id IS NOT NULL AND ({has_successor})")
+    return orders.withColumn("is_candidate", is_candidate)
 
 
 def share_batch_successors(orders: DataFrame, hot: HotKeys) -> DataFrame:
@@ -99,12 +102,10 @@ def retract_minutes() -> Column:
 
 def lane_gap(lane: Lane) -> Column:
     """Minutes from the cancellation to the lane's reorder, if that looks like a correction."""
-    placed, patient = F.col(f"{lane.reorder}.order_ts"), F.col(f"{lane.reorder}.patient_id")
-    corrects = (
-        (patient == F.col("next_patient_id"))
-        & (patient != F.col("patient_id"))
-        & (placed != F.col("order_ts"))
-        & (placed > F.col("retract_ts"))
+    placed, patient = f"{lane.reorder}.order_ts", f"{lane.reorder}.patient_id"
+    corrects = F.expr(
+        f"{patient} = next_patient_id AND {patient} != patient_id "
+        f"AND {placed} != order_ts AND {placed} > retract_ts"
     )
     return F.when(corrects, minute_boundaries("retract_ts", placed))
 
@@ -159,10 +160,15 @@ def resolve_reorder(judged: DataFrame) -> DataFrame:
     )
 
 
+def find_events(orders: DataFrame, hot: HotKeys, study: Study) -> DataFrame:
+    """The orders that are events. Columns that the rule ignores travel only with cancelled ones."""
+    carried = [name for name in orders.columns if name not in RULE_INPUT]
+    return resolve_reorder(judge_orders(if_cancelled(orders, *carried), hot, study))
+
+
 def previous_order(orders: DataFrame, id_ranges: HotKeys) -> DataFrame:
     """The user, patient and time of the order with the next lower id, whoever placed it."""
     fields = ["user_id", "patient_id", "order_ts"]
     orders = id_ranges.pin(orders.select("order_id", *fields))
-    return with_previous(orders, id_ranges, ["order_id"], fields, {"prev": ()}).selectExpr(
-        "order_id", *(f"prev.{field} AS prev_{field}" for field in fields)
-    )
+    linked = with_neighbour(orders, id_ranges, PREVIOUS, ["order_id"], fields, {"prev": ()})
+    return linked.selectExpr("order_id", *(f"prev.{field} AS prev_{field}" for field in fields))

@@ -9,6 +9,9 @@ from slipwatch.sources.catalog import Sources
 from slipwatch.sources.layouts import DETAIL, EVENTS, MATCHES, REVIEW
 from slipwatch.study import Study
 
+# The event table's two kinds of order, and the specialty of an emergency department.
+PROCEDURE_ORDER = "Procedure Order"
+MEDICATION_ORDER = "Medication Order"
 EMERGENCY_SPECIALTY = "Emergency Medicine"
 
 REVIEW_LABELS = ("enc_type_code", "enc_type", "order_name", "dept_name")
@@ -22,13 +25,13 @@ def subtype_records(sources: Sources) -> DataFrame:
         "biller_id",
         "proc_id AS code",
         "'procedure' AS code_set",
-        "'Procedure Order' AS order_kind",
+        f"'{PROCEDURE_ORDER}' AS order_kind",
     )
     medications = sources["med_orders"].selectExpr(
         *shared,
         "medication_id AS code",
         "'medication' AS code_set",
-        "'Medication Order' AS order_kind",
+        f"'{MEDICATION_ORDER}' AS order_kind",
     )
     return procedures.unionByName(medications, allowMissingColumns=True)
 

@@ -13,6 +13,8 @@ import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +23,12 @@ from slipwatch.sources.scratch import stage_result
 
 SLICE = "_slice"
 
-# A key is hot if it has more rows than one core's share of the table, within these bounds. The
-# session setting replaces that rule by a fixed number of rows.
+# Rows are shared evenly among the cores, within these bounds for one task.
+_FEWEST_TASK_ROWS = 10_000
+_MOST_TASK_ROWS = 1_000_000
+
+# A key is hot if it alone has more rows than a task's share, or than this session setting says.
 HOT_KEY_ROWS = "spark.slipwatch.hotKeyRows"
-_FEWEST_HOT_ROWS = 20_000
-_MOST_COLD_ROWS = 2_000_000
 
 # The sample holds about the product of these three numbers of rows at most.
 _MOST_HOT_KEYS = 4096
@@ -33,9 +36,9 @@ _SLICES_PER_SHARE = 4
 _SAMPLES_PER_SLICE = 32
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    """A hash of the key. A collision merely slices a key that did not need it."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+def _fingerprint(keys: Sequence[str]) -> str:
+    """SQL for a hash of the key. A collision merely slices a key that did not need it."""
+    return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
 def _array(values: Sequence, kind: str) -> Column:
@@ -52,11 +55,14 @@ class HotKeys:
         keys: The columns that the windows are partitioned by; none for one global sequence.
         fingerprints: The hashes of the hot keys.
         cuts: For each ordering column, the ascending values at which a new slice starts.
+        tasks: How many tasks the rows call for. Adaptive execution goes by bytes, and so would
+            give too few to narrow rows that are sorted several times.
     """
 
     keys: tuple[str, ...]
     fingerprints: tuple[int, ...] = ()
     cuts: Mapping[str, Sequence] = field(default_factory=dict)
+    tasks: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], *axes: str) -> HotKeys:
@@ -66,14 +72,16 @@ class HotKeys:
         will be sliced: the raw log will do for anything derived from it.
         """
         spark, total = rows.sparkSession, rows.count()
-        share = total // spark.sparkContext.defaultParallelism
-        usual = min(max(share, _FEWEST_HOT_ROWS if keys else 1), _MOST_COLD_ROWS)
-        limit = max(int(spark.conf.get(HOT_KEY_ROWS, str(usual))), total // _MOST_HOT_KEYS, 1)
+        cores = spark.sparkContext.defaultParallelism
+        waves = max(1, ceil(total / (cores * _MOST_TASK_ROWS)))
+        tasks = min(cores * waves, 1 + total // _FEWEST_TASK_ROWS)
+        share = total // tasks if keys else total // max(tasks, cores)
+        limit = max(int(spark.conf.get(HOT_KEY_ROWS, str(share))), total // _MOST_HOT_KEYS, 1)
         if total <= limit:
-            return cls(tuple(keys))
+            return cls(tuple(keys), tasks=tasks)
 
         fraction = min(1.0, _SLICES_PER_SHARE * _SAMPLES_PER_SLICE / limit)
-        sample = rows.select(_fingerprint(keys), *axes).sample(fraction, seed=0).collect()
+        sample = rows.selectExpr(_fingerprint(keys), *axes).sample(fraction, seed=0).collect()
         sizes = Counter(row[0] for row in sample)
         hot = {fingerprint for fingerprint, size in sizes.items() if size > limit * fraction}
         step = max(1, round(limit * fraction / _SLICES_PER_SHARE))
@@ -81,7 +89,7 @@ class HotKeys:
         for axis in axes:
             values = sorted(row[axis] for row in sample if row[0] in hot and row[axis] is not None)
             cuts[axis] = sorted(set(values[step::step]))
-        return cls(tuple(keys), tuple(sorted(hot)), cuts)
+        return cls(tuple(keys), tuple(sorted(hot)), cuts, tasks)
 
     @property
     def found(self) -> bool:
@@ -92,22 +100,30 @@ class HotKeys:
         """The columns to partition a window by, once ``cut`` has been applied."""
         return [*self.keys, SLICE] if self.found else list(self.keys)
 
+    @cached_property
     def is_hot(self) -> Column:
-        return _fingerprint(self.keys).isin(*self.fingerprints)
+        return F.expr(f"{_fingerprint(self.keys)} IN ({', '.join(map(str, self.fingerprints))})")
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Stage costly rows if any key is hot, since hot keys' rows are read more than once."""
         return stage_result(rows, "sliced") if self.found else rows
 
     def cut(self, rows: DataFrame, axis: str) -> DataFrame:
-        """Number each row's slice along ``axis``. Cold keys and null values are in slice 0."""
+        """Number each row's slice by binary search. Cold keys and null values are in slice 0."""
         if not self.found:
             return rows
-        cuts, is_hot = _array(self.cuts[axis], dict(rows.dtypes)[axis]), self.is_hot()
-        rows = rows.withColumn(SLICE, F.lit(0))
-        # A binary search, one projection per bit so that it stays in generated code.
-        for bit in reversed(range(len(self.cuts[axis]).bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            reached = is_hot & (F.get(cuts, further - 1) <= F.col(axis))
-            rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-        return rows
+        cuts, value = _array(self.cuts[axis], dict(rows.dtypes)[axis]), F.col(axis)
+        strides = [1 << bit for bit in reversed(range(len(self.cuts[axis]).bit_length()))]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.try_element_at(cuts, further) <= value, further).otherwise(passed)
+
+        cuts_passed = F.aggregate(_array(strides, "int"), F.lit(0), advance)
+        return rows.withColumn(SLICE, F.when(self.is_hot, cuts_passed).otherwise(0))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle cut rows once for several windows."""
+        if self.tasks:
+            return rows.repartition(self.tasks, *self.partition)
+        return rows.repartition(*self.partition)

@@ -134,7 +134,7 @@ def with_trailing_counts(
     )
 
     def sequence(*shared: str) -> WindowSpec:
-        return Window.partitionBy(key, BLOCK, *shared).orderBy("_tick")
+        return Window.partitionBy(BLOCK, key, *shared).orderBy("_tick")
 
     def in_view(begins: str, ends: str, window: WindowSpec) -> Column:
         begun = F.count(begins).over(window.rangeBetween(Window.unboundedPreceding, -1))

@@ -7,43 +7,50 @@ hot keys these are plain windows. Results keep the slice column, so that a follo
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipwatch.operators.hot_keys import SLICE, HotKeys
 
+NEXT, PREVIOUS = 1, -1
+
 _RELAY = "_relay"
 
 Aggregate = Callable[[Column | str], Column]
 
 
-def with_next(
+def with_neighbour(
     rows: DataFrame,
     hot: HotKeys,
+    step: int,
     order: Sequence[str],
     fields: Sequence[str],
     groups: Mapping[str, Sequence[str]],
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the ``fields`` of the key's next row by ``order``, as a struct; null for the last.
+    """Add the ``fields`` of the key's ``NEXT`` or ``PREVIOUS`` row by ``order``, as a struct.
 
-    ``groups`` maps the name of each new column to further columns that the next row must share.
-    A row with a null in one of those has no next row.
+    ``groups`` maps the name of each new column to further columns that the neighbour must share.
+    A row with a null in one of those has no neighbour. If ``rows`` merely add columns to a cheaper
+    ``origin``, the relays are taken from that.
     """
-    return _with_neighbour(rows, hot, order, fields, groups, step=1)
-
-
-def with_previous(
-    rows: DataFrame,
-    hot: HotKeys,
-    order: Sequence[str],
-    fields: Sequence[str],
-    groups: Mapping[str, Sequence[str]],
-) -> DataFrame:
-    """As ``with_next``, for the row before."""
-    return _with_neighbour(rows, hot, order, fields, groups, step=-1)
+    origin = rows if origin is None else origin
+    rows = hot.cut(rows, order[0])
+    if hot.found:
+        sliced = hot.cut(origin.where(hot.is_hot), order[0])
+        columns = list(dict.fromkeys([*order, *fields]))
+        relays = [_edge_rows(sliced, hot, shared, columns, step) for shared in groups.values()]
+        rows = _add_relays(rows, relays)
+    if len(groups) > 1:
+        rows = hot.spread(rows)
+    neighbour = F.lead(F.struct(*fields), step)
+    neighbours = {}
+    for name, shared in groups.items():
+        window = Window.partitionBy(*hot.partition, *shared).orderBy(*order)
+        neighbours[name] = F.when(_all_known(shared), neighbour.over(window))
+    rows = rows.withColumns(neighbours)
+    return _drop_relays(rows) if hot.found else rows
 
 
 def with_running(
@@ -73,7 +80,7 @@ def with_running(
         return rows.withColumns(running)
     # A relay has nulls in the ordering columns, which puts it at the head of its slice.
     relays = (
-        rows.where(hot.is_hot())
+        rows.where(hot.is_hot)
         .groupBy(*hot.partition)
         .agg(*(function(name).alias(name) for name, function in functions.items()))
         .withColumns(so_far(hot.keys, [SLICE], own=False))
@@ -81,30 +88,6 @@ def with_running(
     return _drop_relays(_add_relays(rows, [relays]).withColumns(running))
 
 
-def _with_neighbour(
-    rows: DataFrame,
-    hot: HotKeys,
-    order: Sequence[str],
-    fields: Sequence[str],
-    groups: Mapping[str, Sequence[str]],
-    step: int,
-) -> DataFrame:
-    rows = hot.cut(rows, order[0])
-    if hot.found:
-        columns = list(dict.fromkeys([*order, *fields]))
-        relays = [_edge_rows(rows, hot, shared, columns, step) for shared in groups.values()]
-        rows = _add_relays(rows, relays)
-    if len(groups) > 1:
-        rows = rows.repartition(*hot.partition)
-    neighbours = {}
-    for name, shared in groups.items():
-        window = Window.partitionBy(*hot.partition, *shared).orderBy(*order)
-        neighbour = F.lead(F.struct(*fields), step).over(window)
-        neighbours[name] = F.when(_all_known(shared), neighbour)
-    rows = rows.withColumns(neighbours)
-    return _drop_relays(rows) if hot.found else rows
-
-
 def _edge_rows(
     rows: DataFrame, hot: HotKeys, shared: Sequence[str], columns: Sequence[str], step: int
 ) -> DataFrame:
@@ -112,7 +95,7 @@ def _edge_rows(
     edge = F.min if step > 0 else F.max
     slices = Window.partitionBy(*hot.keys, *shared).orderBy(SLICE)
     return (
-        rows.where(hot.is_hot() & _all_known(shared))
+        rows.where(_all_known(shared))
         .groupBy(*hot.partition, *shared)
         .agg(edge(F.struct(*columns)).alias("edge"))
         .select(*hot.keys, *shared, "edge.*", F.lag(SLICE, step).over(slices).alias(SLICE))
@@ -121,7 +104,7 @@ def _edge_rows(
 
 
 def _all_known(columns: Sequence[str]) -> Column:
-    return reduce(and_, map(F.isnotnull, columns), F.lit(True))
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns) or "true")
 
 
 def _add_relays(rows: DataFrame, relays: Sequence[DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from slipwatch.functions.clock import month_start
 from slipwatch.functions.rates import tallies
 from slipwatch.operators import enrichment
 from slipwatch.operators.constraints import conforms
+from slipwatch.operators.detection import resolve_reorder
 from slipwatch.plans.search import MATCH_CONTEXT, Search, as_matches
 from slipwatch.sources.catalog import Source
 from slipwatch.sources.layouts import EVENTS, Layout
@@ -45,7 +46,8 @@ def backfill_monthly_loads(
     search = Search(spark, source, study.over(Period(due[0], first_of_next_month(due[-1]))))
     judged = search.judged_by_month(*MATCH_CONTEXT).where(F.col("month_start").isin(due))
     judged = stage_result(judged, "judged")
-    detail = enrichment.event_detail(as_matches(judged, search.sources), search.sources)
+    matches = as_matches(resolve_reorder(judged), search.sources)
+    detail = enrichment.event_detail(matches, search.sources)
     rows = enrichment.event_rows(detail, search.sources, study)
     rows = stage_result(rows.withColumn("month_start", month_start("order_ts")), "event-rows")
     outcomes = _outcomes(due, judged, rows).collect()

@@ -56,14 +56,14 @@ def apply_late_edits(
         order_edits=sources["order_edits"].unionByName(late_edits),
     )
     orders = cohort.cohort(theirs, study).select(*detection.RULE_INPUT, *MATCH_CONTEXT)
-    judged = detection.judge_orders(orders, detection.busy_users(log), study)
+    events = detection.find_events(orders, detection.busy_users(log), study)
 
     stored = matches.read()
     untouched = stored.join(users, "user_id", "left_anti").select(*stored.columns)
     unchanged = untouched.selectExpr(
         "order_id", "struct(*) AS old", "struct(*) AS new", "'unchanged' AS change_kind"
     )
-    compared = correct_matches(matches, users, as_matches(judged, sources))
+    compared = correct_matches(matches, users, as_matches(events, sources))
     return compared.unionByName(unchanged).selectExpr(
         "order_id",
         "change_kind",

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from slipwatch.operators import enrichment
 from slipwatch.operators.cohort import in_period
-from slipwatch.operators.constraints import conform_schema, conforms
+from slipwatch.operators.constraints import Checked, conform_schema, conforms
 from slipwatch.plans.search import Search
+from slipwatch.session import side_by_side
 from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.layouts import EVENTS
 from slipwatch.sources.outputs import Outputs
@@ -23,27 +24,29 @@ OVERLAPPING_RUNS = (
 )
 
 
-def append_events(rows: DataFrame, outputs: Outputs, load: str | None = None) -> None:
-    """Append the rows that fit the event table, and quarantine the others with the reason.
+def check_events(rows: DataFrame) -> Checked:
+    """Compute enriched events once, and split them by whether the event table can hold them."""
+    return conform_schema(stage_result(rows, "event-rows"), EVENTS)
+
+
+def append_events(events: Checked, outputs: Outputs, load: str | None = None) -> None:
+    """Append the storable events, and quarantine the others with the reason.
 
     The table has no key, so appending the same events again doubles them. Give the ``load`` a
     name to make it safe to repeat.
     """
     load = load or uuid4().hex
-    if outputs.events.has_load(load):
-        return
     outputs.events.create_if_absent()
-    storable, rejected = conform_schema(stage_result(rows, "event-rows"), EVENTS)
     if not outputs.rejected_events.has_load(load):
-        outputs.rejected_events.append(rejected, [load])
-    outputs.events.append(storable, [load])
+        outputs.rejected_events.append(events.rejected, [load])
+    if not outputs.events.has_load(load):
+        outputs.events.append(events.storable, [load])
 
 
-def replace_events(rows: DataFrame, outputs: Outputs, period: Period) -> None:
-    """Put ``rows`` in place of the stored and rejected events ordered in the period."""
-    storable, rejected = conform_schema(stage_result(rows, "event-rows"), EVENTS)
-    outputs.rejected_events.replace_where(in_period(period), rejected)
-    outputs.events.replace_where(in_period(period), storable)
+def replace_events(events: Checked, outputs: Outputs, period: Period) -> None:
+    """Put the events in place of the stored and rejected ones that were ordered in the period."""
+    outputs.rejected_events.replace_where(in_period(period), events.rejected)
+    outputs.events.replace_where(in_period(period), events.storable)
 
 
 def event_detail(spark: SparkSession, source: Source, study: Study = STANDARD) -> DataFrame:
@@ -67,8 +70,8 @@ def join_user_facts(spark: SparkSession, source: Source, study: Study = STANDARD
 
 def build_event_table(spark: SparkSession, source: Source, study: Study = STANDARD) -> DataFrame:
     """Enrich the events to the 31 columns of the event table, before any validation."""
-    detail = event_detail(spark, source, study)
-    return enrichment.event_rows(detail, Sources.of(spark, source), study)
+    sources = Sources.of(spark, source)
+    return enrichment.event_rows(event_detail(spark, sources, study), sources, study)
 
 
 def load_event_table(
@@ -76,17 +79,39 @@ def load_event_table(
 ) -> DataFrame:
     """Detect, enrich, validate and append the period's events; return the table as read back."""
     outputs = Outputs(spark, target)
-    append_events(build_event_table(spark, source, study), outputs)
+    append_events(check_events(build_event_table(spark, source, study)), outputs)
     return outputs.events.read()
 
 
 def stored_events(
     spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
 ) -> DataFrame:
-    """The target's event table or, without a target, the rows that a load would store."""
-    if target:
-        return Outputs(spark, target).events.read()
-    return build_event_table(spark, source, study).where(conforms(EVENTS))
+    """The target's event table, which is loaded first if it does not exist.
+
+    Without a target nothing is stored, and these are the rows that a load would store.
+    """
+    if not target:
+        return build_event_table(spark, source, study).where(conforms(EVENTS))
+    table = Outputs(spark, target).events
+    return table.read() if table.exists() else load_event_table(spark, source, study, target)
+
+
+def reload_period(
+    spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
+) -> DataFrame:
+    """Search the period again and replace just its events, so that none stays doubled or stale."""
+    outputs = Outputs(spark, target)
+    replace_events(check_events(build_event_table(spark, source, study)), outputs, study.period)
+    return outputs.events.read()
+
+
+def search_periods(sources: Sources, study: Study, periods: Sequence[Period]) -> list[Checked]:
+    """The checked events of one search per period. Each search sees only its own orders."""
+
+    def search(period: Period) -> Checked:
+        return check_events(build_event_table(sources.spark, sources, study.over(period)))
+
+    return side_by_side(sources.spark, search, periods)
 
 
 def append_overlapping_runs(
@@ -98,7 +123,8 @@ def append_overlapping_runs(
 ) -> DataFrame:
     """Append one search per period, and count how often each event is stored afterwards."""
     outputs = Outputs(spark, target)
-    _append_runs(source, study, outputs, runs)
+    for events in search_periods(Sources.of(spark, source), study, runs):
+        append_events(events, outputs)
     return (
         outputs.events.read()
         .groupBy(*EVENTS.names)
@@ -106,26 +132,3 @@ def append_overlapping_runs(
         .groupBy("order_id", "order_kind")
         .agg(F.sum("count").alias("stored_rows"), F.count("*").alias("distinct_rows"))
     )
-
-
-def reload_event_period(
-    spark: SparkSession,
-    source: Source,
-    study: Study = STANDARD,
-    target: str | None = None,
-    period: Period = Period(OVERLAPPING_RUNS[1].start, OVERLAPPING_RUNS[0].end),
-) -> DataFrame:
-    """Search one period again and replace just its rows, so that no event stays doubled.
-
-    A target without an event table is first filled by the two overlapping runs.
-    """
-    outputs = Outputs(spark, target)
-    if not outputs.events.exists():
-        _append_runs(source, study, outputs, OVERLAPPING_RUNS)
-    replace_events(build_event_table(spark, source, study.over(period)), outputs, period)
-    return outputs.events.read()
-
-
-def _append_runs(source: Source, study: Study, outputs: Outputs, runs: Sequence[Period]) -> None:
-    for period in runs:
-        append_events(build_event_table(outputs.spark, source, study.over(period)), outputs)

@@ -55,9 +55,12 @@ def masked_event_export(
 def masked_access_export(
     spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
 ) -> DataFrame:
-    """Export the target's access extract, or a new one, without user, patient or encounter ids."""
+    """Export the access extract, pulled first if absent, with no user, patient or encounter id."""
     outputs = Outputs(spark, target)
-    extract = outputs.access.read() if target else extract_access_logs(spark, source, study)
+    if outputs.access.exists():
+        extract = outputs.access.read()
+    else:
+        extract = extract_access_logs(spark, source, study, target)
     return _export(extract, outputs, "access", ACCESS_EXPORT, ("user", "patient"))
 
 

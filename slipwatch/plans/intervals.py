@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import wall_clock
@@ -13,31 +13,16 @@ from slipwatch.operators.intervals import (
     number_intervals,
     uncovered_stretches,
 )
-from slipwatch.operators.worklist import DONE, carry_over, interval_worklist
+from slipwatch.operators.worklist import carry_over
 from slipwatch.plans.events import stored_events
 from slipwatch.plans.search import Search
 from slipwatch.sources.catalog import Source
 from slipwatch.sources.layouts import INTERVALS
 from slipwatch.sources.outputs import Outputs
 from slipwatch.sources.scratch import stage_result
+from slipwatch.sources.table import StoredTable
 from slipwatch.study import STANDARD, Study
 
-# The standard study is pulled a year at a time, so the first pull covers the orders before this.
-FIRST_PULL_END = date(2022, 1, 1)
-
-
-def ordered_before(day: date) -> Column:
-    return F.col("order_ts") < wall_clock(day)
-
-
-def event_windows(
-    spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
-) -> DataFrame:
-    """The stored events' users, order times and windows, staged for repeated use."""
-    events = stored_events(spark, source, study, target)
-    windows = events.select("user_id", "order_ts", "window_start", "window_stop")
-    return stage_result(windows, "windows")
-
 
 def pull_intervals(
     spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
@@ -54,30 +39,26 @@ def merge_intervals(
 
     If the target has intervals already, this raises ``FileExistsError`` and changes nothing.
     """
-    table = Outputs(spark, target).intervals
-    table.create(number_intervals(merge_event_windows(stored_events(spark, source, study, target))))
-    return table.read()
+    outputs = Outputs(spark, target)
+    if outputs.intervals.exists():
+        raise FileExistsError(f"the table {outputs.intervals.path} exists already")
+    events = stored_events(spark, source, study, outputs.folder)
+    outputs.intervals.replace(number_intervals(merge_event_windows(events)))
+    return outputs.intervals.read()
 
 
-def refresh_worklist(
-    spark: SparkSession,
-    source: Source,
-    study: Study = STANDARD,
-    target: str | None = None,
-    pulled_until: date = FIRST_PULL_END,
-) -> DataFrame:
-    """Rebuild the worklist after events were added, keeping the status of unchanged intervals.
+def update_worklist(events: DataFrame, worklist: StoredTable) -> DataFrame:
+    """Replace a worklist by that of ``events``, keeping the outcomes of unchanged intervals."""
+    worklist.replace(carry_over(number_intervals(merge_event_windows(events)), worklist.read()))
+    return worklist.read().select(*INTERVALS.names, "status", "old_interval_id")
 
-    A target that has no worklist yet first gets one in which the events ordered before
-    ``pulled_until`` count as pulled.
-    """
-    table = Outputs(spark, target).worklist
-    windows = event_windows(spark, source, study, target)
-    if not table.exists():
-        pulled = merge_event_windows(windows.where(ordered_before(pulled_until)))
-        table.create(interval_worklist(number_intervals(pulled), DONE))
-    table.replace(carry_over(number_intervals(merge_event_windows(windows)), table.read()))
-    return table.read().select(*INTERVALS.names, "status", "old_interval_id")
+
+def rebuild_worklist(
+    spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
+) -> DataFrame:
+    """Update the worklist from the event table; new and extended intervals become pending."""
+    events = stored_events(spark, source, study, target)
+    return update_worklist(events, Outputs(spark, target).worklist)
 
 
 def unpulled_ranges(
@@ -85,11 +66,11 @@ def unpulled_ranges(
     source: Source,
     study: Study = STANDARD,
     target: str | None = None,
-    pulled_until: date = FIRST_PULL_END,
+    pulled_until: date = date(2022, 1, 1),
 ) -> DataFrame:
     """Find the time that later events need and those before ``pulled_until`` did not cover."""
     events = stored_events(spark, source, study, target)
-    marked = events.withColumn("is_pulled", ordered_before(pulled_until))
+    marked = events.withColumn("is_pulled", F.col("order_ts") < wall_clock(pulled_until))
     return uncovered_stretches(merge_event_windows(marked, "is_pulled"), F.col("is_pulled"))
 
 
@@ -97,10 +78,9 @@ def merge_nested_intervals(
     spark: SparkSession, source: Source, study: Study = STANDARD
 ) -> DataFrame:
     """Find the periods in which each patient had an order standing that was later cancelled."""
-    spans = (
-        Search(spark, source, study)
-        .cohort.where("retract_ts > order_ts")
-        .selectExpr("patient_id", "order_ts AS start_ts", "retract_ts AS stop_ts", "1 AS span_count")
+    standing = Search(spark, source, study).cohort.where("retract_ts > order_ts")
+    spans = standing.selectExpr(
+        "patient_id", "order_ts AS start_ts", "retract_ts AS stop_ts", "1 AS span_count"
     )
     spans = stage_result(spans, "standing-orders")
     return merge_spans(spans, HotKeys.measure(spans, ["patient_id"], "start_ts"))

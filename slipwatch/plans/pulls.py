@@ -4,17 +4,14 @@ Every write here is a merge by key that commits the quarantine before the extrac
 be stopped and repeated without losing or doubling a row.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipwatch.functions.clock import wall_clock
 from slipwatch.operators import access
 from slipwatch.operators.intervals import merge_event_windows, number_intervals
 from slipwatch.operators.worklist import DONE, PENDING, interval_worklist, settle
 from slipwatch.plans.events import stored_events
-from slipwatch.plans.intervals import FIRST_PULL_END, event_windows, ordered_before, pull_intervals
+from slipwatch.plans.intervals import pull_intervals
 from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.layouts import ACCESS, ACCESS_KEY
 from slipwatch.sources.outputs import Outputs
@@ -36,6 +33,20 @@ def store_pull(pulled: DataFrame, extract: StoredTable, quarantine: StoredTable)
     _add_good_rows(pulled, rejected, extract)
 
 
+def add_numbered_load(
+    access_log: DataFrame, events: DataFrame, outputs: Outputs, load_no: int
+) -> DataFrame:
+    """Top up an extract whose rows tell in ``load_no`` which load first stored them.
+
+    Researchers who have the earlier deliveries then need only be sent the rest.
+    """
+    extract = outputs.table("numbered_access", NUMBERED_ACCESS)
+    quarantine = outputs.table("rejected_numbered_access", ACCESS.quarantine())
+    pulled = access.pull_rows(access_log, merge_event_windows(events))
+    store_pull(pulled.withColumn("load_no", F.lit(load_no)), extract, quarantine)
+    return extract.read()
+
+
 def pull_pending(access_log: DataFrame, outputs: Outputs, wave_size: int | None = None) -> None:
     """Pull the worklist's pending intervals, each whole or not at all.
 
@@ -85,31 +96,6 @@ def pull_interval_worklist(
     return outputs.worklist.read().drop("old_interval_id")
 
 
-def top_up_access_extract(
-    spark: SparkSession,
-    source: Source,
-    study: Study = STANDARD,
-    target: str | None = None,
-    pulled_until: date = FIRST_PULL_END,
-) -> DataFrame:
-    """Pull in two numbered loads: what was known before ``pulled_until``, and then all of it.
-
-    ``load_no`` tells which load first stored a row, so that researchers who have the first
-    delivery can be sent only the rest.
-    """
-    outputs = Outputs(spark, target)
-    extract = outputs.table("numbered_access", NUMBERED_ACCESS)
-    quarantine = outputs.table("rejected_numbered_access", ACCESS.quarantine())
-    log = Sources.of(spark, source)["access_log"]
-    windows = event_windows(spark, source, study, target)
-    early_log = log.where(F.col("access_time") < wall_clock(pulled_until))
-    loads = ((early_log, windows.where(ordered_before(pulled_until))), (log, windows))
-    for load_no, (known_log, known_windows) in enumerate(loads, start=1):
-        pulled = access.pull_rows(known_log, merge_event_windows(known_windows))
-        store_pull(pulled.withColumn("load_no", F.lit(load_no)), extract, quarantine)
-    return extract.read()
-
-
 def _pull_wave(
     access_log: DataFrame, outputs: Outputs, worklist: DataFrame, in_wave: Column
 ) -> None:
@@ -119,7 +105,8 @@ def _pull_wave(
     elsewhere = outputs.access.read_near(pulled)
     if not others.isEmpty():
         same_key = access_log.join(pulled, list(ACCESS_KEY), "left_semi")
-        elsewhere = stage_result(elsewhere.unionByName(access.pull_rows(same_key, others)), "rivals")
+        rivals = stage_result(access.pull_rows(same_key, others), "rivals")
+        elsewhere = elsewhere.unionByName(rivals)
     rejected = _quarantine_bad_rows(pulled, elsewhere, outputs.rejected_access)
     settled = stage_result(settle(wave, pulled, rejected), "outcomes")
     loadable = access.join_access_intervals(pulled, settled.where(F.col("status") == DONE))

@@ -62,17 +62,17 @@ class Search:
 
     def events(self, *carry: str) -> DataFrame:
         """The orders that are events, with their reorder and both patients."""
-        return detection.resolve_reorder(self.judged(*carry))
+        return detection.find_events(self.rule_input(*carry), self.busy_users, self.study)
 
     def matches(self, *carry: str) -> DataFrame:
         """The events in the columns of the matches table."""
-        return as_matches(self.judged(*MATCH_CONTEXT, *carry), self.sources, carry)
+        return as_matches(self.events(*MATCH_CONTEXT, *carry), self.sources, carry)
 
 
-def as_matches(judged: DataFrame, sources: Sources, carry: Sequence[str] = ()) -> DataFrame:
-    """Turn judged orders that carry ``MATCH_CONTEXT`` into rows of the matches table."""
-    events = cohort.join_order_context(detection.resolve_reorder(judged), sources)
-    return events.select(*dict.fromkeys([*MATCHES.names, *carry]))
+def as_matches(events: DataFrame, sources: Sources, carry: Sequence[str] = ()) -> DataFrame:
+    """Turn events that carry ``MATCH_CONTEXT`` into rows of the matches table."""
+    columns = dict.fromkeys([*MATCHES.names, *carry])
+    return cohort.join_order_context(events, sources).select(*columns)
 
 
 def _stage_matches(matches: DataFrame, outputs: Outputs) -> DataFrame:
@@ -111,7 +111,7 @@ def order_successors(spark: SparkSession, source: Source, study: Study = STANDAR
     flattened = [
         f"{lane.successor}.{field} AS {lane.successor}_{field.removeprefix('order_')}"
         for lane in detection.LANES
-        for field in ("order_id", "order_ts", "patient_id")
+        for field in detection.SUCCESSOR_FIELDS
     ]
     orders = detection.find_successors(search.rule_input(), search.busy_users)
     return orders.selectExpr("order_id", "user_id", "next_patient_id", *flattened)

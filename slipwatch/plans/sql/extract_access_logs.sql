@@ -1 +1 @@
-SELECT * EXCLUDE (pull, is_bad) FROM pulled_rows WHERE pull = '30' AND NOT is_bad
+SELECT * EXCLUDE (is_bad) FROM screened_rows WHERE NOT is_bad

@@ -1,10 +1,5 @@
--- The rows of the whole pull and of the first year's, and whether the extract refuses them.
-SELECT *, count(*) OVER (PARTITION BY pull, access_time, process_id, access_instant) > 1
-          OR length(process_id) > 254 OR greatest(length(user_id), length(patient_id)) > 18 AS is_bad
-FROM (
-    SELECT DISTINCT pull, access_instant, process_id, access_time, metric_id, a.user_id, patient_id,
-           encounter_id, action_code
-    FROM access_log a
-    JOIN pull_intervals i ON i.user_id = a.user_id AND access_time BETWEEN start_ts AND stop_ts
-    WHERE pull = '30' OR pull = 'first year' AND access_time < DATE '2022-01-01'
-)
+-- The rows that the intervals call for, in the extract's columns.
+SELECT DISTINCT access_instant, process_id, access_time, metric_id, a.user_id, patient_id, encounter_id,
+       action_code
+FROM access_log a
+JOIN merge_intervals i ON i.user_id = a.user_id AND access_time BETWEEN start_ts AND stop_ts

@@ -1,14 +1,4 @@
-SELECT e.*, coalesce(pe.enc_type_code, me.enc_type_code) AS enc_type_code,
-       coalesce(pe.enc_type, me.enc_type) AS enc_type,
-       if(p.order_id IS NOT NULL, 'Procedure', if(m.order_id IS NOT NULL, 'Medication', '???')) AS order_type,
-       coalesce(pn.code_name, mn.code_name) AS order_name,
-       coalesce(pd.dept_name, md.dept_name) AS dept_name
+SELECT e.*, enc_type_code, enc_type, order_type, order_name, dept_name
 FROM detect_retract_reorder e
-LEFT JOIN proc_orders p ON p.order_id = e.order_id
-LEFT JOIN encounter_types pe ON pe.encounter_id = p.encounter_id
-LEFT JOIN code_names pn ON pn.code_set = 'procedure' AND pn.code = p.proc_id
-LEFT JOIN departments pd ON pd.dept_id = p.dept_id
-LEFT JOIN med_orders m ON m.order_id = e.order_id
-LEFT JOIN encounter_types me ON me.encounter_id = m.encounter_id
-LEFT JOIN code_names mn ON mn.code_set = 'medication' AND mn.code = m.medication_id
-LEFT JOIN departments md ON md.dept_id = m.dept_id
+JOIN label_order_type USING (order_id)
+JOIN consolidate_attributes USING (order_id)

@@ -3,10 +3,4 @@ SELECT 'whole' AS run, * FROM admissible_orders WHERE in_period
 UNION ALL
 SELECT strftime(order_ts, 'month %Y-%m'), * FROM admissible_orders WHERE in_period
 UNION ALL
-SELECT run, o.*
-FROM admissible_orders o
-JOIN (VALUES ('first', DATE '2021-01-01', DATE '2022-07-01'),
-             ('second', DATE '2022-01-01', DATE '2023-01-01'),
-             ('overlap', DATE '2022-01-01', DATE '2022-07-01'),
-             ('scheduled', DATE '2022-06-01', DATE '2022-06-30')) periods(run, first_day, end_day)
-  ON o.order_ts >= first_day AND o.order_ts < end_day
+SELECT run, o.* FROM admissible_orders o JOIN search_periods ON order_ts >= first_day AND order_ts < end_day

@@ -7,4 +7,4 @@ UNION ALL SELECT 'rejected_events', count(*), count(DISTINCT user_id)
 UNION ALL SELECT 'intervals', count(*), count(DISTINCT user_id) FROM merge_intervals
 UNION ALL SELECT 'access', count(*), count(DISTINCT user_id) FROM extract_access_logs
 UNION ALL SELECT 'rejected_access', count(*), count(DISTINCT user_id)
-          FROM pulled_rows WHERE pull = '30' AND is_bad
+          FROM screened_rows WHERE is_bad

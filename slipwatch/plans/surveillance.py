@@ -9,7 +9,7 @@ from slipwatch.operators import enrichment
 from slipwatch.operators.access import pull_rows
 from slipwatch.operators.intervals import merge_event_windows, number_intervals
 from slipwatch.operators.worklist import DONE, interval_worklist
-from slipwatch.plans.events import append_events
+from slipwatch.plans.events import append_events, check_events
 from slipwatch.plans.pulls import store_pull
 from slipwatch.plans.search import Search
 from slipwatch.sources.catalog import Source, Sources
@@ -38,7 +38,7 @@ def run_surveillance(
 
     if not outputs.events.has_load(run):
         detail = enrichment.event_detail(outputs.matches.read(), sources)
-        append_events(enrichment.event_rows(detail, sources, study), outputs, run)
+        append_events(check_events(enrichment.event_rows(detail, sources, study)), outputs, run)
 
     if not outputs.intervals.has_load(run):
         merged = merge_event_windows(outputs.events.read())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +42,14 @@ class Sources:
         folder: Holds the tables' files.
         bindings: The tables that the site keeps under names of its own.
         frames: Tables that are already at hand as DataFrames, and are not read at all.
+        checked: Whether to ``check`` each table before its first use.
     """
 
     spark: SparkSession
     folder: str = ""
     bindings: Mapping[str, Binding] = field(default_factory=dict)
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
+    checked: bool = False
 
     def __post_init__(self) -> None:
         if unknown := sorted({*self.bindings, *self.frames} - set(SOURCES)):
@@ -62,8 +65,18 @@ class Sources:
         return replace(self, frames={**self.frames, **frames})
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.frames:
-            return self.frames[name]
+        if name not in self._tables:
+            self._tables[name] = self._scan(name)
+        return self._tables[name]
+
+    @cached_property
+    def _tables(self) -> dict[str, DataFrame]:
+        """Each table's files are listed once, so that all stages of a job see the same ones."""
+        return dict(self.frames)
+
+    def _scan(self, name: str) -> DataFrame:
+        if self.checked:
+            self.check([name])
         binding = self.bindings.get(name, Binding())
         fields = {f"`{binding.site_name(column.name)}`": column for column in SOURCES[name].fields}
         if binding.table:

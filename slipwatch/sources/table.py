@@ -59,12 +59,6 @@ class StoredTable:
         if not self.exists():
             self._commit(_Manifest(), [])
 
-    def create(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
-        """Store ``rows`` as a new table; raise ``FileExistsError`` if there is one."""
-        if self.exists():
-            raise FileExistsError(f"the table {self.path} exists already")
-        self._commit(_Manifest(), [self._write(rows)], loads)
-
     def append(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
         base = self._current()
         self._commit(base, [*base.parts, self._write(rows)], loads)

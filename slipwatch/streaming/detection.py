@@ -53,8 +53,8 @@ def maintain_matches(
         history = admitted.read()
         theirs = history.join(users, "user_id", "left_semi")
         theirs = cohort.join_cancellations(theirs, cancellations.read(), study)
-        judged = detection.judge_orders(theirs, detection.busy_users(history), study)
-        correct_matches(matches, users, as_matches(judged, sources))
+        events = detection.find_events(theirs, detection.busy_users(history), study)
+        correct_matches(matches, users, as_matches(events, sources))
 
     both = orders_and_edits(orders, cohort.cancel_lines(edits, study))
     return each_batch(both, outputs, "live_matches", apply)

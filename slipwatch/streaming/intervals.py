@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from slipwatch.operators.intervals import event_spans, merge_by_hour
-from slipwatch.plans.events import load_event_table
+from slipwatch.plans.events import stored_events
 from slipwatch.sources.catalog import Source
 from slipwatch.sources.layouts import EVENTS, Layout
 from slipwatch.sources.outputs import Outputs
@@ -51,8 +51,7 @@ def stream_merge_intervals(
 ) -> DataFrame:
     """Stream the event table, loading it first if need be, and return the final intervals."""
     outputs = Outputs(spark, target)
-    if not outputs.events.exists():
-        load_event_table(spark, source, study, outputs.folder)
-    events = replay(outputs.events.read(), EVENTS, outputs, "events", batches)
+    history = stored_events(spark, source, study, outputs.folder)
+    events = replay(history, EVENTS, outputs, "events", batches)
     drain(maintain_intervals(events, outputs))
     return live_intervals_table(outputs).read()
