@@ -128,22 +128,27 @@ def join_cancellations(orders: DataFrame, cancellations: DataFrame, study: Study
     return orders.join(marked, "order_id", "left")
 
 
-def admitted_orders(sources: Sources, study: Study) -> DataFrame:
-    """The orders that pass every eligibility test, once each, with their subtype columns.
-
-    The patient test comes first so that removing repeats and all joins on the order id share one
-    shuffle.
-    """
+def screen_log(sources: Sources, study: Study) -> DataFrame:
+    """The orders that pass the tests on the log's own columns, once each."""
     orders = filter_standard_orders(filter_date_range(sources["order_log"], study.period), study)
-    orders = keep_valid_patients(orders, sources["valid_patients"])
-    orders = join_subtypes(logged_once(orders), sources)
-    return exclude_background(orders, background_users(sources["user_accounts"], study))
+    return logged_once(keep_valid_patients(orders, sources["valid_patients"]))
+
+
+def screen_creators(orders: DataFrame, sources: Sources, study: Study) -> DataFrame:
+    """The orders that a person created, with the columns of their subtype records."""
+    background = background_users(sources["user_accounts"], study)
+    return exclude_background(join_subtypes(orders, sources), background)
 
 
 def cohort(sources: Sources, study: Study) -> DataFrame:
-    """The admitted orders with their cancellations: the input of detection."""
+    """The eligible orders with their items and cancellations: the input of detection.
+
+    The patient test comes first and the creator test last, so that everything in between shares
+    one shuffle by order id.
+    """
     cancellations = latest_cancellation(sources["order_edits"], study)
-    return join_cancellations(admitted_orders(sources, study), cancellations, study)
+    orders = join_cancellations(screen_log(sources, study), cancellations, study)
+    return screen_creators(orders, sources, study)
 
 
 def join_role(orders: DataFrame, sources: Sources) -> DataFrame:

@@ -44,7 +44,7 @@ def maintain_matches(
 
     def apply(batch: DataFrame, _: str) -> None:
         delivered = sources.with_frames(order_log=batch.where("is_order").select(*orders.columns))
-        arrived = cohort.admitted_orders(delivered, study)
+        arrived = cohort.screen_creators(cohort.screen_log(delivered, study), sources, study)
         admitted.append(arrived.join(admitted.read_near(batch), "order_id", "left_anti"))
         upsert_cancellations(batch, cancellations, study)
 
