@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slipwatch.jobs import Job, all_jobs
 from slipwatch.plans.ingest import staged_sources
-from slipwatch.session import build_session
+from slipwatch.session import build_session, session_for_state
 from slipwatch.sources.catalog import Binding, Sources
 from slipwatch.sources.layouts import EVENTS, SOURCES
 from slipwatch.sources.outputs import Outputs
@@ -150,9 +150,11 @@ def _run(job: Job, sources: Sources, study: Study, args: argparse.Namespace) ->
 
 def _follow(sources: Sources, study: Study, args: argparse.Namespace) -> None:
     outputs = Outputs(sources.spark, args.target)
+    is_stateful = args.stream in ("alerts", "intervals")
+    spark = session_for_state(sources.spark) if is_stateful else sources.spark
 
     def feed(name: str) -> DataFrame:
-        return read_feed(sources.spark, f"{args.feeds}/{name}", {**SOURCES, "events": EVENTS}[name])
+        return read_feed(spark, f"{args.feeds}/{name}", {**SOURCES, "events": EVENTS}[name])
 
     def both() -> tuple[DataFrame, DataFrame]:
         return feed("order_log"), feed("order_edits")

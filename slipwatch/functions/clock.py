@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
 # Earlier than any record, so that integer division of the distance from it rounds down.

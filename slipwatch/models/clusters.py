@@ -1,5 +1,7 @@
 """Peer groups of users by what they do, for sites whose recorded roles are missing or coarse."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +64,7 @@ def _assign_clusters(profiles: DataFrame, clusters: int, starts: int, seed: int)
         KMeans(k=clusters, predictionCol="cluster_no", maxIter=50, seed=seed + start)
         for start in range(starts)
     ]
-    models = side_by_side(profiles.sparkSession, lambda attempt: attempt.fit(vectors), attempts)
+    fits = [partial(attempt.fit, vectors) for attempt in attempts]
+    models = side_by_side(profiles.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")

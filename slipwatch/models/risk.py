@@ -70,13 +70,10 @@ def order_features(search: Search) -> DataFrame:
 def fit_risk_model(training: DataFrame) -> PipelineModel:
     """A logistic regression on hashed categories, which gives null and unseen ones no weight.
 
-    Orders that are alike are counted first, so the iterations pass over kinds of order only. The
-    penalty is a fixed prior on each weight, and so fades as the orders grow in number.
+    Orders that are alike are counted first, so the iterations pass over kinds of order only.
     """
     features = [name for name in training.columns if name not in _NOT_FEATURES]
     kinds = training.groupBy(*features, F.col("is_event").cast("double").alias("label")).count()
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=1 << 14)
-    regression = LogisticRegression(
-        weightCol="count", regParam=10 / training.count(), standardization=False, tol=1e-5
-    )
-    return Pipeline(stages=[hasher, regression]).fit(kinds)
+    regression = LogisticRegression(weightCol="count", regParam=0.005, tol=1e-4)
+    return Pipeline(stages=[hasher, regression]).fit(stage_result(kinds, "order-kinds"))

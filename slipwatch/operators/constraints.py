@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipwatch.sources.layouts import Layout
+from slipwatch.sources.scratch import stage_result
 
 
 class Checked(NamedTuple):
@@ -77,7 +78,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], kept: Sequence[str]) -> D
     """
     repeated = rows.groupBy(*key).count().where("count > 1").drop("count")
     return (
-        rows.join(repeated, list(key), "left_semi")
+        rows.join(stage_result(repeated, "repeated-keys"), list(key), "left_semi")
         .groupBy(*rows.columns)
         .count()
         .groupBy(*kept)

@@ -52,7 +52,11 @@ def latest_before(
 
     Of several points at one time, the one with the greatest ``fields`` is taken.
     """
-    stacked = hot.pin(_stack(probes, points.select(*hot.keys, at, *fields)))
+    points = points.select(*hot.keys, at, *fields)
+    if hot.found:
+        # No cut in time can part the copies of one row, so they are removed before the sort.
+        points = points.where(~hot.is_hot).union(hot.pin(points.where(hot.is_hot).distinct()))
+    stacked = _stack(hot.pin(probes), points)
     point = F.when(F.col("_is_point"), F.struct(at, *fields))
     found = with_running(stacked, hot, [at, "_is_point"], {"latest": (F.max, point)})
     return found.where("NOT _is_point").select(*probes.columns, "latest")

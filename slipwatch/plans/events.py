@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,7 +112,7 @@ def search_periods(sources: Sources, study: Study, periods: Sequence[Period]) ->
     def search(period: Period) -> Checked:
         return check_events(build_event_table(sources.spark, sources, study.over(period)))
 
-    return side_by_side(sources.spark, search, periods)
+    return side_by_side(sources.spark, *(partial(search, period) for period in periods))
 
 
 def append_overlapping_runs(

@@ -1,6 +1,6 @@
 """Taking delivery of a site's extracts."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ def ingest_sources(spark: SparkSession, source: Source, target: str | None = Non
         copy.replace(delivered.distinct())
         return _profile(name, copy.read(), delivered.count())
 
-    return reduce(DataFrame.unionByName, side_by_side(spark, ingest, SOURCES))
+    profiles = side_by_side(spark, *(partial(ingest, name) for name in SOURCES))
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def staged_sources(spark: SparkSession, target: str) -> Sources:

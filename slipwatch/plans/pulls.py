@@ -28,7 +28,7 @@ def store_pull(pulled: DataFrame, extract: StoredTable, quarantine: StoredTable)
     A stored row stays and a new row is added. Bad rows go to the quarantine with the reason,
     along with any stored row whose key turns out to have another version.
     """
-    pulled = stage_result(pulled, "pulled")
+    pulled = stage_result(pulled, "pulled", extract.spark)
     rejected = _quarantine_bad_rows(pulled, extract.read_near(pulled), quarantine)
     _add_good_rows(pulled, rejected, extract)
 

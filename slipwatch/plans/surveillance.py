@@ -1,7 +1,5 @@
 """The whole study in one restartable run: search, review, event load, merge and pull."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from slipwatch.plans.events import append_events, check_events
 from slipwatch.plans.pulls import store_pull
 from slipwatch.plans.search import Search
 from slipwatch.sources.catalog import Source, Sources
+from slipwatch.sources.literals import literal_rows
 from slipwatch.sources.outputs import Outputs
 from slipwatch.study import STANDARD, Study
 
@@ -64,12 +63,10 @@ def summarize_outputs(outputs: Outputs) -> DataFrame:
         "access": outputs.access,
         "rejected_access": outputs.rejected_access,
     }
-    counts = [
-        table.read().agg(
-            F.lit(name).alias("output_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("user_id").alias("user_count"),
-        )
-        for name, table in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    rows = literal_rows(outputs.spark, "output_name string", zip(tables))
+    for name, table in tables.items():
+        stored = table.read().selectExpr(f"'{name}' AS output_name", "user_id", "true AS is_stored")
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    return rows.groupBy("output_name").agg(
+        F.count("is_stored").alias("row_count"), F.count_distinct("user_id").alias("user_count")
+    )

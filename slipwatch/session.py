@@ -1,13 +1,12 @@
 """Starting a Spark session, and running independent jobs on it together."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULTS = {
@@ -25,9 +24,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
-) -> list[Result]:
-    """Run a job for each of a few items at once, so that none leaves the cluster idle."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(job), items))
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """A copy of the session for stateful streams, with one shuffle partition per core.
+
+    Every partition commits its own state files in every batch, and none is ever coalesced. The
+    many partitions that suit large batch jobs would therefore make each small batch slow.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a few independent jobs at once, so that none leaves the cluster idle."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [pool.submit(inherit(job)) for job in jobs]
+        return [job.result() for job in running]

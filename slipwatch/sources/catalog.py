@@ -88,6 +88,13 @@ class Sources:
             return rows.selectExpr(*(f"{theirs} AS {ours.name}" for theirs, ours in fields.items()))
         return rows
 
+    def plain_path(self, name: str) -> str | None:
+        """Where the table's files are, if they can be read just as they are declared."""
+        binding = self.bindings.get(name, Binding())
+        if name in self.frames or binding.table or binding.columns:
+            return None
+        return self._path(name, binding)
+
     def code_names(self, code_set: str, code: str, name: str) -> DataFrame:
         """One code list, as the two columns ``code`` and ``name``."""
         listed = self["code_names"].where(F.col("code_set") == code_set)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,12 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self._path, name))
 
+    def date_in_name_order(self) -> None:
+        """Give the files rising modification times, the order in which a stream reads them."""
+        names = self.names()
+        for millis, name in enumerate(names, start=int(time.time() * 1000) - len(names)):
+            self._fs.setTimes(self._hadoop_path(self._path, name), millis, -1)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

@@ -59,9 +59,11 @@ class StoredTable:
         if not self.exists():
             self._commit(_Manifest(), [])
 
-    def append(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
-        base = self._current()
-        self._commit(base, [*base.parts, self._write(rows)], loads)
+    def append(self, rows: DataFrame, loads: Iterable[str] = ()) -> DataFrame:
+        """Add ``rows``, and return them as stored."""
+        base, part = self._current(), self._write(rows)
+        self._commit(base, [*base.parts, part], loads)
+        return self._scan([part])
 
     def replace(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
         """Store ``rows`` in place of all earlier rows and loads."""

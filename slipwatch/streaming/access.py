@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slipwatch.functions.clock import HOUR, hour_start, ticks
-from slipwatch.operators.access import join_access_intervals, project_access_columns
+from slipwatch.operators.access import project_access_columns, pull_rows
 from slipwatch.plans.intervals import pull_intervals
 from slipwatch.plans.pulls import store_pull
-from slipwatch.sources.catalog import Source, Sources
+from slipwatch.sources.catalog import Source
 from slipwatch.sources.layouts import SOURCES, Layout
 from slipwatch.sources.outputs import Outputs
 from slipwatch.sources.scratch import stage_result
 from slipwatch.sources.table import StoredTable
-from slipwatch.streaming.feeds import REPLAY_BATCHES, drain, each_batch, replay
+from slipwatch.streaming.feeds import drain, each_batch
+from slipwatch.streaming.replay import BATCHES, Replay
 from slipwatch.study import STANDARD, Study
 
 HOURLY_ACCESS = Layout.of(
@@ -40,12 +41,11 @@ def maintain_extract(
     Keys are checked against the extract and the quarantine, so a conflict is found however many
     batches lie between its versions.
     """
-    return each_batch(
-        join_access_intervals(project_access_columns(access_log), intervals),
-        outputs,
-        "access",
-        lambda pulled, _: store_pull(pulled.distinct(), outputs.access, outputs.rejected_access),
-    )
+
+    def apply(batch: DataFrame, _: str) -> None:
+        store_pull(pull_rows(batch, intervals), outputs.access, outputs.rejected_access)
+
+    return each_batch(project_access_columns(access_log), outputs, "access", apply)
 
 
 def maintain_hourly_access(access_log: DataFrame, outputs: Outputs) -> DataStreamWriter:
@@ -54,9 +54,10 @@ def maintain_hourly_access(access_log: DataFrame, outputs: Outputs) -> DataStrea
     key = ["user_id", "hour_no"]
 
     def apply(batch: DataFrame, _: str) -> None:
-        earlier = seen.read_near(batch).join(batch.select(*key).distinct(), key, "left_semi")
+        arrived = seen.append(batch)
         recounted = (
-            batch.unionByName(earlier)
+            seen.read_near(arrived)
+            .join(stage_result(arrived.select(*key).distinct(), "hours"), key, "left_semi")
             .distinct()
             .groupBy(*key, hour_start("access_time").alias("hour_start"))
             .agg(
@@ -66,7 +67,6 @@ def maintain_hourly_access(access_log: DataFrame, outputs: Outputs) -> DataStrea
         )
         recounted = stage_result(recounted, "hours")
         hours.replace_keys(recounted.select(*key), recounted)
-        seen.append(batch)
 
     rows = access_log.dropna(subset="user_id").withColumn("hour_no", ticks("access_time", HOUR))
     return each_batch(rows, outputs, "hourly_access", apply)
@@ -77,24 +77,19 @@ def stream_access_extract(
     source: Source,
     study: Study = STANDARD,
     target: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Stream the access log against the intervals, and return the extract as finally stored."""
-    outputs = Outputs(spark, target)
+    replay = Replay(spark, source, target, batches)
     intervals = pull_intervals(spark, source, study, target)
-    drain(maintain_extract(_replay_log(source, outputs, batches), intervals, outputs))
-    return outputs.access.read()
+    drain(maintain_extract(replay.table("access_log"), intervals, replay.outputs))
+    return replay.outputs.access.read()
 
 
 def stream_hourly_access(
-    spark: SparkSession, source: Source, target: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: Source, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the access log, and return each user's hourly activity as finally stored."""
-    outputs = Outputs(spark, target)
-    drain(maintain_hourly_access(_replay_log(source, outputs, batches), outputs))
-    return hourly_access_table(outputs).read().drop("hour_no")
-
-
-def _replay_log(source: Source, outputs: Outputs, batches: int) -> DataFrame:
-    history = Sources.of(outputs.spark, source)["access_log"]
-    return replay(history, SOURCES["access_log"], outputs, "access_log", batches)
+    replay = Replay(spark, source, target, batches)
+    drain(maintain_hourly_access(replay.table("access_log"), replay.outputs))
+    return hourly_access_table(replay.outputs).read().drop("hour_no")

@@ -7,20 +7,22 @@ waiting for the watermark, which serves only to forget old rows.
 """
 
 from datetime import timedelta
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slipwatch.functions.clock import DAY, HOUR, as_instant, minute_boundaries, ticks, wall_clock
+from slipwatch.functions.clock import HOUR, as_instant, minute_boundaries, ticks
 from slipwatch.operators import cohort
 from slipwatch.operators.detection import LANES
+from slipwatch.session import session_for_state
 from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.layouts import SOURCES, Layout
 from slipwatch.sources.outputs import Outputs
+from slipwatch.sources.scratch import stage_result
 from slipwatch.sources.table import StoredTable
-from slipwatch.streaming.feeds import REPLAY_BATCHES, drain, each_batch, read_feed
+from slipwatch.streaming.feeds import drain, each_batch
+from slipwatch.streaming.replay import BATCHES, Replay
 from slipwatch.study import STANDARD, Study
 
 ALERTS = Layout.of(
@@ -92,15 +94,16 @@ def raise_alerts(
     """Append one alert per suspected order, naming the earliest reorder known at the time."""
     alerts = alerts_table(outputs)
 
-    def apply(suspects: DataFrame, _: str) -> None:
+    def apply(batch: DataFrame, _: str) -> None:
+        suspects = stage_result(batch, "suspects", outputs.spark)
         if suspects.isEmpty():
             return
         earliest = F.min_by(F.struct("*"), F.struct("reorder_ts", "reorder_id", "retract_ts"))
         unreported = suspects.join(alerts.read_near(suspects), "order_id", "left_anti")
         alerts.append(unreported.groupBy("order_id").agg(earliest.alias("alert")).select("alert.*"))
 
-    suspects = suspected_reorders(orders, edits, sources, study, lateness)
-    return each_batch(suspects, outputs, "alerts", apply)
+    stream = suspected_reorders(orders, edits, sources, study, lateness)
+    return each_batch(stream, outputs, "alerts", apply)
 
 
 def stream_early_alerts(
@@ -108,23 +111,16 @@ def stream_early_alerts(
     source: Source,
     study: Study = STANDARD,
     target: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Deliver the period's orders and edits in time order, and return the alerts they raise."""
-    outputs, sources, period = Outputs(spark, target), Sources.of(spark, source), study.period
-    histories = {
-        "order_log": (cohort.filter_date_range(sources["order_log"], period), F.col("order_ts")),
-        "order_edits": (sources["order_edits"], F.col("edit_ts")),
-    }
-    folders = {name: f"{outputs.folder}/feeds/{name}_by_time" for name in histories}
-    days = [period.start + (period.end - period.start) * part / batches for part in range(batches)]
-    for start, end in pairwise([*days, period.end + DAY]):
-        for name, (rows, time) in histories.items():
-            due = rows.where((time >= wall_clock(start)) & (time < wall_clock(end)))
-            due.write.parquet(folders[name], mode="append")
-        orders, edits = (read_feed(spark, path, SOURCES[name]) for name, path in folders.items())
-        drain(raise_alerts(orders, edits, sources, outputs, study))
-    return alerts_table(outputs).read()
+    replay = Replay(session_for_state(spark), source, target, batches)
+    sources = replay.sources
+    logged = cohort.filter_date_range(sources["order_log"], study.period)
+    orders = replay.copy(logged, SOURCES["order_log"], "orders_by_time", "order_ts")
+    edits = replay.copy(sources["order_edits"], SOURCES["order_edits"], "edits_by_time", "edit_ts")
+    drain(raise_alerts(orders, edits, sources, replay.outputs, study))
+    return alerts_table(replay.outputs).read()
 
 
 def _placed_items(

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from slipwatch.functions.clock import minute_boundaries
 from slipwatch.operators import cohort
-from slipwatch.sources.catalog import Source, Sources
-from slipwatch.sources.layouts import SOURCES, Layout
+from slipwatch.sources.catalog import Source
+from slipwatch.sources.layouts import Layout
 from slipwatch.sources.outputs import Outputs
 from slipwatch.sources.scratch import stage_result
 from slipwatch.sources.table import StoredTable
-from slipwatch.streaming.feeds import REPLAY_BATCHES, drain, each_batch, orders_and_edits, replay
+from slipwatch.streaming.feeds import drain, each_batch, orders_and_edits
+from slipwatch.streaming.replay import BATCHES, Replay
 from slipwatch.study import STANDARD, Study
 
 CANCELLATIONS = Layout.of(
@@ -26,10 +27,11 @@ QUICK_RETRACTIONS = Layout.of(
     skip_by="order_id",
 )
 
-_ORDERS_SEEN = Layout.of(
-    "order_id bigint, user_id string, patient_id string, order_ts timestamp_ntz", skip_by="order_id"
+_ROWS_SEEN = Layout.of(
+    "order_id bigint, is_order boolean, user_id string, patient_id string, "
+    "order_ts timestamp_ntz, line_no int, edit_ts timestamp_ntz",
+    skip_by="order_id",
 )
-_LINES_SEEN = Layout.of("order_id bigint, line_no int, edit_ts timestamp_ntz", skip_by="order_id")
 
 
 def cancellations_table(outputs: Outputs) -> StoredTable:
@@ -40,53 +42,45 @@ def quick_retractions_table(outputs: Outputs) -> StoredTable:
     return outputs.table("quick_retractions", QUICK_RETRACTIONS)
 
 
-def upsert_cancellations(edits: DataFrame, table: StoredTable, study: Study) -> None:
-    """Store each order's highest cancel line, unless the table has one at least as high."""
-    stored = table.read_near(edits).selectExpr("order_id AS stored_id", "line_no AS stored_line")
-    is_outdated = F.expr("order_id = stored_id AND line_no <= stored_line")
-    arrived = cohort.latest_cancellation(edits, study).select(*CANCELLATIONS.names)
-    newer = stage_result(arrived.join(stored, is_outdated, "left_anti"), "cancellations")
-    table.replace_keys(newer.select("order_id"), newer)
-
-
 def maintain_cancellations(
     edits: DataFrame, outputs: Outputs, study: Study = STANDARD
 ) -> DataStreamWriter:
-    """Keep the table of each order's current cancellation up to date."""
+    """Upsert each order's highest cancel line, unless the table has one at least as high."""
     table = cancellations_table(outputs)
-    return each_batch(
-        cohort.cancel_lines(edits, study),
-        outputs,
-        "cancellations",
-        lambda batch, _: upsert_cancellations(batch, table, study),
-    )
+
+    def apply(batch: DataFrame, _: str) -> None:
+        arrived = cohort.latest_cancellation(batch, study).select(*CANCELLATIONS.names)
+        arrived = stage_result(arrived, "cancellations", outputs.spark)
+        stored = table.read_near(arrived).selectExpr("order_id AS stored_id", "line_no AS highest")
+        newer = arrived.join(stored, F.expr("order_id = stored_id AND line_no <= highest"), "anti")
+        table.replace_keys(newer.select("order_id"), newer)
+
+    return each_batch(cohort.cancel_lines(edits, study), outputs, "cancellations", apply)
 
 
 def report_quick_retractions(
     orders: DataFrame, edits: DataFrame, outputs: Outputs, study: Study = STANDARD
 ) -> DataStreamWriter:
     """Append each quick cancel line with its order, once both have arrived in whichever order."""
-    orders_seen = outputs.table("state/quick_retractions/orders", _ORDERS_SEEN)
-    lines_seen = outputs.table("state/quick_retractions/lines", _LINES_SEEN)
+    seen = outputs.table("state/quick_retractions", _ROWS_SEEN)
     reported = quick_retractions_table(outputs)
 
     def apply(batch: DataFrame, _: str) -> None:
-        orders_seen.append(batch.where("is_order").select(*_ORDERS_SEEN.names).distinct())
-        lines_seen.append(batch.where("NOT is_order").select(*_LINES_SEEN.names).distinct())
-        near = F.col("order_id").between(*batch.agg(F.min("order_id"), F.max("order_id")).first())
+        arrived = seen.append(batch.distinct())
+        known = seen.read_near(arrived)
         pairs = (
-            lines_seen.read()
-            .where(near)
-            .join(batch, "order_id", "left_semi")
-            .join(orders_seen.read(), "order_id")
+            known.where("NOT is_order")
+            .select("order_id", "line_no", "edit_ts")
+            .join(arrived, "order_id", "left_semi")
+            .join(known.where("is_order").drop("line_no", "edit_ts"), "order_id")
             .withColumn("retract_period", minute_boundaries("order_ts", "edit_ts"))
             .where(F.col("retract_period") <= study.retract_limit)
+            .join(reported.read_near(arrived), ["order_id", "line_no"], "left_anti")
         )
-        earlier = reported.read().where(near)
-        reported.append(pairs.join(earlier, ["order_id", "line_no"], "left_anti").distinct())
+        reported.append(pairs.distinct())
 
-    both = orders_and_edits(orders.select(*_ORDERS_SEEN.names), cohort.cancel_lines(edits, study))
-    return each_batch(both, outputs, "quick_retractions", apply)
+    both = orders_and_edits(orders, cohort.cancel_lines(edits, study))
+    return each_batch(both.select(*_ROWS_SEEN.names), outputs, "quick_retractions", apply)
 
 
 def stream_latest_cancellation(
@@ -94,13 +88,12 @@ def stream_latest_cancellation(
     source: Source,
     study: Study = STANDARD,
     target: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Stream the edit history, and return each order's cancellation as finally stored."""
-    outputs, history = Outputs(spark, target), Sources.of(spark, source)["order_edits"]
-    edits = replay(history, SOURCES["order_edits"], outputs, "order_edits", batches)
-    drain(maintain_cancellations(edits, outputs, study))
-    return cancellations_table(outputs).read()
+    replay = Replay(spark, source, target, batches)
+    drain(maintain_cancellations(replay.table("order_edits"), replay.outputs, study))
+    return cancellations_table(replay.outputs).read()
 
 
 def stream_quick_retractions(
@@ -108,13 +101,10 @@ def stream_quick_retractions(
     source: Source,
     study: Study = STANDARD,
     target: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Stream orders and edits, and return every cancel line that came within the limit."""
-    outputs, sources = Outputs(spark, target), Sources.of(spark, source)
-    orders, edits = (
-        replay(sources[name], SOURCES[name], outputs, name, batches)
-        for name in ("order_log", "order_edits")
-    )
-    drain(report_quick_retractions(orders, edits, outputs, study))
-    return quick_retractions_table(outputs).read()
+    replay = Replay(spark, source, target, batches)
+    orders, edits = replay.table("order_log"), replay.table("order_edits")
+    drain(report_quick_retractions(orders, edits, replay.outputs, study))
+    return quick_retractions_table(replay.outputs).read()

@@ -9,20 +9,21 @@ from slipwatch.operators import cohort, detection
 from slipwatch.plans.corrections import correct_matches
 from slipwatch.plans.search import as_matches
 from slipwatch.sources.catalog import Source, Sources
-from slipwatch.sources.layouts import MATCHES, SOURCES, Layout
+from slipwatch.sources.layouts import MATCHES, Layout
 from slipwatch.sources.outputs import Outputs
 from slipwatch.sources.scratch import stage_result
 from slipwatch.sources.table import StoredTable
-from slipwatch.streaming.cancellations import CANCELLATIONS, upsert_cancellations
-from slipwatch.streaming.feeds import REPLAY_BATCHES, drain, each_batch, orders_and_edits, replay
+from slipwatch.streaming.feeds import drain, each_batch, orders_and_edits
+from slipwatch.streaming.replay import BATCHES, Replay
 from slipwatch.study import STANDARD, Study
 
-_ADMITTED = Layout.of(
+_ORDERS = Layout.of(
     "order_id bigint, order_ts timestamp_ntz, user_id string, patient_id string, "
     "dispensable_id bigint, proc_id bigint, provider_id string, encounter_id bigint, "
     "session_key string",
     skip_by="order_id",
 )
+_ROWS_SEEN = _ORDERS.plus("is_order boolean, line_no int, action_code int, edit_ts timestamp_ntz")
 
 
 def live_matches_table(outputs: Outputs) -> StoredTable:
@@ -38,40 +39,39 @@ def maintain_matches(
     replace an old one, so no watermark would be exact. But an event depends on its own user's
     orders only. Each batch therefore searches again just the users that it concerns.
     """
-    admitted = outputs.table("state/live_matches/orders", _ADMITTED)
-    cancellations = outputs.table("state/live_matches/cancellations", CANCELLATIONS)
-    matches = live_matches_table(outputs)
+    seen, matches = outputs.table("state/live_matches", _ROWS_SEEN), live_matches_table(outputs)
 
     def apply(batch: DataFrame, _: str) -> None:
-        delivered = sources.with_frames(order_log=batch.where("is_order").select(*orders.columns))
-        arrived = cohort.screen_creators(cohort.screen_log(delivered, study), sources, study)
-        admitted.append(arrived.join(admitted.read_near(batch), "order_id", "left_anti"))
-        upsert_cancellations(batch, cancellations, study)
+        now = sources.with_frames(order_log=batch.where("is_order").select(*orders.columns))
+        eligible = cohort.screen_creators(cohort.screen_log(now, study), now, study)
+        lines = batch.where("NOT is_order").select(*edits.columns)
+        arrived = seen.append(orders_and_edits(eligible, lines))
 
-        concerned = admitted.read_near(batch).join(batch, "order_id", "left_semi")
+        concerned = seen.read_near(arrived).where("is_order").join(arrived, "order_id", "left_semi")
         users = stage_result(concerned.select("user_id").distinct(), "users")
-        history = admitted.read()
-        theirs = history.join(users, "user_id", "left_semi")
-        theirs = cohort.join_cancellations(theirs, cancellations.read(), study)
-        events = detection.find_events(theirs, detection.busy_users(history), study)
-        correct_matches(matches, users, as_matches(events, sources))
+        events = _search_again(seen.read(), users, study)
+        correct_matches(matches, users, as_matches(events, now))
 
     both = orders_and_edits(orders, cohort.cancel_lines(edits, study))
     return each_batch(both, outputs, "live_matches", apply)
 
 
+def _search_again(seen: DataFrame, users: DataFrame, study: Study) -> DataFrame:
+    orders = seen.where("is_order").select(*_ORDERS.names)
+    theirs = cohort.logged_once(orders.join(users, "user_id", "left_semi"))
+    theirs = cohort.join_cancellations(theirs, cohort.latest_cancellation(seen, study), study)
+    return detection.find_events(theirs, detection.busy_users(orders), study)
+
+
 def stream_detect_retract_reorder(
     spark: SparkSession,
     source: Source,
     study: Study = STANDARD,
     target: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Stream orders and edits through the live search, and return the events as finally stored."""
-    outputs, sources = Outputs(spark, target), Sources.of(spark, source)
-    orders, edits = (
-        replay(sources[name], SOURCES[name], outputs, name, batches)
-        for name in ("order_log", "order_edits")
-    )
-    drain(maintain_matches(orders, edits, sources, outputs, study))
-    return live_matches_table(outputs).read()
+    replay = Replay(spark, source, target, batches)
+    orders, edits = replay.table("order_log"), replay.table("order_edits")
+    drain(maintain_matches(orders, edits, replay.sources, replay.outputs, study))
+    return live_matches_table(replay.outputs).read()

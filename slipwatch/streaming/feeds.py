@@ -5,18 +5,14 @@ than in the state store. That history has no bound, and a table holds it without
 """
 
 from collections.abc import Callable
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from slipwatch.sources.files import Folder
 from slipwatch.sources.layouts import Layout
 from slipwatch.sources.outputs import Outputs
-from slipwatch.sources.scratch import short_lived_stages, stage_result
-
-REPLAY_BATCHES = 3
+from slipwatch.sources.scratch import short_lived_stages
 
 
 def read_feed(
@@ -29,20 +25,6 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, layout: Layout, outputs: Outputs, name: str, batches: int) -> DataFrame:
-    """Stream a stored table in about ``batches`` batches, to run a streaming job on history.
-
-    The rows are copied to the target's feed of that name once, so that a restart finds the same
-    files again.
-    """
-    spark, path = outputs.spark, f"{outputs.folder}/feeds/{name}"
-    folder = Folder(spark, path)
-    if not folder.holds("_SUCCESS"):
-        per_file = ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", per_file).parquet(path, mode="append")
-    return read_feed(spark, path, layout, ceil(len(folder.names()) / batches))
-
-
 def orders_and_edits(orders: DataFrame, edits: DataFrame) -> DataFrame:
     """Both feeds as one stream, so that one query sees both and commits their progress together."""
     return orders.withColumn("is_order", F.lit(True)).unionByName(
@@ -55,13 +37,13 @@ def each_batch(
 ) -> DataStreamWriter:
     """A writer that calls ``apply(rows, load)`` per batch, with its checkpoint in the target.
 
-    A stopped batch is repeated with the same rows and the same ``load`` name. The rows are staged,
-    so ``apply`` can read them often and with adaptive execution, which stateful queries turn off.
+    A stopped batch is repeated with the same rows and the same ``load`` name. ``apply`` should
+    write the rows once and go on from what it wrote. Whatever it stages is removed afterwards.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with short_lived_stages(outputs.spark):
-            apply(stage_result(batch, "batch", outputs.spark), f"{name} batch {batch_id}")
+            apply(batch, f"{name} batch {batch_id}")
 
     checkpoint = f"{outputs.folder}/checkpoints/{name}"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)

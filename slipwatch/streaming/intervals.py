@@ -5,11 +5,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from slipwatch.operators.intervals import event_spans, merge_by_hour
 from slipwatch.plans.events import stored_events
+from slipwatch.session import session_for_state
 from slipwatch.sources.catalog import Source
 from slipwatch.sources.layouts import EVENTS, Layout
 from slipwatch.sources.outputs import Outputs
+from slipwatch.sources.scratch import stage_result
 from slipwatch.sources.table import StoredTable
-from slipwatch.streaming.feeds import REPLAY_BATCHES, drain, each_batch, replay
+from slipwatch.streaming.feeds import drain, each_batch
+from slipwatch.streaming.replay import BATCHES, Replay
 from slipwatch.study import STANDARD, Study
 
 LIVE_INTERVALS = Layout.of(
@@ -29,7 +32,9 @@ def maintain_intervals(events: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """
     table = live_intervals_table(outputs)
 
-    def apply(windows: DataFrame, load: str) -> None:
+    def apply(batch: DataFrame, load: str) -> None:
+        # Even a batch that is stored already must be read, or its state is not committed.
+        windows = stage_result(batch, "windows", outputs.spark)
         if table.has_load(load):
             return
         users = windows.select("user_id")
@@ -47,11 +52,10 @@ def stream_merge_intervals(
     source: Source,
     study: Study = STANDARD,
     target: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Stream the event table, loading it first if need be, and return the final intervals."""
-    outputs = Outputs(spark, target)
-    history = stored_events(spark, source, study, outputs.folder)
-    events = replay(history, EVENTS, outputs, "events", batches)
-    drain(maintain_intervals(events, outputs))
-    return live_intervals_table(outputs).read()
+    replay = Replay(session_for_state(spark), source, target, batches)
+    history = stored_events(spark, source, study, replay.outputs.folder)
+    drain(maintain_intervals(replay.copy(history, EVENTS, "events"), replay.outputs))
+    return live_intervals_table(replay.outputs).read()
