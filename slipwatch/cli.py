@@ -113,7 +113,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             continue
         parse, shape = _FORMATS[(get_args(hint) or [hint])[0]]
         count = "+" if get_origin(hint) is Sequence else None
-        command.add_argument(flag, type=parse, metavar=shape, nargs=count, default=parameter.default)
+        default = parameter.default
+        command.add_argument(flag, type=parse, metavar=shape, nargs=count, default=default)
 
 
 def _sources(spark: SparkSession, args: argparse.Namespace, tables: dict) -> Sources:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import MICROSECOND, MINUTE, shift
@@ -11,7 +11,7 @@ from slipwatch.operators.hot_keys import HotKeys
 from slipwatch.operators.ranges import count_between, join_ranges
 from slipwatch.plans.search import Search
 from slipwatch.sources.catalog import Source
-from slipwatch.sources.scratch import stage_result
+from slipwatch.sources.scratch import stage_together
 from slipwatch.study import STANDARD, Study
 
 
@@ -40,8 +40,8 @@ def unusual_access_sequences(
         shift("order_ts", -lead_up).alias("start_ts"),
         shift("order_ts", -MICROSECOND).alias("stop_ts"),
     )
-    events = stage_result(events, "events")
-    steps = stage_result(transitions(search.sources["access_log"]).drop("is_switch"), "steps")
+    steps = transitions(search.sources["access_log"]).drop("is_switch")
+    events, steps = stage_together(events=events, steps=steps)
 
     pair = ["from_metric", "to_metric"]
     taken = (
@@ -64,14 +64,18 @@ def unusual_access_sequences(
         .agg(
             F.expr("sum(times) AS step_count"),
             F.expr("sum(if(own_steps = 0, times, 0)) AS novel_steps"),
-            F.expr("sum(times * log2(1 / own_chance)) / sum(times) AS surprisal"),
-            F.expr("sum(times * log2(common_chance / own_chance)) / sum(times) AS excess_surprisal"),
+            _mean_bits("1 / own_chance").alias("surprisal"),
+            _mean_bits("common_chance / own_chance").alias("excess_surprisal"),
         )
     )
     scored = events.select("order_id", "user_id").join(scores, "order_id", "left")
     return scored.fillna(0, subset=["step_count", "novel_steps"])
 
 
+def _mean_bits(ratio: str) -> Column:
+    return F.expr(f"sum(times * log2({ratio})) / sum(times)")
+
+
 def _with_earlier_steps(taken: DataFrame, steps: DataFrame, name: str, *alike: str) -> DataFrame:
     """Count, for each step taken, its user's steps in the look-back that share ``alike``."""
     keys = ["user_id", *alike]

@@ -65,7 +65,8 @@ def fit_ridge_logistic(design: np.ndarray, trials: np.ndarray, hits: np.ndarray)
         curvature = (design.T * (trials * risks * (1 - risks))) @ design + np.eye(len(coefficients))
         step = np.linalg.solve(curvature, gradient)
         # Only a long step can overshoot; for a short one the comparison would be rounding noise.
-        while np.abs(step).max() > 0.01 and objective(coefficients + step) < objective(coefficients):
+        reached = objective(coefficients)
+        while np.abs(step).max() > 0.01 and objective(coefficients + step) < reached:
             step /= 2
         coefficients += step
         if np.abs(step).max() < 1e-12:

@@ -7,6 +7,7 @@ from slipwatch.functions.clock import WEEK
 from slipwatch.operators.constraints import breach_reason
 from slipwatch.operators.ranges import join_ranges
 from slipwatch.sources.layouts import ACCESS, ACCESS_KEY
+from slipwatch.sources.scratch import stage_result
 
 KEY_CONFLICT = "a different row has the same key"
 
@@ -41,6 +42,7 @@ def bad_rows(pulled: DataFrame, others: DataFrame) -> DataFrame:
     """
     contenders = pulled.unionByName(_match_on_key(others, pulled, "<>", "left_semi"))
     conflicts = contenders.groupBy(*ACCESS_KEY).count().where("count > 1")
+    conflicts = stage_result(conflicts, "conflicts")
     reason = breach_reason(ACCESS, F.when(F.isnotnull("count"), KEY_CONFLICT))
     return (
         contenders.join(conflicts, list(ACCESS_KEY), "left")

@@ -49,10 +49,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
     neighbour with the lowest hash. A constant share of nodes vanishes in each pass, also on long
-    paths, and a hub is only ever an aggregation or join key.
+    paths, and a hub is only ever an aggregation or join key. Each hash serves for two passes,
+    so that the node which absorbed a hub also absorbs all the hub's other neighbours.
     """
     mergers = []
-    for seed in count():
+    for passes in count():
+        seed = passes // 2
         merger = (
             both_ways(links)
             .selectExpr("node", "explode(array(node, other)) AS candidate")

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slipwatch.functions.clock import MICROSECOND, shift, ticks
+from slipwatch.functions.clock import MICROSECOND, MINUTE, shift, ticks
 from slipwatch.operators.hot_keys import HotKeys
 from slipwatch.operators.sequences import with_running
 
@@ -101,7 +101,7 @@ def in_blocks(rows: DataFrame, at: str, reach: timedelta, visible: Column) -> Da
     neighbouring block is copied into it, marked ``_is_copy``. Windows can then be partitioned by
     key and ``BLOCK``, so that no task sorts more than a few hours of one key.
     """
-    length = abs(reach) * _REACHES_PER_BLOCK
+    length = max(abs(reach), MINUTE) * _REACHES_PER_BLOCK
     seen_from = F.when(visible, ticks(shift(at, -reach), length)).otherwise(F.col("_home"))
     return (
         rows.withColumn("_home", ticks(at, length))

@@ -15,7 +15,7 @@ from slipwatch.plans.intervals import pull_intervals
 from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.layouts import ACCESS, ACCESS_KEY
 from slipwatch.sources.outputs import Outputs
-from slipwatch.sources.scratch import stage_result
+from slipwatch.sources.scratch import short_lived_stages, stage_result
 from slipwatch.sources.table import StoredTable
 from slipwatch.study import STANDARD, Study
 
@@ -28,9 +28,11 @@ def store_pull(pulled: DataFrame, extract: StoredTable, quarantine: StoredTable)
     A stored row stays and a new row is added. Bad rows go to the quarantine with the reason,
     along with any stored row whose key turns out to have another version.
     """
-    pulled = stage_result(pulled, "pulled", extract.spark)
-    rejected = _quarantine_bad_rows(pulled, extract.read_near(pulled), quarantine)
-    _add_good_rows(pulled, rejected, extract)
+    with short_lived_stages(extract.spark):
+        pulled = stage_result(pulled, "pulled", extract.spark)
+        stored = extract.read_near(pulled)
+        rejected = _quarantine_bad_rows(pulled, stored, quarantine)
+        _add_good_rows(pulled, stored, rejected, extract)
 
 
 def add_numbered_load(
@@ -60,7 +62,8 @@ def pull_pending(access_log: DataFrame, outputs: Outputs, wave_size: int | None
         if first is None:
             return
         in_reach = F.col("interval_id") < first + wave_size if wave_size else F.lit(True)
-        _pull_wave(access_log, outputs, worklist, is_pending & in_reach)
+        with short_lived_stages(outputs.spark):
+            _pull_wave(access_log, outputs, worklist, is_pending & in_reach)
 
 
 def extract_access_logs(
@@ -101,23 +104,22 @@ def _pull_wave(
 ) -> None:
     wave, others = worklist.where(in_wave), worklist.where(~in_wave)
     pulled = stage_result(access.pull_rows(access_log, wave), "pulled")
-    # A key's other version may lie in another user's interval, which may not be pulled yet.
-    elsewhere = outputs.access.read_near(pulled)
+    elsewhere = stored = outputs.access.read_near(pulled)
     if not others.isEmpty():
+        # A key's other version may lie in another user's interval, which may not be pulled yet.
         same_key = access_log.join(pulled, list(ACCESS_KEY), "left_semi")
-        rivals = stage_result(access.pull_rows(same_key, others), "rivals")
-        elsewhere = elsewhere.unionByName(rivals)
+        elsewhere = stored.unionByName(stage_result(access.pull_rows(same_key, others), "rivals"))
     rejected = _quarantine_bad_rows(pulled, elsewhere, outputs.rejected_access)
     settled = stage_result(settle(wave, pulled, rejected), "outcomes")
     loadable = access.join_access_intervals(pulled, settled.where(F.col("status") == DONE))
-    _add_good_rows(loadable, rejected, outputs.access)
+    _add_good_rows(loadable, stored, rejected, outputs.access)
     outputs.worklist.replace(others.unionByName(settled))
 
 
 def _quarantine_bad_rows(
     pulled: DataFrame, elsewhere: DataFrame, quarantine: StoredTable
 ) -> DataFrame:
-    """Screen a pull against itself and other rows; return the rejected rows that concern it."""
+    """Screen a pull against itself and other rows; return all rows rejected so far."""
     rejected = quarantine.read()
     others = elsewhere.select(*ACCESS.names).unionByName(rejected.drop("reason"))
     bad = access.bad_rows(pulled.select(*ACCESS.names), others)
@@ -125,7 +127,10 @@ def _quarantine_bad_rows(
     return quarantine.read()
 
 
-def _add_good_rows(pulled: DataFrame, rejected: DataFrame, extract: StoredTable) -> None:
+def _add_good_rows(
+    pulled: DataFrame, stored: DataFrame, rejected: DataFrame, extract: StoredTable
+) -> None:
+    """Add the rows with a new key, and withdraw any stored row whose key has been rejected."""
     refused = rejected.select(*ACCESS_KEY)
-    taken = refused.unionByName(extract.read_near(pulled).select(*ACCESS_KEY))
+    taken = refused.unionByName(stored.select(*ACCESS_KEY))
     extract.replace_keys(refused, pulled.join(taken, list(ACCESS_KEY), "left_anti"))

@@ -13,7 +13,7 @@ from slipwatch.operators.ranges import join_ranges
 from slipwatch.operators.sequences import with_running
 from slipwatch.plans.search import Search
 from slipwatch.sources.catalog import Source
-from slipwatch.sources.scratch import stage_result
+from slipwatch.sources.scratch import stage_result, stage_together
 from slipwatch.study import STANDARD, Study
 
 
@@ -90,11 +90,12 @@ def event_hour_vs_baseline(
     search = Search(spark, source, study)
     hour = ["user_id", "event_hour"]
     events = search.events().select("order_id", "user_id", hour_start("order_ts").alias(hour[1]))
-    events = stage_result(events, "events")
-    active = user_actions(search.sources["access_log"]).groupBy(
-        "user_id", hour_start("access_time").alias("active_hour")
+    active = (
+        user_actions(search.sources["access_log"])
+        .groupBy("user_id", hour_start("access_time").alias("active_hour"))
+        .agg(F.count("*").alias("active_rows"))
     )
-    active = stage_result(active.agg(F.count("*").alias("active_rows")), "active-hours")
+    events, active = stage_together(events=events, hours=active)
 
     event_hours = (
         events.select(*hour)

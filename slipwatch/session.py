@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -31,7 +32,7 @@ def session_for_state(spark: SparkSession) -> SparkSession:
     many partitions that suit large batch jobs would therefore make each small batch slow.
     """
     session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         if spark.conf.isModifiable(key):
             session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
@@ -42,5 +43,5 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     """Run a few independent jobs at once, so that none leaves the cluster idle."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inherit(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
         return [job.result() for job in running]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipwatch.session import side_by_side
 from slipwatch.sources.layouts import SOURCES
 
 
@@ -84,7 +86,7 @@ class Sources:
         else:
             declared = ", ".join(f"{theirs} {ours.type}" for theirs, ours in fields.items())
             rows = self.spark.read.schema(declared).parquet(self._path(name, binding))
-        if binding.table or binding.columns:
+        if binding.columns or rows.columns != SOURCES[name].names:
             return rows.selectExpr(*(f"{theirs} AS {ours.name}" for theirs, ours in fields.items()))
         return rows
 
@@ -106,25 +108,26 @@ class Sources:
         Parquet answers a missing column with nulls, which would silently empty the cohort. Only
         file footers and the catalog are read here.
         """
-        problems = [problem for name in names for problem in self._problems(name)]
-        if problems:
-            raise SourceError("; ".join(problems))
+        by_table = side_by_side(self.spark, *(partial(self._problems, name) for name in names))
+        if any(by_table):
+            raise SourceError("; ".join(chain.from_iterable(by_table)))
 
-    def _problems(self, name: str) -> Iterable[str]:
-        binding = Binding() if name in self.frames else self.bindings.get(name, Binding())
+    def _problems(self, name: str) -> list[str]:
+        binding = self.bindings.get(name, Binding())
         if name in self.frames:
-            found = self.frames[name]
+            found, binding = self.frames[name], Binding()
         elif binding.table:
             found = self.spark.table(binding.table)
         else:
             found = self.spark.read.parquet(self._path(name, binding))
-        types = {column.lower(): kind for column, kind in found.dtypes}
+        types, problems = {column.lower(): kind for column, kind in found.dtypes}, []
         for declared in SOURCES[name].fields:
             column = binding.site_name(declared.name)
             if column.lower() not in types:
-                yield f"{name} has no column {column}"
+                problems.append(f"{name} has no column {column}")
             elif types[column.lower()] != declared.type:
-                yield f"{name}.{column} is {types[column.lower()]}, not {declared.type}"
+                problems.append(f"{name}.{column} is {types[column.lower()]}, not {declared.type}")
+        return problems
 
     def _path(self, name: str, binding: Binding) -> str:
         return f"{self.folder}/{binding.file or name + '.parquet'}"

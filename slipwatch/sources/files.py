@@ -35,6 +35,9 @@ class Folder:
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self._path, name))
         try:

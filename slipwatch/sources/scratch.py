@@ -1,17 +1,18 @@
 """Working data in the cluster's shared folder, where it outlives any executor.
 
-A returned DataFrame may still read its working data, so batch jobs leave that in place. Each
-application writes under ``slipwatch-<application id>``, which can go once it has ended.
+A returned DataFrame may still read a staged result, so those are kept until the application ends.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slipwatch.session import side_by_side
 from slipwatch.sources.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
@@ -40,10 +41,19 @@ def stage_result(rows: DataFrame, purpose: str, reader: SparkSession | None = No
     spark = reader or rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
-    _short_lived.get([]).append(path)
+    if (staged := _short_lived.get(None)) is None:
+        Folder(spark, path).remove_at_exit()
+    else:
+        staged.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_together(**results: DataFrame) -> list[DataFrame]:
+    """Stage independent results side by side, each for the purpose that its keyword names."""
+    spark = next(iter(results.values())).sparkSession
+    return side_by_side(spark, *(partial(stage_result, results[name], name) for name in results))
+
+
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the results staged inside the block when it ends, so a stream leaves none behind."""

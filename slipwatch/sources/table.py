@@ -22,9 +22,10 @@ from slipwatch.sources.literals import literal_rows
 
 @dataclass(frozen=True)
 class _Manifest:
-    """One version of a table: its data folders or files, and the loads that it contains."""
+    """One version of a table: its columns, its data folders or files, and the loads in it."""
 
     version: int = 0
+    columns: str | None = None
     parts: Sequence[str] = field(default_factory=list)
     loads: Sequence[str] = field(default_factory=list)
 
@@ -87,6 +88,10 @@ class StoredTable:
             loads=loads,
         )
 
+    def compact(self) -> None:
+        """Rewrite a table that many small appends have built, such as a stream's."""
+        self.replace(self.read(), self._current().loads)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped loads, for the site's retention policy."""
         used = {part.split("/")[0] for part in self._current().parts}
@@ -146,6 +151,8 @@ class StoredTable:
 
     def _commit(self, base: _Manifest, parts: Sequence[str], loads: Iterable[str] = ()) -> None:
         """Publish the version after ``base``. This fails if another writer got there first."""
-        manifest = _Manifest(base.version + 1, parts, [*base.loads, *loads])
+        if base.columns not in (None, self.layout.ddl):
+            raise ValueError(f"the table {self.path} has other columns: {base.columns}")
+        manifest = _Manifest(base.version + 1, self.layout.ddl, parts, [*base.loads, *loads])
         self._manifests.publish_text(f"{manifest.version:010}.json", json.dumps(asdict(manifest)))
         self._known = manifest

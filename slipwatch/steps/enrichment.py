@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipwatch.operators import enrichment
-from slipwatch.plans.events import event_detail
+from slipwatch.operators.constraints import conforms
+from slipwatch.plans.events import build_event_table, event_detail
 from slipwatch.plans.search import Search
 from slipwatch.sources.catalog import Source, Sources
-from slipwatch.sources.layouts import DETAIL
+from slipwatch.sources.layouts import DETAIL, EVENTS
 from slipwatch.study import STANDARD, Study
 
 
@@ -87,6 +88,12 @@ def log_window(spark: SparkSession, source: Source, study: Study = STANDARD) ->
     return events.select("order_id", "user_id", "window_start", "window_stop")
 
 
+def conform_schema(spark: SparkSession, source: Source, study: Study = STANDARD) -> DataFrame:
+    """Show for each enriched row whether it meets the event table's constraints."""
+    fits = conforms(EVENTS).alias("fits")
+    return build_event_table(spark, source, study).select("order_id", "order_kind", fits)
+
+
 def _review_lookups(search: Search) -> DataFrame:
     return enrichment.join_review_lookups(search.events().select("order_id"), search.sources)
 

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from slipwatch.functions.clock import HOUR, as_instant, minute_boundaries, ticks
 from slipwatch.operators import cohort
 from slipwatch.operators.detection import LANES
-from slipwatch.session import session_for_state
 from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.layouts import SOURCES, Layout
 from slipwatch.sources.outputs import Outputs
@@ -114,7 +113,7 @@ def stream_early_alerts(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Deliver the period's orders and edits in time order, and return the alerts they raise."""
-    replay = Replay(session_for_state(spark), source, target, batches)
+    replay = Replay(spark, source, target, batches, stateful=True)
     sources = replay.sources
     logged = cohort.filter_date_range(sources["order_log"], study.period)
     orders = replay.copy(logged, SOURCES["order_log"], "orders_by_time", "order_ts")
@@ -135,10 +134,8 @@ def _placed_items(
         .withWatermark("placed_at", _delay(lateness))
         .dropDuplicates()
     )
-    admitted = cohort.exclude_background(
-        cohort.join_subtypes(cohort.keep_valid_patients(orders, sources["valid_patients"]), sources),
-        cohort.background_users(sources["user_accounts"], study),
-    )
+    admitted = cohort.keep_valid_patients(orders, sources["valid_patients"])
+    admitted = cohort.screen_creators(admitted, sources, study)
     items = F.posexplode(F.array(*(lane.item for lane in LANES))).alias("lane", "item")
     return admitted.select(*orders.columns, items).dropna(subset="item")
 

@@ -19,10 +19,11 @@ def read_feed(
     spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, with their declared schema."""
-    reader = spark.readStream.schema(layout.ddl)
+    # By default, Spark would ignore a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(layout.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*layout.names)
 
 
 def orders_and_edits(orders: DataFrame, edits: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from slipwatch.operators.intervals import event_spans, merge_by_hour
 from slipwatch.plans.events import stored_events
-from slipwatch.session import session_for_state
 from slipwatch.sources.catalog import Source
 from slipwatch.sources.layouts import EVENTS, Layout
 from slipwatch.sources.outputs import Outputs
@@ -55,7 +54,7 @@ def stream_merge_intervals(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Stream the event table, loading it first if need be, and return the final intervals."""
-    replay = Replay(session_for_state(spark), source, target, batches)
+    replay = Replay(spark, source, target, batches, stateful=True)
     history = stored_events(spark, source, study, replay.outputs.folder)
     drain(maintain_intervals(replay.copy(history, EVENTS, "events"), replay.outputs))
     return live_intervals_table(replay.outputs).read()

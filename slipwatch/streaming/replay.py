@@ -4,6 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slipwatch.session import session_for_state
 from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.files import Folder
 from slipwatch.sources.layouts import SOURCES, Layout
@@ -19,16 +20,24 @@ _FEWEST_FILE_ROWS = 50_000
 class Replay:
     """Streams tables in about ``batches`` batches each, for a job that writes to ``outputs``."""
 
-    def __init__(self, spark: SparkSession, source: Source, target: str | None, batches: int):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        target: str | None,
+        batches: int,
+        stateful: bool = False,
+    ):
         self.spark, self.batches = spark, batches
         self.sources, self.outputs = Sources.of(spark, source), Outputs(spark, target)
+        self._reader = session_for_state(spark) if stateful else spark
 
     def table(self, name: str) -> DataFrame:
         """A source table in the order of its files. It is copied only if it has too few."""
         rows, path = self.sources[name], self.sources.plain_path(name)
         files = len(rows.inputFiles())
         if path and files >= self.batches:
-            return read_feed(self.spark, path, SOURCES[name], ceil(files / self.batches))
+            return self._stream(path, SOURCES[name], files)
         return self.copy(rows, SOURCES[name], name)
 
     def copy(
@@ -46,4 +55,7 @@ class Replay:
                 writer = rows.write.option("maxRecordsPerFile", ceil(total / files))
             writer.parquet(path, mode="append")
             folder.date_in_name_order()
-        return read_feed(self.spark, path, layout, ceil(len(folder.names()) / self.batches))
+        return self._stream(path, layout, len(folder.names()))
+
+    def _stream(self, path: str, layout: Layout, files: int) -> DataFrame:
+        return read_feed(self._reader, path, layout, max(1, round(files / self.batches)))

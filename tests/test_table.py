@@ -46,6 +46,21 @@ def test_changes_and_loads_are_seen_by_another_reader(spark, table):
     assert len(table.unused_folders()) == 2
 
 
+def test_compaction_keeps_rows_and_loads(spark, table):
+    table.append(notes(spark, 0, 1, "a"), ["first"])
+    table.append(notes(spark, 1, 2, "b"))
+    table.compact()
+    assert rows_of(table.read()) == [(0, "a"), (1, "b")] and table.has_load("first")
+    assert len(table.unused_folders()) == 2
+
+
+def test_rows_with_other_columns_cannot_be_added(spark, table):
+    table.create_if_absent()
+    with pytest.raises(ValueError, match="other columns: id bigint, note string"):
+        StoredTable(spark, table.path, Layout.of("id bigint")).append(spark.range(1))
+    assert table.read().isEmpty()
+
+
 def test_failed_write_leaves_no_rows(spark, table):
     table.append(notes(spark, 0, 1, "a"))
     failing = spark.range(100).selectExpr("id", "if(id = 99, raise_error('lost'), 'b') AS note")
