@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One search generates more classes than the default cache holds, and streams repeat it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
