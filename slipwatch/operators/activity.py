@@ -1,6 +1,7 @@
 """Reading behaviour from the access log: sessions, sequences, and the lead-up to an order."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from slipwatch.operators.hot_keys import HotKeys
 from slipwatch.operators.ranges import count_between, latest_before, with_trailing_counts
 from slipwatch.operators.sequences import PREVIOUS, with_neighbour, with_running
 
+_SESSION_ORDER = ("access_time", "access_instant", "patient_id")
+
 
 def busy_accounts(access_log: DataFrame) -> HotKeys:
     """Measure which users have too many access rows for one task."""
@@ -76,18 +79,20 @@ def sessions(access_log: DataFrame, idle: timedelta) -> DataFrame:
     A session is named by its start, which a running maximum hands down to its rows. So a shared
     login that never pauses is still spread over many tasks.
     """
-    hot = busy_accounts(access_log)
-    order = ["access_time", "access_instant", "patient_id"]
+    rows = user_actions(access_log).select("user_id", *_SESSION_ORDER)
+    return busy_accounts(access_log).apart(rows, partial(_cut_sessions, idle=idle))
+
+
+def _cut_sessions(rows: DataFrame, hot: HotKeys, idle: timedelta) -> DataFrame:
     before = {
         "last_time": (F.max, F.col("access_time")),
-        "last_chart": (F.max, F.when(F.isnotnull("patient_id"), F.struct(*order))),
+        "last_chart": (F.max, F.when(F.isnotnull("patient_id"), F.struct(*_SESSION_ORDER))),
     }
-    rows = user_actions(access_log).select("user_id", *order)
-    rows = with_running(hot.pin(rows), hot, order, before, include_own=False)
+    rows = with_running(rows, hot, _SESSION_ORDER, before, include_own=False)
 
     opens = F.isnull("last_time") | (F.col("access_time") > shift("last_time", idle))
     start = {"start_ts": (F.max, F.when(opens, F.col("access_time")))}
-    rows = with_running(hot.pin(rows), hot, order, start)
+    rows = with_running(hot.pin(rows), hot, _SESSION_ORDER, start)
 
     switches = F.expr("last_chart.patient_id != patient_id AND last_chart.access_time >= start_ts")
     return rows.groupBy("user_id", "start_ts").agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from math import ceil
@@ -108,6 +108,14 @@ class HotKeys:
         """Stage costly rows if any key is hot, since hot keys' rows are read more than once."""
         return stage_result(rows, "sliced") if self.found else rows
 
+    def apart(self, rows: DataFrame, work: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+        """Run per-key ``work`` on cold and hot keys separately, so only the hot pay for slicing."""
+        if not self.found:
+            return work(rows, self)
+        rows = self.pin(rows)
+        cold = work(rows.where(~self.is_hot), HotKeys(self.keys, tasks=self.tasks))
+        return cold.unionByName(work(rows.where(self.is_hot), self).drop(SLICE))
+
     def cut(self, rows: DataFrame, axis: str) -> DataFrame:
         """Number each row's slice by binary search. Cold keys and null values are in slice 0."""
         if not self.found:

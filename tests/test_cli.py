@@ -1,4 +1,5 @@
 import json
+from operator import attrgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,8 +7,9 @@ import pytest
 from slipwatch import Outputs
 from slipwatch.cli import build_parser, main
 from slipwatch.jobs import all_jobs
-from slipwatch.sources.layouts import SOURCES
-from slipwatch.streaming.cancellations import cancellations_table
+from slipwatch.sources.layouts import EVENTS, INTERVALS, SOURCES
+from slipwatch.sources.literals import literal_rows
+from slipwatch.streaming import access, alerts, cancellations, detection, intervals
 from tests.hospital import Hospital, at, deliver
 from tests.support import rows_of
 
@@ -65,9 +67,26 @@ def test_job_options_reach_a_job_on_staged_sources(spark, hospital, tmp_path, ta
     ]
 
 
-def test_follow_drains_a_feed(spark, hospital, tmp_path, target):
-    feeds = tmp_path / "feeds"
-    deliver(hospital.tables["order_edits"], SOURCES["order_edits"], feeds / "order_edits")
+@pytest.mark.parametrize(
+    ("stream", "table", "rows"),
+    [
+        ("matches", detection.live_matches_table, 2),
+        ("alerts", alerts.alerts_table, 2),
+        ("cancellations", cancellations.cancellations_table, 2),
+        ("retractions", cancellations.quick_retractions_table, 2),
+        ("intervals", intervals.live_intervals_table, 1),
+        ("extract", attrgetter("access"), 1),
+        ("hours", access.hourly_access_table, 1),
+    ],
+)
+def test_follow_drains_the_feeds(spark, hospital, tmp_path, target, stream, table, rows):
+    feeds, outputs = tmp_path / "feeds", Outputs(spark, target)
+    for name in ("order_log", "order_edits", "access_log"):
+        deliver(hospital.tables[name], SOURCES[name], feeds / name)
+    june = {"window_start": at("2021-06-01 00:00"), "window_stop": at("2021-07-01 12:00")}
+    deliver([{"order_id": 1, "user_id": "U1", **june}], EVENTS, feeds / "events")
+    outputs.intervals.append(literal_rows(spark, INTERVALS.ddl, [(1, "U1", 1, *june.values())]))
+
     places = ["--source", hospital.write(tmp_path), "--feeds", str(feeds), "--target", target]
-    main(["follow", "cancellations", *places])
-    assert cancellations_table(Outputs(spark, target)).read().count() == 2
+    main(["follow", stream, *places])
+    assert table(outputs).read().count() == rows

@@ -1,13 +1,16 @@
 """Streams end in the batch result whatever the arrival order, and survive being stopped."""
 
+import os
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from slipwatch import Outputs, Sources
 from slipwatch.plans.intervals import pull_intervals
+from slipwatch.session import session_for_state
 from slipwatch.sources.layouts import EVENTS, SOURCES
 from slipwatch.streaming import access, alerts, cancellations, detection, intervals
 from slipwatch.streaming.feeds import drain, read_feed
@@ -112,6 +115,33 @@ def test_hourly_access(scattered, crowded, outputs):
     )
 
 
+def test_source_with_many_files_is_streamed_where_it_lies(spark, crowded, tmp_path, target):
+    """The files are partitioned by a further column, and dated months apart."""
+    edits, folder = crowded_hospital(seed=1).tables["order_edits"], tmp_path / "order_edits.parquet"
+    for part in range(5):
+        deliver(edits[part::5], SOURCES["order_edits"], folder / f"site={part}")
+    for months, file in enumerate(folder.glob("*/*.parquet")):
+        os.utime(file, (0, file.stat().st_mtime - months * 30 * 86_400))
+
+    assert Sources(spark, str(tmp_path))["order_edits"].columns == SOURCES["order_edits"].names
+    assert_same_rows(
+        rows_of(cancellations.stream_latest_cancellation(spark, str(tmp_path), target=target)),
+        select(crowded, "SELECT * FROM stream_latest_cancellation"),
+    )
+    assert not Path(target, "feeds").exists()
+    assert len(list(Path(target, "checkpoints/cancellations/commits").glob("[0-9]"))) == 3
+
+
+def test_stateful_streams_get_a_partition_per_core_and_keep_other_settings(spark):
+    batch = spark.newSession()
+    batch.conf.set("spark.sql.shuffle.partitions", "5000")
+    batch.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    settings, cores = session_for_state(batch).conf, spark.sparkContext.defaultParallelism
+    assert settings.get("spark.sql.shuffle.partitions") == str(cores)
+    assert settings.get("spark.sql.session.timeZone") == "Asia/Kolkata"
+    assert batch.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_late_window_bridges_intervals_and_repeats_count_once(feeds, outputs):
     def event(order_id, user, start, stop):
         window = {"window_start": at(start), "window_stop": at(stop)}
