@@ -11,7 +11,7 @@ from slipwatch.operators.activity import count_window_rows
 from slipwatch.operators.ranges import join_ranges
 from slipwatch.plans.search import Search
 from slipwatch.reports.volumes import ROWS_PER_EVENT, windowed_events
-from slipwatch.sources.catalog import Source
+from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.scratch import stage_result
 from slipwatch.study import STANDARD, Study
 
@@ -26,10 +26,10 @@ def predict_window_volume(
     The model is fitted on the period's first year, and its predictions for later events are set
     beside the true counts. Without events to learn from, the rule of thumb stands.
     """
-    search = Search(spark, source, study)
-    events = windowed_events(search)
-    cases = count_window_rows(events, search.sources["access_log"]).join(
-        ordering_in_window(events, search.sources["order_log"]), "order_id", "left"
+    sources = Sources.of(spark, source)
+    events = windowed_events(Search(spark, sources, study))
+    cases = count_window_rows(events, sources["access_log"]).join(
+        ordering_in_window(events, sources["order_log"]), "order_id", "left"
     )
     cases = cases.select("order_id", "order_ts", "access_rows", *FEATURES).fillna(0)
     cases = stage_result(cases, "cases")

@@ -128,6 +128,20 @@ def join_cancellations(orders: DataFrame, cancellations: DataFrame, study: Study
     return orders.join(marked, "order_id", "left")
 
 
+def narrow_to_period(sources: Sources, period: Period) -> tuple[Sources, int]:
+    """The sources without order ids that the period cannot have, and its number of log rows.
+
+    Only the log has the order's time. But ids mostly rise with time, so their range lets Parquet
+    skip most of the other order tables, and a month's search does not shuffle all of history.
+    """
+    logged = filter_date_range(sources["order_log"], period)
+    lowest, highest, rows = logged.selectExpr("min(order_id)", "max(order_id)", "count(*)").first()
+    in_range = F.col("order_id").between(lowest, highest)
+    others = ("order_edits", "med_orders", "proc_orders")
+    narrowed = {name: sources[name].where(in_range) for name in others}
+    return sources.with_frames(order_log=logged.where(in_range), **narrowed), rows
+
+
 def screen_log(sources: Sources, study: Study) -> DataFrame:
     """The orders that pass the tests on the log's own columns, once each."""
     orders = filter_standard_orders(filter_date_range(sources["order_log"], study.period), study)

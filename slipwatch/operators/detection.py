@@ -47,9 +47,9 @@ PROCEDURE = Lane("proc_id", "proc_next", "proc_reorder", "proc_gap")
 LANES = (MEDICATION, PROCEDURE)
 
 
-def busy_users(orders: DataFrame) -> HotKeys:
+def busy_users(orders: DataFrame, total: int | None = None) -> HotKeys:
     """Measure which users have too many orders for one task."""
-    return HotKeys.measure(orders, ["user_id"], "order_id", "order_ts")
+    return HotKeys.measure(orders, ["user_id"], "order_id", "order_ts", total=total)
 
 
 def if_cancelled(orders: DataFrame, *columns: str) -> DataFrame:

@@ -167,8 +167,9 @@ def log_window(events: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def event_rows(detail: DataFrame, sources: Sources, study: Study) -> DataFrame:
+def event_rows(matches: DataFrame, sources: Sources, study: Study) -> DataFrame:
     """The 31 columns of the event table, not yet checked against its limits."""
+    detail = event_detail(matches, sources)
     for join in (join_encounter_types, join_creator_profile, join_calendar, join_locations):
         detail = join(detail, sources)
     return log_window(flag_department_match(detail, study), study).select(*EVENTS.names)

@@ -65,13 +65,15 @@ class HotKeys:
     tasks: int | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], *axes: str) -> HotKeys:
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], *axes: str, total: int | None = None
+    ) -> HotKeys:
         """Sample ``rows`` for hot keys, and choose cuts along each of the ``axes``.
 
-        ``rows`` is scanned twice, so pass a stored table. It need only resemble the rows that
-        will be sliced: the raw log will do for anything derived from it.
+        ``rows`` is also counted unless its ``total`` is given, so pass a stored table. It need only
+        resemble the rows that will be sliced: the raw log will do for anything derived from it.
         """
-        spark, total = rows.sparkSession, rows.count()
+        spark, total = rows.sparkSession, rows.count() if total is None else total
         cores = spark.sparkContext.defaultParallelism
         waves = max(1, ceil(total / (cores * _MOST_TASK_ROWS)))
         tasks = min(cores * waves, 1 + total // _FEWEST_TASK_ROWS)

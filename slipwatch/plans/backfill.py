@@ -47,8 +47,7 @@ def backfill_monthly_loads(
     judged = search.judged_by_month(*MATCH_CONTEXT).where(F.col("month_start").isin(due))
     judged = stage_result(judged, "judged")
     matches = as_matches(resolve_reorder(judged), search.sources)
-    detail = enrichment.event_detail(matches, search.sources)
-    rows = enrichment.event_rows(detail, search.sources, study)
+    rows = enrichment.event_rows(matches, search.sources, study)
     rows = stage_result(rows.withColumn("month_start", month_start("order_ts")), "event-rows")
     outcomes = _outcomes(due, judged, rows).collect()
 

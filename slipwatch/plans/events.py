@@ -71,8 +71,8 @@ def join_user_facts(spark: SparkSession, source: Source, study: Study = STANDARD
 
 def build_event_table(spark: SparkSession, source: Source, study: Study = STANDARD) -> DataFrame:
     """Enrich the events to the 31 columns of the event table, before any validation."""
-    sources = Sources.of(spark, source)
-    return enrichment.event_rows(event_detail(spark, sources, study), sources, study)
+    search = Search(spark, source, study)
+    return enrichment.event_rows(search.matches(), search.sources, study)
 
 
 def load_event_table(

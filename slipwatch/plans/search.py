@@ -27,11 +27,12 @@ class Search:
     """The stages of one search, as lazy DataFrames for jobs and reports to build on.
 
     Detection shuffles and sorts every order, so it takes along only the cohort columns that a
-    caller asks it to ``carry``.
+    caller asks it to ``carry``. The order tables of ``sources`` are narrowed to the period.
     """
 
     def __init__(self, spark: SparkSession, source: Source, study: Study = STANDARD):
-        self.sources, self.study = Sources.of(spark, source), study
+        self.study = study
+        self.sources, self._rows = cohort.narrow_to_period(Sources.of(spark, source), study.period)
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -40,7 +41,7 @@ class Search:
 
     @cached_property
     def busy_users(self) -> HotKeys:
-        return detection.busy_users(self.sources["order_log"])
+        return detection.busy_users(self.sources["order_log"], self._rows)
 
     def staged(self, *carry: str) -> Search:
         """This search with its cohort computed once, for callers that read it several times."""

@@ -10,7 +10,7 @@ from slipwatch.operators.worklist import DONE, interval_worklist
 from slipwatch.plans.events import append_events, check_events
 from slipwatch.plans.pulls import store_pull
 from slipwatch.plans.search import Search
-from slipwatch.sources.catalog import Source, Sources
+from slipwatch.sources.catalog import Source
 from slipwatch.sources.literals import literal_rows
 from slipwatch.sources.outputs import Outputs
 from slipwatch.study import STANDARD, Study
@@ -25,19 +25,20 @@ def run_surveillance(
     with its own output. So a run that is started again skips exactly the finished stages. A run
     for a further period adds its events to the same target, and tops up the extract.
     """
-    sources, outputs = Sources.of(spark, source), Outputs(spark, target)
+    search, outputs = Search(spark, source, study), Outputs(spark, target)
+    sources = search.sources
     run = f"surveillance from {study.period.start} to {study.period.end}"
     outputs.create_tables()
 
     if not outputs.matches.has_load(run):
-        outputs.matches.replace(Search(spark, sources, study).matches(), [run])
+        outputs.matches.replace(search.matches(), [run])
 
     if not outputs.review.has_load(run):
         outputs.review.replace(enrichment.review_listing(outputs.matches.read(), sources), [run])
 
     if not outputs.events.has_load(run):
-        detail = enrichment.event_detail(outputs.matches.read(), sources)
-        append_events(check_events(enrichment.event_rows(detail, sources, study)), outputs, run)
+        rows = enrichment.event_rows(outputs.matches.read(), sources, study)
+        append_events(check_events(rows), outputs, run)
 
     if not outputs.intervals.has_load(run):
         merged = merge_event_windows(outputs.events.read())

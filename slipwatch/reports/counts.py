@@ -35,8 +35,7 @@ def count_by_year(spark: SparkSession, source: Source, study: Study = STANDARD)
     """Count the detected events and the event table's rows per order year."""
     search = Search(spark, source, study)
     matches = stage_result(search.matches(), "matches")
-    detail = enrichment.event_detail(matches, search.sources)
-    stored = enrichment.event_rows(detail, search.sources, study).where(conforms(EVENTS))
+    stored = enrichment.event_rows(matches, search.sources, study).where(conforms(EVENTS))
     detected = matches.groupBy(order_year()).agg(F.count("*").alias("event_count"))
     kept = stored.groupBy(order_year()).agg(F.count("*").alias("stored_rows"))
     return sort_report(detected.join(kept, "order_year", "left").fillna({"stored_rows": 0}))

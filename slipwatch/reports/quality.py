@@ -147,8 +147,7 @@ def enrichment_losses(spark: SparkSession, source: Source, study: Study = STANDA
     """Trace each event to the event table: is it dropped, rejected, multiplied or kept?"""
     search = Search(spark, source, study)
     matches = stage_result(search.matches(), "matches")
-    detail = enrichment.event_detail(matches, search.sources)
-    built = enrichment.event_rows(detail, search.sources, study)
+    built = enrichment.event_rows(matches, search.sources, study)
     # Building loses no detail row, and an event has one detail row per kind of order.
     traced = built.groupBy("order_id").agg(
         F.count_distinct("order_kind").alias("detail_rows"),

@@ -43,6 +43,7 @@ def maintain_matches(
 
     def apply(batch: DataFrame, _: str) -> None:
         now = sources.with_frames(order_log=batch.where("is_order").select(*orders.columns))
+        now = cohort.narrow_to_period(now, study.period)[0]
         eligible = cohort.screen_creators(cohort.screen_log(now, study), now, study)
         lines = batch.where("NOT is_order").select(*edits.columns)
         arrived = seen.append(orders_and_edits(eligible, lines))

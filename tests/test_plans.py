@@ -40,4 +40,5 @@ def test_repeated_orders_are_removed_before_the_shuffle(plan):
 def test_scans_are_filtered_and_pruned(plan):
     assert "EqualTo(action_code,4)" in plan
     assert "GreaterThanOrEqual(order_ts," in plan
+    assert plan.count("LessThanOrEqual(order_id,") == 4
     assert "session_key" not in plan and "authorizer_id" not in plan
