@@ -91,7 +91,10 @@ def with_running(
 def _edge_rows(
     rows: DataFrame, hot: HotKeys, shared: Sequence[str], columns: Sequence[str], step: int
 ) -> DataFrame:
-    """Each slice's first row, addressed to the occupied slice before it (or last, and after)."""
+    """For ``NEXT``, each slice's first row, addressed to the occupied slice before it.
+
+    For ``PREVIOUS``, it is the last row, addressed to the slice after.
+    """
     edge = F.min if step > 0 else F.max
     slices = Window.partitionBy(*hot.keys, *shared).orderBy(SLICE)
     return (

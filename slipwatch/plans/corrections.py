@@ -45,8 +45,10 @@ def apply_late_edits(
     """Bring stored events up to date with further edit lines, and tell what became of each.
 
     A cancellation can also change the events of orders signed together with its own, but never
-    those of another user. So only the users with a new cancel line are searched again. It makes
-    no difference whether ``sources`` holds the late lines too, or whether they come twice.
+    those of another user. So only the users with a new cancel line are searched again.
+
+    ``sources`` must hold all lines that were delivered earlier. It makes no difference whether it
+    holds the late ones too, or whether they come twice.
     """
     log = sources["order_log"]
     cancelled = log.join(cohort.cancel_lines(late_edits, study), "order_id", "left_semi")

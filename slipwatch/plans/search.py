@@ -24,10 +24,11 @@ MATCH_CONTEXT = ("provider_id", "encounter_id", "session_key")
 
 
 class Search:
-    """The stages of one search, as lazy DataFrames for jobs and reports to build on.
+    """The stages of one search, as DataFrames for jobs and reports to build on.
 
+    Creating one scans the order log, to narrow the order tables in ``sources`` to the period.
     Detection shuffles and sorts every order, so it takes along only the cohort columns that a
-    caller asks it to ``carry``. The order tables of ``sources`` are narrowed to the period.
+    caller asks it to ``carry``.
     """
 
     def __init__(self, spark: SparkSession, source: Source, study: Study = STANDARD):
