@@ -32,15 +32,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/slipwatch-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
-def stage_result(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+def stage_result(
+    rows: DataFrame, purpose: str, reader: SparkSession | None = None, folders: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once, and scan the written result in their session or in ``reader``.
 
     This cuts the lineage like ``checkpoint()``. Being Parquet, the result also has a measured
     size for Spark to choose joins by, and each later reader scans only the columns it needs.
+    ``folders`` may name a column with few values, by which readers can then skip files.
     """
     spark = reader or rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folders)
     if (staged := _short_lived.get(None)) is None:
         Folder(spark, path).remove_at_exit()
     else:
