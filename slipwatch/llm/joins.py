@@ -36,7 +36,7 @@ class Salting:
 
     @classmethod
     def from_counts(cls, counts: DataFrame, key: str, count: str) -> Salting:
-        """Plan from a stored table that has each key once, with its number of rows."""
+        """Plan from a stored table of keys and their rows. Of several counts the largest holds."""
         return cls._plan(counts, key, count, counts.agg(F.sum(count)).first()[0] or 0)
 
     @classmethod
@@ -45,7 +45,7 @@ class Salting:
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         share = max(total / min(tasks * _SHARES_PER_TASK, _MOST_SHARES), _FEWEST_SHARE_ROWS)
         hot = counts.where(F.col(count) > share).select(F.xxhash64(key), count)
-        salts = [(hashed, ceil(rows / share)) for hashed, rows in hot.collect()]
+        salts = {hashed: ceil(rows / share) for hashed, rows in sorted(hot.collect())}.items()
         return cls(key, literal_rows(spark, "_hash bigint, _salts int", salts) if salts else None)
 
     def join(self, rows: DataFrame, lookup: DataFrame, by: str, how: str = "inner") -> DataFrame:

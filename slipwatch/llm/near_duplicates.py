@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from slipwatch.llm.arrays import bounds_of, to_lists
 from slipwatch.llm.batches import ROW_KEY, Columns, map_slices, row_key, valid_text
+from slipwatch.llm.components import label_components
 from slipwatch.llm.joins import BloomFilter, Salting, without_rows
 from slipwatch.llm.minhash import CirculantMinHash, shingle_sets
-from slipwatch.operators.graphs import connected_components
 from slipwatch.sources.scratch import stage_result
 
 
@@ -53,13 +53,20 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     nodes = stage_result(_distinct_sets(signed), "nodes")
     groups = _link_nodes(texts, nodes, likeness)
 
-    grouped = nodes.select("node", "digest", "first").join(groups, "node", "left")
-    grouped = grouped.selectExpr("digest", "first", "coalesce(component, node) AS component")
-    keepers = grouped.groupBy("component").agg(F.min("first").row_key.alias("keeper"))
-    by_set = Salting.measure(groups, "component").join(grouped, keepers, by="digest")
+    linked = nodes.join(groups, "node").select("digest", "first", "component")
+    linked = stage_result(linked, "linked")
+    keepers = linked.groupBy("component").agg(
+        F.min("first").row_key.alias("keeper"), F.count("*").alias("nodes")
+    )
+    keepers = stage_result(keepers, "keepers")
+    shared = Salting.from_counts(keepers, "component", "nodes").join(linked, keepers, by="digest")
+    copied = nodes.where("copies > 1").join(groups, "node", "left_anti")
+    by_set = shared.select("digest", "keeper").union(copied.select("digest", "first.row_key"))
+
     answered = Salting.from_counts(nodes, "digest", "copies").join(
-        signed.drop("buckets"), by_set.select("digest", "keeper"), by="row_key", how="left"
+        signed.where("n_shingles > 0"), by_set, by="row_key", how="left"
     )
+    answered = answered.unionByName(signed.where("n_shingles = 0"), allowMissingColumns=True)
     return answered.selectExpr(
         "row_key.doc_id",
         "n_shingles",
@@ -86,8 +93,7 @@ def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
         )
 
     ddl = f"{ROW_KEY}, n_shingles bigint, digest binary, buckets array<bigint>"
-    own_digest = "if(n_shingles > 0, digest, unhex(hex(xxhash64(row_key))))"
-    return map_slices(texts, sign, ddl).withColumn("digest", F.expr(own_digest))
+    return map_slices(texts, sign, ddl)
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
@@ -111,78 +117,88 @@ def _link_nodes(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
     banded = nodes.selectExpr("node", "size", "explode(buckets) AS bucket")
     shared = stage_result(banded.groupBy("bucket").count().where("count > 1"), "buckets")
     by_bucket = Salting.from_counts(shared, "bucket", "count")
-    members = _follow_leaders(BloomFilter().narrow(banded, shared, "bucket"), shared, by_bucket)
+    members = stage_result(_members(by_bucket.join(banded, shared, by="node"), nodes), "members")
+    sets = _stage_sets(texts, members.where("is_first").select("row_key", "node"), likeness)
 
-    involved = members.selectExpr("explode(array(node, other)) AS node").distinct()
-    sets = _stage_sets(texts, nodes.join(involved, "node", "left_semi"), likeness)
+    leaders = stage_result(_leaders(members), "leaders")
+    followers = by_bucket.join(members.select("bucket", "node", "size"), leaders, by="node")
+    followers = stage_result(followers.where("node != other"), "followers")
     comparable = f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)"
-    links = _confirm(members.where(comparable), sets, percent)
-    groups = stage_result(connected_components(links), "groups")
+    by_leader = Salting.from_counts(leaders, "other", "count")
+    groups = label_components(_confirm(followers.where(comparable), sets, by_leader, percent))
 
-    unsettled = stage_result(_unsettled(members, groups, by_bucket), "unsettled")
+    unsettled = _unsettled(followers, groups, by_bucket).join(sets, "node")
+    unsettled = stage_result(unsettled, "unsettled")
     if unsettled.isEmpty():
         return groups
-    further = _confirm(_pair_by_rare_shingles(sets, unsettled, percent), sets, percent)
+    pairs = stage_result(_pair_by_rare_shingles(unsettled, percent), "pairs")
+    further = _confirm(pairs, sets, Salting.measure(pairs, "other"), percent)
     if further.isEmpty():
         return groups
-    links = further.unionByName(groups.toDF("node", "other"))
-    return stage_result(connected_components(links), "groups")
+    return label_components(further.union(groups))
+
 
+def _members(counted: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node in each of its shared buckets. The fuller these are, the more central it is."""
+    own = Window.partitionBy("node")
+    return counted.join(nodes.select("node", "first.row_key"), "node").select(
+        "bucket",
+        "node",
+        "size",
+        "row_key",
+        F.sum("count").over(own).alias("centrality"),
+        (F.col("bucket") == F.min("bucket").over(own)).alias("is_first"),
+    )
 
-def _follow_leaders(banded: DataFrame, shared: DataFrame, by_bucket: Salting) -> DataFrame:
-    """Pair every other member of a bucket with its leader, whose buckets are the fullest."""
-    members = by_bucket.join(banded, shared, by="node")
-    centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
-    members = stage_result(members.select("bucket", "node", "size", centrality), "members")
-    leaders = (
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """Each bucket's most central node, as the ``other`` that its members are compared with."""
+    rank = F.expr("struct(centrality, -size, row_key, node, size)")
+    return (
         members.groupBy("bucket")
-        .agg(F.expr("max(struct(centrality, -size, node, size)) AS leader"))
-        .selectExpr("bucket", "leader.node AS other", "leader.size AS other_size")
+        .agg(F.max(rank).alias("top"), F.count("*").alias("count"))
+        .selectExpr("bucket", "count", "top.node AS other", "top.size AS other_size")
     )
-    followers = by_bucket.join(members.drop("centrality"), leaders, by="node")
-    return stage_result(followers.where("node != other"), "followers")
 
 
-def _stage_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+def _stage_sets(texts: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFrame:
     """Shingle one text for each of these nodes again, which is cheaper than storing all sets."""
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         sets = list(shingle_sets(batch["text"], likeness.shingle_words))
         return batch["node"], to_lists(np.concatenate(sets), bounds_of([*map(len, sets)]))
 
-    wanted = stage_result(nodes.select("first.row_key", "node"), "wanted")
     suspects = BloomFilter().narrow(texts, wanted, "row_key").dropDuplicates(["row_key"])
     found = suspects.join(wanted, "row_key").select("node", "text")
     return stage_result(map_slices(found, shingle, "node bigint, shingles array<bigint>"), "sets")
 
 
-def _confirm(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirm(candidates: DataFrame, sets: DataFrame, by_other: Salting, percent: int) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full sets are alike enough."""
-    pairs = stage_result(candidates.select("node", "other").distinct(), "candidates")
-    others = sets.toDF("other", "other_shingles")
-    both = Salting.measure(pairs, "other").join(pairs.join(sets, "node"), others, by="node")
+    pairs = candidates.select("node", "other").distinct()
+    both = by_other.join(pairs.join(sets, "node"), sets.toDF("other", "other_shingles"), by="node")
     common = "bigint(size(array_intersect(shingles, other_shingles)))"
     alike = f"{100 + percent} * {common} >= {percent}L * (size(shingles) + size(other_shingles))"
     return stage_result(both.where(alike).select("node", "other"), "links")
 
 
-def _unsettled(members: DataFrame, groups: DataFrame, by_bucket: Salting) -> DataFrame:
+def _unsettled(followers: DataFrame, groups: DataFrame, by_bucket: Salting) -> DataFrame:
     """The followers that share a bucket with a follower of another ``component``."""
-    placed = members.join(groups, "node", "left").selectExpr(
+    placed = followers.join(groups, "node", "left").selectExpr(
         "bucket", "node", "coalesce(component, node) AS component"
     )
     spread = placed.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
     mixed = by_bucket.join(placed, spread.where("mixed"), by="node", how="left_semi")
-    return mixed.select("node", "component").distinct()
+    return mixed.groupBy("node").agg(F.min("component").alias("component"))
 
 
-def _pair_by_rare_shingles(sets: DataFrame, unsettled: DataFrame, percent: int) -> DataFrame:
+def _pair_by_rare_shingles(unsettled: DataFrame, percent: int) -> DataFrame:
     """At least every linked pair of unsettled nodes that lie in different components.
 
     The members of the component that has most of a shingle's holders are never paired among
     themselves. Nor is a node paired that is too large or too unlike for all of the holders.
     """
-    prefixes = stage_result(_prefixes(sets, unsettled, percent), "prefixes")
+    prefixes = stage_result(_prefixes(unsettled, percent), "prefixes")
     by_component = prefixes.groupBy("shingle", "component").agg(
         F.count("*").alias("holders"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
@@ -196,9 +212,8 @@ def _pair_by_rare_shingles(sets: DataFrame, unsettled: DataFrame, percent: int)
     contested = summaries.where("components > 1 AND least_size <= most_reach")
     contested = stage_result(contested, "contested")
     by_shingle = Salting.from_counts(contested, "shingle", "holders")
-    hopeful = by_shingle.join(prefixes, contested, by="node").where(
-        "least_size <= reach AND size <= most_reach"
-    )
+    hopeful = by_shingle.join(prefixes, contested, by="node")
+    hopeful = stage_result(hopeful.where("least_size <= reach AND size <= most_reach"), "hopeful")
     holder = "struct(node, component, size, reach, component = main AS in_main)"
     outsiders = hopeful.where("component != main").selectExpr("shingle", f"{holder} AS outsider")
     paired = by_shingle.join(hopeful.selectExpr("shingle", f"{holder} AS own"), outsiders, by="own")
@@ -208,21 +223,19 @@ def _pair_by_rare_shingles(sets: DataFrame, unsettled: DataFrame, percent: int)
     ).selectExpr("own.node", "outsider.node AS other")
 
 
-def _prefixes(sets: DataFrame, unsettled: DataFrame, percent: int) -> DataFrame:
+def _prefixes(unsettled: DataFrame, percent: int) -> DataFrame:
     """The shingles of each node that could be the rarest one it shares with a linked node.
 
     Two nodes share at most that shingle and the commoner ones. This bounds the size of the other
     node, and the bound is the shingle's ``reach``.
     """
-    chosen = BloomFilter().narrow(sets, unsettled, "node").join(unsettled, "node", "left_semi")
-    held = chosen.selectExpr("node", "size(shingles) AS size", "shingles").selectExpr(
-        "node", "size", "explode(shingles) AS shingle"
+    held = unsettled.withColumn("size", F.size("shingles")).selectExpr(
+        "node", "component", "size", "explode(shingles) AS shingle"
     )
     shared = stage_result(held.groupBy("shingle").count().where("count > 1"), "shingles")
     counted = Salting.from_counts(shared, "shingle", "count").join(held, shared, by="node")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     ranked = counted.withColumn("most_shared", F.row_number().over(commonest_first).cast("bigint"))
-    prefixes = ranked.where(f"100 * most_shared >= {percent}L * size").selectExpr(
-        "shingle", "node", "size", f"({100 + percent} * most_shared) DIV {percent} - size AS reach"
-    )
-    return prefixes.join(unsettled, "node")
+    reach = f"({100 + percent} * most_shared) DIV {percent} - size AS reach"
+    prefixes = ranked.where(f"100 * most_shared >= {percent}L * size")
+    return prefixes.selectExpr("shingle", "node", "component", "size", reach)
