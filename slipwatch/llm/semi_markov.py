@@ -79,6 +79,7 @@ class Lattice:
             shares = ends_here[targets] * np.exp(through[edges] - ending[targets])
             np.add.at(starts_here, self._sources[edges], shares)
             used[self._order[edges]] = shares
+        turns[-1] += starts_here[self._firsts].sum(axis=0)
         return used[: self._candidates, :-1], turns
 
     def _steps(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
