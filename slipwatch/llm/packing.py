@@ -1,13 +1,14 @@
 """Packing tokenised documents into training sequences by minimum bin slack.
 
-A document fills as many whole windows as it can and leaves one shorter *remainder*. Which
-remainders share a window depends only on their lengths, so the plan is made from a histogram with
-fewer entries than a window has tokens, whatever the size of the corpus. Spark then numbers the
-remainders of each length, and each works out its place from its number.
+A document fills as many whole windows as it can, which are never shuffled, and leaves one shorter
+*remainder*. Which remainders share a window depends only on their lengths, so the plan is made from
+a histogram with fewer entries than a window has tokens, whatever the size of the corpus. Spark then
+numbers the remainders of each length, and each works out its place from its number.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from math import ceil
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipwatch.llm.arrays import bounds_of, owners, ranges, to_binaries
-from slipwatch.llm.batches import ROW_KEY, Columns, map_slices, row_key, valid_text
+from slipwatch.llm.batches import ROW_KEY, Columns, map_partitions, row_key, slices, valid_text
 from slipwatch.llm.encoding import ID_BYTES, encoder_for, share_tokenizer
 from slipwatch.llm.texts import Texts
 from slipwatch.sources.literals import literal_rows
@@ -44,7 +45,7 @@ def pack_documents(
     A piece is the ``length`` ids from ``start`` of its document's ``doc_tokens``; ``ids`` holds
     them as little-endian 32-bit numbers. Sequences are numbered from 0 and filled without gaps.
     Every row is packed, also a repeated one or one with a null id, and ends with ``end_id``. A null
-    or empty text is that id alone. The result does not depend on how ``docs`` is partitioned.
+    or empty text is that id alone. Partitioning affects only the order of the sequences.
 
     Args:
         tokenizer: The path of a ``tokenizers`` file; see ``share_tokenizer``.
@@ -52,19 +53,11 @@ def pack_documents(
             that well are laid end to end instead, and cut once more where a window ends. Pass
             ``window`` to have no document cut that fits into one.
     """
-    spark = docs.sparkSession
     pieces = stage_result(_cut_documents(docs, tokenizer, window, end_id), "pieces")
-    histogram = dict(pieces.groupBy("length").count().collect())
-    slots = literal_rows(spark, _SLOT_COLUMNS, _slots(histogram, window, max_slack))
-    groups = max(_FEWEST_GROUPS, ceil(max(histogram.values(), default=0) / _MOST_GROUP_ROWS))
-    slotted = (
-        _number_within_lengths(pieces, groups)
-        .join(F.broadcast(slots), "length")
-        .where("number >= first_number AND number < end_number")
-        .withColumn("turn", F.expr("number - first_number"))
-    )
-    position = "first_position + (turn DIV per_window) * stride + (turn % per_window) * length"
-    return _cut_at_window_ends(slotted.withColumn("position", F.expr(position)), window)
+    whole, n_whole = _place_whole_windows(pieces.where(F.col("length") == window), window)
+    rest = _place_remainders(pieces.where(F.col("length") < window), window, max_slack)
+    rest = rest.withColumn("position", F.col("position") + n_whole * window)
+    return _cut_at_window_ends(whole.unionByName(rest, allowMissingColumns=True), window)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -121,20 +114,50 @@ def fullest_subset(available: Mapping[int, int], capacity: int) -> Counter:
 
 
 def _cut_documents(docs: DataFrame, tokenizer: str | None, window: int, end_id: int) -> DataFrame:
+    """Whole windows and remainders. The ``task`` that cuts a whole one gives it a ``serial``."""
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
-    def cut(batch: pa.RecordBatch) -> Columns:
-        encoded = encoder_for(definition.value).encode(Texts(batch["text"]))
-        ids = np.insert(encoded.ids, encoded.bounds[1:], end_id)
-        totals = np.diff(encoded.bounds) + 1
-        counts = -(-totals // window)
-        docs_of, starts = owners(counts), window * ranges(0, counts)
-        lengths = np.minimum(totals[docs_of] - starts, window)
-        pieces = to_binaries(ids, bounds_of(lengths))
-        return batch["row_key"].take(docs_of), starts, lengths, totals[docs_of], pieces
-
-    ddl = f"{ROW_KEY}, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return map_slices(docs.select(row_key(), valid_text()), cut, ddl)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        last_serial = -1
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            encoded = encoder_for(definition.value).encode(Texts(part["text"]))
+            ids = np.insert(encoded.ids, encoded.bounds[1:], end_id)
+            totals = np.diff(encoded.bounds) + 1
+            counts = -(-totals // window)
+            docs_of, starts = owners(counts), window * ranges(0, counts)
+            lengths = np.minimum(totals[docs_of] - starts, window)
+            serials = last_serial + np.cumsum(lengths == window)
+            last_serial, pieces = serials[-1], to_binaries(ids, bounds_of(lengths))
+            yield part["row_key"].take(docs_of), starts, lengths, totals[docs_of], serials, pieces
+
+    ddl = f"{ROW_KEY}, start bigint, length bigint, doc_tokens bigint, serial bigint, ids binary"
+    pieces = map_partitions(docs.select(row_key(), valid_text()), cut, ddl)
+    return pieces.withColumn("task", F.spark_partition_id())
+
+
+def _place_whole_windows(pieces: DataFrame, window: int) -> tuple[DataFrame, int]:
+    """Add a ``position`` in all sequences, from one count per task, and count the windows."""
+    counts = dict(sorted(pieces.groupBy("task").count().collect()))
+    earlier = zip(counts, accumulate(counts.values(), initial=0), strict=False)
+    by_task = literal_rows(pieces.sparkSession, "task int, earlier bigint", earlier)
+    position = (F.col("earlier") + F.col("serial")) * window
+    placed = pieces.join(F.broadcast(by_task), "task").withColumn("position", position)
+    return placed, sum(counts.values())
+
+
+def _place_remainders(pieces: DataFrame, window: int, max_slack: int) -> DataFrame:
+    """Add a ``position`` in the sequences that the remainders make up."""
+    histogram = dict(pieces.groupBy("length").count().collect())
+    slots = literal_rows(pieces.sparkSession, _SLOT_COLUMNS, _slots(histogram, window, max_slack))
+    groups = max(_FEWEST_GROUPS, ceil(max(histogram.values(), default=0) / _MOST_GROUP_ROWS))
+    slotted = (
+        _number_within_lengths(pieces, groups)
+        .join(F.broadcast(slots), "length")
+        .where("number >= first_number AND number < end_number")
+        .withColumn("turn", F.expr("number - first_number"))
+    )
+    position = "first_position + (turn DIV per_window) * stride + (turn % per_window) * length"
+    return slotted.withColumn("position", F.expr(position))
 
 
 def _slots(histogram: Mapping[int, int], window: int, max_slack: int) -> Iterator[tuple]:
