@@ -1,36 +1,67 @@
 """Taking delivery of a site's extracts."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipwatch.functions.clock import calendar_date
 from slipwatch.session import side_by_side
 from slipwatch.sources.catalog import Source, Sources
-from slipwatch.sources.layouts import SOURCES
+from slipwatch.sources.layouts import DATED_BY, ROW_DATE, SOURCES
+from slipwatch.sources.literals import literal_rows
 from slipwatch.sources.outputs import Outputs
 from slipwatch.sources.table import StoredTable
 
+# The order of each large table's staged copy, which is what lets a short period skip most of it.
+_CLUSTERED_BY = {
+    "order_log": "order_id",
+    "order_edits": "order_id",
+    "med_orders": "order_id",
+    "proc_orders": "order_id",
+    "access_log": "access_time",
+}
+
+_TOTALS = (
+    "table_name string, column_name string, row_count bigint, null_rows bigint, "
+    "min_value bigint, max_value bigint, value_sum decimal(38,0)"
+)
+
 
 def ingest_sources(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Check the twelve tables, stage them without repeated rows, and report on each column.
 
     Nothing is written if a table lacks a column or has a wrong type. The copies have our table
-    and column names, and replace earlier ones. They are written side by side, so that the small
-    tables do not leave the cluster idle.
+    and column names, and replace earlier ones. The order tables are sorted by id and the access
+    log by time, and both logs gain a date, so that later jobs read only the days they need.
     """
     sources, outputs = Sources.of(spark, source), Outputs(spark, target)
     sources.check()
 
     def ingest(name: str) -> DataFrame:
         delivered, copy = sources[name], _staged_copy(outputs, name)
-        copy.replace(delivered.distinct())
-        return _profile(name, copy.read(), delivered.count())
+        dated = {ROW_DATE: calendar_date(DATED_BY[name])} if name in DATED_BY else {}
+        copy.replace(delivered.withColumns(dated), distinct=True)
+        return _profile(name, copy.read().drop(ROW_DATE), delivered.count())
 
     profiles = side_by_side(spark, *(partial(ingest, name) for name in SOURCES))
     return reduce(DataFrame.unionByName, profiles)
 
 
+def convert_site_sources(spark: SparkSession, source: Source) -> DataFrame:
+    """Give control totals of the columns that the site has declared for conversion.
+
+    They are taken from the converted tables, to be held against the site's own. An undeclared
+    wrong type, or a value that would change, stops the job.
+    """
+    sources = Sources.of(spark, source)
+    sources.check(sources.bindings)
+    declared = {name: own.convert for name, own in sources.bindings.items() if own.convert}
+    totals = (_control_totals(name, sources[name], columns) for name, columns in declared.items())
+    return reduce(DataFrame.union, totals, literal_rows(spark, _TOTALS))
+
+
 def staged_sources(spark: SparkSession, target: str) -> Sources:
     """The copies that ``ingest_sources`` left in a target, as the source of any other job."""
     copies = {name: _staged_copy(Outputs(spark, target), name) for name in SOURCES}
@@ -40,7 +71,18 @@ def staged_sources(spark: SparkSession, target: str) -> Sources:
 
 
 def _staged_copy(outputs: Outputs, name: str) -> StoredTable:
-    return outputs.table(f"staged/{name}", SOURCES[name])
+    layout = SOURCES[name].plus(f"{ROW_DATE} date") if name in DATED_BY else SOURCES[name]
+    layout = layout.clustered(_CLUSTERED_BY[name]) if name in _CLUSTERED_BY else layout
+    return outputs.table(f"staged/{name}", layout)
+
+
+def _control_totals(name: str, converted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    totals = (
+        f"struct('{name}', '{column}', count(*), count_if({column} IS NULL), min({column}), "
+        f"max({column}), sum(CAST({column} AS decimal(38,0))))"
+        for column in columns
+    )
+    return converted.selectExpr(f"array({', '.join(totals)}) AS totals").select(F.inline("totals"))
 
 
 def _profile(name: str, staged: DataFrame, rows_read: int) -> DataFrame:

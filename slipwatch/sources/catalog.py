@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
+from slipwatch.functions.clock import DAY, calendar_date
 from slipwatch.session import side_by_side
-from slipwatch.sources.layouts import SOURCES
+from slipwatch.sources.layouts import DATED_BY, INPUTS, ROW_DATE, SOURCES, Field
+from slipwatch.sources.pruning import within
+
+_EXACT_NUMBERS = (IntegralType, DecimalType)
 
 
 class SourceError(ValueError):
@@ -26,11 +32,17 @@ class Binding:
         file: A Parquet file or folder inside the source folder; ``<name>.parquet`` by default.
         table: A catalog table or view to read instead of a file.
         columns: The site's name for each column that it does not call by ours.
+        convert: The numeric columns, by our names, that the site keeps as another integer or
+            decimal type. A value that cannot be converted without loss stops the job.
+        date: For a log, a column with the date of each row's time, such as one that the table is
+            partitioned by. Jobs then read only the days that they need.
     """
 
     file: str | None = None
     table: str | None = None
     columns: Mapping[str, str] = field(default_factory=dict)
+    convert: Sequence[str] = ()
+    date: str | None = None
 
     def site_name(self, column: str) -> str:
         return self.columns.get(column, column)
@@ -54,8 +66,11 @@ class Sources:
     checked: bool = False
 
     def __post_init__(self) -> None:
-        if unknown := sorted({*self.bindings, *self.frames} - set(SOURCES)):
+        if unknown := sorted({*self.bindings, *self.frames} - set(INPUTS)):
             raise SourceError(f"no such source table: {', '.join(unknown)}")
+        for name, binding in self.bindings.items():
+            if unknown := sorted({*binding.columns, *binding.convert} - set(INPUTS[name].names)):
+                raise SourceError(f"no such column of {name}: {', '.join(unknown)}")
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Sources:
@@ -66,34 +81,68 @@ class Sources:
         """The same sources with some tables given as DataFrames."""
         return replace(self, frames={**self.frames, **frames})
 
+    def refreshed(self) -> Sources:
+        """The same sources, but with the files that have landed since these were listed."""
+        return replace(self, checked=False)
+
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self._scan(name)
-        return self._tables[name]
+        rows = self._listed(name)
+        return rows.drop(ROW_DATE) if name in DATED_BY else rows
+
+    def on_days(self, name: str, ranges: Iterable[tuple[date, date]]) -> DataFrame:
+        """At least a log's rows from each first date to each last one.
+
+        The other days are not even read if the log has a date column, as staged logs do.
+        """
+        rows = self._listed(name)
+        day = F.col(ROW_DATE) if ROW_DATE in rows.columns else calendar_date(DATED_BY[name])
+        return rows.where(within(day, ranges, 2 * DAY)).drop(ROW_DATE)
+
+    def site_schema(self, name: str) -> StructType:
+        """A table's columns, with the names and types that the site gives them."""
+        return self._site_rows(name).schema
+
+    def adopt(self, name: str, rows: DataFrame) -> DataFrame:
+        """Give rows in the site's form our names and types."""
+        binding = self.bindings.get(name, Binding())
+        types = {column.name.lower(): column.dataType for column in rows.schema}
+
+        def ours(column: Field) -> str:
+            theirs = binding.site_name(column.name)
+            if column.name not in binding.convert:
+                return f"`{theirs}` AS {column.name}"
+            return f"{_converted(theirs, types[theirs.lower()], name, column)} AS {column.name}"
+
+        dated = [f"date(`{binding.date}`) AS {ROW_DATE}"] if binding.date else []
+        return rows.selectExpr(*map(ours, INPUTS[name].fields), *dated)
 
     @cached_property
     def _tables(self) -> dict[str, DataFrame]:
         """Each table's files are listed once, so that all stages of a job see the same ones."""
         return dict(self.frames)
 
-    def _scan(self, name: str) -> DataFrame:
-        if self.checked:
-            self.check([name])
+    def _listed(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self.adopt(name, self._site_rows(name))
+        return self._tables[name]
+
+    def _site_rows(self, name: str) -> DataFrame:
         binding = self.bindings.get(name, Binding())
-        fields = {f"`{binding.site_name(column.name)}`": column for column in SOURCES[name].fields}
+        if self.checked or binding.convert:
+            self.check([name])
+        if name in self.frames:
+            return self[name]
         if binding.table:
-            rows = self.spark.table(binding.table)
-        else:
-            declared = ", ".join(f"{theirs} {ours.type}" for theirs, ours in fields.items())
-            rows = self.spark.read.schema(declared).parquet(self._path(name, binding))
-        if binding.columns or rows.columns != SOURCES[name].names:
-            return rows.selectExpr(*(f"{theirs} AS {ours.name}" for theirs, ours in fields.items()))
-        return rows
+            return self.spark.table(binding.table)
+        if binding.convert or binding.date:
+            return self.spark.read.parquet(self._path(name, binding))
+        declared = (f"`{binding.site_name(ours.name)}` {ours.type}" for ours in INPUTS[name].fields)
+        return self.spark.read.schema(", ".join(declared)).parquet(self._path(name, binding))
 
     def plain_path(self, name: str) -> str | None:
         """Where the table's files are, if they can be read just as they are declared."""
         binding = self.bindings.get(name, Binding())
-        if name in self.frames or binding.table or binding.columns:
+        if name in self.frames or binding.table or binding.columns or binding.convert:
             return None
         return self._path(name, binding)
 
@@ -120,13 +169,15 @@ class Sources:
             found = self.spark.table(binding.table)
         else:
             found = self.spark.read.parquet(self._path(name, binding))
-        types, problems = {column.lower(): kind for column, kind in found.dtypes}, []
-        for declared in SOURCES[name].fields:
+        types, problems = {column.name.lower(): column.dataType for column in found.schema}, []
+        for declared in INPUTS[name].fields:
             column = binding.site_name(declared.name)
-            if column.lower() not in types:
+            kind = types.get(column.lower())
+            converts = declared.name in binding.convert and isinstance(kind, _EXACT_NUMBERS)
+            if kind is None:
                 problems.append(f"{name} has no column {column}")
-            elif types[column.lower()] != declared.type:
-                problems.append(f"{name}.{column} is {types[column.lower()]}, not {declared.type}")
+            elif kind.simpleString() != declared.type and not converts:
+                problems.append(f"{name}.{column} is {kind.simpleString()}, not {declared.type}")
         return problems
 
     def _path(self, name: str, binding: Binding) -> str:
@@ -134,3 +185,14 @@ class Sources:
 
 
 Source = str | Sources
+
+
+def _converted(theirs: str, kind: DataType, table: str, ours: Field) -> str:
+    """SQL for a cast that fails rather than change a value. Eighteen digits always fit a bigint."""
+    cast = f"try_cast(`{theirs}` AS {ours.type})"
+    always_fits = isinstance(kind, DecimalType) and kind.scale == 0 and kind.precision <= 18
+    if always_fits and ours.type == "bigint":
+        return f"bigint(`{theirs}`)"
+    is_exact = f"try_cast({cast} AS {kind.simpleString()}) <=> `{theirs}`"
+    refusal = f"raise_error('{table}.{ours.name} has a value that is no {ours.type}')"
+    return f"if({is_exact}, {cast}, {refusal})"

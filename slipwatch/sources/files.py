@@ -32,6 +32,13 @@ class Folder:
         for millis, name in enumerate(names, start=int(time.time() * 1000) - len(names)):
             self._fs.setTimes(self._hadoop_path(self._path, name), millis, -1)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which may be in a new subfolder but must not be taken."""
+        old, new = (self._hadoop_path(self._path, each) for each in (name, new_name))
+        self._fs.mkdirs(new.getParent())
+        if self.holds(new_name) or not self._fs.rename(old, new):
+            raise OSError(f"cannot rename {old} to {new}")
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

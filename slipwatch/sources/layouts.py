@@ -21,7 +21,7 @@ class Layout:
 
     Attributes:
         cluster_by: Each write sorts its rows by these columns, across files.
-        skip_by: A number or text that rises with that order, for skipping files by their
+        skip_by: A number that rises with that order, for skipping files by their
             statistics. Spark does not use the statistics of wall-clock times.
     """
 
@@ -41,7 +41,11 @@ class Layout:
 
     def quarantine(self) -> Layout:
         """The layout for rows that this one refuses: any value fits, and a reason is added."""
-        return Layout.of(self.ddl).plus("reason string")
+        return Layout.of(self.ddl, skip_by=self.skip_by).plus("reason string")
+
+    def clustered(self, *columns: str) -> Layout:
+        """This layout sorted by these columns, and skipped by the first of them."""
+        return replace(self, cluster_by=columns, skip_by=columns[0])
 
     @property
     def names(self) -> list[str]:
@@ -91,6 +95,17 @@ SOURCES = {
     ),
 }
 
+# Only the jobs that replay deliveries need the log of receipts.
+INPUTS = SOURCES | {
+    "order_deliveries": Layout.of(
+        "order_id bigint, source_table string, line_no int, arrival_ts timestamp_ntz"
+    )
+}
+
+# The time by whose date each log can be narrowed, and the name of a column that holds that date.
+DATED_BY = {"order_log": "order_ts", "access_log": "access_time"}
+ROW_DATE = "row_date"
+
 MATCHES = Layout.of(
     "order_id bigint, user_id string, order_ts timestamp_ntz, retract_ts timestamp_ntz, "
     "retract_period int, reorder_id bigint, reorder_ts timestamp_ntz, reorder_period int, "

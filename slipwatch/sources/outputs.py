@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 
 from slipwatch.sources import layouts
 from slipwatch.sources.layouts import Layout
+from slipwatch.sources.runs import RunLog
 from slipwatch.sources.scratch import scratch_folder
 from slipwatch.sources.table import StoredTable
+from slipwatch.study import Study
 
 
 class Outputs:
@@ -27,6 +29,27 @@ class Outputs:
         for table in (self.events, self.worklist, self.access):
             table.create_if_absent()
 
+    def begin_run(self, job: str, study: Study) -> dict[str, int]:
+        """Note that a run has begun, and return the version of each result from before it."""
+        return self.runs.begin(job, study, {name: t.version() for name, t in self.results.items()})
+
+    @cached_property
+    def runs(self) -> RunLog:
+        return RunLog(self.spark, f"{self.folder}/runs")
+
+    @property
+    def results(self) -> dict[str, StoredTable]:
+        """The tables that a whole run fills, by name."""
+        return {
+            "matches": self.matches,
+            "review": self.review,
+            "events": self.events,
+            "rejected_events": self.rejected_events,
+            "intervals": self.intervals,
+            "access": self.access,
+            "rejected_access": self.rejected_access,
+        }
+
     @cached_property
     def matches(self) -> StoredTable:
         """The events of the latest search, before enrichment."""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from slipwatch.sources.files import Folder
 from slipwatch.sources.layouts import Layout
 from slipwatch.sources.literals import literal_rows
+from slipwatch.sources.pruning import near
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class StoredTable:
     """A typed table in a folder, for one writer at a time.
 
     A change may name the ``loads`` that it completes. The names are committed with the rows, so
-    a restarted job can ask ``has_load`` instead of storing anything twice.
+    a restarted job can ask ``has_load`` instead of storing anything twice. Of a series of names
+    that differ only after a ``#``, such as a stream's batches, just the latest is remembered.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -42,8 +44,15 @@ class StoredTable:
         self._manifests = Folder(spark, f"{path}/manifests")
         self._known = _Manifest()
 
+    def version(self) -> int:
+        return self._current().version
+
     def exists(self) -> bool:
-        return self._current().version > 0
+        """Whether the table was created. It may be empty because its first load was stopped."""
+        return self.version() > 0
+
+    def has_any_load(self) -> bool:
+        return bool(self._current().loads)
 
     def has_load(self, load: str) -> bool:
         return load in self._current().loads
@@ -56,6 +65,16 @@ class StoredTable:
         """At least those stored rows that share their ``skip_by`` value with one of ``rows``."""
         return self.read().where(self._near(rows))
 
+    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of an earlier version and of this one, less the parts that they share."""
+        old, new = set(self._manifest(version).parts), set(self._current().parts)
+        return self._scan(sorted(old - new)), self._scan(sorted(new - old))
+
+    def record(self, load: str) -> None:
+        """Name a load whose rows are all stored."""
+        if not self.has_load(load):
+            self._commit(self._known, self._known.parts, [load])
+
     def create_if_absent(self) -> None:
         if not self.exists():
             self._commit(_Manifest(), [])
@@ -66,24 +85,25 @@ class StoredTable:
         self._commit(base, [*base.parts, part], loads)
         return self._scan([part])
 
-    def replace(self, rows: DataFrame, loads: Iterable[str] = ()) -> None:
-        """Store ``rows`` in place of all earlier rows and loads."""
-        self._commit(_Manifest(self._current().version), [self._write(rows)], loads)
+    def replace(self, rows: DataFrame, loads: Iterable[str] = (), distinct: bool = False) -> None:
+        """Store ``rows``, or the ``distinct`` ones, in place of all earlier rows and loads."""
+        self._commit(_Manifest(self.version()), [self._write(rows, distinct)], loads)
 
-    def replace_where(self, stale: Column, rows: DataFrame) -> None:
+    def replace_where(self, stale: Column, rows: DataFrame, loads: Iterable[str] = ()) -> None:
         """Delete the stored rows for which ``stale`` is true, and add ``rows``."""
         self._rewrite(
             rows,
             going=lambda stored: stored.where(stale),
             staying=lambda stored: stored.where(~stale.eqNullSafe(True)),
+            loads=loads,
         )
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, loads: Iterable[str] = ()) -> None:
         """Delete the stored rows that agree with a row of ``keys``, and add ``rows``."""
-        near = self._near(keys)
+        close = self._near(keys)
         self._rewrite(
             rows,
-            going=lambda stored: stored.where(near).join(keys, keys.columns, "left_semi"),
+            going=lambda stored: stored.where(close).join(keys, keys.columns, "left_semi"),
             staying=lambda stored: stored.join(keys, keys.columns, "left_anti"),
             loads=loads,
         )
@@ -103,7 +123,7 @@ class StoredTable:
         column = self.layout.skip_by
         if column not in rows.columns or not self._current().parts:
             return F.lit(True)
-        return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+        return near(rows, column)
 
     def _rewrite(
         self,
@@ -116,13 +136,13 @@ class StoredTable:
         base = self._current()
         parts, rows = base.parts, rows.select(*self.layout.names)
         if parts:
-            stored = self._scan(parts).withColumn("_file", F.col("_metadata.file_name"))
-            names = {row[0] for row in going(stored).select("_file").distinct().collect()}
-            if names:
-                files = ["/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()]
-                touched = {file for file in files if file.split("/")[1] in names}
+            file = F.substring_index("_metadata.file_path", "/", -2)
+            holders = going(self._scan(parts).withColumn("_file", file)).select("_file").distinct()
+            if touched := {row[0] for row in holders.collect()}:
                 rows = rows.unionByName(staying(self._scan(sorted(touched))))
-                parts = [file for file in files if file not in touched]
+                opened = {file.split("/")[0] for file in touched}.intersection(parts)
+                files = {file for folder in opened for file in self._files_in(folder)}
+                parts = sorted(files.union(parts) - opened - touched)
         self._commit(base, [*parts, self._write(rows)], loads)
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
@@ -131,28 +151,43 @@ class StoredTable:
         paths = [f"{self.path}/data/{part}" for part in parts]
         return self.spark.read.schema(self.layout.ddl).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, distinct: bool = False) -> str:
         rows = rows.selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind, *_ in self.layout.fields)
         )
-        if order := self.layout.cluster_by:
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Removing repeats between the shuffle and the sort takes no shuffle of its own.
+        order = self.layout.cluster_by
+        rows = rows.repartitionByRange(*order) if order else rows
+        rows = rows.distinct() if distinct else rows
+        rows = rows.sortWithinPartitions(*order) if order else rows
         part = uuid4().hex
         rows.write.parquet(f"{self.path}/data/{part}")
         return part
 
+    def _files_in(self, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/data/{folder}").names()
+        return [f"{folder}/{name}" for name in names]
+
     def _current(self) -> _Manifest:
-        latest = self._known.version
-        while self._manifests.holds(f"{latest + 1:010}.json"):
-            latest += 1
+        """The latest version, found in growing strides since a stream leaves very many."""
+        latest, stride = self._known.version, 1
+        while stride:
+            found = self._manifests.holds(f"{latest + stride:010}.json")
+            latest, stride = (latest + stride, 2 * stride) if found else (latest, stride // 2)
         if latest > self._known.version:
-            self._known = _Manifest(**json.loads(self._manifests.read_text(f"{latest:010}.json")))
+            self._known = self._manifest(latest)
         return self._known
 
+    def _manifest(self, version: int) -> _Manifest:
+        if not version:
+            return _Manifest()
+        return _Manifest(**json.loads(self._manifests.read_text(f"{version:010}.json")))
+
     def _commit(self, base: _Manifest, parts: Sequence[str], loads: Iterable[str] = ()) -> None:
         """Publish the version after ``base``. This fails if another writer got there first."""
         if base.columns not in (None, self.layout.ddl):
             raise ValueError(f"the table {self.path} has other columns: {base.columns}")
-        manifest = _Manifest(base.version + 1, self.layout.ddl, parts, [*base.loads, *loads])
+        latest = {load.partition("#")[0]: load for load in [*base.loads, *loads]}
+        manifest = _Manifest(base.version + 1, self.layout.ddl, parts, list(latest.values()))
         self._manifests.publish_text(f"{manifest.version:010}.json", json.dumps(asdict(manifest)))
         self._known = manifest
