@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipwatch.functions.clock import WEEK
+from slipwatch.functions.clock import DAY
 from slipwatch.operators.constraints import breach_reason
 from slipwatch.operators.ranges import join_ranges
+from slipwatch.sources.catalog import Sources
 from slipwatch.sources.layouts import ACCESS, ACCESS_KEY
+from slipwatch.sources.pruning import days_of
 from slipwatch.sources.scratch import stage_result
 
-KEY_CONFLICT = "a different row has the same key"
+KEY_CONFLICT = "key_conflict"
 
 
 def user_actions(access_log: DataFrame) -> DataFrame:
@@ -17,11 +19,16 @@ def user_actions(access_log: DataFrame) -> DataFrame:
     return access_log.where(F.isnotnull("user_id")).distinct()
 
 
+def log_during(sources: Sources, spans: DataFrame) -> DataFrame:
+    """The access log on the days that some span from ``start_ts`` to ``stop_ts`` touches."""
+    return sources.on_days("access_log", days_of(spans))
+
+
 def join_access_intervals(
     access_rows: DataFrame, intervals: DataFrame, how: str = "left_semi"
 ) -> DataFrame:
     """Match rows to the intervals of their own user that hold them, both ends included."""
-    return join_ranges(access_rows, intervals, "user_id", "access_time", WEEK, how)
+    return join_ranges(access_rows, intervals, "user_id", "access_time", DAY, how)
 
 
 def project_access_columns(access_log: DataFrame) -> DataFrame:
@@ -34,13 +41,18 @@ def pull_rows(access_log: DataFrame, intervals: DataFrame) -> DataFrame:
     return join_access_intervals(project_access_columns(access_log), intervals).distinct()
 
 
+def pull_from_log(sources: Sources, intervals: DataFrame) -> DataFrame:
+    """Pull the rows of stored intervals, reading the log only on their days."""
+    return pull_rows(log_during(sources, intervals), intervals)
+
+
 def bad_rows(pulled: DataFrame, others: DataFrame) -> DataFrame:
     """The rows that the extract cannot hold, with their ``reason``.
 
     These are the ``pulled`` rows with an overlong text, and all versions of a key that has
     several. ``others`` are rows of other pulls, which are returned too if they are such a version.
     """
-    contenders = pulled.unionByName(_match_on_key(others, pulled, "<>", "left_semi"))
+    contenders = pulled.unionByName(_other_versions(others, pulled))
     conflicts = contenders.groupBy(*ACCESS_KEY).count().where("count > 1")
     conflicts = stage_result(conflicts, "conflicts")
     reason = breach_reason(ACCESS, F.when(F.isnotnull("count"), KEY_CONFLICT))
@@ -52,13 +64,9 @@ def bad_rows(pulled: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
-def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that equal none of ``others`` in the extract's columns."""
-    return _match_on_key(rows, others, "=", "left_anti")
-
-
-def _match_on_key(rows: DataFrame, others: DataFrame, comparison: str, how: str) -> DataFrame:
+def _other_versions(rows: DataFrame, pulled: DataFrame) -> DataFrame:
+    """The rows that share their key with a different pulled row."""
     content = f"struct({', '.join(name for name in ACCESS.names if name not in ACCESS_KEY)})"
-    others = others.selectExpr(*(f"{key} AS _{key}" for key in ACCESS_KEY), f"{content} AS _other")
+    pulled = pulled.selectExpr(*(f"{key} AS _{key}" for key in ACCESS_KEY), f"{content} AS _other")
     same_key = " AND ".join(f"{key} = _{key}" for key in ACCESS_KEY)
-    return rows.join(others, F.expr(f"{same_key} AND {content} {comparison} _other"), how)
+    return rows.join(pulled, F.expr(f"{same_key} AND {content} <> _other"), "left_semi")

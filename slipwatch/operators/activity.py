@@ -6,11 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipwatch.functions.clock import MICROSECOND, shift
-from slipwatch.operators.access import user_actions
+from slipwatch.functions.clock import DAY, MICROSECOND, MINUTE, shift
+from slipwatch.operators.access import log_during, user_actions
 from slipwatch.operators.hot_keys import HotKeys
-from slipwatch.operators.ranges import count_between, latest_before, with_trailing_counts
+from slipwatch.operators.ranges import (
+    BUCKET,
+    count_between,
+    latest_before,
+    near_ranges,
+    with_trailing_counts,
+)
 from slipwatch.operators.sequences import PREVIOUS, with_neighbour, with_running
+from slipwatch.sources.catalog import Sources
 
 _SESSION_ORDER = ("access_time", "access_instant", "patient_id")
 
@@ -20,13 +27,30 @@ def busy_accounts(access_log: DataFrame) -> HotKeys:
     return HotKeys.measure(access_log, ["user_id"], "access_time")
 
 
-def count_window_rows(events: DataFrame, access_log: DataFrame, *shared: str) -> DataFrame:
+def actions_during(sources: Sources, spans: DataFrame, bucket: timedelta = DAY) -> DataFrame:
+    """At least the distinct actions of each span's user from its ``start_ts`` to its ``stop_ts``.
+
+    Removing repeats takes all columns, so the log is first narrowed to these users and times.
+    """
+    near = near_ranges(log_during(sources, spans), spans, "user_id", "access_time", bucket)
+    return user_actions(near).drop(BUCKET)
+
+
+def actions_before(sources: Sources, orders: DataFrame, span: timedelta) -> DataFrame:
+    """At least the distinct actions of each order's user in the ``span`` before it."""
+    lead_ups = orders.select(
+        "user_id", shift("order_ts", -span).alias("start_ts"), F.col("order_ts").alias("stop_ts")
+    )
+    return actions_during(sources, lead_ups, max(span, MINUTE))
+
+
+def count_window_rows(events: DataFrame, actions: DataFrame, *shared: str) -> DataFrame:
     """Add ``access_rows`` in each event's window, and the ``rows_before_order`` among them.
 
-    A row counts if it has the event's user, and agrees with it in any further ``shared`` columns.
+    One of the stored ``actions`` counts if it has the event's user, and agrees with it in any
+    further ``shared`` columns.
     """
-    hot = HotKeys.measure(access_log, ["user_id", *shared], "access_time")
-    actions = hot.pin(user_actions(access_log).select(*hot.keys, "access_time"))
+    hot = HotKeys.measure(actions, ["user_id", *shared], "access_time")
     start, end = F.col("window_start"), shift("window_stop", MICROSECOND)
     spans = {"access_rows": (start, end), "rows_before_order": (start, F.least("order_ts", end))}
     return count_between(events, actions, hot, "access_time", spans)
@@ -50,9 +74,9 @@ def with_last_chart(orders: DataFrame, access_log: DataFrame) -> DataFrame:
     )
 
 
-def with_recent_activity(orders: DataFrame, access_log: DataFrame, span: timedelta) -> DataFrame:
-    """Add the user's rows, charts and workstations in the ``span`` before each order."""
-    actions = user_actions(access_log).selectExpr(
+def with_recent_activity(orders: DataFrame, actions: DataFrame, span: timedelta) -> DataFrame:
+    """Add the user's actions, charts and workstations in the ``span`` before each order."""
+    actions = actions.selectExpr(
         "user_id", "access_time AS order_ts", "patient_id", "workstation_id"
     )
     counted = with_trailing_counts(

@@ -8,7 +8,7 @@ allows, and otherwise splits skewed partitions itself.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slipwatch.functions.clock import wall_clock
+from slipwatch.functions.clock import DAY, wall_clock
 from slipwatch.functions.labels import label_in
 from slipwatch.sources.catalog import Sources
 from slipwatch.study import Period, Study
@@ -134,7 +134,8 @@ def narrow_to_period(sources: Sources, period: Period) -> tuple[Sources, int]:
     Only the log has the order's time. But ids mostly rise with time, so their range lets Parquet
     skip most of the other order tables, and a month's search does not shuffle all of history.
     """
-    logged = filter_date_range(sources["order_log"], period)
+    days = [(period.start, period.end - DAY)]
+    logged = filter_date_range(sources.on_days("order_log", days), period)
     lowest, highest, rows = logged.selectExpr("min(order_id)", "max(order_id)", "count(*)").first()
     in_range = F.col("order_id").between(lowest, highest)
     others = ("order_edits", "med_orders", "proc_orders")

@@ -24,18 +24,16 @@ class _Rule(NamedTuple):
     problem: str
     broken: str
     length: str
-    message: str
 
 
 def _rules(layout: Layout) -> list[_Rule]:
     rules = []
     for name, _, max_length, required in layout.fields:
         if required:
-            rules.append(_Rule(name, "null", f"{name} IS NULL", "NULL", f"{name} is null"))
+            rules.append(_Rule(name, "null", f"{name} IS NULL", "NULL"))
         if max_length:
             too_long = f"coalesce(length({name}), 0) > {max_length}"
-            message = f"{name} is longer than {max_length} characters"
-            rules.append(_Rule(name, "too_long", too_long, f"length({name})", message))
+            rules.append(_Rule(name, "too_long", too_long, f"length({name})"))
     return rules
 
 
@@ -44,10 +42,10 @@ def conforms(layout: Layout) -> Column:
     return F.expr(" AND ".join(["true", *(f"NOT ({rule.broken})" for rule in _rules(layout))]))
 
 
-def breach_reason(layout: Layout, *further: Column) -> Column:
-    """In words, each constraint that a row breaks and any ``further`` reason; null if none."""
-    messages = ", ".join(f"if({rule.broken}, '{rule.message}', NULL)" for rule in _rules(layout))
-    return F.nullif(F.concat_ws("; ", F.expr(f"array({messages})"), *further), F.lit(""))
+def breach_reason(layout: Layout, *first: Column) -> Column:
+    """Any reasons given, then one such as ``user_id_too_long`` for each breach; null if none."""
+    codes = (f"if({r.broken}, '{r.column}_{r.problem}', NULL)" for r in _rules(layout))
+    return F.nullif(F.concat_ws(",", *first, F.expr(f"array({', '.join(codes)})")), F.lit(""))
 
 
 def conform_schema(rows: DataFrame, layout: Layout) -> Checked:

@@ -2,21 +2,18 @@
 
 A window sorts all rows of a key in one task, and adaptive execution cannot split it. One shared
 login or placeholder patient would then hold up the whole cluster. Here such keys are found in a
-bounded sample, and their rows are cut into ranges of the column that the window is ordered by.
+thin sample, and their rows are cut into ranges of the column that the window is ordered by.
 ``operators.sequences`` carries what a window needs across the cuts, so the sample decides only
 how the work is spread and never what the result is.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipwatch.sources.scratch import stage_result
@@ -30,10 +27,13 @@ _MOST_TASK_ROWS = 1_000_000
 # A key is hot if it alone has more rows than a task's share, or than this session setting says.
 HOT_KEY_ROWS = "spark.slipwatch.hotKeyRows"
 
-# The sample holds about the product of these three numbers of rows at most.
-_MOST_HOT_KEYS = 4096
-_SLICES_PER_SHARE = 4
-_SAMPLES_PER_SLICE = 32
+# Of each share of the rows, so many are sampled, and so many of those become cuts. One slice in
+# nine million is then larger than a share.
+_SAMPLES_PER_SHARE = 128
+_CUTS_PER_SHARE = 16
+
+# The cuts are broadcast if no more than so many are to be expected. Otherwise they are stored.
+_MOST_BROADCAST_CUTS = 4_000_000
 
 
 def _fingerprint(keys: Sequence[str]) -> str:
@@ -41,28 +41,23 @@ def _fingerprint(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
-def _array(values: Sequence, kind: str) -> Column:
-    """An array literal, sent to the JVM in one call however long it is."""
-    texts = json.dumps([str(value) for value in values])
-    return F.from_json(F.lit(texts), "array<string>").cast(f"array<{kind}>")
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """How to spread windows over ``keys``. ``HotKeys(keys)`` alone slices nothing.
 
     Attributes:
         keys: The columns that the windows are partitioned by; none for one global sequence.
-        fingerprints: The hashes of the hot keys.
-        cuts: For each ordering column, the ascending values at which a new slice starts.
         tasks: How many tasks the rows call for. Adaptive execution goes by bytes, and so would
             give too few to narrow rows that are sorted several times.
+        cuts: A row per hot key, with its ``_fingerprint`` and, for each ordering column, the
+            ascending values at which a new slice starts.
+        most_cuts: No key has more cuts than this.
     """
 
     keys: tuple[str, ...]
-    fingerprints: tuple[int, ...] = ()
-    cuts: Mapping[str, Sequence] = field(default_factory=dict)
     tasks: int | None = None
+    cuts: DataFrame | None = None
+    most_cuts: int = 0
 
     @classmethod
     def measure(
@@ -77,34 +72,41 @@ class HotKeys:
         cores = spark.sparkContext.defaultParallelism
         waves = max(1, ceil(total / (cores * _MOST_TASK_ROWS)))
         tasks = min(cores * waves, 1 + total // _FEWEST_TASK_ROWS)
-        share = total // tasks if keys else total // max(tasks, cores)
-        limit = max(int(spark.conf.get(HOT_KEY_ROWS, str(share))), total // _MOST_HOT_KEYS, 1)
-        if total <= limit:
+        share = max(int(spark.conf.get(HOT_KEY_ROWS, str(total // tasks))), 1)
+        if total <= share:
             return cls(tuple(keys))
 
-        fraction = min(1.0, _SLICES_PER_SHARE * _SAMPLES_PER_SLICE / limit)
-        sample = rows.selectExpr(_fingerprint(keys), *axes).sample(fraction, seed=0).collect()
-        sizes = Counter(row[0] for row in sample)
-        hot = {fingerprint for fingerprint, size in sizes.items() if size > limit * fraction}
-        step = max(1, round(limit * fraction / _SLICES_PER_SHARE))
-        cuts = {}
-        for axis in axes:
-            values = sorted(row[axis] for row in sample if row[0] in hot and row[axis] is not None)
-            cuts[axis] = sorted(set(values[step::step]))
-        return cls(tuple(keys), tuple(sorted(hot)), cuts, tasks)
+        sampled = min(share, _SAMPLES_PER_SHARE)
+        chosen = (f"sort_array(collect_set(if(_is_cut, {a}, NULL))) AS _cuts_{a}" for a in axes)
+        cuts = (
+            rows.selectExpr(f"{_fingerprint(keys)} AS _fingerprint", *axes)
+            .sample(sampled / share, seed=0)
+            .withColumn("_is_cut", F.rand(seed=1 << 40) < _CUTS_PER_SHARE / sampled)
+            .groupBy("_fingerprint")
+            .agg(F.count("*").alias("_sampled"), *map(F.expr, chosen))
+            .where(F.col("_sampled") > (sampled if keys else 0))
+        )
+        if total * _CUTS_PER_SHARE <= share * _MOST_BROADCAST_CUTS:
+            held = cuts.toArrow()
+            most = max(held["_sampled"].to_pylist(), default=0)
+            cuts = F.broadcast(spark.createDataFrame(held, cuts.schema))
+        else:
+            cuts = stage_result(cuts, "cuts")
+            (most,) = cuts.selectExpr("coalesce(max(_sampled), 0)").first()
+        return cls(tuple(keys), max(tasks, cores), cuts, most) if most else cls(tuple(keys), tasks)
 
     @property
     def found(self) -> bool:
-        return bool(self.fingerprints)
+        return self.cuts is not None
 
     @property
     def partition(self) -> list[str]:
         """The columns to partition a window by, once ``cut`` has been applied."""
         return [*self.keys, SLICE] if self.found else list(self.keys)
 
-    @cached_property
-    def is_hot(self) -> Column:
-        return F.expr(f"{_fingerprint(self.keys)} IN ({', '.join(map(str, self.fingerprints))})")
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the cold keys, and those of the hot ones."""
+        return self._join(rows, "left_anti"), self._join(rows, "left_semi")
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Stage costly rows if any key is hot, since hot keys' rows are read more than once."""
@@ -114,26 +116,33 @@ class HotKeys:
         """Run per-key ``work`` on cold and hot keys separately, so only the hot pay for slicing."""
         if not self.found:
             return work(rows, self)
-        rows = self.pin(rows)
-        cold = work(rows.where(~self.is_hot), HotKeys(self.keys, tasks=self.tasks))
-        return cold.unionByName(work(rows.where(self.is_hot), self).drop(SLICE))
+        cold, hot = self.split(self.pin(rows))
+        return work(cold, HotKeys(self.keys, self.tasks)).unionByName(work(hot, self).drop(SLICE))
+
+    def cut(self, rows: DataFrame, axis: str, only_hot: bool = False) -> DataFrame:
+        """Number each row's slice. Cold keys and null values are in slice 0.
 
-    def cut(self, rows: DataFrame, axis: str) -> DataFrame:
-        """Number each row's slice by binary search. Cold keys and null values are in slice 0."""
+        The binary search is spelled out step by step. It thus stays in generated code, which reads
+        a key's cuts where the join holds them instead of copying them into every row.
+        """
         if not self.found:
             return rows
-        cuts, value = _array(self.cuts[axis], dict(rows.dtypes)[axis]), F.col(axis)
-        strides = [1 << bit for bit in reversed(range(len(self.cuts[axis]).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.try_element_at(cuts, further) <= value, further).otherwise(passed)
-
-        cuts_passed = F.aggregate(_array(strides, "int"), F.lit(0), advance)
-        return rows.withColumn(SLICE, F.when(self.is_hot, cuts_passed).otherwise(0))
+        steps, passed = [], "0"
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            is_beyond = f"try_element_at(_cuts_{axis}, {passed} + {1 << bit}) <= {axis}"
+            steps.append(f"{passed} + if({is_beyond}, {1 << bit}, 0) AS _passed_{bit}")
+            passed = f"_passed_{bit}"
+        own = [name for name in rows.columns if name != SLICE]
+        joined = self._join(rows, "inner" if only_hot else "left")
+        return joined.select(*own, *map(F.expr, steps)).select(*own, F.col(passed).alias(SLICE))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle cut rows once for several windows."""
         if self.tasks:
             return rows.repartition(self.tasks, *self.partition)
         return rows.repartition(*self.partition)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Without keys every fingerprint is 0. Deriving it from a column keeps this a hash join."""
+        own = _fingerprint(self.keys) if self.keys else f"xxhash64({rows.columns[0]}) % 1"
+        return rows.join(self.cuts, F.expr(f"{own} = _fingerprint"), how)

@@ -16,6 +16,7 @@ from slipwatch.operators.hot_keys import HotKeys
 from slipwatch.operators.sequences import with_running
 
 BLOCK = "_block"
+BUCKET = "_bucket"
 
 # A block is this many times as long as the reach into it, so a quarter of the rows are copied.
 _REACHES_PER_BLOCK = 4
@@ -38,11 +39,23 @@ def join_ranges(
     pieces = (
         ranges.where("start_ts <= stop_ts")
         .withColumnRenamed(key, "_key")
-        .withColumn("_bucket", F.explode(buckets))
+        .withColumn(BUCKET, F.explode(buckets))
     )
     holds = F.expr(f"{key} = _key AND {at} >= start_ts AND {at} <= stop_ts")
-    joined = points.join(pieces, holds & (ticks(at, bucket) == F.col("_bucket")), how)
-    return joined.drop("_key", "_bucket")
+    joined = points.join(pieces, holds & (ticks(at, bucket) == F.col(BUCKET)), how)
+    return joined.drop("_key", BUCKET)
+
+
+def near_ranges(
+    points: DataFrame, ranges: DataFrame, key: str, at: str, bucket: timedelta
+) -> DataFrame:
+    """The points that lie in a ``bucket`` of time which one of their key's ranges touches.
+
+    Each gains that ``BUCKET``, so that a grouping which follows can share the join's shuffle.
+    """
+    buckets = F.explode(F.sequence(ticks("start_ts", bucket), ticks("stop_ts", bucket)))
+    touched = ranges.where("start_ts <= stop_ts").select(key, buckets.alias(BUCKET)).distinct()
+    return points.withColumn(BUCKET, ticks(at, bucket)).join(touched, [key, BUCKET], "left_semi")
 
 
 def latest_before(
@@ -55,7 +68,8 @@ def latest_before(
     points = points.select(*hot.keys, at, *fields)
     if hot.found:
         # No cut in time can part the copies of one row, so they are removed before the sort.
-        points = points.where(~hot.is_hot).union(hot.pin(points.where(hot.is_hot).distinct()))
+        cold, crowded = hot.split(points)
+        points = cold.union(hot.pin(crowded.distinct()))
     stacked = _stack(hot.pin(probes), points)
     point = F.when(F.col("_is_point"), F.struct(at, *fields))
     found = with_running(stacked, hot, [at, "_is_point"], {"latest": (F.max, point)})

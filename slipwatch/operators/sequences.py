@@ -38,7 +38,7 @@ def with_neighbour(
     origin = rows if origin is None else origin
     rows = hot.cut(rows, order[0])
     if hot.found:
-        sliced = hot.cut(origin.where(hot.is_hot), order[0])
+        sliced = hot.cut(origin, order[0], only_hot=True)
         columns = list(dict.fromkeys([*order, *fields]))
         relays = [_edge_rows(sliced, hot, shared, columns, step) for shared in groups.values()]
         rows = _add_relays(rows, relays)
@@ -66,7 +66,6 @@ def with_running(
     must be able to combine its own results, as ``F.sum``, ``F.min`` and ``F.max`` can. With
     ``include_own`` the row itself counts, and so do any that tie with it.
     """
-    rows = hot.cut(rows, order[0])
     rows = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
     functions = {name: function for name, (function, _) in aggregates.items()}
 
@@ -80,12 +79,12 @@ def with_running(
         return rows.withColumns(running)
     # A relay has nulls in the ordering columns, which puts it at the head of its slice.
     relays = (
-        rows.where(hot.is_hot)
+        hot.cut(rows, order[0], only_hot=True)
         .groupBy(*hot.partition)
         .agg(*(function(name).alias(name) for name, function in functions.items()))
         .withColumns(so_far(hot.keys, [SLICE], own=False))
     )
-    return _drop_relays(_add_relays(rows, [relays]).withColumns(running))
+    return _drop_relays(_add_relays(hot.cut(rows, order[0]), [relays]).withColumns(running))
 
 
 def _edge_rows(

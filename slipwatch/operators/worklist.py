@@ -22,8 +22,14 @@ def interval_worklist(intervals: DataFrame, status: int = PENDING) -> DataFrame:
     )
 
 
-def settle(worklist: DataFrame, pulled: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Give each interval its outcome: failed if it holds a rejected row, else done."""
+def settle(
+    worklist: DataFrame, pulled: DataFrame, rejected: DataFrame, partly: bool = False
+) -> DataFrame:
+    """Give each interval its outcome: failed if it holds a rejected row, else done.
+
+    A failed interval loads no rows, unless it may load ``partly``. Then ``pulled`` must be just
+    the rows that were stored.
+    """
     rows = pulled.unionByName(rejected, allowMissingColumns=True)
     found = (
         join_access_intervals(rows, worklist, "inner")
@@ -45,7 +51,7 @@ def settle(worklist: DataFrame, pulled: DataFrame, rejected: DataFrame) -> DataF
         "status": F.when(failed, FAILED).otherwise(DONE),
         "error_number": error,
         "error_message": F.when(failed, message),
-        "rows_loaded": F.when(~failed, F.col("pulled")).otherwise(0),
+        "rows_loaded": F.when(failed & F.lit(not partly), 0).otherwise(F.zeroifnull("pulled")),
     }
     return worklist.join(found, "interval_id", "left").withColumns(outcome).select(*WORKLIST.names)
 

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import HOUR, MINUTE, WEEK, hour_start, shift
-from slipwatch.operators.access import user_actions
-from slipwatch.operators.activity import with_last_chart, with_recent_activity
+from slipwatch.operators.access import log_during, user_actions
+from slipwatch.operators.activity import (
+    actions_before,
+    actions_during,
+    with_last_chart,
+    with_recent_activity,
+)
 from slipwatch.operators.detection import reported_reorder
 from slipwatch.operators.ranges import join_ranges
 from slipwatch.operators.sequences import with_running
 from slipwatch.plans.search import Search
 from slipwatch.sources.catalog import Source
-from slipwatch.sources.scratch import stage_result, stage_together
+from slipwatch.sources.scratch import stage_result
 from slipwatch.study import STANDARD, Study
 
 
@@ -34,8 +39,8 @@ def pre_order_activity(
     """Describe the user's activity in the minutes before every order, event or not."""
     search = Search(spark, source, study)
     orders = search.judged().select("order_id", "user_id", "patient_id", "order_ts", "is_event")
-    described = with_recent_activity(orders, search.sources["access_log"], span)
-    return described.drop("user_id", "patient_id", "order_ts")
+    actions = actions_before(search.sources, search.sources["order_log"], span)
+    return with_recent_activity(orders, actions, span).drop("user_id", "patient_id", "order_ts")
 
 
 def matched_control_orders(
@@ -90,12 +95,16 @@ def event_hour_vs_baseline(
     search = Search(spark, source, study)
     hour = ["user_id", "event_hour"]
     events = search.events().select("order_id", "user_id", hour_start("order_ts").alias(hour[1]))
+    events = stage_result(events, "events")
+    compared = events.withColumns(
+        {"start_ts": shift("event_hour", -study.look_back), "stop_ts": F.col("event_hour")}
+    )
     active = (
-        user_actions(search.sources["access_log"])
+        actions_during(search.sources, compared)
         .groupBy("user_id", hour_start("access_time").alias("active_hour"))
         .agg(F.count("*").alias("active_rows"))
     )
-    events, active = stage_together(events=events, hours=active)
+    active = stage_result(active, "hours")
 
     event_hours = (
         events.select(*hour)
@@ -151,8 +160,9 @@ def event_timeline(
         .otherwise("other")
     )
     step_no = F.row_number().over(Window.partitionBy("order_id").orderBy(*action)).cast("bigint")
+    log = log_during(search.sources, events)
     return (
-        join_ranges(search.sources["access_log"], events, "user_id", "access_time", before + after)
+        join_ranges(log, events, "user_id", "access_time", before + after)
         .select("order_id", *action, chart.alias("chart"))
         .distinct()
         .select("order_id", step_no.alias("step_no"), "access_time", "metric_id", "chart")
@@ -174,7 +184,7 @@ def wrong_chart_viewers(spark: SparkSession, source: Source, study: Study = STAN
     def while_standing(rows: DataFrame, how: str) -> DataFrame:
         return join_ranges(rows, standing, "patient_id", "access_time", 5 * MINUTE, how)
 
-    views = user_actions(while_standing(search.sources["access_log"], "left_semi"))
+    views = user_actions(while_standing(log_during(search.sources, standing), "left_semi"))
     return (
         while_standing(views, "inner")
         .where("user_id != orderer_id")

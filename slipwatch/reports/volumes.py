@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import calendar_date
-from slipwatch.operators.access import join_access_intervals
-from slipwatch.operators.activity import count_window_rows
+from slipwatch.operators.access import join_access_intervals, log_during
+from slipwatch.operators.activity import actions_during, count_window_rows
 from slipwatch.operators.enrichment import log_window
-from slipwatch.operators.intervals import merge_event_windows, without_overlap
+from slipwatch.operators.intervals import event_spans, merge_event_windows, without_overlap
 from slipwatch.plans.events import stored_events
 from slipwatch.plans.intervals import pull_intervals
 from slipwatch.plans.search import Search
@@ -46,16 +46,23 @@ def windowed_events(search: Search) -> DataFrame:
     return stage_result(events, "events")
 
 
+def window_actions(sources: Sources, events: DataFrame) -> DataFrame:
+    """The user, patient and time of the actions in and near the events' windows, staged."""
+    actions = actions_during(sources, event_spans(events))
+    return stage_result(actions.select("user_id", "patient_id", "access_time"), "actions")
+
+
 def access_rows_per_event(
     spark: SparkSession, source: Source, study: Study = STANDARD
 ) -> DataFrame:
     """Count the access rows in each event's own window, to test the rule of thumb."""
     search = Search(spark, source, study)
-    events, log = windowed_events(search), search.sources["access_log"]
-    in_wrong_chart = log.join(events, ["user_id", "patient_id"], "left_semi")
+    events = windowed_events(search)
+    actions = window_actions(search.sources, events)
+    in_wrong_chart = actions.join(events, ["user_id", "patient_id"], "left_semi")
     by_chart = count_window_rows(events, stage_result(in_wrong_chart, "charts"), "patient_id")
     return (
-        count_window_rows(events, log)
+        count_window_rows(events, actions)
         .select("order_id", "user_id", "access_rows", "rows_before_order")
         .join(by_chart.selectExpr("order_id", "access_rows AS wrong_patient_rows"), "order_id")
     )
@@ -72,7 +79,7 @@ def daily_pull_volume(
         .groupBy("log_date")
         .agg(F.count("*").alias("open_intervals"), F.count_distinct("user_id").alias("open_users"))
     )
-    log = Sources.of(spark, source)["access_log"].distinct()
+    log = log_during(Sources.of(spark, source), intervals).distinct()
     logged = (
         join_access_intervals(log, without_overlap(intervals), "left")
         .groupBy(calendar_date("access_time").alias("log_date"))
@@ -106,7 +113,7 @@ def lookback_sensitivity(
     intervals = stage_result(merge_event_windows(windows, "days_before"), "intervals")
     key = ["access_time", "process_id", "access_instant"]
     reached = (
-        join_access_intervals(Sources.of(spark, source)["access_log"], intervals, "inner")
+        join_access_intervals(log_during(Sources.of(spark, source), intervals), intervals, "inner")
         .groupingSets([key, ["patient_id"]], *key, "patient_id")
         .agg(F.min("days_before").alias("shortest"))
         .groupBy("shortest")

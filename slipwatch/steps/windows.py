@@ -102,4 +102,4 @@ def join_access_intervals(
     """Show the log's rows that lie in an interval, before repeats and bad rows are removed."""
     sources = Sources.of(spark, source)
     intervals = pull_intervals(spark, sources, study)
-    return access.join_access_intervals(sources["access_log"], intervals)
+    return access.join_access_intervals(access.log_during(sources, intervals), intervals)
