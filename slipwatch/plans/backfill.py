@@ -34,8 +34,10 @@ def backfill_monthly_loads(
 
     Each month is a search of its own, but all of them run in one pass over the sources. A month
     with any row that does not fit the event table is refused. A later run skips the loaded months
-    and tries the refused ones again.
+    and tries the refused ones again. The period must be made of whole months.
     """
+    if (study.period.start.day, study.period.end.day) != (1, 1):
+        raise ValueError("a backfill starts and ends on the first day of a month")
     outputs = Outputs(spark, target)
     ledger = outputs.table("monthly_ledger", LEDGER)
     loaded = {row.month_start for row in ledger.read().where(F.col("status") == LOADED).collect()}

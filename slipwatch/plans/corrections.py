@@ -1,16 +1,38 @@
 """Correcting stored events when orders or edits arrive after the search has run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipwatch.operators import cohort, detection
 from slipwatch.plans.search import MATCH_CONTEXT, as_matches
-from slipwatch.sources.catalog import Sources
+from slipwatch.sources.catalog import Source, Sources
+from slipwatch.sources.outputs import Outputs
 from slipwatch.sources.scratch import stage_result
 from slipwatch.sources.table import StoredTable
 from slipwatch.study import STANDARD, Study
 
 
+def merge_late_edits(
+    spark: SparkSession,
+    source: Source,
+    study: Study = STANDARD,
+    target: str | None = None,
+    edits: str | None = None,
+) -> DataFrame:
+    """Correct the target's matches for further edit lines, and tell what became of each event.
+
+    ``edits`` is a Parquet file or folder in the form of the site's edit table. Without it, every
+    line of that table is taken as new.
+    """
+    sources, matches = Sources.of(spark, source), Outputs(spark, target).matches
+    if not edits:
+        return apply_late_edits(matches, sources, sources["order_edits"], study)
+    if not matches.exists():
+        raise FileNotFoundError(f"{matches.path} does not exist; run detect_retract_reorder first")
+    delivered = spark.read.schema(sources.site_schema("order_edits")).parquet(edits)
+    return apply_late_edits(matches, sources, sources.adopt("order_edits", delivered), study)
+
+
 def compare_matches(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per order in either table: its ``change_kind``, and the rows ``old`` and ``new``."""
     change_kind = (

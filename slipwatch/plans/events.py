@@ -47,7 +47,8 @@ def append_events(events: Checked, outputs: Outputs, load: str | None = None) ->
 def replace_events(events: Checked, outputs: Outputs, period: Period) -> None:
     """Put the events in place of the stored and rejected ones that were ordered in the period."""
     outputs.rejected_events.replace_where(in_period(period), events.rejected)
-    outputs.events.replace_where(in_period(period), events.storable)
+    load = f"reload from {period.start} to {period.end}"
+    outputs.events.replace_where(in_period(period), events.storable, [load])
 
 
 def event_detail(spark: SparkSession, source: Source, study: Study = STANDARD) -> DataFrame:
@@ -72,7 +73,7 @@ def join_user_facts(spark: SparkSession, source: Source, study: Study = STANDARD
 def build_event_table(spark: SparkSession, source: Source, study: Study = STANDARD) -> DataFrame:
     """Enrich the events to the 31 columns of the event table, before any validation."""
     search = Search(spark, source, study)
-    return enrichment.event_rows(search.matches(), search.sources, study)
+    return enrichment.event_rows(stage_result(search.matches(), "matches"), search.sources, study)
 
 
 def load_event_table(
@@ -87,14 +88,16 @@ def load_event_table(
 def stored_events(
     spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
 ) -> DataFrame:
-    """The target's event table, which is loaded first if it does not exist.
+    """The target's event table, which is loaded first unless some load of it has finished.
 
     Without a target nothing is stored, and these are the rows that a load would store.
     """
     if not target:
         return build_event_table(spark, source, study).where(conforms(EVENTS))
-    table = Outputs(spark, target).events
-    return table.read() if table.exists() else load_event_table(spark, source, study, target)
+    outputs = Outputs(spark, target)
+    if not outputs.events.has_any_load():
+        append_events(check_events(build_event_table(spark, source, study)), outputs, "first load")
+    return outputs.events.read()
 
 
 def reload_period(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slipwatch.operators.masking import apply_masks, distinct_subjects, draw_masks
 from slipwatch.plans.events import event_detail
-from slipwatch.plans.pulls import extract_access_logs
+from slipwatch.plans.pulls import extract_access_logs, is_pulled
 from slipwatch.sources.catalog import Source
 from slipwatch.sources.layouts import Layout
 from slipwatch.sources.outputs import Outputs
@@ -47,20 +47,30 @@ def masked_event_export(
     spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
 ) -> DataFrame:
     """Export the event details without user, creator or patient ids."""
-    detail = stage_result(event_detail(spark, source, study), "detail")
-    kinds = ("user", "creator", "patient")
-    return _export(detail, Outputs(spark, target), "events", EVENT_EXPORT, kinds)
+    return export_events(event_detail(spark, source, study), Outputs(spark, target))
 
 
 def masked_access_export(
     spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
 ) -> DataFrame:
-    """Export the access extract, pulled first if absent, with no user, patient or encounter id."""
+    """Export the access extract with no user, patient or encounter id.
+
+    The extract is pulled first, unless a pull into the target has finished.
+    """
     outputs = Outputs(spark, target)
-    if outputs.access.exists():
-        extract = outputs.access.read()
-    else:
-        extract = extract_access_logs(spark, source, study, target)
+    if is_pulled(outputs):
+        return export_access(outputs.access.read(), outputs)
+    return export_access(extract_access_logs(spark, source, study, target), outputs)
+
+
+def export_events(detail: DataFrame, outputs: Outputs) -> DataFrame:
+    """Replace the target's export of event details."""
+    kinds = ("user", "creator", "patient")
+    return _export(stage_result(detail, "detail"), outputs, "events", EVENT_EXPORT, kinds)
+
+
+def export_access(extract: DataFrame, outputs: Outputs) -> DataFrame:
+    """Replace the target's export of access rows."""
     return _export(extract, outputs, "access", ACCESS_EXPORT, ("user", "patient"))
 
 

@@ -4,9 +4,12 @@ Every write here is a merge by key that commits the quarantine before the extrac
 be stopped and repeated without losing or doubling a row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipwatch.functions.clock import wall_clock
 from slipwatch.operators import access
 from slipwatch.operators.intervals import merge_event_windows, number_intervals
 from slipwatch.operators.worklist import DONE, PENDING, interval_worklist, settle
@@ -21,8 +24,22 @@ from slipwatch.study import STANDARD, Study
 
 NUMBERED_ACCESS = ACCESS.plus("load_no int")
 
+# The load that an extract is given along with the last rows of a pull.
+FINISHED_PULL = "finished pull"
+
+
+def is_pulled(outputs: Outputs) -> bool:
+    """Whether the extract holds a whole pull, and no later one was left half done."""
+    return (
+        outputs.access.has_load(FINISHED_PULL)
+        and not outputs.runs.is_unfinished()
+        and outputs.worklist.read().where(F.col("status") == PENDING).isEmpty()
+    )
 
-def store_pull(pulled: DataFrame, extract: StoredTable, quarantine: StoredTable) -> None:
+
+def store_pull(
+    pulled: DataFrame, extract: StoredTable, quarantine: StoredTable, loads: Sequence[str] = ()
+) -> None:
     """Merge distinct pulled rows into the extract by key.
 
     A stored row stays and a new row is added. Bad rows go to the quarantine with the reason,
@@ -32,11 +49,11 @@ def store_pull(pulled: DataFrame, extract: StoredTable, quarantine: StoredTable)
         pulled = stage_result(pulled, "pulled", extract.spark)
         stored = extract.read_near(pulled)
         rejected = _quarantine_bad_rows(pulled, stored, quarantine)
-        _add_good_rows(pulled, stored, rejected, extract)
+        _add_good_rows(pulled, stored, rejected, extract, loads)
 
 
 def add_numbered_load(
-    access_log: DataFrame, events: DataFrame, outputs: Outputs, load_no: int
+    sources: Sources, events: DataFrame, outputs: Outputs, load_no: int
 ) -> DataFrame:
     """Top up an extract whose rows tell in ``load_no`` which load first stored them.
 
@@ -44,38 +61,56 @@ def add_numbered_load(
     """
     extract = outputs.table("numbered_access", NUMBERED_ACCESS)
     quarantine = outputs.table("rejected_numbered_access", ACCESS.quarantine())
-    pulled = access.pull_rows(access_log, merge_event_windows(events))
+    pulled = access.pull_from_log(sources, stage_result(merge_event_windows(events), "intervals"))
     store_pull(pulled.withColumn("load_no", F.lit(load_no)), extract, quarantine)
     return extract.read()
 
 
-def pull_pending(access_log: DataFrame, outputs: Outputs, wave_size: int | None = None) -> None:
+def pull_pending(sources: Sources, outputs: Outputs, wave_size: int | None = None) -> None:
     """Pull the worklist's pending intervals, each whole or not at all.
 
-    All of them are pulled in one scan of the log. With ``wave_size``, outcomes are instead
-    recorded after every so many interval ids, so that a stop loses less work.
+    All of them are pulled in one scan of the log. With ``wave_size``, they are instead pulled so
+    many at a time, the earliest first. Each wave reads only its own days, and a stop loses one
+    wave at most.
     """
     is_pending = F.col("status") == PENDING
-    while True:
-        worklist = outputs.worklist.read()
-        (first,) = worklist.where(is_pending).agg(F.min("interval_id")).first()
-        if first is None:
-            return
-        in_reach = F.col("interval_id") < first + wave_size if wave_size else F.lit(True)
+    while not (worklist := outputs.worklist.read()).where(is_pending).isEmpty():
+        in_wave = is_pending
+        if wave_size:
+            turn = F.struct("start_ts", "interval_id")
+            earliest = worklist.where(is_pending).orderBy(turn).limit(wave_size)
+            start, last_id = earliest.agg(F.max(turn)).first()[0]
+            is_last = (F.col("start_ts") == wall_clock(start)) & (F.col("interval_id") <= last_id)
+            in_wave &= (F.col("start_ts") < wall_clock(start)) | is_last
         with short_lived_stages(outputs.spark):
-            _pull_wave(access_log, outputs, worklist, is_pending & in_reach)
+            _pull_wave(sources, outputs, worklist, in_wave)
+    outputs.access.record(FINISHED_PULL)
 
 
 def extract_access_logs(
     spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
 ) -> DataFrame:
     """Store the access rows that lie in their user's intervals; return the extract as read back."""
-    outputs = Outputs(spark, target)
-    outputs.access.create_if_absent()
-    intervals = pull_intervals(spark, source, study, target)
-    pulled = access.pull_rows(Sources.of(spark, source)["access_log"], intervals)
-    store_pull(pulled, outputs.access, outputs.rejected_access)
-    return outputs.access.read()
+    return _pull_everything(Sources.of(spark, source), study, target).access.read()
+
+
+def rejected_access_rows(
+    spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
+) -> DataFrame:
+    """Pull the access log, and list the rows that the extract refused with the reasons for each."""
+    return _pull_everything(Sources.of(spark, source), study, target).rejected_access.read()
+
+
+def top_up_numbered_extract(
+    spark: SparkSession,
+    source: Source,
+    study: Study = STANDARD,
+    target: str | None = None,
+    load_no: int = 1,
+) -> DataFrame:
+    """Pull for all stored events, and mark the rows that are new with this load's number."""
+    events = stored_events(spark, source, study, target)
+    return add_numbered_load(Sources.of(spark, source), events, Outputs(spark, target), load_no)
 
 
 def pull_interval_worklist(
@@ -95,20 +130,27 @@ def pull_interval_worklist(
     if not (resume and outputs.worklist.exists()):
         intervals = merge_event_windows(stored_events(spark, source, study, target))
         outputs.worklist.replace(interval_worklist(number_intervals(intervals)))
-    pull_pending(Sources.of(spark, source)["access_log"], outputs, wave_size)
+    pull_pending(Sources.of(spark, source), outputs, wave_size)
     return outputs.worklist.read().drop("old_interval_id")
 
 
-def _pull_wave(
-    access_log: DataFrame, outputs: Outputs, worklist: DataFrame, in_wave: Column
-) -> None:
+def _pull_everything(sources: Sources, study: Study, target: str | None) -> Outputs:
+    outputs = Outputs(sources.spark, target)
+    outputs.access.create_if_absent()
+    pulled = access.pull_from_log(sources, pull_intervals(sources.spark, sources, study, target))
+    store_pull(pulled, outputs.access, outputs.rejected_access, [FINISHED_PULL])
+    return outputs
+
+
+def _pull_wave(sources: Sources, outputs: Outputs, worklist: DataFrame, in_wave: Column) -> None:
     wave, others = worklist.where(in_wave), worklist.where(~in_wave)
-    pulled = stage_result(access.pull_rows(access_log, wave), "pulled")
+    # A key's other version may lie in another user's interval, which may not be pulled yet.
+    on_its_days = access.pull_rows(access.log_during(sources, wave), worklist)
+    pulled = on_its_days = stage_result(on_its_days, "pulled")
     elsewhere = stored = outputs.access.read_near(pulled)
     if not others.isEmpty():
-        # A key's other version may lie in another user's interval, which may not be pulled yet.
-        same_key = access_log.join(pulled, list(ACCESS_KEY), "left_semi")
-        elsewhere = stored.unionByName(stage_result(access.pull_rows(same_key, others), "rivals"))
+        pulled = stage_result(access.join_access_intervals(on_its_days, wave), "pulled")
+        elsewhere = stored.unionByName(on_its_days)
     rejected = _quarantine_bad_rows(pulled, elsewhere, outputs.rejected_access)
     settled = stage_result(settle(wave, pulled, rejected), "outcomes")
     loadable = access.join_access_intervals(pulled, settled.where(F.col("status") == DONE))
@@ -120,17 +162,20 @@ def _quarantine_bad_rows(
     pulled: DataFrame, elsewhere: DataFrame, quarantine: StoredTable
 ) -> DataFrame:
     """Screen a pull against itself and other rows; return all rows rejected so far."""
-    rejected = quarantine.read()
-    others = elsewhere.select(*ACCESS.names).unionByName(rejected.drop("reason"))
+    others = elsewhere.select(*ACCESS.names).union(quarantine.read_near(pulled).drop("reason"))
     bad = access.bad_rows(pulled.select(*ACCESS.names), others)
-    quarantine.append(access.rows_not_in(bad, rejected))
+    quarantine.replace_keys(pulled.select(*ACCESS_KEY), bad)
     return quarantine.read()
 
 
 def _add_good_rows(
-    pulled: DataFrame, stored: DataFrame, rejected: DataFrame, extract: StoredTable
+    pulled: DataFrame,
+    stored: DataFrame,
+    rejected: DataFrame,
+    extract: StoredTable,
+    loads: Sequence[str] = (),
 ) -> None:
     """Add the rows with a new key, and withdraw any stored row whose key has been rejected."""
-    refused = rejected.select(*ACCESS_KEY)
-    taken = refused.unionByName(stored.select(*ACCESS_KEY))
-    extract.replace_keys(refused, pulled.join(taken, list(ACCESS_KEY), "left_anti"))
+    refused, key = rejected.select(*ACCESS_KEY), list(ACCESS_KEY)
+    new = pulled.join(refused.unionByName(stored.select(*key)), key, "left_anti")
+    extract.replace_keys(stored.select(*key).join(refused, key, "left_semi"), new, loads)

@@ -1,15 +1,18 @@
 """The whole study in one restartable run: search, review, event load, merge and pull."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipwatch.operators import enrichment
-from slipwatch.operators.access import pull_rows
+from slipwatch.operators.access import pull_from_log
 from slipwatch.operators.intervals import merge_event_windows, number_intervals
-from slipwatch.operators.worklist import DONE, interval_worklist
+from slipwatch.operators.worklist import carry_over, settle
 from slipwatch.plans.events import append_events, check_events
-from slipwatch.plans.pulls import store_pull
+from slipwatch.plans.pulls import FINISHED_PULL, store_pull
 from slipwatch.plans.search import Search
+from slipwatch.session import side_by_side
 from slipwatch.sources.catalog import Source
 from slipwatch.sources.literals import literal_rows
 from slipwatch.sources.outputs import Outputs
@@ -23,47 +26,38 @@ def run_surveillance(
 
     Each stage reads the stored output of the ones before it, and commits the run's name together
     with its own output. So a run that is started again skips exactly the finished stages. A run
-    for a further period adds its events to the same target, and tops up the extract.
+    for a further period adds its events to the same target, and tops up the extract. A run whose
+    other settings differ from the target's is refused.
     """
-    search, outputs = Search(spark, source, study), Outputs(spark, target)
-    sources = search.sources
-    run = f"surveillance from {study.period.start} to {study.period.end}"
-    outputs.create_tables()
-
-    if not outputs.matches.has_load(run):
-        outputs.matches.replace(search.matches(), [run])
-
-    if not outputs.review.has_load(run):
-        outputs.review.replace(enrichment.review_listing(outputs.matches.read(), sources), [run])
+    outputs, run = Outputs(spark, target), run_name(study)
+    outputs.runs.check(study)
+    if outputs.runs.is_unfinished() or not outputs.worklist.has_load(run):
+        search = Search(spark, source, study)
+        outputs.begin_run("run_surveillance", study)
+        outputs.create_tables()
+        if not outputs.matches.has_load(run):
+            outputs.matches.replace(search.matches(), [run])
+        branches = (_review, _load_and_pull)
+        side_by_side(spark, *(partial(branch, search, outputs) for branch in branches))
+        outputs.runs.finish()
+    return summarize_outputs(outputs)
 
-    if not outputs.events.has_load(run):
-        rows = enrichment.event_rows(outputs.matches.read(), sources, study)
-        append_events(check_events(rows), outputs, run)
 
-    if not outputs.intervals.has_load(run):
-        merged = merge_event_windows(outputs.events.read())
-        outputs.intervals.replace(number_intervals(merged), [run])
+def run_name(study: Study) -> str:
+    """The load under which each table holds the results for the study's period."""
+    return f"surveillance from {study.period.start} to {study.period.end}"
 
-    if not outputs.worklist.has_load(run):
-        intervals = outputs.intervals.read()
-        pulled = pull_rows(sources["access_log"], intervals)
-        store_pull(pulled, outputs.access, outputs.rejected_access)
-        outputs.worklist.replace(interval_worklist(intervals, DONE), [run])
 
-    return summarize_outputs(outputs)
+def record_outcomes(outputs: Outputs, run: str) -> None:
+    """Note on the worklist how many rows the extract holds for each interval, and any errors."""
+    worklist = carry_over(outputs.intervals.read(), outputs.worklist.read())
+    settled = settle(worklist, outputs.access.read(), outputs.rejected_access.read(), partly=True)
+    outputs.worklist.replace(settled, [run])
 
 
 def summarize_outputs(outputs: Outputs) -> DataFrame:
     """Count the rows and users of each output, from what is stored."""
-    tables = {
-        "matches": outputs.matches,
-        "review": outputs.review,
-        "events": outputs.events,
-        "rejected_events": outputs.rejected_events,
-        "intervals": outputs.intervals,
-        "access": outputs.access,
-        "rejected_access": outputs.rejected_access,
-    }
+    tables = outputs.results
     rows = literal_rows(outputs.spark, "output_name string", zip(tables))
     for name, table in tables.items():
         stored = table.read().selectExpr(f"'{name}' AS output_name", "user_id", "true AS is_stored")
@@ -71,3 +65,25 @@ def summarize_outputs(outputs: Outputs) -> DataFrame:
     return rows.groupBy("output_name").agg(
         F.count("is_stored").alias("row_count"), F.count_distinct("user_id").alias("user_count")
     )
+
+
+def _review(search: Search, outputs: Outputs) -> None:
+    if not outputs.review.has_load(run := run_name(search.study)):
+        listing = enrichment.review_listing(outputs.matches.read(), search.sources)
+        outputs.review.replace(listing, [run])
+
+
+def _load_and_pull(search: Search, outputs: Outputs) -> None:
+    run = run_name(search.study)
+    if not outputs.events.has_load(run):
+        rows = enrichment.event_rows(outputs.matches.read(), search.sources, search.study)
+        append_events(check_events(rows), outputs, run)
+
+    if not outputs.intervals.has_load(run):
+        merged = merge_event_windows(outputs.events.read())
+        outputs.intervals.replace(number_intervals(merged), [run])
+
+    if not outputs.worklist.has_load(run):
+        pulled = pull_from_log(search.sources, outputs.intervals.read())
+        store_pull(pulled, outputs.access, outputs.rejected_access, [FINISHED_PULL])
+        record_outcomes(outputs, run)
