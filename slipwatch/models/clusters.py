@@ -3,18 +3,18 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slipwatch.operators.access import user_actions
+from slipwatch.operators.hot_keys import HotKeys
+from slipwatch.operators.sequences import with_running
 from slipwatch.session import side_by_side
 from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.scratch import stage_result
 
-# Metrics are a short code list. A longer one than this means the wrong column has been bound.
-MOST_METRICS = 20_000
-
 
 def user_activity_clusters(
     spark: SparkSession, source: Source, clusters: int = 8, starts: int = 4, seed: int = 0
@@ -22,44 +22,62 @@ def user_activity_clusters(
     """Cluster users by their mix of actions, and tell how far each is from their cluster's mean."""
     profiles = activity_profiles(Sources.of(spark, source)["access_log"])
     members = stage_result(_assign_clusters(profiles, clusters, starts, seed), "members")
+    shares = members.select("user_id", "access_rows", "cluster_no", F.inline("shares"))
     centres = (
-        members.select("cluster_no", F.posexplode("shares"))
-        .groupBy("cluster_no", "pos")
-        .agg(F.avg("col").alias("share"))
-        .groupBy("cluster_no")
-        .agg(F.expr("sort_array(collect_list(struct(pos, share))).share AS centre"))
+        shares.groupBy("cluster_no", "metric_no")
+        .agg(F.sum("share").alias("total"))
+        .join(members.groupBy("cluster_no").count(), "cluster_no")
+        .selectExpr("cluster_no", "metric_no", "total / count AS mean")
+    )
+    whole = centres.groupBy("cluster_no").agg(
+        F.expr("count(*) AS all_metrics"), F.expr("sum(mean * mean) AS all_squares")
+    )
+    own = (
+        shares.join(centres, ["cluster_no", "metric_no"])
+        .groupBy("user_id", "access_rows", "cluster_no")
+        .agg(
+            F.expr("count(*) AS own_metrics"),
+            F.expr("sum(mean * mean) AS own_squares"),
+            F.expr("sum(pow(share - mean, 2)) AS apart"),
+        )
     )
-    squares = F.zip_with("shares", "centre", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return members.join(centres, "cluster_no").select(
-        "user_id", "access_rows", "cluster_no", distance.alias("centre_distance")
+    # On the metrics that a user lacks, the distance is that of the centre from zero.
+    lacking = "if(own_metrics < all_metrics, greatest(all_squares - own_squares, 0), 0)"
+    return own.join(whole, "cluster_no").selectExpr(
+        "user_id", "access_rows", "cluster_no", f"sqrt(apart + {lacking}) AS centre_distance"
     )
 
 
 def activity_profiles(access_log: DataFrame) -> DataFrame:
-    """Each user's number of rows, and as the array ``shares`` the part that each metric has."""
+    """Each user's number of rows, and in ``shares`` the part of each metric that they have."""
     counts = user_actions(access_log.dropna(subset="metric_id")).groupBy("user_id", "metric_id")
     counts = stage_result(counts.count(), "metric-counts")
-    listed = counts.select("metric_id").distinct().orderBy("metric_id").head(MOST_METRICS + 1)
-    if len(listed) > MOST_METRICS:
-        raise ValueError(f"metric_id has over {MOST_METRICS} values, so is no list of actions")
-
-    metrics = F.lit([metric for (metric,) in listed]).cast("array<bigint>")
-    shares = F.transform(
-        metrics, lambda metric: F.coalesce(F.col("tally")[metric], F.lit(0)) / F.col("access_rows")
-    )
-    profiles = counts.groupBy("user_id").agg(
-        F.sum("count").alias("access_rows"),
-        F.map_from_entries(F.collect_list(F.struct("metric_id", "count"))).alias("tally"),
+    metrics = stage_result(counts.select("metric_id").distinct(), "metrics")
+    ranges = HotKeys.measure(metrics, [], "metric_id")
+    numbered = with_running(metrics, ranges, ["metric_id"], {"rank": (F.sum, F.lit(1))})
+    tallies = (
+        counts.join(numbered, "metric_id")
+        .groupBy("user_id")
+        .agg(
+            F.sum("count").alias("access_rows"),
+            F.sort_array(F.collect_list(F.struct("rank", "count"))).alias("tally"),
+        )
     )
-    return stage_result(profiles.withColumn("shares", shares).drop("tally"), "profiles")
+    share = "t -> struct(int(t.rank - 1) AS metric_no, t.count / access_rows AS share)"
+    profiles = tallies.selectExpr("user_id", "access_rows", f"transform(tally, {share}) AS shares")
+    return stage_result(profiles, "profiles")
 
 
 def _assign_clusters(profiles: DataFrame, clusters: int, starts: int, seed: int) -> DataFrame:
     """Run k-means from several starts, since any one can settle on a poor split."""
-    if profiles.isEmpty():
+    (size,) = profiles.selectExpr("max(array_max(shares.metric_no)) + 1").first()
+    if not size:
         return profiles.withColumn("cluster_no", F.lit(0))
-    vectors = profiles.withColumn("features", array_to_vector("shares"))
+    # Parsing its stored form is the only built-in way to make a sparse vector.
+    fields = f"0 AS type, {size} AS size, shares.metric_no AS indices, shares.share AS values"
+    stored = F.expr(f"to_json(struct(struct({fields}) AS vector))")
+    parsed = F.from_json(stored, StructType().add("vector", VectorUDT()))
+    vectors = profiles.withColumn("features", parsed["vector"])
     attempts = [
         KMeans(k=clusters, predictionCol="cluster_no", maxIter=50, seed=seed + start)
         for start in range(starts)

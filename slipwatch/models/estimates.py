@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import elapsed_seconds
 from slipwatch.functions.labels import label
-from slipwatch.operators.access import join_access_intervals
+from slipwatch.operators.access import join_access_intervals, log_during
 from slipwatch.operators.cohort import join_role
 from slipwatch.plans.intervals import pull_intervals
 from slipwatch.plans.search import Search
 from slipwatch.sources.catalog import Source, Sources
-from slipwatch.sources.literals import literal_rows
 from slipwatch.study import STANDARD, Study
 
 # A sketch of 2^14 hashes is exact up to that many ids, and has a 0.8% standard error beyond.
 _SKETCH_BITS = 14
 
-# A count of this many sampled rows has a 1% standard error.
-_ENOUGH_HITS = 10_000
-
 
 def approx_distinct_subjects(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the log's distinct patients and users per month, per year and overall.
@@ -85,33 +81,19 @@ def approx_heavy_users(spark: SparkSession, source: Source, one_in: int = 1000)
 
 
 def approx_extract_volume(
-    spark: SparkSession,
-    source: Source,
-    study: Study = STANDARD,
-    target: str | None = None,
-    sample_rows: int = 5_000_000,
-    seed: int = 0,
+    spark: SparkSession, source: Source, study: Study = STANDARD, target: str | None = None
 ) -> DataFrame:
-    """Estimate the rows that the pull will return per year, by pulling a random sample.
+    """Tell how many rows the pull will find per year, from the log's users and times alone.
 
-    A year with too few hits for a 1% standard error is sampled again more densely, and at worst
-    counted exactly.
+    This reads two columns once, on the intervals' days. A sample would read just as much, so the
+    rows are counted. Unlike the pull, the count includes repeats and bad rows.
     """
     intervals = pull_intervals(spark, source, study, target)
     years = F.explode(F.sequence(F.year("start_ts"), F.year("stop_ts"))).alias("log_year")
-    interval_counts = dict(intervals.select(years).groupBy("log_year").count().collect())
-
-    log = Sources.of(spark, source)["access_log"].select("user_id", "access_time")
-    log_year = F.year("access_time")
-    fraction, estimates = min(1.0, sample_rows / max(log.count(), 1)), {}
-    while unsettled := [year for year in interval_counts if year not in estimates]:
-        sample = log.where(log_year.isin(unsettled)).sample(fraction, seed)
-        hits = dict.fromkeys(unsettled, 0)
-        hits.update(join_access_intervals(sample, intervals).groupBy(log_year).count().collect())
-        for year, count in hits.items():
-            if count >= _ENOUGH_HITS or fraction == 1:
-                estimates[year] = round(count / fraction)
-        fraction = min(1.0, fraction * 2 * _ENOUGH_HITS / max(min(hits.values()), 1))
-
-    rows = [(year, interval_counts[year], estimates[year]) for year in sorted(estimates)]
-    return literal_rows(spark, "log_year int, interval_count bigint, estimated_rows bigint", rows)
+    reached = intervals.select(years).groupBy("log_year").agg(F.count("*").alias("interval_count"))
+    found = (
+        join_access_intervals(log_during(Sources.of(spark, source), intervals), intervals)
+        .groupBy(F.year("access_time").alias("log_year"))
+        .agg(F.count("*").alias("estimated_rows"))
+    )
+    return reached.join(found, "log_year", "left").fillna(0)

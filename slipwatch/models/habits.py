@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slipwatch.functions.clock import MICROSECOND, MINUTE, shift
+from slipwatch.functions.clock import DAY, MICROSECOND, MINUTE, shift
 from slipwatch.operators.activity import transitions
 from slipwatch.operators.hot_keys import HotKeys
-from slipwatch.operators.ranges import count_between, join_ranges
+from slipwatch.operators.ranges import count_between, join_ranges, near_ranges
 from slipwatch.plans.search import Search
 from slipwatch.sources.catalog import Source
-from slipwatch.sources.scratch import stage_together
+from slipwatch.sources.scratch import stage_result, stage_together
 from slipwatch.study import STANDARD, Study
 
 
@@ -43,14 +43,17 @@ def unusual_access_sequences(
     steps = transitions(search.sources["access_log"]).drop("is_switch")
     events, steps = stage_together(events=events, steps=steps)
 
+    look_backs = events.withColumn("start_ts", F.least("learn_from", "start_ts"))
+    theirs = stage_result(near_ranges(steps, look_backs, "user_id", "access_time", DAY), "steps")
+
     pair = ["from_metric", "to_metric"]
     taken = (
-        join_ranges(steps, events, "user_id", "access_time", lead_up)
+        join_ranges(theirs, events, "user_id", "access_time", lead_up)
         .groupBy(*events.columns, *pair)
         .agg(F.count("*").alias("times"))
     )
-    taken = _with_earlier_steps(taken, steps, "own_steps", *pair)
-    taken = _with_earlier_steps(taken, steps, "own_departures", "from_metric")
+    taken = _with_earlier_steps(taken, theirs, "own_steps", *pair)
+    taken = _with_earlier_steps(taken, theirs, "own_departures", "from_metric")
 
     share = F.col("count") / F.sum("count").over(Window.partitionBy("from_metric"))
     common = steps.groupBy(*pair).count().select(*pair, share.alias("common_chance"))

@@ -1,5 +1,8 @@
 """Which circumstances go with wrong-patient orders."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,14 @@ from slipwatch.sources.literals import literal_rows
 from slipwatch.study import STANDARD, Study
 
 
+class Likelihood(NamedTuple):
+    """A log-likelihood at some coefficients, with its gradient and its negated Hessian."""
+
+    value: float
+    gradient: np.ndarray
+    information: np.ndarray
+
+
 def risk_factors(study: Study) -> dict[str, Column]:
     """Yes-or-no circumstances of an order that has its department's columns; never null."""
     factors = {
@@ -49,26 +60,43 @@ def risk_factor_odds(spark: SparkSession, source: Source, study: Study = STANDAR
 
 
 def fit_ridge_logistic(design: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray:
-    """Maximise the binomial log-likelihood less half the squared coefficients, by Newton steps.
+    """The coefficients of a penalised logistic regression on counts."""
+
+    def binomial(coefficients: np.ndarray) -> Likelihood:
+        logits = design @ coefficients
+        risks = np.exp(-np.logaddexp(0, -logits))
+        return Likelihood(
+            hits @ logits - trials @ np.logaddexp(0, logits),
+            design.T @ (hits - trials * risks),
+            (design.T * (trials * risks * (1 - risks))) @ design,
+        )
+
+    return maximise_with_ridge(binomial, design.shape[1])[0]
 
-    The penalty keeps every coefficient finite, even for a factor without any event.
+
+def maximise_with_ridge(
+    likelihood: Callable[[np.ndarray], Likelihood], size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Maximise a concave log-likelihood less half the squared coefficients, by Newton steps.
+
+    Returns the coefficients, and the penalised information there. The penalty keeps every
+    coefficient finite, even for a factor without any event.
     """
 
-    def objective(coefficients: np.ndarray) -> float:
-        logits = design @ coefficients
-        return hits @ logits - trials @ np.logaddexp(0, logits) - coefficients @ coefficients / 2
+    def penalised(at: np.ndarray) -> Likelihood:
+        value, gradient, information = likelihood(at)
+        return Likelihood(value - at @ at / 2, gradient - at, information + np.eye(size))
 
-    coefficients = np.zeros(design.shape[1])
+    coefficients = np.zeros(size)
+    reached = penalised(coefficients)
     for _ in range(100):
-        risks = np.exp(-np.logaddexp(0, -design @ coefficients))
-        gradient = design.T @ (hits - trials * risks) - coefficients
-        curvature = (design.T * (trials * risks * (1 - risks))) @ design + np.eye(len(coefficients))
-        step = np.linalg.solve(curvature, gradient)
-        # Only a long step can overshoot; for a short one the comparison would be rounding noise.
-        reached = objective(coefficients)
-        while np.abs(step).max() > 0.01 and objective(coefficients + step) < reached:
-            step /= 2
-        coefficients += step
+        step = np.linalg.solve(reached.information, reached.gradient)
         if np.abs(step).max() < 1e-12:
             break
-    return coefficients
+        # Only a long step can overshoot; for a short one the comparison would be rounding noise.
+        tried = penalised(coefficients + step)
+        while step @ reached.gradient > 1e-9 * (1 - reached.value) and tried.value < reached.value:
+            step /= 2
+            tried = penalised(coefficients + step)
+        coefficients, reached = coefficients + step, tried
+    return coefficients, reached.information

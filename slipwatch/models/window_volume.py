@@ -10,7 +10,7 @@ from slipwatch.functions.clock import WEEK, hour_start
 from slipwatch.operators.activity import count_window_rows
 from slipwatch.operators.ranges import join_ranges
 from slipwatch.plans.search import Search
-from slipwatch.reports.volumes import ROWS_PER_EVENT, windowed_events
+from slipwatch.reports.volumes import ROWS_PER_EVENT, window_actions, windowed_events
 from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.scratch import stage_result
 from slipwatch.study import STANDARD, Study
@@ -28,7 +28,7 @@ def predict_window_volume(
     """
     sources = Sources.of(spark, source)
     events = windowed_events(Search(spark, sources, study))
-    cases = count_window_rows(events, sources["access_log"]).join(
+    cases = count_window_rows(events, window_actions(sources, events)).join(
         ordering_in_window(events, sources["order_log"]), "order_id", "left"
     )
     cases = cases.select("order_id", "order_ts", "access_rows", *FEATURES).fillna(0)
