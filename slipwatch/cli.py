@@ -11,14 +11,16 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slipwatch.functions.clock import DAY
 from slipwatch.jobs import Job, all_jobs
+from slipwatch.operators.arrivals import ROW_KEYS
 from slipwatch.plans.ingest import staged_sources
 from slipwatch.session import build_session, session_for_state
 from slipwatch.sources.catalog import Binding, Sources
-from slipwatch.sources.layouts import EVENTS, SOURCES
+from slipwatch.sources.layouts import EVENTS
 from slipwatch.sources.outputs import Outputs
 from slipwatch.streaming import access, alerts, cancellations, detection, intervals
-from slipwatch.streaming.feeds import drain, read_feed
+from slipwatch.streaming.feeds import drain, read_feed, read_site_feed, with_landing_time
 from slipwatch.study import STANDARD, Period, Study
 
 STREAMS = ("matches", "alerts", "cancellations", "retractions", "intervals", "extract", "hours")
@@ -79,6 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--feeds", required=True, help="has a landing folder per streamed table")
     follow.add_argument("--target", required=True, help="folder of the tables and checkpoints")
     follow.add_argument("--every", type=int, metavar="SECONDS", help="go on instead of stopping")
+    follow.add_argument(
+        "--lateness", type=minutes, metavar="MINUTES", default=DAY, help="how long alerts wait"
+    )
     _add_period_options(follow)
     return parser
 
@@ -111,10 +116,15 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         if hint is bool:
             command.add_argument(flag, action="store_true")
             continue
-        parse, shape = _FORMATS[(get_args(hint) or [hint])[0]]
+        kind = (get_args(hint) or [hint])[0]
+        parse, shape = _FORMATS[kind]
         count = "+" if get_origin(hint) is Sequence else None
         default = parameter.default
-        command.add_argument(flag, type=parse, metavar=shape, nargs=count, default=default)
+        # A job's default dates belong to the standard period, so they are never assumed here.
+        required = default is not None and kind in (date, datetime, Period)
+        command.add_argument(
+            flag, type=parse, metavar=shape, nargs=count, default=default, required=required
+        )
 
 
 def _sources(spark: SparkSession, args: argparse.Namespace, tables: dict) -> Sources:
@@ -151,11 +161,10 @@ def _run(job: Job, sources: Sources, study: Study, args: argparse.Namespace) ->
 
 def _follow(sources: Sources, study: Study, args: argparse.Namespace) -> None:
     outputs = Outputs(sources.spark, args.target)
-    is_stateful = args.stream in ("alerts", "intervals")
-    spark = session_for_state(sources.spark) if is_stateful else sources.spark
+    spark = session_for_state(sources.spark) if args.stream == "alerts" else sources.spark
 
     def feed(name: str) -> DataFrame:
-        return read_feed(spark, f"{args.feeds}/{name}", {**SOURCES, "events": EVENTS}[name])
+        return read_site_feed(spark, f"{args.feeds}/{name}", sources, name)
 
     def both() -> tuple[DataFrame, DataFrame]:
         return feed("order_log"), feed("order_edits")
@@ -164,13 +173,16 @@ def _follow(sources: Sources, study: Study, args: argparse.Namespace) -> None:
         case "matches":
             writer = detection.maintain_matches(*both(), sources, outputs, study)
         case "alerts":
-            writer = alerts.raise_alerts(*both(), sources, outputs, study)
+            landed = {name: with_landing_time(feed(name)) for name in ROW_KEYS}
+            facts = alerts.alert_facts(landed, study)
+            writer = alerts.raise_alerts(facts, sources, outputs, study, args.lateness)
         case "cancellations":
             writer = cancellations.maintain_cancellations(feed("order_edits"), outputs, study)
         case "retractions":
             writer = cancellations.report_quick_retractions(*both(), outputs, study)
         case "intervals":
-            writer = intervals.maintain_intervals(feed("events"), outputs)
+            events = read_feed(spark, f"{args.feeds}/events", EVENTS)
+            writer = intervals.maintain_intervals(events, outputs)
         case "extract":
             if not outputs.intervals.exists():
                 raise SystemExit(f"{args.target} has no intervals; run merge_intervals first")

@@ -1,7 +1,5 @@
 """The access log as it arrives: filling the extract, and watching each user's hours."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from slipwatch.functions.clock import HOUR, hour_start, ticks
 from slipwatch.operators.access import project_access_columns, pull_rows
 from slipwatch.plans.intervals import pull_intervals
-from slipwatch.plans.pulls import store_pull
+from slipwatch.plans.pulls import FINISHED_PULL, store_pull
 from slipwatch.sources.catalog import Source
 from slipwatch.sources.layouts import SOURCES, Layout
 from slipwatch.sources.outputs import Outputs
@@ -26,7 +24,7 @@ HOURLY_ACCESS = Layout.of(
     skip_by="hour_no",
 )
 
-_ROWS_SEEN = replace(SOURCES["access_log"].plus("hour_no bigint"), skip_by="hour_no")
+_ROWS_SEEN = SOURCES["access_log"].plus("hour_no bigint").clustered("hour_no")
 
 
 def hourly_access_table(outputs: Outputs) -> StoredTable:
@@ -83,6 +81,7 @@ def stream_access_extract(
     replay = Replay(spark, source, target, batches)
     intervals = pull_intervals(spark, source, study, target)
     drain(maintain_extract(replay.table("access_log"), intervals, replay.outputs))
+    replay.outputs.access.record(FINISHED_PULL)
     return replay.outputs.access.read()
 
 

@@ -2,21 +2,27 @@
 
 The exact rule depends on orders that may yet arrive, so its events can be withdrawn. An alert
 rests only on facts that stay true: a quick cancellation, and the same item ordered soon afterwards
-by the same user for someone else. It is raised in the batch that completes those facts, without
-waiting for the watermark, which serves only to forget old rows.
+by the same user for someone else. It is raised in the batch that completes those facts.
+
+The facts are five rows from four independent feeds: two orders, the records that name their item,
+and the cancel line. The watermark runs on their ``arrival_ts``, since a record has no time of its
+own. Rows may come in any order and be of any age, as long as they arrive within ``lateness`` of the
+order that they belong to. The watermark forgets them after that, which bounds the state.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slipwatch.functions.clock import HOUR, as_instant, minute_boundaries, ticks
+from slipwatch.functions.clock import DAY, as_instant, minute_boundaries, shift, ticks
 from slipwatch.operators import cohort
-from slipwatch.operators.detection import LANES
+from slipwatch.operators.arrivals import ROW_KEYS, with_arrival
 from slipwatch.sources.catalog import Source, Sources
-from slipwatch.sources.layouts import SOURCES, Layout
+from slipwatch.sources.layouts import Layout
 from slipwatch.sources.outputs import Outputs
 from slipwatch.sources.scratch import stage_result
 from slipwatch.sources.table import StoredTable
@@ -27,81 +33,70 @@ from slipwatch.study import STANDARD, Study
 ALERTS = Layout.of(
     "order_id bigint, user_id string, patient_id string, order_ts timestamp_ntz, "
     "retract_ts timestamp_ntz, reorder_id bigint, reorder_patient_id string, "
-    "reorder_ts timestamp_ntz",
+    "reorder_ts timestamp_ntz, alert_ts timestamp_ntz",
     skip_by="order_id",
 )
 
+LATE_ROWS = Layout.of(
+    "source_table string, order_id bigint, row_ts timestamp_ntz, arrival_ts timestamp_ntz"
+)
+
+_FACTS = LATE_ROWS.plus("user_id string, patient_id string, item bigint, creator_id string")
+
 
 def alerts_table(outputs: Outputs) -> StoredTable:
+    """The alerts. ``alert_ts`` is when the last of an alert's rows arrived."""
     return outputs.table("alerts", ALERTS)
 
 
-def suspected_reorders(
-    orders: DataFrame, edits: DataFrame, sources: Sources, study: Study, lateness: timedelta
-) -> DataFrame:
-    """The stream of quickly cancelled orders, each with an order that looks like its correction.
+def late_rows_table(outputs: Outputs) -> StoredTable:
+    """The orders and cancel lines that came so late that their alert may have been missed."""
+    return outputs.table("late_for_alerts", LATE_ROWS)
 
-    State is kept for ``lateness`` plus the rule's limits. Rows later than that raise no alert.
-    """
-    placed = _placed_items(orders, sources, study, lateness)
-    cancelled = (
-        cohort.cancel_lines(edits, study)
-        .dropna(subset="edit_ts")
-        .select(
-            F.col("order_id").alias("cancelled_id"),
-            F.col("edit_ts").alias("retract_ts"),
-            as_instant("edit_ts").alias("cancelled_at"),
-        )
-        .withWatermark("cancelled_at", _delay(lateness))
-        .dropDuplicates()
-    )
-    is_quick = minute_boundaries("order_ts", "retract_ts") <= study.retract_limit
-    nearby = _within("cancelled_at", "placed_at", study.retract_limit)
-    retracted = placed.join(cancelled, F.expr("order_id = cancelled_id") & nearby & is_quick)
 
-    # Matching on a time slot too spreads a busy user's favourite item over many state keys.
-    slot = timedelta(minutes=study.reorder_limit + 1)
-    first_slot = ticks("retract_ts", slot)
-    retracted = retracted.drop("placed_at", "cancelled_id").withColumn(
-        "slot", F.explode(F.array(first_slot, first_slot + 1))
-    )
-    reorders = placed.select(
-        F.struct("user_id", "lane", "item", ticks("order_ts", slot).alias("slot")).alias("offer"),
-        F.col("order_id").alias("reorder_id"),
-        F.col("patient_id").alias("reorder_patient_id"),
-        F.col("order_ts").alias("reorder_ts"),
-        F.col("placed_at").alias("reordered_at"),
-    )
-    corrects = (
-        F.expr("offer = struct(user_id, lane, item, slot)")
-        & F.expr("reorder_patient_id != patient_id AND reorder_id > order_id")
-        & F.expr("reorder_ts > retract_ts AND reorder_ts != order_ts")
-        & (minute_boundaries("retract_ts", "reorder_ts") <= study.reorder_limit)
-        & _within("reordered_at", "cancelled_at", study.reorder_limit)
-    )
-    return retracted.join(reorders, corrects).select(*ALERTS.names)
+def alert_facts(tables: Mapping[str, DataFrame], study: Study = STANDARD) -> DataFrame:
+    """What alerts need of the four order tables, in one. Each must have an ``arrival_ts``."""
+
+    def facts(name: str, rows: DataFrame, *own: str) -> DataFrame:
+        return rows.selectExpr(f"'{name}' AS source_table", "order_id", "arrival_ts", *own)
+
+    orders = cohort.filter_standard_orders(tables["order_log"], study)
+    cancels = cohort.cancel_lines(tables["order_edits"], study)
+    parts = [
+        facts("order_log", orders, "order_ts AS row_ts", "user_id", "patient_id"),
+        facts("order_edits", cancels, "edit_ts AS row_ts"),
+        facts("med_orders", tables["med_orders"], "dispensable_id AS item", "creator_id"),
+        facts("proc_orders", tables["proc_orders"], "proc_id AS item", "creator_id"),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def raise_alerts(
-    orders: DataFrame,
-    edits: DataFrame,
+    facts: DataFrame,
     sources: Sources,
     outputs: Outputs,
     study: Study = STANDARD,
-    lateness: timedelta = HOUR,
+    lateness: timedelta = DAY,
 ) -> DataStreamWriter:
-    """Append one alert per suspected order, naming the earliest reorder known at the time."""
-    alerts = alerts_table(outputs)
-
-    def apply(batch: DataFrame, _: str) -> None:
-        suspects = stage_result(batch, "suspects", outputs.spark)
-        if suspects.isEmpty():
-            return
-        earliest = F.min_by(F.struct("*"), F.struct("reorder_ts", "reorder_id", "retract_ts"))
-        unreported = suspects.join(alerts.read_near(suspects), "order_id", "left_anti")
-        alerts.append(unreported.groupBy("order_id").agg(earliest.alias("alert")).select("alert.*"))
-
-    stream = suspected_reorders(orders, edits, sources, study, lateness)
+    """Append one alert per suspected order, and report the rows that are over ``lateness`` late.
+
+    Patients and accounts are looked up afresh for each batch, and only for its few suspects.
+    """
+    alerts, late_rows = alerts_table(outputs), late_rows_table(outputs)
+
+    def apply(batch: DataFrame, load: str) -> None:
+        found = stage_result(batch, "suspects", outputs.spark)
+        late, suspects = found.where("reorder_id IS NULL"), found.where("reorder_id IS NOT NULL")
+        if not (late_rows.has_load(load) or late.isEmpty()):
+            late_rows.append(late, [load])
+        if not suspects.isEmpty():
+            eligible = _eligible(suspects, sources.refreshed(), study)
+            unreported = eligible.join(alerts.read_near(suspects), "order_id", "left_anti")
+            first = F.min_by(F.struct("*"), F.struct("alert_ts", "reorder_id", "retract_ts"))
+            alerts.append(unreported.groupBy("order_id").agg(first.alias("own")).select("own.*"))
+
+    late = facts.where(F.col("arrival_ts") > shift("row_ts", lateness)).select(*LATE_ROWS.names)
+    stream = _suspects(facts, study, lateness).unionByName(late, allowMissingColumns=True)
     return each_batch(stream, outputs, "alerts", apply)
 
 
@@ -111,40 +106,100 @@ def stream_early_alerts(
     study: Study = STANDARD,
     target: str | None = None,
     batches: int = BATCHES,
+    lateness: timedelta = DAY,
 ) -> DataFrame:
-    """Deliver the period's orders and edits in time order, and return the alerts they raise."""
+    """Deliver the period's orders, records and edits as they were received; return the alerts.
+
+    A row without a receipt is taken to arrive at its own time, or else at that of its order.
+    """
     replay = Replay(spark, source, target, batches, stateful=True)
-    sources = replay.sources
-    logged = cohort.filter_date_range(sources["order_log"], study.period)
-    orders = replay.copy(logged, SOURCES["order_log"], "orders_by_time", "order_ts")
-    edits = replay.copy(sources["order_edits"], SOURCES["order_edits"], "edits_by_time", "edit_ts")
-    drain(raise_alerts(orders, edits, sources, replay.outputs, study))
+    sources, _ = cohort.narrow_to_period(replay.sources, study.period)
+    facts = alert_facts({name: with_arrival(sources, name) for name in ROW_KEYS}, study)
+    placed = F.expr("max(if(source_table = 'order_log', row_ts, NULL))")
+    arrival = F.coalesce("arrival_ts", "row_ts", placed.over(Window.partitionBy("order_id")))
+    facts = stage_result(facts.withColumn("arrival_ts", arrival), "facts")
+    feed = replay.copy(facts.dropna(subset="arrival_ts"), _FACTS, "as_received", "arrival_ts")
+    drain(raise_alerts(feed, replay.sources, replay.outputs, study, lateness))
     return alerts_table(replay.outputs).read()
 
 
-def _placed_items(
-    orders: DataFrame, sources: Sources, study: Study, lateness: timedelta
-) -> DataFrame:
-    """The eligible orders, once for each lane in which they have an ``item``."""
-    orders = (
-        cohort.filter_standard_orders(orders, study)
-        .dropna(subset="order_ts")
-        .select("order_id", "user_id", "patient_id", "order_ts")
-        .withColumn("placed_at", as_instant("order_ts"))
-        .withWatermark("placed_at", _delay(lateness))
-        .dropDuplicates()
+def _suspects(facts: DataFrame, study: Study, lateness: timedelta) -> DataFrame:
+    """The stream of quickly cancelled orders, each with an order that looks like its correction."""
+    # The orders are built twice over, since Spark would give only one use of them a watermark.
+    placed, again = _placed_items(facts, lateness), _placed_items(facts, lateness)
+    cancels = _nested("cancel", _arriving(facts, lateness, "order_edits"))
+    is_quick = minute_boundaries("order_ts", "cancel.row_ts") <= study.retract_limit
+    retracts = F.expr("cancel.order_id = order_id") & is_quick & _in_time("cancel", lateness)
+
+    # Matching on a time slot too spreads a busy user's favourite item over many state keys.
+    slot = timedelta(minutes=study.reorder_limit + 1)
+    first_slot = ticks("cancel.row_ts", slot)
+    retracted = placed.join(cancels, retracts).drop("cancel_at")
+    retracted = retracted.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    corrects = (
+        F.expr("again.user_id = user_id AND again.lane = lane AND again.item = item")
+        & (ticks("again.order_ts", slot) == F.col("slot"))
+        & F.expr("again.patient_id != patient_id AND again.order_id > order_id")
+        & F.expr("again.order_ts > cancel.row_ts AND again.order_ts != order_ts")
+        & (minute_boundaries("cancel.row_ts", "again.order_ts") <= study.reorder_limit)
+        & _in_time("again", lateness)
     )
-    admitted = cohort.keep_valid_patients(orders, sources["valid_patients"])
-    admitted = cohort.screen_creators(admitted, sources, study)
-    items = F.posexplode(F.array(*(lane.item for lane in LANES))).alias("lane", "item")
-    return admitted.select(*orders.columns, items).dropna(subset="item")
+    return retracted.join(_nested("again", again), corrects).selectExpr(
+        "order_id",
+        "user_id",
+        "patient_id",
+        "creator_id",
+        "order_ts",
+        "cancel.row_ts AS retract_ts",
+        "again.order_id AS reorder_id",
+        "again.patient_id AS reorder_patient_id",
+        "again.creator_id AS reorder_creator_id",
+        "again.order_ts AS reorder_ts",
+        "greatest(arrival_ts, cancel.arrival_ts, again.arrival_ts) AS alert_ts",
+    )
+
+
+def _placed_items(facts: DataFrame, lateness: timedelta) -> DataFrame:
+    """The orders, once for each ``lane`` in which they have a record."""
+    records = _nested("record", _arriving(facts, lateness, "med_orders", "proc_orders"))
+    describes = F.expr("record.order_id = order_id") & _in_time("record", lateness)
+    described = _arriving(facts, lateness, "order_log").join(records, describes)
+    return described.selectExpr(
+        "order_id",
+        "user_id",
+        "patient_id",
+        "row_ts AS order_ts",
+        "record.source_table AS lane",
+        "record.item",
+        "record.creator_id",
+        "greatest(arrival_ts, record.arrival_ts) AS arrival_ts",
+        "arrived_at",
+    )
+
+
+def _arriving(facts: DataFrame, lateness: timedelta, *tables: str) -> DataFrame:
+    rows = facts.where(F.col("source_table").isin(*tables))
+    timed = rows.withColumn("arrived_at", as_instant("arrival_ts"))
+    return timed.withWatermark("arrived_at", f"{lateness.total_seconds():.0f} seconds")
+
+
+def _nested(name: str, rows: DataFrame) -> DataFrame:
+    """The rows as one struct beside their watermarked time, so that no name clashes in a join."""
+    own = F.struct(*rows.drop("arrived_at").columns)
+    return rows.select(own.alias(name), F.col("arrived_at").alias(f"{name}_at"))
 
 
-def _within(time: str, other: str, boundaries: int) -> Column:
-    """The elapsed-time bound around a limit, from which Spark learns when to drop join state."""
-    reach = f"INTERVAL {boundaries + 1} MINUTES"
-    return F.expr(f"{time} >= {other} - {reach} AND {time} <= {other} + {reach}")
+def _in_time(name: str, lateness: timedelta) -> Column:
+    """The bound on two arrivals from which Spark learns when to drop join state."""
+    reach = f"INTERVAL {lateness.total_seconds():.0f} SECONDS"
+    return F.expr(f"{name}_at >= arrived_at - {reach} AND {name}_at <= arrived_at + {reach}")
 
 
-def _delay(lateness: timedelta) -> str:
-    return f"{int(lateness.total_seconds())} seconds"
+def _eligible(suspects: DataFrame, sources: Sources, study: Study) -> DataFrame:
+    """The suspects whose two orders were both created by a person, for a valid patient."""
+    valid = sources["valid_patients"].toDF("valid_id")
+    barred = cohort.barred_creators(cohort.background_users(sources["user_accounts"], study))
+    for prefix in ("", "reorder_"):
+        suspects = suspects.join(valid, F.expr(f"{prefix}patient_id = valid_id"), "left_semi")
+        suspects = suspects.join(barred, F.expr(f"{prefix}creator_id <=> barred_id"), "left_anti")
+    return suspects

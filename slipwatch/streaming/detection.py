@@ -1,8 +1,7 @@
 """The exact table of events, kept current while orders and edits stream in."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slipwatch.operators import cohort, detection
@@ -11,23 +10,26 @@ from slipwatch.plans.search import as_matches
 from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.layouts import MATCHES, Layout
 from slipwatch.sources.outputs import Outputs
+from slipwatch.sources.pruning import near
 from slipwatch.sources.scratch import stage_result
 from slipwatch.sources.table import StoredTable
-from slipwatch.streaming.feeds import drain, each_batch, orders_and_edits
+from slipwatch.streaming.feeds import drain, each_batch, orders_and_edits, user_number
 from slipwatch.streaming.replay import BATCHES, Replay
 from slipwatch.study import STANDARD, Study
 
 _ORDERS = Layout.of(
     "order_id bigint, order_ts timestamp_ntz, user_id string, patient_id string, "
     "dispensable_id bigint, proc_id bigint, provider_id string, encounter_id bigint, "
-    "session_key string",
-    skip_by="order_id",
-)
+    "session_key string"
+).clustered("order_id")
 _ROWS_SEEN = _ORDERS.plus("is_order boolean, line_no int, action_code int, edit_ts timestamp_ntz")
+_HISTORIES = _ORDERS.plus(
+    "line_no int, action_code int, retract_ts timestamp_ntz, user_no int"
+).clustered("user_no", "order_id")
 
 
 def live_matches_table(outputs: Outputs) -> StoredTable:
-    return outputs.table("live_matches", replace(MATCHES, cluster_by=("order_id",)))
+    return outputs.table("live_matches", MATCHES.clustered("order_id"))
 
 
 def maintain_matches(
@@ -38,30 +40,51 @@ def maintain_matches(
     A late order can become the successor of an order of any age, and a late cancel line can
     replace an old one, so no watermark would be exact. But an event depends on its own user's
     orders only. Each batch therefore searches again just the users that it concerns.
+
+    Two tables make that a small read. The rows seen are sorted by order id, so a cancel line finds
+    its order. The orders, with their cancellations, are sorted by user.
     """
     seen, matches = outputs.table("state/live_matches", _ROWS_SEEN), live_matches_table(outputs)
+    histories = outputs.table("state/order_histories", _HISTORIES)
 
     def apply(batch: DataFrame, _: str) -> None:
-        now = sources.with_frames(order_log=batch.where("is_order").select(*orders.columns))
-        now = cohort.narrow_to_period(now, study.period)[0]
+        now = _for_orders(sources, batch.where("is_order").select(*orders.columns))
         eligible = cohort.screen_creators(cohort.screen_log(now, study), now, study)
         lines = batch.where("NOT is_order").select(*edits.columns)
         arrived = seen.append(orders_and_edits(eligible, lines))
 
-        concerned = seen.read_near(arrived).where("is_order").join(arrived, "order_id", "left_semi")
-        users = stage_result(concerned.select("user_id").distinct(), "users")
-        events = _search_again(seen.read(), users, study)
-        correct_matches(matches, users, as_matches(events, now))
+        concerned = seen.read_near(arrived).join(arrived, "order_id", "left_semi")
+        changed = histories.append(_with_cancellation(concerned, study))
+        theirs = histories.read_near(changed).join(changed, "user_id", "left_semi")
+        theirs = stage_result(_latest_versions(theirs), "histories")
+
+        events = detection.find_events(theirs, detection.busy_users(theirs), study)
+        visited = now["encounters"].where(near(theirs.dropna(subset="retract_ts"), "encounter_id"))
+        current = as_matches(events, now.with_frames(encounters=visited))
+        correct_matches(matches, changed.select("user_id"), current)
 
     both = orders_and_edits(orders, cohort.cancel_lines(edits, study))
     return each_batch(both, outputs, "live_matches", apply)
 
 
-def _search_again(seen: DataFrame, users: DataFrame, study: Study) -> DataFrame:
-    orders = seen.where("is_order").select(*_ORDERS.names)
-    theirs = cohort.logged_once(orders.join(users, "user_id", "left_semi"))
-    theirs = cohort.join_cancellations(theirs, cohort.latest_cancellation(seen, study), study)
-    return detection.find_events(theirs, detection.busy_users(orders), study)
+def _for_orders(sources: Sources, orders: DataFrame) -> Sources:
+    """The sources as they are now, with these orders as the log and only the records near them."""
+    now, wanted = sources.refreshed(), near(orders, "order_id")
+    records = {name: now[name].where(wanted) for name in ("med_orders", "proc_orders")}
+    return now.with_frames(order_log=orders, **records)
+
+
+def _with_cancellation(seen: DataFrame, study: Study) -> DataFrame:
+    orders = cohort.logged_once(seen.where("is_order").select(*_ORDERS.names, user_number()))
+    latest = cohort.latest_cancellation(seen, study)
+    marked = latest.withColumn("action_code", F.lit(study.cancel_action))
+    return orders.join(marked, "order_id", "left")
+
+
+def _latest_versions(histories: DataFrame) -> DataFrame:
+    """An order is stored anew whenever it changes. The version with the highest line counts."""
+    age = F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("line_no")))
+    return histories.withColumn("age", age).where("age = 1").drop("age", "line_no", "user_no")
 
 
 def stream_detect_retract_reorder(

@@ -6,11 +6,12 @@ than in the state store. That history has no bound, and a table holds it without
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from slipwatch.sources.layouts import Layout
+from slipwatch.sources.catalog import Sources
+from slipwatch.sources.layouts import ROW_DATE, Layout
 from slipwatch.sources.outputs import Outputs
 from slipwatch.sources.scratch import short_lived_stages
 
@@ -19,13 +20,29 @@ def read_feed(
     spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, with their declared schema."""
-    # By default, Spark would ignore a file that is dated a week before the newest one.
-    reader = spark.readStream.schema(layout.ddl).option("maxFileAge", "36500d")
+    reader = _file_reader(spark).schema(layout.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder).select(*layout.names)
 
 
+def read_site_feed(spark: SparkSession, folder: str, sources: Sources, name: str) -> DataFrame:
+    """Stream files that have the form of one of the site's tables, with our names and types."""
+    rows = _file_reader(spark).schema(sources.site_schema(name)).parquet(folder)
+    return sources.adopt(name, rows).drop(ROW_DATE)
+
+
+def with_landing_time(feed: DataFrame) -> DataFrame:
+    """Add ``arrival_ts``: when the row's file was written, on the clock of the session's zone."""
+    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return feed.withColumn("arrival_ts", landed)
+
+
+def user_number() -> Column:
+    """A number to sort stored rows by, so that a batch can skip the files of other users."""
+    return F.hash("user_id").alias("user_no")
+
+
 def orders_and_edits(orders: DataFrame, edits: DataFrame) -> DataFrame:
     """Both feeds as one stream, so that one query sees both and commits their progress together."""
     return orders.withColumn("is_order", F.lit(True)).unionByName(
@@ -44,7 +61,7 @@ def each_batch(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with short_lived_stages(outputs.spark):
-            apply(batch, f"{name} batch {batch_id}")
+            apply(batch, f"{name} #{batch_id}")
 
     checkpoint = f"{outputs.folder}/checkpoints/{name}"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
@@ -58,3 +75,8 @@ def drain(writer: DataStreamWriter) -> StreamingQuery:
     finally:
         query.stop()
     return query
+
+
+def _file_reader(spark: SparkSession) -> DataStreamReader:
+    """By default, Spark would ignore a file that is dated a week before the newest one."""
+    return spark.readStream.option("maxFileAge", "36500d")

@@ -10,13 +10,18 @@ from slipwatch.sources.layouts import EVENTS, Layout
 from slipwatch.sources.outputs import Outputs
 from slipwatch.sources.scratch import stage_result
 from slipwatch.sources.table import StoredTable
-from slipwatch.streaming.feeds import drain, each_batch
+from slipwatch.streaming.feeds import drain, each_batch, user_number
 from slipwatch.streaming.replay import BATCHES, Replay
 from slipwatch.study import STANDARD, Study
 
 LIVE_INTERVALS = Layout.of(
-    "user_id string, seq bigint, start_ts timestamp_ntz, stop_ts timestamp_ntz, event_count bigint"
-)
+    "user_id string, seq bigint, start_ts timestamp_ntz, stop_ts timestamp_ntz, "
+    "event_count bigint, user_no int"
+).clustered("user_no")
+
+_COUNTED = Layout.of(
+    "order_id bigint, user_id string, start_ts timestamp_ntz, stop_ts timestamp_ntz"
+).clustered("order_id")
 
 
 def live_intervals_table(outputs: Outputs) -> StoredTable:
@@ -27,23 +32,23 @@ def maintain_intervals(events: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Merge each batch's windows into the stored intervals of their users.
 
     Merging is associative, so an interval can stand in for all of its windows, and earlier events
-    are never read again. The state store remembers only which ones have been counted.
+    are never merged again. A second table remembers which ones have been counted.
     """
-    table = live_intervals_table(outputs)
+    table, counted = live_intervals_table(outputs), outputs.table("state/live_intervals", _COUNTED)
 
     def apply(batch: DataFrame, load: str) -> None:
-        # Even a batch that is stored already must be read, or its state is not committed.
-        windows = stage_result(batch, "windows", outputs.spark)
-        if table.has_load(load):
-            return
-        users = windows.select("user_id")
-        theirs = table.read().join(users, "user_id", "left_semi").drop("seq")
-        theirs = theirs.withColumnRenamed("event_count", "span_count")
-        merged = merge_by_hour(theirs.unionByName(windows), "user_id")
-        table.replace_keys(users, merged.withColumnRenamed("span_count", "event_count"), [load])
+        arrived = stage_result(batch.distinct(), "windows", outputs.spark)
+        new = arrived.join(counted.read_near(arrived), _COUNTED.names, "left_anti")
+        if not table.has_load(load):
+            users = arrived.select("user_id", user_number())
+            theirs = table.read_near(users).join(users, "user_id", "left_semi")
+            theirs = theirs.drop("seq", "user_no").withColumnRenamed("event_count", "span_count")
+            merged = merge_by_hour(theirs.unionByName(new.drop("order_id")), "user_id")
+            merged = merged.withColumnRenamed("span_count", "event_count")
+            table.replace_keys(users, merged.select("*", user_number()), [load])
+        counted.append(new)
 
-    new_windows = event_spans(events, "order_id").dropDuplicates().drop("order_id")
-    return each_batch(new_windows, outputs, "live_intervals", apply)
+    return each_batch(event_spans(events, "order_id"), outputs, "live_intervals", apply)
 
 
 def stream_merge_intervals(
@@ -54,7 +59,7 @@ def stream_merge_intervals(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Stream the event table, loading it first if need be, and return the final intervals."""
-    replay = Replay(spark, source, target, batches, stateful=True)
+    replay = Replay(spark, source, target, batches)
     history = stored_events(spark, source, study, replay.outputs.folder)
     drain(maintain_intervals(replay.copy(history, EVENTS, "events"), replay.outputs))
-    return live_intervals_table(replay.outputs).read()
+    return live_intervals_table(replay.outputs).read().drop("user_no")
