@@ -11,7 +11,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from slipwatch.sources.layouts import SOURCES, Layout
+from slipwatch.sources.layouts import INPUTS, Layout
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -46,7 +46,7 @@ class Hospital:
     """Rows for each source table. A column that a row does not name is null."""
 
     def __init__(self) -> None:
-        self.tables: dict[str, list[dict]] = {name: [] for name in SOURCES}
+        self.tables: dict[str, list[dict]] = {name: [] for name in INPUTS}
 
     @classmethod
     def with_ward(cls) -> Hospital:
@@ -95,9 +95,18 @@ class Hospital:
         row = {"access_instant": Decimal(1), "process_id": "P1", "metric_id": 1, **columns}
         self.add("access_log", access_time=at(time), user_id=user, **row)
 
+    def add_receipts(self, late: dict[tuple[str, int], datetime] | None = None) -> None:
+        """Have each row of the order tables received on time, unless its table and id are late."""
+        placed = {row["order_id"]: row.get("order_ts") for row in self.tables["order_log"]}
+        for name in ("order_log", "order_edits", "med_orders", "proc_orders"):
+            for row in self.tables[name]:
+                on_time = row.get("edit_ts") or placed.get(row["order_id"])
+                if arrival := (late or {}).get((name, row["order_id"]), on_time):
+                    self.add("order_deliveries", **row, source_table=name, arrival_ts=arrival)
+
     def write(self, folder: Path) -> str:
         for name, rows in self.tables.items():
-            write_rows(rows, SOURCES[name], folder / f"{name}.parquet")
+            write_rows(rows, INPUTS[name], folder / f"{name}.parquet")
         return str(folder)
 
 
@@ -135,6 +144,13 @@ def crowded_hospital(seed: int) -> Hospital:
         if name in ("order_log", "order_edits", "access_log", "valid_patients"):
             rows += rng.choices(rows, k=len(rows) // 10)
         rng.shuffle(rows)
+    hospital.add_receipts(
+        {
+            (name, row["order_id"]): rng.choice(_SHIFTS)
+            for name in ("order_log", "order_edits", "med_orders")
+            for row in hospital.tables[name][::10]
+        }
+    )
     return hospital
 
 

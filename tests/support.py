@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from slipwatch.definitions import with_definitions
 from slipwatch.sources.files import Folder
-from slipwatch.sources.layouts import SOURCES
+from slipwatch.sources.layouts import INPUTS
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -18,7 +18,7 @@ SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_nt
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with the folder's source tables as views."""
     connection = duckdb.connect()
-    for name in SOURCES:
+    for name in INPUTS:
         connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection
 
@@ -66,6 +66,22 @@ def _same_value(got: object, wanted: object) -> bool:
     return got == wanted
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a plan, and count the rows that it has to decode from Parquet files."""
+
+    def scanned(node: object) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return scanned(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return scanned(frame._jdf.queryExecution().executedPlan())
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

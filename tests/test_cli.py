@@ -67,6 +67,27 @@ def test_job_options_reach_a_job_on_staged_sources(spark, hospital, tmp_path, ta
     ]
 
 
+def test_late_edits_and_numbered_loads_have_commands(spark, hospital, tmp_path, target):
+    places = ["--source", hospital.write(tmp_path), "--target", target]
+    main(["detect_retract_reorder", *places])
+    hospital.edit(10, 2, "2021-06-02 10:00")
+    deliver(hospital.tables["order_edits"][-1:], SOURCES["order_edits"], tmp_path / "late")
+    main(["merge_late_edits", *places, "--edits", str(tmp_path / "late")])
+    assert rows_of(Outputs(spark, target).matches.read(), "order_id") == [(20,)]
+
+    main(["top_up_numbered_extract", *places, "--load-no", "4", "--output", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "load_no") == [(4,)]
+
+
+@pytest.mark.parametrize(
+    "job", ["search_previous_month", "append_overlapping_runs", "unpulled_ranges"]
+)
+def test_dates_of_the_standard_period_are_never_assumed(job, capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([job, "--source", "anywhere"])
+    assert "required" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("stream", "table", "rows"),
     [
@@ -81,7 +102,7 @@ def test_job_options_reach_a_job_on_staged_sources(spark, hospital, tmp_path, ta
 )
 def test_follow_drains_the_feeds(spark, hospital, tmp_path, target, stream, table, rows):
     feeds, outputs = tmp_path / "feeds", Outputs(spark, target)
-    for name in ("order_log", "order_edits", "access_log"):
+    for name in ("order_log", "order_edits", "med_orders", "proc_orders", "access_log"):
         deliver(hospital.tables[name], SOURCES[name], feeds / name)
     june = {"window_start": at("2021-06-01 00:00"), "window_stop": at("2021-07-01 12:00")}
     deliver([{"order_id": 1, "user_id": "U1", **june}], EVENTS, feeds / "events")

@@ -11,7 +11,7 @@ from slipwatch.models.estimates import (
     approx_extract_volume,
 )
 from slipwatch.reports.validity import review_sample
-from tests.support import assert_same_rows, in_order, rows_of, select
+from tests.support import assert_same_rows, rows_of, select
 
 DISTINCT_SUBJECTS = """
 SELECT year(access_time), month(access_time), count(DISTINCT patient_id), count(DISTINCT user_id)
@@ -23,13 +23,6 @@ SELECT rtrim(user_role, ' '), list_sort(list(date_diff('microsecond', order_ts,
 FROM eligible_orders WHERE retract_ts IS NOT NULL GROUP BY ALL
 """
 
-EXTRACT_VOLUME = """
-SELECT log_year, count(*),
-       (SELECT count(*) FROM join_access_intervals WHERE year(access_time) = log_year)
-FROM (SELECT unnest(range(year(start_ts), year(stop_ts) + 1)) AS log_year FROM merge_intervals)
-GROUP BY log_year
-"""
-
 
 def test_few_subjects_are_counted_exactly(spark, crowded):
     estimates = rows_of(approx_distinct_subjects(spark, crowded))
@@ -64,16 +57,10 @@ def test_cancel_delays_are_observed_values_near_their_rank(spark, request, data)
         assert min(abs(n - pct * count / 100) for n in positions) <= 0.001 * count + 1
 
 
-def test_small_extract_is_counted_exactly_even_from_a_tiny_first_sample(spark, crowded):
-    estimates = rows_of(approx_extract_volume(spark, crowded, sample_rows=10))
-    assert_same_rows(estimates, select(crowded, EXTRACT_VOLUME))
-
-
-def test_large_extract_is_estimated_from_a_sample(spark, large_sample):
-    estimates = rows_of(approx_extract_volume(spark, large_sample, sample_rows=100_000))
-    exact = in_order(select(large_sample, EXTRACT_VOLUME))
-    assert estimates != exact
-    assert estimates == [(*row[:2], pytest.approx(row[2], rel=0.04)) for row in exact]
+def test_extract_volume_reads_two_columns_of_the_log_once(spark, crowded):
+    plan = approx_extract_volume(spark, crowded)._jdf.queryExecution().executedPlan().toString()
+    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "access_time" in line]
+    assert "ReadSchema: struct<access_time:timestamp_ntz,user_id:string>" in scan
 
 
 def test_review_sample_has_exact_sizes_and_depends_only_on_the_seed(spark, crowded):

@@ -62,8 +62,8 @@ def test_constraints_count_code_points_and_name_every_breach(spark):
     storable, rejected = conform_schema(rows, layout)
     assert rows_of(storable) == [(1, "𝒵𝒵"), (2, None)]
     assert rows_of(rejected) == [
-        (None, "abc", "id is null; name is longer than 2 characters"),
-        (3, "ab ", "name is longer than 2 characters"),
+        (None, "abc", "id_null,name_too_long"),
+        (3, "ab ", "name_too_long"),
     ]
     assert rows_of(list_breaches(rows, layout, "id")) == [
         (None, "id", "null", None),
@@ -75,7 +75,7 @@ def test_constraints_count_code_points_and_name_every_breach(spark):
 def test_stored_and_rejected_events_together_are_the_built_ones(spark, crowded, target):
     stored = load_event_table(spark, crowded, target=target)
     rejected = Outputs(spark, target).rejected_events.read()
-    assert rejected.where("reason LIKE '%session_key is longer than 254%'").count() > 0
+    assert rejected.where("reason LIKE '%session_key_too_long%'").count() > 0
     assert_same_rows(
         rows_of(stored) + rows_of(rejected.drop("reason")),
         select(crowded, "SELECT * FROM build_event_table"),
@@ -125,6 +125,11 @@ def test_backfill_loads_each_month_whole_and_once(spark, tmp_path, target):
     assert rows_of(events.read(), "order_id") == [(10,), (20,), (30,)]
 
 
+def test_backfill_refuses_part_of_a_month(spark, empty):
+    with pytest.raises(ValueError, match="first day of a month"):
+        backfill_monthly_loads(spark, empty, Study(Period(date(2021, 1, 20), date(2021, 3, 1))))
+
+
 def test_late_edits_bring_the_matches_to_those_of_a_full_search(spark, crowded, target):
     sources, matches = Sources(spark, crowded), Outputs(spark, target).matches
     edits = sources["order_edits"]

@@ -9,6 +9,7 @@ import pytest
 
 from slipwatch.models.bootstrap import bootstrap_event_rate
 from slipwatch.models.clusters import user_activity_clusters
+from slipwatch.models.crossover import TERMS, case_crossover_odds
 from slipwatch.models.odds import fit_ridge_logistic, risk_factor_odds
 from slipwatch.models.risk import order_risk_scores
 from slipwatch.models.shrinkage import fit_beta_prior, smoothed_user_rates
@@ -19,6 +20,13 @@ from tests.support import assert_same_rows, rows_of, select
 
 USER_TALLIES = "SELECT user_id, count(*), count(*) FILTER (is_event) FROM judged_orders"
 
+MATCHED_SETS = f"""
+SELECT list([{", ".join(TERMS)}] ORDER BY a.order_id <> event_id)
+FROM (SELECT DISTINCT order_id AS event_id, unnest([order_id, control_id]) AS member_id
+      FROM matched_control_orders)
+JOIN pre_order_activity a ON a.order_id = member_id GROUP BY event_id
+"""
+
 ORDER_TERMS = """
 SELECT true, hour(order_ts) < 7 OR hour(order_ts) >= 19, isodow(order_ts) >= 6,
        (rtrim(specialty, ' ') = 'Emergency Medicine') IS TRUE, (rtrim(icu_yn, ' ') = 'Y') IS TRUE,
@@ -185,7 +193,42 @@ def least_squares_of_many_starts(profiles, clusters, starts):
     return min(costs)
 
 
-@pytest.mark.parametrize("data", ["crowded", "large_sample"])
+@pytest.mark.parametrize("data", ["crowded", "sample"])
+def test_crossover_odds_are_where_the_penalised_likelihood_is_flat(spark, request, data):
+    folder = request.getfixturevalue(data)
+    sets = [np.array(members, float) for (members,) in select(folder, MATCHED_SETS)]
+    fitted = case_crossover_odds(spark, folder).toPandas().set_index("term").loc[list(TERMS)]
+    coefficients = np.log(fitted.odds_ratio.to_numpy())
+
+    slope, information = -coefficients, np.eye(len(TERMS))
+    for members in sets:
+        weights = np.exp(members @ coefficients)
+        slope = slope + members[0] - np.average(members, 0, weights)
+        information += np.cov(members.T, aweights=weights, bias=True)
+    margins = np.exp(1.96 * np.sqrt(np.diag(np.linalg.inv(information))))
+    assert np.abs(slope).max() < 1e-6 and set(fitted.set_count) == {len(sets)}
+    assert np.allclose(fitted.odds_high / fitted.odds_ratio, margins)
+    assert np.allclose(fitted.odds_ratio / fitted.odds_low, margins)
+    assert np.allclose(fitted.event_mean, np.mean([members[0] for members in sets], axis=0))
+    assert np.allclose(fitted.control_mean, np.vstack([each[1:] for each in sets]).mean(axis=0))
+
+
+def test_crossover_odds_without_sets_are_those_of_the_penalty(spark, empty):
+    expected = [(term, 0, None, None, 1.0, math.exp(-1.96), math.exp(1.96)) for term in TERMS]
+    assert_same_rows(rows_of(case_crossover_odds(spark, empty)), expected)
+
+
+@pytest.fixture(scope="module")
+def many_metrics(tmp_path_factory):
+    """Users in three groups, who between them also have 21,000 metrics that occur only once."""
+    hospital = Hospital()
+    for number in range(42_000):
+        metric = number if number >= 21_000 else number % 3
+        hospital.access("10:00", f"U{number % 6}", process_id=str(number), metric_id=metric)
+    return hospital.write(tmp_path_factory.mktemp("many_metrics"))
+
+
+@pytest.mark.parametrize("data", ["crowded", "large_sample", "many_metrics"])
 def test_clusters_are_tight_and_distances_exact(spark, request, data):
     folder = request.getfixturevalue(data)
     actions = pd.DataFrame(select(folder, "SELECT user_id, metric_id FROM distinct_access"))

@@ -4,7 +4,13 @@ import re
 
 import pytest
 
+from slipwatch.operators.activity import actions_during
+from slipwatch.plans.intervals import pull_intervals
 from slipwatch.plans.search import Search
+from slipwatch.reports.counts import count_by_month, count_by_year
+from slipwatch.reports.exposures import pre_order_activity
+from slipwatch.reports.volumes import daily_pull_volume, estimate_log_volume
+from slipwatch.sources.catalog import Sources
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +48,34 @@ def test_scans_are_filtered_and_pruned(plan):
     assert "GreaterThanOrEqual(order_ts," in plan
     assert plan.count("LessThanOrEqual(order_id,") == 4
     assert "session_key" not in plan and "authorizer_id" not in plan
+
+
+def test_sliced_search_sorts_no_whole_user_and_searches_its_cuts_in_generated_code(
+    slicing_spark, crowded
+):
+    plan = Search(slicing_spark, crowded).events()._jdf.queryExecution().executedPlan().toString()
+    over_orders = re.findall(r"lead\(_w\d+#\d+, 1, null\) windowspecdefinition\((\S+ \S+)", plan)
+    assert len(over_orders) == 3 and all("_slice" in partition for partition in over_orders)
+    assert not re.search("SinglePartition|NestedLoop|SortMergeJoin|lambdafunction", plan)
+
+
+def actions_in_intervals(spark, folder):
+    return actions_during(Sources(spark, folder), pull_intervals(spark, folder))
+
+
+@pytest.mark.parametrize("job", [actions_in_intervals, pre_order_activity, daily_pull_volume])
+def test_log_is_narrowed_before_its_repeats_are_removed(spark, sample, job):
+    lines = job(spark, sample)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    wide = [at for at, line in enumerate(lines) if "audit_session_id" in line]
+    (removal,) = [at for at in wide if "Aggregate" in lines[at]]
+    beneath = "\n".join(lines[removal : wide[-1]])
+    assert re.search(r"Filter .*access_time#\d+( as date\))? >=", beneath)
+    assert "LeftSemi" in beneath or job is daily_pull_volume
+
+
+@pytest.mark.parametrize("report", [count_by_year, count_by_month, estimate_log_volume])
+def test_report_is_sorted_by_its_first_column(spark, sample, report):
+    result = report(spark, sample)
+    firsts = [row[0] for row in result.collect()]
+    assert firsts == sorted(firsts) and len(firsts) > 1
+    assert result._jdf.queryExecution().optimizedPlan().nodeName() == "Sort"

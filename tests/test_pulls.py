@@ -59,7 +59,7 @@ def test_extract_is_stored_in_key_order_and_bad_rows_have_a_reason(spark, crowde
     expected = select(crowded, "SELECT * EXCLUDE (is_bad) FROM screened_rows WHERE is_bad")
     assert_same_rows(rows_of(rejected.drop("reason")), expected)
     reasons = {reason for (reason,) in rows_of(rejected, "reason")}
-    assert {KEY_CONFLICT, "process_id is longer than 254 characters"} <= reasons
+    assert {KEY_CONFLICT, "process_id_too_long"} <= reasons
 
 
 @pytest.mark.parametrize("stops", [False, True], ids=["in one go", "stopped and resumed"])
@@ -89,18 +89,18 @@ def test_later_load_adds_rows_and_withdraws_one_that_turns_out_bad(spark, tmp_pa
     hospital.access("09:00", access_instant=Decimal(9))
     first = Sources(spark, hospital.write(tmp_path / "first"))
     events = load_event_table(spark, first, target=target)
-    assert add_numbered_load(first["access_log"], events, outputs, 1).count() == 2
+    assert add_numbered_load(first, events, outputs, 1).count() == 2
 
     hospital.access("09:00", access_instant=Decimal(9), metric_id=None)
     hospital.access("11:00", access_instant=Decimal(11))
     second = Sources(spark, hospital.write(tmp_path / "second"))
     for load_no in (2, 3):
-        extract = add_numbered_load(second["access_log"], events, outputs, load_no)
+        extract = add_numbered_load(second, events, outputs, load_no)
         assert rows_of(extract, "access_time", "load_no") == [(at("08:00"), 1), (at("11:00"), 2)]
 
 
 def test_run_that_keeps_being_stopped_ends_with_the_same_outputs(spark, crowded, target):
-    for commits in (4, 1, 1, 1, 1, 1, 2):
+    for commits in (5, 1, 1, 1, 1, 1, 2, 3):
         with pytest.raises(Stopped), stop_after_commits(commits):
             run_surveillance(spark, crowded, target=target)
     summary = rows_of(run_surveillance(spark, crowded, target=target))

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from slipwatch.operators.hot_keys import HotKeys
+from slipwatch.operators import hot_keys
+from slipwatch.operators.hot_keys import SLICE, HotKeys
 from slipwatch.operators.percentiles import exact_percentiles
 from slipwatch.operators.sequences import NEXT, PREVIOUS, with_neighbour, with_running
 from tests.support import assert_same_rows, rows_of
@@ -24,7 +25,7 @@ def skewed_rows(spark, count):
 def sliced(request, slicing_spark):
     rows = skewed_rows(slicing_spark, 900)
     hot = HotKeys.measure(rows, request.param, "time")
-    assert len(hot.cuts["time"]) > 20
+    assert hot.cut(rows, "time").select(SLICE).distinct().count() > 20
     return rows, hot
 
 
@@ -61,10 +62,18 @@ def test_no_slice_exceeds_the_share_of_a_task(spark):
     rows = skewed_rows(spark, 4_000_000)
     hot = HotKeys.measure(rows, ["key"], "time")
     (largest,) = hot.cut(rows, "time").groupBy(*hot.partition).count().agg(F.max("count")).first()
-    assert len(hot.fingerprints) == 2
+    assert hot.cuts.count() == 2
     assert largest < 4_000_000 / hot.tasks / 2
 
 
+def test_hot_key_setting_holds_however_many_shares_there_are(slicing_spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "_MOST_BROADCAST_CUTS", 1000)
+    rows = slicing_spark.range(600_000).selectExpr("id % 10000 AS key", "id AS time")
+    hot = HotKeys.measure(rows, ["key"], "time")
+    (largest,) = hot.cut(rows, "time").groupBy(*hot.partition).count().agg(F.max("count")).first()
+    assert hot.cuts.count() == 10_000 and largest <= 40
+
+
 def test_evenly_spread_keys_are_left_whole(spark):
     rows = spark.range(200_000).selectExpr("id % 5000 AS key", "id AS time")
     assert not HotKeys.measure(rows, ["key"], "time").found

@@ -3,9 +3,11 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from slipwatch import Binding, Sources
-from slipwatch.plans.ingest import ingest_sources, staged_sources
+from slipwatch.plans.ingest import convert_site_sources, ingest_sources, staged_sources
+from slipwatch.plans.search import review_listing
 from slipwatch.reports.quality import peek_access_log
 from slipwatch.sources.catalog import SourceError
 from slipwatch.sources.layouts import SOURCES
@@ -59,6 +61,39 @@ def test_site_names_for_files_tables_and_columns(spark, tmp_path):
         assert rows_of(sources[name]) == [expected]
 
 
+def test_declared_decimal_ids_give_the_same_results_and_undeclared_ones_stop_the_job(
+    spark, crowded, tmp_path
+):
+    bindings = {}
+    for name, layout in SOURCES.items():
+        rows = pq.read_table(f"{crowded}/{name}.parquet")
+        bindings[name] = Binding(convert=[f.name for f in layout.fields if f.type == "bigint"])
+        for column in bindings[name].convert:
+            decimals = rows[column].cast(pa.decimal128(19, 0)).cast(pa.decimal128(18, 0))
+            rows = rows.set_column(layout.names.index(column), column, decimals)
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    listing = review_listing(spark, Sources(spark, str(tmp_path), bindings))
+    assert_same_rows(rows_of(listing), select(crowded, "SELECT * FROM review_listing"))
+
+    partly = Sources(spark, str(tmp_path), {"order_log": Binding(convert=["order_id"])})
+    with pytest.raises(SourceError, match=r"^order_log.encounter_id is decimal\(18,0\)"):
+        convert_site_sources(spark, partly)
+
+
+@pytest.mark.parametrize("value", ["1.5", str(2**63)])
+def test_conversion_stops_rather_than_change_a_value(spark, value):
+    def totals(*values):
+        codes = spark.sql(f"SELECT explode(array({', '.join(values)}, NULL)) AS code")
+        codes.selectExpr("*", "'' AS code_set", "'' AS code_name").createOrReplaceTempView("codes")
+        bindings = {"code_names": Binding(table="codes", convert=["code"])}
+        return rows_of(convert_site_sources(spark, Sources(spark, bindings=bindings)))
+
+    highest = 2**63 - 1
+    assert totals("7.0", str(highest)) == [("code_names", "code", 3, 1, 7, highest, 2**63 + 6)]
+    with pytest.raises(PySparkException, match="code_names.code has a value that is no bigint"):
+        totals("7.0", value)
+
+
 def test_binding_for_an_unknown_table_is_refused(spark):
     with pytest.raises(SourceError, match="order_logs"):
         Sources(spark, bindings={"order_logs": Binding()})

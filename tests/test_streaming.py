@@ -8,17 +8,26 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from slipwatch import Outputs, Sources
+from slipwatch import Binding, Outputs, Sources
+from slipwatch.operators.arrivals import ROW_KEYS
 from slipwatch.plans.intervals import pull_intervals
 from slipwatch.session import session_for_state
 from slipwatch.sources.layouts import EVENTS, SOURCES
 from slipwatch.streaming import access, alerts, cancellations, detection, intervals
-from slipwatch.streaming.feeds import drain, read_feed
+from slipwatch.streaming.feeds import drain, read_feed, with_landing_time
 from tests.hospital import Hospital, at, crowded_hospital, deliver
 from tests.support import assert_same_rows, rows_of, select, stop_after_commits
 
 LAYOUTS = {**SOURCES, "events": EVENTS}
 
+EVENTS_RECEIVED_WITHIN_A_DAY = """
+SELECT e.order_id FROM detect_retract_reorder e JOIN (
+    SELECT order_id, source_table, line_no, min(arrival_ts) AS arrival FROM order_deliveries
+    GROUP BY ALL
+) d ON d.order_id IN (e.order_id, e.reorder_id)
+GROUP BY ALL HAVING max(arrival) - min(arrival) <= INTERVAL 1 DAY
+"""
+
 
 class Feeds:
     """Landing folders that a test delivers files to."""
@@ -102,8 +111,8 @@ def test_extract(spark, scattered, crowded, outputs):
         rows_of(outputs.access.read()), select(crowded, "SELECT * FROM extract_access_logs")
     )
     assert_same_rows(
-        rows_of(outputs.rejected_access.read().drop("reason")),
-        select(crowded, "SELECT * EXCLUDE (is_bad) FROM screened_rows WHERE is_bad"),
+        rows_of(outputs.rejected_access.read()),
+        select(crowded, "SELECT * FROM rejected_access_rows"),
     )
 
 
@@ -156,42 +165,72 @@ def test_late_window_bridges_intervals_and_repeats_count_once(feeds, outputs):
 
     feeds.deliver("events", [*early, event(5, "U1", "10:00", "13:00")])
     drain_with_a_stop(writer, commits=0)
-    assert rows_of(intervals.live_intervals_table(outputs).read()) == [
+    assert rows_of(intervals.live_intervals_table(outputs).read().drop("user_no")) == [
         ("U1", 1, at("08:00"), at("15:00"), 3),
         ("U1", 2, at("20:00"), at("23:00"), 1),
         ("U2", 1, at("08:00"), at("11:00"), 1),
     ]
 
 
-def test_alert_is_immediate_and_final_and_old_state_is_dropped(spark, feeds, outputs, tmp_path):
+def test_running_stream_alerts_at_once_and_for_good_and_forgets_old_rows(
+    spark, feeds, outputs, tmp_path
+):
     hospital = Hospital.with_ward()
+    hospital.write(tmp_path)
     hospital.slip(1, "10:00")
     hospital.order(3, "C", "10:06")
     hospital.edit(1, 2, "10:40")
     for order_id in range(10, 60):
         hospital.order(order_id, "D", "10:30", "10:31", med=order_id, user_id="U2")
-    hospital.order(99, "E", at("10:00") + timedelta(days=1), at("11:00") + timedelta(days=1))
-    sources = Sources(spark, hospital.write(tmp_path))
-    orders, edits = hospital.tables["order_log"], hospital.tables["order_edits"]
-
-    def after(order_rows, edit_rows):
-        feeds.deliver("order_log", order_rows)
-        feeds.deliver("order_edits", edit_rows)
-        writer = alerts.raise_alerts(feeds["order_log"], feeds["order_edits"], sources, outputs)
-        state = sum(store.numRowsTotal for store in drain(writer).lastProgress.stateOperators)
+    hospital.order(99, "E", "10:50", "11:30")
+
+    def land(name, rows, time="2021-06-01 12:00"):
+        before = set(feeds.folder.glob("*/*"))
+        feeds.deliver(name, hospital.tables[name][rows])
+        (file,) = set(feeds.folder.glob("*/*")) - before
+        os.utime(file, (0, at(time).timestamp()))
+        file.rename(tmp_path / "live" / name / file.name)
+
+    def alerts_and_state():
+        query.processAllAvailable()
+        state = sum(store.numRowsTotal for store in query.lastProgress.stateOperators)
         return rows_of(alerts.alerts_table(outputs).read(), "order_id", "reorder_id"), state
 
-    assert after(orders[:2], edits[:1])[0] == [(1, 2)]
-    raised, busy_state = after(orders[:-1], edits[:-1])
-    assert raised == [(1, 2)] and busy_state > 100
-    raised, quiet_state = after(orders[-1:], edits[-1:])
-    assert raised == [(1, 2)] and quiet_state < 10
-
-
-def test_alerts_catch_nearly_all_events_and_are_mostly_right(spark, sample):
-    raised = [row[0] for row in rows_of(alerts.stream_early_alerts(spark, sample))]
-    events = {row[0] for row in select(sample, "SELECT order_id FROM detect_retract_reorder")}
-    confirmed = events.intersection(raised)
-    assert len(raised) == len(set(raised))
-    assert len(confirmed) >= 0.95 * len(events)
-    assert len(confirmed) >= 0.7 * len(raised)
+    for name in [*ROW_KEYS, "valid_patients"]:
+        (tmp_path / "live" / name).mkdir(parents=True)
+    sources = Sources(spark, str(tmp_path), {"valid_patients": Binding("live/valid_patients")})
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    live = Feeds(session, tmp_path / "live")
+    facts = alerts.alert_facts({name: with_landing_time(live[name]) for name in ROW_KEYS})
+    query = alerts.raise_alerts(facts, sources, outputs).start()
+    try:
+        land("valid_patients", slice(None))
+        for name in ("order_log", "med_orders", "order_edits"):
+            land(name, slice(1))
+        land("order_log", slice(1, 2))
+        assert alerts_and_state()[0] == []
+        land("med_orders", slice(1, 2))
+        assert alerts_and_state()[0] == [(1, 2)]
+
+        for name in ("order_log", "med_orders", "order_edits"):
+            land(name, slice(-1))
+        raised, busy_state = alerts_and_state()
+        assert raised == [(1, 2)] and busy_state > 200
+        for name in ("order_log", "med_orders", "order_edits"):
+            land(name, slice(-1, None), "2021-06-20 12:00")
+        raised, quiet_state = alerts_and_state()
+        assert raised == [(1, 2)] and quiet_state < 10
+    finally:
+        query.stop()
+    late = rows_of(alerts.late_rows_table(outputs).read(), "source_table", "order_id")
+    assert late == [("order_edits", 99), ("order_log", 99)]
+
+
+def test_in_delivery_order_alerts_catch_the_timely_events_and_are_mostly_right(spark, sample):
+    raised = rows_of(alerts.stream_early_alerts(spark, sample), "order_id")
+    events = set(select(sample, "SELECT order_id FROM detect_retract_reorder"))
+    timely = set(select(sample, EVENTS_RECEIVED_WITHIN_A_DAY))
+    assert len(raised) == len(set(raised)) and len(timely) > 0.8 * len(events)
+    assert len(timely.intersection(raised)) >= 0.99 * len(timely)
+    assert len(events.intersection(raised)) >= 0.7 * len(raised)
