@@ -48,7 +48,7 @@ def _is_phone(match: str) -> bool:
 
 
 class _Pattern(NamedTuple):
-    """Matches of ``expression`` that pass ``check``. Each has a ``hint``, which is quick to find."""
+    """Matches of ``expression`` that pass ``check``. Each holds a quickly found ``hint``."""
 
     expression: regex.Pattern
     hint: str

@@ -17,7 +17,8 @@ ALPHABETS = {"aa": "abcdé", "bb": "cdéfg", "cc": "aéж東h"}
 
 def features(word, length):
     padded = f" {word} " if length > 1 else word
-    return [padded[at : at + length] for at in range(len(padded) - length + 1)] if length else [word]
+    grams = [padded[at : at + length] for at in range(len(padded) - length + 1)]
+    return grams if length else [word]
 
 
 def word_scores(word, counts):

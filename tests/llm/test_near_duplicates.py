@@ -107,8 +107,8 @@ def test_large_groups_cost_a_few_comparisons_per_document(spark, monkeypatch):
 
 
 def test_one_row_stays_of_repeated_rows_and_of_null_and_reused_ids(spark):
-    rows = [(None, "a b"), (7, "A b"), (7, "A b"), (7, "c"), (8, "c"), (None, "d"), (1, ""), (2, "")]
-    docs = documents(spark, [*rows, (None, None)])
+    rows = [(None, "a b"), (7, "A b"), (7, "A b"), (7, "c"), (8, "c"), (None, "d")]
+    docs = documents(spark, [*rows, (1, ""), (2, ""), (None, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(None, None), (None, "d"), (1, ""), (2, ""), (7, "A b"), (7, "c")]

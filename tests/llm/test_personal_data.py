@@ -90,8 +90,8 @@ def test_held_out_entities_get_their_exact_boundaries_and_types(tagger):
 
 def test_model_adds_what_the_patterns_miss_and_leaves_other_numbers(spark, tagger):
     text = (
-        "Née 🙂 on 2021-06-01, Dr. Ada Madeup of 12 Nowhere Street paid 1,250.00 in version 3.2.10 "
-        "with 4000 0000 0000 0001 so call (555) 010-0199 or ada [at] example [dot] org or "
+        "Née 🙂 on 2021-06-01, Dr. Ada Madeup of 12 Nowhere Street paid 1,250.00 in version "
+        "3.2.10 with 4000 0000 0000 0001 so call (555) 010-0199 or ada [at] example [dot] org or "
         "ada@example.org and read the Open Source Notes"
     )
     (row,) = find_personal_data(documents(spark, [(1, text)]), tagger).collect()

@@ -34,8 +34,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, enc
     final = [(1, clean), (None, unnamed), (3, f"{rest} [REDACTED]")]
     unleaked = [*final[:2], (3, f"{rest} password=made-up-value")]
     distinct = [*unleaked, (4, " ".join([*prose(rng, 30), item]))]
-    good = [*distinct, (1, clean), (5, clean.upper()), (6, " ".join(altered(rng, clean.split(), 1)))]
-    junk = [*enumerate(ODD_TEXTS, start=10), (7, clean.replace(" ", " | ")), (1, None), (None, None)]
+    near_copy, marked_up = " ".join(altered(rng, clean.split(), 1)), clean.replace(" ", " | ")
+    good = [*distinct, (1, clean), (5, clean.upper()), (6, near_copy)]
+    junk = [*enumerate(ODD_TEXTS, start=10), (7, marked_up), (1, None), (None, None)]
     folder = write(tmp_path, benchmark=pa.table({"item_id": [1], "text": [item]}))
 
     docs = documents(spark, good + junk)

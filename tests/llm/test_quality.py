@@ -38,7 +38,8 @@ def test_overlapping_windows_count_each_word_once_and_a_limit_itself_passes(spar
 
 
 def test_bad_host_loses_its_clean_documents_but_a_small_one_gets_the_benefit_of_doubt(spark):
-    hosts = {f"site{n}": (19, 1) for n in range(20)} | {"spam": (6, 24), "new": (1, 2), None: (1, 9)}
+    hosts = {f"site{n}": (19, 1) for n in range(20)}
+    hosts |= {"spam": (6, 24), "new": (1, 2), None: (1, 9)}
     rows = [
         (host, text)
         for host, (good, bad) in hosts.items()

@@ -54,7 +54,7 @@ def test_odd_rows_and_odd_edits(spark, encode):
     rows = with_odd_rows(["0123456789", "kept"])
     applied = [(0, 1, 4, "b"), (0, 4, 4, "c"), (0, 8, 9, None), (2, 0, 0, "was null")]
     repeated_or_outdone = [(0, 1, 4, "b"), (0, 1, 4, "a"), (0, 1, 2, "z"), (0, 3, 6, "z")]
-    invalid = [(0, -1, 0, "z"), (0, 7, 6, "z"), (0, 9, 11, "z"), (0, None, 1, "z"), (None, 0, 1, "z")]
+    invalid = [(0, -1, 0, "z"), (0, 7, 6, "z"), (0, 9, 11, "z"), (0, None, 1, ""), (None, 0, 1, "")]
     edits = literal_rows(spark, EDITS, applied + repeated_or_outdone + invalid)
     edited = apply_edits(index_tokens(documents(spark, rows)), edits)
 

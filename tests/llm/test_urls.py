@@ -50,7 +50,8 @@ def test_sample_equals_the_definition(spark, sample):
 
 def test_odd_rows_equal_the_definition(spark, tmp_path):
     urls, ids = ODD_URLS * 3, [*range(len(ODD_URLS))] * 2 + [None] * len(ODD_URLS)
-    folder = write(tmp_path, pages=pa.table({"page_id": ids, "url": urls, "host": ids, "rule": ids}))
+    pages = pa.table({"page_id": ids, "url": urls, "host": ids, "rule": ids})
+    folder = write(tmp_path, pages=pages)
     assert_equals_definition(url_verdicts(spark, folder), folder, "pages", "url_verdicts")
 
 
