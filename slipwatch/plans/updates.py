@@ -39,8 +39,8 @@ def update_surveillance(
 
     Withdrawn events go, and so do the access rows that no interval calls for any more. Nothing
     tells reliably which source rows are new, so the period is searched again and the days of its
-    intervals are read again. Only the files that hold a changed row are rewritten. If an update
-    is stopped, start it again: it then reports the changes of both attempts.
+    intervals are read again. In the event table and the extract, only files with a changed row are
+    rewritten. If an update is stopped, start it again: it then reports what both attempts changed.
 
     With ``as_of``, the update sees only the orders, edits and records that ``order_deliveries``
     has a receipt for before that day, and the access rows timed before it.
@@ -49,14 +49,10 @@ def update_surveillance(
     search = Search(spark, received_before(sources, as_of) if as_of else sources, study)
     before, run = outputs.begin_run("update_surveillance", study), run_name(study)
     with short_lived_stages(spark):
-        matches = stage_result(search.matches(), "matches")
-        review = enrichment.review_listing(matches, search.sources)
-        side_by_side(
-            spark,
-            partial(_make_equal, outputs.matches, matches, ["order_id"], run),
-            partial(_make_equal, outputs.review, review, ["order_id"], run),
-            partial(_update_events, search, matches, outputs),
-        )
+        outputs.matches.replace(search.matches(), [run])
+        review = enrichment.review_listing(outputs.matches.read(), search.sources)
+        store_review = partial(outputs.review.replace, review, [run])
+        side_by_side(spark, store_review, partial(_update_events, search, outputs))
         intervals = number_intervals(merge_event_windows(outputs.events.read()))
         outputs.intervals.replace(intervals, [run])
         _update_extract(sources, outputs, as_of)
@@ -66,9 +62,9 @@ def update_surveillance(
     return reduce(DataFrame.unionByName, changes)
 
 
-def _update_events(search: Search, matches: DataFrame, outputs: Outputs) -> None:
-    events = check_events(enrichment.event_rows(matches, search.sources, search.study))
-    run, period = run_name(search.study), in_period(search.study.period)
+def _update_events(search: Search, outputs: Outputs) -> None:
+    rows = enrichment.event_rows(outputs.matches.read(), search.sources, search.study)
+    events, run, period = check_events(rows), run_name(search.study), in_period(search.study.period)
     _make_equal(outputs.rejected_events, events.rejected, ["order_id"], run, period)
     _make_equal(outputs.events, events.storable, ["order_id"], run, period)
 

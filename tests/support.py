@@ -87,12 +87,15 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_after_commits(allowed: int) -> Iterator[None]:
-    """Let so many table changes commit, and stop the job just before the next one would."""
+def stop_after_commits(allowed: int, under: str = "") -> Iterator[None]:
+    """Let so many table changes commit, and stop the job just before the next one would.
+
+    Only the tables whose path contains ``under`` count.
+    """
     publish, remaining = Folder.publish_text, iter(range(allowed))
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        if next(remaining, None) is None:
+        if under in str(folder._path) and next(remaining, None) is None:
             raise Stopped
         publish(folder, name, text)
 

@@ -1,6 +1,7 @@
 """A job that starts on an empty target, and is stopped before any commit, recovers fully."""
 
-from itertools import count
+from contextlib import ExitStack
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from slipwatch.plans import events
 from slipwatch.plans.exports import masked_access_export
 from slipwatch.plans.intervals import merge_intervals
 from slipwatch.plans.pulls import extract_access_logs, pull_interval_worklist
+from slipwatch.session import side_by_side
 from slipwatch.sources.scratch import stage_result
 from slipwatch.streaming.intervals import stream_merge_intervals
 from tests.hospital import Hospital
@@ -45,13 +47,17 @@ def test_rerun_after_a_stop_before_each_commit_equals_a_clean_run(spark, folder,
         stored = (table for table in Outputs(spark, target).results.values() if table.exists())
         return rows_of(result), [rows_of(table.read()) for table in stored]
 
-    reruns = []
-    for commits in count():
-        try:
-            with stop_after_commits(commits):
-                clean = outcome(tmp_path / str(commits))
-            break
-        except (Stopped, StreamingQueryException):
-            reruns.append(outcome(tmp_path / str(commits)))
+    def stop(target):
+        with pytest.raises((Stopped, StreamingQueryException)):
+            job(spark, folder, target=str(target))
+
+    clean = outcome(tmp_path / "clean")
+    commits = len(list(tmp_path.glob("clean/**/manifests/*.json")))
     assert len(clean[0]) == 1 and commits >= 3
-    assert reruns == [clean] * commits
+
+    targets = [tmp_path / f"after-{allowed}-commits" for allowed in range(commits)]
+    with ExitStack() as stops:
+        for allowed, target in enumerate(targets):
+            stops.enter_context(stop_after_commits(allowed, under=target.name))
+        side_by_side(spark, *(partial(stop, target) for target in targets))
+    assert side_by_side(spark, *(partial(outcome, each) for each in targets)) == [clean] * commits
