@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slipwatch.functions.clock import DAY, MICROSECOND, MINUTE, shift
 from slipwatch.operators.activity import transitions
 from slipwatch.operators.hot_keys import HotKeys
-from slipwatch.operators.ranges import count_between, join_ranges, near_ranges
+from slipwatch.operators.ranges import BUCKET, count_between, join_ranges, near_ranges
 from slipwatch.plans.search import Search
 from slipwatch.sources.catalog import Source
 from slipwatch.sources.scratch import stage_result, stage_together
@@ -44,7 +44,8 @@ def unusual_access_sequences(
     events, steps = stage_together(events=events, steps=steps)
 
     look_backs = events.withColumn("start_ts", F.least("learn_from", "start_ts"))
-    theirs = stage_result(near_ranges(steps, look_backs, "user_id", "access_time", DAY), "steps")
+    theirs = near_ranges(steps, look_backs, "user_id", "access_time", DAY)
+    theirs = stage_result(theirs.drop(BUCKET), "steps")
 
     pair = ["from_metric", "to_metric"]
     taken = (
