@@ -50,10 +50,13 @@ class SpanTagger:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], max_tokens: int = 20) -> SpanTagger:
+    def fit(
+        cls, examples: Sequence[Example], max_tokens: int = 20, max_candidates: int = 500_000
+    ) -> SpanTagger:
         """Learn from texts and their entities, which must not overlap.
 
-        An entity that is no run of up to ``max_tokens`` whole tokens is taken for plain text.
+        An entity that is no run of up to ``max_tokens`` whole tokens is taken for plain text. If
+        there could be over ``max_candidates``, the examples that have most are left out.
         """
         tokens = _Tokens(pa.array([text for text, _ in examples], pa.string()))
         labelled = {
@@ -65,7 +68,9 @@ class SpanTagger:
             raise ValueError("the examples have no entity to learn from")
         kinds = tuple(sorted(set(labelled.values())))
         outline = _Outline.of(tokens.shapes, *np.array(list(labelled)).T, max_tokens)
-        starts, ends, hashes = tokens.candidates(outline.first_tokens(tokens.shapes), outline)
+        firsts = outline.first_tokens(tokens.shapes)
+        firsts = firsts[_in_smallest_groups(tokens.rows(firsts), max_candidates // max_tokens)]
+        starts, ends, hashes = tokens.candidates(firsts, outline)
         found = [labelled.get(run) for run in zip(starts.tolist(), ends.tolist(), strict=True)]
         gold = np.array(found, object)[:, None] == np.array(kinds, object)
         features = _recurring(hashes, tokens.rows(starts))
@@ -235,6 +240,13 @@ class _Tokens:
         return hashes
 
 
+def _in_smallest_groups(groups: np.ndarray, most: int) -> np.ndarray:
+    """Mark the members of whole groups, the smallest first, up to ``most`` members in all."""
+    sizes = np.bincount(groups)
+    by_size = np.argsort(sizes, kind="stable")
+    return np.isin(groups, by_size[np.cumsum(sizes[by_size]) <= most])
+
+
 def _recurring(hashes: np.ndarray, rows: np.ndarray) -> pd.Index:
     """The features found in more than one text. The others could only be learned by heart."""
     texts = pd.Series(np.repeat(rows, hashes.shape[1])).groupby(hashes.ravel())
