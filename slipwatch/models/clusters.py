@@ -78,8 +78,9 @@ def _assign_clusters(profiles: DataFrame, clusters: int, starts: int, seed: int)
     stored = F.expr(f"to_json(struct(struct({fields}) AS vector))")
     parsed = F.from_json(stored, StructType().add("vector", VectorUDT()))
     vectors = profiles.withColumn("features", parsed["vector"])
+    # The other solver fails if there are fewer different profiles than clusters.
     attempts = [
-        KMeans(k=clusters, predictionCol="cluster_no", maxIter=50, seed=seed + start)
+        KMeans(k=clusters, predictionCol="cluster_no", maxIter=50, seed=seed + start, solver="row")
         for start in range(starts)
     ]
     fits = [partial(attempt.fit, vectors) for attempt in attempts]

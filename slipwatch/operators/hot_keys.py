@@ -89,7 +89,7 @@ class HotKeys:
         if total * _CUTS_PER_SHARE <= share * _MOST_BROADCAST_CUTS:
             held = cuts.toArrow()
             most = max(held["_sampled"].to_pylist(), default=0)
-            cuts = F.broadcast(spark.createDataFrame(held, cuts.schema))
+            cuts = F.broadcast(spark.createDataFrame(held, cuts.schema)) if most else None
         else:
             cuts = stage_result(cuts, "cuts")
             (most,) = cuts.selectExpr("coalesce(max(_sampled), 0)").first()

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="slipwatch-"))
+        own = Path(tempfile.mkdtemp(prefix="slipwatch-")).as_uri()
+        Folder(spark, own).remove_at_exit()
+        context.setCheckpointDir(own)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/slipwatch-{context.applicationId}/{purpose}-{uuid4().hex}"
 
