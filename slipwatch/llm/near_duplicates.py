@@ -132,7 +132,8 @@ def _link_nodes(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
     if unsettled.isEmpty():
         return groups
     pairs = stage_result(_pair_by_rare_shingles(unsettled, percent), "pairs")
-    further = _confirm(pairs, sets, Salting.measure(pairs, "other"), percent)
+    their_sets = unsettled.select("node", "shingles")
+    further = _confirm(pairs, their_sets, Salting.measure(pairs, "other"), percent)
     if further.isEmpty():
         return groups
     return label_components(further.union(groups))
