@@ -18,6 +18,8 @@ from slipwatch.llm.arrays import bounds_of
 # Working arrays are some dozen times the size of their text.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -49,7 +51,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
 ) -> DataFrame:
     """Run ``work`` on each partition's batches. It yields columns in the order of ``ddl``."""
-    share_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(schema, prefers_large_types=large)
@@ -72,8 +74,14 @@ def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl:
     return map_partitions(rows, run, ddl)
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers that see this checkout import from it, though it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches for Python workers small, and let the workers import from this checkout.
+
+    A batch is held several times over outside the executor's heap, so large ones can get an
+    executor killed. A size that the session has set is left as it is.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipwatch.llm.automata import Automaton
-from slipwatch.llm.batches import Columns, doc_id, map_slices, share_library, slices, valid_text
+from slipwatch.llm.batches import Columns, doc_id, map_slices, prepare_workers, slices, valid_text
 from slipwatch.llm.spans import SPAN_FIELDS, Span, in_text_order, mask_spans
 from slipwatch.llm.texts import Texts
 
@@ -118,7 +118,7 @@ def redact_secrets(
 
     ``length`` may name a column with the number of characters, to be corrected in changed rows.
     """
-    share_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     scanner = docs.sparkSession.sparkContext.broadcast(SecretScanner(rules))
 
     @F.arrow_udf("string")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from slipwatch.llm import encoding
-from slipwatch.llm.batches import slices
+from slipwatch.llm.batches import map_partitions, slices
 from slipwatch.llm.texts import Texts, blank_separated_words, folded_words
 from tests.llm.corpus import ODD_TEXTS
 
@@ -45,6 +45,16 @@ def test_slices_are_bounded_and_keep_texts_whole():
     assert not list(slices(texts[:0]))
 
 
+@pytest.mark.parametrize(("setting", "most_rows"), [(None, 4), ("7m", 7)])
+def test_workers_get_small_batches_unless_the_session_says_otherwise(spark, setting, most_rows):
+    session = spark.newSession()
+    if setting:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", setting)
+    texts = session.range(20, numPartitions=1).selectExpr(f"repeat('a', {1 << 20}) || id AS text")
+    sizes = map_partitions(texts, lambda batches: ([[len(each)]] for each in batches), "rows int")
+    assert max(row.rows for row in sizes.collect()) == most_rows
+
+
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def assert_encodes(request, tokenizer_dir):
     definition = (tokenizer_dir / request.param).read_text(encoding="utf-8")
