@@ -51,18 +51,7 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     texts = docs.select(row_key(), valid_text())
     signed = stage_result(_sign(texts, likeness), "signatures")
     nodes = stage_result(_distinct_sets(signed), "nodes")
-    groups = _link_nodes(texts, nodes, likeness)
-
-    linked = nodes.join(groups, "node").select("digest", "first", "component")
-    linked = stage_result(linked, "linked")
-    keepers = linked.groupBy("component").agg(
-        F.min("first").row_key.alias("keeper"), F.count("*").alias("nodes")
-    )
-    keepers = stage_result(keepers, "keepers")
-    shared = Salting.from_counts(keepers, "component", "nodes").join(linked, keepers, by="digest")
-    copied = nodes.where("copies > 1").join(groups, "node", "left_anti")
-    by_set = shared.select("digest", "keeper").union(copied.select("digest", "first.row_key"))
-
+    by_set = _keepers(nodes, _link_nodes(texts, nodes, likeness))
     answered = Salting.from_counts(nodes, "digest", "copies").join(
         signed.where("n_shingles > 0"), by_set, by="row_key", how="left"
     )
@@ -111,6 +100,19 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     )
 
 
+def _keepers(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``keeper`` for the ``digest`` of each set that has a link or several documents."""
+    linked = nodes.join(groups, "node").select("digest", "first", "component")
+    linked = stage_result(linked, "linked")
+    keepers = linked.groupBy("component").agg(
+        F.min("first").row_key.alias("keeper"), F.count("*").alias("nodes")
+    )
+    keepers = stage_result(keepers, "keepers")
+    shared = Salting.from_counts(keepers, "component", "nodes").join(linked, keepers, by="digest")
+    copied = nodes.where("copies > 1").join(groups, "node", "left_anti")
+    return shared.select("digest", "keeper").union(copied.select("digest", "first.row_key"))
+
+
 def _link_nodes(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     percent = likeness.min_percent
