@@ -25,10 +25,10 @@ def merge_late_edits(
     line of that table is taken as new.
     """
     sources, matches = Sources.of(spark, source), Outputs(spark, target).matches
-    if not edits:
-        return apply_late_edits(matches, sources, sources["order_edits"], study)
     if not matches.exists():
         raise FileNotFoundError(f"{matches.path} does not exist; run detect_retract_reorder first")
+    if not edits:
+        return apply_late_edits(matches, sources, sources["order_edits"], study)
     delivered = spark.read.schema(sources.site_schema("order_edits")).parquet(edits)
     return apply_late_edits(matches, sources, sources.adopt("order_edits", delivered), study)
 
