@@ -103,11 +103,11 @@ def sessions(access_log: DataFrame, idle: timedelta) -> DataFrame:
     A session is named by its start, which a running maximum hands down to its rows. So a shared
     login that never pauses is still spread over many tasks.
     """
-    rows = user_actions(access_log).select("user_id", *_SESSION_ORDER)
-    return busy_accounts(access_log).apart(rows, partial(_cut_sessions, idle=idle))
+    return busy_accounts(access_log).apart(access_log, partial(_cut_sessions, idle=idle))
 
 
-def _cut_sessions(rows: DataFrame, hot: HotKeys, idle: timedelta) -> DataFrame:
+def _cut_sessions(access_log: DataFrame, hot: HotKeys, idle: timedelta) -> DataFrame:
+    rows = hot.pin(user_actions(access_log).select("user_id", *_SESSION_ORDER))
     before = {
         "last_time": (F.max, F.col("access_time")),
         "last_chart": (F.max, F.when(F.isnotnull("patient_id"), F.struct(*_SESSION_ORDER))),
@@ -129,12 +129,15 @@ def _cut_sessions(rows: DataFrame, hot: HotKeys, idle: timedelta) -> DataFrame:
 
 def transitions(access_log: DataFrame) -> DataFrame:
     """Every step from one action to the next within a user's process, at the later one's time."""
-    keys = ["user_id", "process_id"]
+    hot = HotKeys.measure(access_log, ["user_id", "process_id"], "access_time")
+    return hot.apart(access_log, _pair_actions)
+
+
+def _pair_actions(access_log: DataFrame, hot: HotKeys) -> DataFrame:
     order = ["access_time", "access_instant", "metric_id", "patient_id"]
-    hot = HotKeys.measure(access_log, keys, "access_time")
-    actions = access_log.dropna(subset=["user_id", "metric_id"]).select(*keys, *order).distinct()
+    actions = access_log.dropna(subset=["user_id", "metric_id"]).select(*hot.keys, *order)
     fields = ["metric_id", "patient_id"]
-    steps = with_neighbour(hot.pin(actions), hot, PREVIOUS, order, fields, {"last": ()})
+    steps = with_neighbour(hot.pin(actions.distinct()), hot, PREVIOUS, order, fields, {"last": ()})
     return steps.dropna(subset="last").selectExpr(
         "user_id",
         "access_time",

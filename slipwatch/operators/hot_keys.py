@@ -113,10 +113,14 @@ class HotKeys:
         return stage_result(rows, "sliced") if self.found else rows
 
     def apart(self, rows: DataFrame, work: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
-        """Run per-key ``work`` on cold and hot keys separately, so only the hot pay for slicing."""
+        """Run per-key ``work`` on cold and hot keys separately, so only the hot pay for slicing.
+
+        ``rows`` is scanned once for each kind, so pass a stored table and leave all costly steps
+        to ``work``. Whatever that pins then holds the hot keys' rows alone.
+        """
         if not self.found:
             return work(rows, self)
-        cold, hot = self.split(self.pin(rows))
+        cold, hot = self.split(rows)
         return work(cold, HotKeys(self.keys, self.tasks)).unionByName(work(hot, self).drop(SLICE))
 
     def cut(self, rows: DataFrame, axis: str, only_hot: bool = False) -> DataFrame:

@@ -1,16 +1,21 @@
 """The shape of the plans once tables are too large to broadcast."""
 
 import re
+from datetime import timedelta
+from functools import partial
 
 import pytest
 
-from slipwatch.operators.activity import actions_during
+from slipwatch.operators import hot_keys
+from slipwatch.operators.activity import actions_during, sessions, transitions
 from slipwatch.plans.intervals import pull_intervals
 from slipwatch.plans.search import Search
 from slipwatch.reports.counts import count_by_month, count_by_year
 from slipwatch.reports.exposures import pre_order_activity
 from slipwatch.reports.volumes import daily_pull_volume, estimate_log_volume
 from slipwatch.sources.catalog import Sources
+from slipwatch.sources.scratch import stage_result
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +64,29 @@ def test_sliced_search_sorts_no_whole_user_and_searches_its_cuts_in_generated_co
     assert not re.search("SinglePartition|NestedLoop|SortMergeJoin|lambdafunction", plan)
 
 
+@pytest.mark.parametrize("read", [partial(sessions, idle=timedelta(minutes=15)), transitions])
+def test_only_a_shared_login_is_staged_for_slicing(spark, monkeypatch, read):
+    def log(session):
+        return session.range(3000).selectExpr(
+            "if(id % 3 = 0, 'shared', string(id % 100)) AS user_id",
+            "'desk' AS process_id",
+            "TIMESTAMP_NTZ '2021-06-01' + (id + 20 * (id DIV 90)) * INTERVAL 1 MINUTE access_time",
+            "id AS access_instant",
+            "id % 7 AS metric_id",
+            "string(id % 11) AS patient_id",
+        )
+
+    def recording(rows, purpose):
+        staged.append(stage_result(rows, purpose))
+        return staged[-1]
+
+    slicing, staged = spark.newSession(), []
+    slicing.conf.set(hot_keys.HOT_KEY_ROWS, "100")
+    monkeypatch.setattr(hot_keys, "stage_result", recording)
+    assert_same_rows(rows_of(read(log(slicing))), rows_of(read(log(spark))))
+    assert {rows.count() for rows in staged} == {1000}
+
+
 def actions_in_intervals(spark, folder):
     return actions_during(Sources(spark, folder), pull_intervals(spark, folder))
 
