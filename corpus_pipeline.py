@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given, whatever these
 empty table stays empty, and a null id is an id like any other.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from slipwatch.llm.packing import pack_documents
 from slipwatch.llm.quality import drop_low_quality
 from slipwatch.llm.queries import read_table
 from slipwatch.llm.secret_scan import redact_secrets
-from slipwatch.sources.scratch import stage_result
+from slipwatch.llm.stages import LastingStages, ScratchStages
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +53,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents through all stages, storing each result before the next one reads it."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Take the documents through all stages, storing each result before the next one reads it.
+
+    With a ``target`` folder, every stage's result stays there, and a run that was stopped goes on
+    after its last finished stage when it is started again. Without one, each result is removed as
+    soon as the next is stored.
+    """
     docs = read_table(spark, sf_dir)
+    if target:
+        store = LastingStages(spark, target, [docs, read_table(spark, sf_dir, "benchmark")])
+    else:
+        store = ScratchStages(spark)
     for name, stage in STAGES:
-        docs = stage_result(stage(spark, docs, sf_dir), name)
+        docs = store.result(name, partial(stage, spark, docs, sf_dir))
     return docs
