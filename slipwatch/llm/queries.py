@@ -127,6 +127,20 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), rules)
 
 
+JOBS = (
+    quality_verdicts,
+    near_duplicates,
+    benchmark_leaks,
+    secret_spans,
+    personal_data_spans,
+    predicted_languages,
+    pseudo_likelihoods,
+    edited_token_counts,
+    packed_pieces,
+    url_verdicts,
+)
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str], is_basic: str) -> DataFrame:
     """Write the spans as ``kind:start:end``. Those ``s`` that are basic are counted and hashed."""
 

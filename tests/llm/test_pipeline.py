@@ -13,20 +13,6 @@ from slipwatch.sources.scratch import stage_result
 from tests.llm.corpus import ODD_TEXTS, altered, documents, prose, table, write
 from tests.support import assert_same_rows, rows_of
 
-JOBS = [
-    queries.benchmark_leaks,
-    queries.packed_pieces,
-    queries.near_duplicates,
-    queries.secret_spans,
-    queries.personal_data_spans,
-    queries.quality_verdicts,
-    queries.edited_token_counts,
-    queries.pseudo_likelihoods,
-    queries.predicted_languages,
-    queries.url_verdicts,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, encode):
     rng = random.Random(0)
@@ -62,7 +48,23 @@ def test_sample_keeps_most_good_documents_and_no_leak(spark, sample):
     assert packed.isdisjoint(rows_of(leaks, "doc_id"))
 
 
-@pytest.mark.parametrize("job", JOBS)
+def test_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, target, monkeypatch):
+    texts = [" ".join(prose(random.Random(seed), 50)) for seed in range(2)]
+    benchmark = pa.table({"item_id": [1], "text": texts[:1]})
+    folder = write(tmp_path, documents=table(enumerate([*texts, "short"])), benchmark=benchmark)
+    first, *_, last = corpus_pipeline.STAGES
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, target)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], stop), last])
+    assert rows_of(corpus_pipeline.run(spark, folder, target), "doc_id") == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     empty = table([]).select(["doc_id", "text"])
     benchmark, pages = (empty.rename_columns(n) for n in (["item_id", "text"], ["page_id", "url"]))

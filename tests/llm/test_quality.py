@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -37,6 +38,14 @@ def test_overlapping_windows_count_each_word_once_and_a_limit_itself_passes(spar
     ]
 
 
+def test_same_words_in_another_order_are_no_repeat(spark):
+    phrases = [" ".join(words) for words in product("ab", repeat=5)]
+    pairs = list(product(phrases, repeat=2))
+    measured = measure_documents(documents(spark, enumerate(map(" then ".join, pairs))))
+    expected = [(doc_id, 10 * (first == second)) for doc_id, (first, second) in enumerate(pairs)]
+    assert rows_of(measured.select("row_key.doc_id", "n_repeat_words")) == expected
+
+
 def test_bad_host_loses_its_clean_documents_but_a_small_one_gets_the_benefit_of_doubt(spark):
     hosts = {f"site{n}": (19, 1) for n in range(20)}
     hosts |= {"spam": (6, 24), "new": (1, 2), None: (1, 9)}
