@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from slipwatch.llm.batches import row_key
 from slipwatch.sources.literals import literal_rows
+from slipwatch.sources.scratch import stage_result
 
 # A key is hot if it has more than one share of the rows, so there are no more hot keys than shares.
 _SHARES_PER_TASK = 2
 _MOST_SHARES = 100_000
 _FEWEST_SHARE_ROWS = 250
 
+# With so many keys for each of its words, a Bloom filter lets about one stranger in six through.
+_KEYS_PER_WORD = 16
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -70,6 +74,11 @@ class BloomFilter:
 
     index_bits: int = 20
 
+    @property
+    def capacity(self) -> int:
+        """The most keys with which the filter still keeps out most strangers."""
+        return _KEYS_PER_WORD << self.index_bits
+
     def words(self, keys: DataFrame, hashed: str) -> DataFrame:
         """The filter's non-zero words, for the values of the SQL expression ``hashed``."""
         placed = keys.selectExpr(f"{self._word(hashed)} AS _word", f"{self._bits(hashed)} AS _bits")
@@ -77,9 +86,14 @@ class BloomFilter:
 
     def narrow(self, rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
         """Keep the rows whose ``key`` is in ``keys`` and a few others, without shuffling them."""
+        return self.split(rows, keys, key)[0]
+
+    def split(self, rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``key`` may be in ``keys``, and those whose key certainly is not."""
         hashed = f"xxhash64({key})"
-        passes = f"_word = {self._word(hashed)} AND (~_bits & {self._bits(hashed)}) = 0"
-        return rows.join(F.broadcast(self.words(keys, hashed)), F.expr(passes), "left_semi")
+        passes = F.expr(f"_word = {self._word(hashed)} AND (~_bits & {self._bits(hashed)}) = 0")
+        words = F.broadcast(self.words(keys, hashed))
+        return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
     def to_array(self, keys: DataFrame, hashed: str) -> np.ndarray:
         """All of the filter's words, for ``probe``."""
@@ -104,13 +118,31 @@ class BloomFilter:
         return f"({' | '.join(bits)})"
 
 
-def without_rows(docs: DataFrame, rejected: DataFrame, once: bool = False) -> DataFrame:
+def without_rows(
+    docs: DataFrame,
+    rejected: DataFrame,
+    repeated: DataFrame | None = None,
+    bloom: BloomFilter = BloomFilter(),
+) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among the ``rejected``.
 
-    With ``once``, only one stays of several rows that agree in id and text.
+    Only one stays of the rows whose key is among the ``repeated``. As long as ``bloom`` has room
+    for these keys, just the documents that pass it are shuffled, and the others go straight from a
+    second scan to the result. With more keys all are joined, which gives the same rows.
     """
+    marks = rejected.selectExpr("row_key", "true AS rejected")
+    if repeated is not None:
+        marks = marks.union(repeated.selectExpr("row_key", "false AS rejected"))
+    marks = stage_result(marks, "marks")
+
+    def sifted(rows: DataFrame) -> DataFrame:
+        if repeated is not None:
+            copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+            rows = rows.withColumn("copy", copy).where("copy = 1")
+        return rows.join(marks.where("rejected"), "row_key", "left_anti").select("document.*")
+
     keyed = docs.select(row_key(), F.struct("*").alias("document"))
-    if once:
-        copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-        keyed = keyed.withColumn("copy", copy).where("copy = 1")
-    return keyed.join(rejected.select("row_key"), "row_key", "left_anti").select("document.*")
+    if marks.count() > bloom.capacity:
+        return sifted(keyed)
+    suspects, others = bloom.split(keyed, marks, "row_key")
+    return others.select("document.*").union(sifted(suspects))

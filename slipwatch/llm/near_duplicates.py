@@ -67,7 +67,10 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each component, with all its columns. A repeated row stays once."""
-    return without_rows(docs, group_near_duplicates(docs, likeness).where("NOT kept"), once=True)
+    grouped = group_near_duplicates(docs, likeness).select("row_key", "kept")
+    verdicts = stage_result(grouped, "verdicts")
+    repeated = verdicts.where("kept").groupBy("row_key").count().where("count > 1")
+    return without_rows(docs, verdicts.where("NOT kept"), repeated)
 
 
 def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slipwatch.llm.joins import BloomFilter, Salting
-from tests.support import rows_of
+from slipwatch.llm.batches import row_key
+from slipwatch.llm.joins import BloomFilter, Salting, without_rows
+from tests.llm.corpus import documents, with_odd_rows
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +37,24 @@ def test_bloom_filter_misses_no_key_in_spark_or_in_numpy(spark, bits, most_stran
     hashes = np.array([row[1] for row in rows_of(rows.select("id", F.xxhash64("id")))])
     words = bloom.to_array(keys, "xxhash64(id)")
     assert bloom.probe(words, hashes.view(np.uint64)).tolist() == passed
+
+
+@pytest.mark.parametrize("bits", [20, 2, 1], ids=["roomy", "crowded", "too small"])
+def test_same_rows_are_dropped_whatever_the_size_of_the_filter(shuffling, bits):
+    staying = with_odd_rows(["kept", "also kept"])
+    going = [(None, "bad"), (0, "bad"), (0, "bad"), *((number, None) for number in range(100, 150))]
+    keys = (documents(shuffling, rows).select(row_key()) for rows in (going, staying[:1]))
+    kept = without_rows(documents(shuffling, staying + going), *keys, BloomFilter(bits))
+    assert_same_rows(rows_of(kept), rows_of(documents(shuffling, set(staying))))
+
+
+def test_documents_that_stay_are_not_shuffled(shuffling):
+    def shuffled_rows(plan):
+        own, beneath = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        further = sum(shuffled_rows(beneath.apply(n)) for n in range(beneath.size()))
+        return further + (own.get().value() if own.isDefined() else 0)
+
+    docs = shuffling.range(10_000).selectExpr("id AS doc_id", "string(id) AS text")
+    kept = without_rows(docs, docs.where("doc_id < 100").select(row_key()))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100, 10_000))
+    assert 100 <= shuffled_rows(kept._jdf.queryExecution().executedPlan()) < 500
