@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from slipwatch.llm.arrays import bounds_of, to_lists
 from slipwatch.llm.batches import Columns, doc_id, map_slices, valid_text
 from slipwatch.llm.encoding import Encoder, encoder_for, share_tokenizer
+from slipwatch.llm.joins import Salting
 from slipwatch.llm.texts import Texts
+from slipwatch.sources.scratch import stage_result
 
 INDEX_COLUMNS = (
     "doc_id bigint, text string, n_tokens bigint, char_sums array<int>, token_sums array<int>"
@@ -123,17 +125,12 @@ def apply_edits(index: DataFrame, edits: DataFrame, tokenizer: str | None = None
     """The index after the edits, with each row's ``tokens_before``, ``n_edits`` and ``reencoded``.
 
     ``edits`` has ``doc_id`` and the fields of ``Edit``, with positions in the indexed text. A null
-    replacement deletes. Of edits with one start only the longest counts, then that with the
-    greatest replacement. An edit is skipped if it has a null id or position, does not lie in the
-    text, or overlaps one that starts before it. Rows that share an id all get its edits.
+    replacement deletes. An edit is skipped if it has a null id or position or does not lie in the
+    text. Of the others with one start only the longest counts, then that with the greatest
+    replacement, and none that overlaps an earlier one. Rows that share an id all get the edits
+    chosen for the longest of them. ``index`` is read twice, so it should be a stored table.
     """
-    proposed = edits.where("0 <= start AND start <= end").selectExpr(
-        "bigint(doc_id) AS doc_id",
-        "struct(start, end, coalesce(string(replacement), '') AS replacement) AS edit",
-    )
-    one_per_start = proposed.groupBy("doc_id", "edit.start").agg(F.max("edit").alias("edit"))
-    in_order = F.sort_array(F.collect_list("edit")).alias("edits")
-    by_doc = one_per_start.where("doc_id IS NOT NULL").groupBy("doc_id").agg(in_order)
+    by_doc = _edits_by_document(index, edits)
 
     def listed(batch: pa.RecordBatch, _: Sequence[str]) -> Iterator[list[Edit]]:
         return ([Edit(**edit) for edit in own or ()] for own in batch["edits"].to_pylist())
@@ -163,6 +160,24 @@ def apply_replacements(
     return _edit(_index_columns(index), matched, tokenizer)
 
 
+def _edits_by_document(index: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each id's ``edits`` in order. However many are proposed, it has one per position at most."""
+    proposed = edits.where("doc_id IS NOT NULL AND 0 <= start AND start <= end").selectExpr(
+        "bigint(doc_id) AS doc_id",
+        "struct(start, end, coalesce(string(replacement), '') AS replacement) AS edit",
+    )
+    proposed = stage_result(proposed.distinct(), "edits")
+    lengths = index.groupBy("doc_id").agg(F.expr("max(char_sums[1]) AS length"))
+    measured = Salting.measure(proposed, "doc_id").join(proposed, lengths, by="edit")
+    return (
+        measured.where("edit.end <= length")
+        .groupBy("doc_id", "edit.start")
+        .agg(F.max("edit").alias("edit"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("edit")).alias("edits"))
+    )
+
+
 def _index_columns(index: DataFrame) -> DataFrame:
     return index.select("doc_id", "text", "n_tokens", "char_sums", "token_sums")
 

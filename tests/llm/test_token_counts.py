@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from slipwatch.llm import token_counts as module
 from slipwatch.llm.queries import CLEAN_UP, edited_token_counts, read_table
 from slipwatch.llm.token_counts import apply_edits, index_tokens
 from slipwatch.sources.literals import literal_rows
@@ -66,6 +67,19 @@ def test_odd_rows_and_odd_edits(spark, encode):
     )
 
 
+def test_edits_beyond_the_text_are_not_gathered_and_hide_no_other(spark, monkeypatch):
+    def recording(index, *others, edit=module._edit):
+        gathered.extend(rows_of(index.selectExpr("size(edits)")))
+        return edit(index, *others)
+
+    gathered, index = [], index_tokens(documents(spark, [(1, "0123456789")]))
+    monkeypatch.setattr(module, "_edit", recording)
+    beyond = spark.range(50_000).selectExpr("1L", "id", "id + 11", "'z'")
+    edited = apply_edits(index, literal_rows(spark, EDITS, [(1, 8, 10, "!")]).union(beyond))
+    assert rows_of(edited, "text", "n_edits") == [("01234567!", 1)]
+    assert gathered == [(1,)]
+
+
 def test_sample_is_counted_before_and_after_the_clean_up(spark, sample, encode):
     def cleaned(text):
         for pattern, replacement in CLEAN_UP.items():
