@@ -56,9 +56,14 @@ class Salting:
         """Join on the key. A hot key's rows are dealt out ``by`` another of their columns."""
         if self.salts is None:
             return rows.join(lookup, self.key, how)
-        dealt = self._salted(rows, f"int(pmod(xxhash64({by}), coalesce(_salts, 1)))")
         copied = self._salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-        return dealt.join(copied, [self.key, "_salt"], how).drop("_salt")
+        return self.deal(rows, by).join(copied, [self.key, "_salt"], how).drop("_salt")
+
+    def deal(self, rows: DataFrame, by: str) -> DataFrame:
+        """Add a ``_salt``, which is 0 for a cold key and varies ``by`` a column for a hot one."""
+        if self.salts is None:
+            return rows.withColumn("_salt", F.lit(0))
+        return self._salted(rows, f"int(pmod(xxhash64({by}), coalesce(_salts, 1)))")
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
         marked = rows.join(F.broadcast(self.salts), F.xxhash64(self.key) == F.col("_hash"), "left")

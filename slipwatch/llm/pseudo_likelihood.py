@@ -26,6 +26,7 @@ from slipwatch.llm.batches import (
     slices,
     valid_text,
 )
+from slipwatch.llm.joins import Salting
 from slipwatch.llm.texts import folded_words
 from slipwatch.llm.window_network import Trainer, WindowNetwork
 from slipwatch.llm.word_counts import count_words
@@ -95,20 +96,18 @@ class MaskedModel:
 
 
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Count the words of all rows and train on all rows, however they are partitioned.
+    """Count the words of all rows and train on all rows.
 
     Words are runs of letters and digits in lower case. Null and empty texts add nothing, and a
     repeated row counts each time. A corpus without words gives a model that knows none.
+    Partitioning affects the model only if a row repeats so often that several shards share it.
     """
     vocabulary, counts = _count_vocabulary(docs, training.vocabulary)
     network = WindowNetwork.untrained(counts, training.radius, training.width)
     if len(vocabulary.hashes):
         shards = max(_FEWEST_SHARDS, ceil(counts.sum() / (training.merges * training.shard_words)))
         encoded = _stage_encoded(docs, vocabulary, training.merges)
-        for turn in range(training.merges):
-            dealt = encoded.where(F.col("turn") == turn).select("lot", "ids")
-            shard = F.expr(f"int(pmod(lot DIV {training.merges}, {shards}))")
-            sharded = dealt.repartitionById(shards, shard).sortWithinPartitions("lot")
+        for sharded in _deal_shards(encoded, training.merges, shards):
             change = _mean_change(_train_shards(sharded, network, training), network)
             network = replace(network, weights=network.weights + change)
     return MaskedModel(vocabulary, network)
@@ -144,7 +143,7 @@ def _count_vocabulary(docs: DataFrame, size: int) -> tuple[Vocabulary, np.ndarra
 
 
 def _stage_encoded(docs: DataFrame, vocabulary: Vocabulary, turns: int) -> DataFrame:
-    """Each document's ``ids``, a random ``lot``, and the ``turn`` in which it is trained on."""
+    """Each row's ``ids``, a random ``lot``, the ``turn`` of its training, and a unique ``row``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batch: pa.RecordBatch) -> Columns:
@@ -152,7 +151,17 @@ def _stage_encoded(docs: DataFrame, vocabulary: Vocabulary, turns: int) -> DataF
 
     lot = F.shiftrightunsigned(F.xxhash64(row_key()), 1).alias("lot")
     encoded = map_slices(docs.select(lot, valid_text()), encode, "lot bigint, ids binary")
-    return stage_result(encoded.withColumn("turn", F.col("lot") % turns), "ids", folders="turn")
+    placing = {"turn": F.col("lot") % turns, "row": F.monotonically_increasing_id()}
+    return stage_result(encoded.withColumns(placing), "ids", folders="turn")
+
+
+def _deal_shards(encoded: DataFrame, turns: int, shards: int) -> Iterator[DataFrame]:
+    """Each turn's rows, a shard to a partition. Equal rows draw one lot, so hot lots are salted."""
+    salted = Salting.measure(encoded, "lot").deal(encoded, by="row")
+    shard = F.expr(f"int(pmod(lot DIV {turns} - _salt, {shards}))")
+    for turn in range(turns):
+        dealt = salted.where(F.col("turn") == turn).repartitionById(shards, shard)
+        yield dealt.select("lot", "ids").sortWithinPartitions("lot")
 
 
 def _train_shards(sharded: DataFrame, network: WindowNetwork, training: Training) -> DataFrame:

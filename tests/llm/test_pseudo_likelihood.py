@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from slipwatch.llm import pseudo_likelihood as module
 from slipwatch.llm.pseudo_likelihood import Training, fit_masked_model, score_documents
 from slipwatch.llm.queries import read_table
 from slipwatch.llm.window_network import WindowNetwork
@@ -101,3 +102,16 @@ def test_context_beats_word_counts_on_held_out_documents_of_the_sample(spark, sa
     model, texts = fit_masked_model(training), [text for (text,) in rows_of(held_out, "text")]
     blind = replace(model, network=replace(model.network, weights=0 * model.network.weights))
     assert perplexity(model, texts) < 0.8 * perplexity(blind, texts)
+
+
+def test_row_that_makes_up_a_third_of_the_corpus_is_dealt_over_the_shards(spark, monkeypatch):
+    def recording(sharded, *others, train=module._train_shards):
+        tasks = sharded.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(size for _, size in rows_of(tasks))
+        return train(sharded, *others)
+
+    sizes, rows = [], [*enumerate(["a b c"] * 2000), *[(None, "c b a")] * 1000]
+    monkeypatch.setattr(module, "_train_shards", recording)
+    fit_masked_model(documents(spark, rows), Training(merges=1, shard_words=900))
+    assert sum(sizes) == len(rows) and len(sizes) == 11
+    assert max(sizes) < 600
