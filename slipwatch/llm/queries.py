@@ -63,8 +63,13 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents that share three quarters of their five-word shingles."""
-    return group_near_duplicates(read_table(spark, folder)).drop("row_key")
+    """Group the documents that share three quarters of their five-word shingles.
+
+    The report knows documents by id alone, so every row whose id names its component is kept.
+    """
+    return group_near_duplicates(read_table(spark, folder)).selectExpr(
+        "doc_id", "n_shingles", "component_id", "coalesce(doc_id = component_id, kept) AS kept"
+    )
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,10 @@ def test_one_row_stays_of_repeated_rows_and_of_null_and_reused_ids(spark):
     assert kept.columns == docs.columns
     expected = [(None, None), (None, "d"), (1, ""), (2, ""), (7, "A b"), (7, "c")]
     assert rows_of(kept, "doc_id", "text") == expected
+
+
+def test_job_keeps_every_row_whose_id_names_its_component(spark, tmp_path):
+    rows = [(7, "a b"), (7, "A  B"), (8, "a b"), (None, "a b"), (None, "c")]
+    grouped = near_duplicates(spark, write(tmp_path, documents=table(rows)))
+    expected = [(None, None, True), (None, 7, False), (7, 7, True), (7, 7, True), (8, 7, False)]
+    assert rows_of(grouped, "doc_id", "component_id", "kept") == expected
