@@ -4,10 +4,15 @@ Each word in turn is masked and predicted from both sides, and a document's scor
 log probabilities. The network learns from every document of the corpus. The documents are dealt
 into shards of bounded size, tasks train on the shards side by side, and Spark averages their
 changes a few times along the way (McDonald, Hall and Mann, 2010).
+
+The network predicts the commonest words, its *head*, one by one, and all others as one class, the
+*tail*. A word of the tail gets the share of that class's probability that its count has of the
+class's (Goodman, 2001). Those counts stay in a table, so there is no limit to their number.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from math import ceil, log
 
 import numpy as np
@@ -16,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipwatch.llm.arrays import from_binaries, row_sums, to_binaries
+from slipwatch.llm.arrays import from_binaries, row_sums, to_binaries, to_lists
 from slipwatch.llm.batches import (
     Columns,
     doc_id,
@@ -29,10 +34,10 @@ from slipwatch.llm.batches import (
 from slipwatch.llm.joins import Salting
 from slipwatch.llm.texts import folded_words
 from slipwatch.llm.window_network import Trainer, WindowNetwork
-from slipwatch.llm.word_counts import count_words
+from slipwatch.llm.word_counts import count_words, tally_by_text
 from slipwatch.sources.scratch import stage_result
 
-_ID_TYPE = "<u2"
+_ID_TYPE = "<i4"
 _FEWEST_SHARDS = 2
 
 # The changes are summed in so many blocks of rows, each by one task.
@@ -44,13 +49,14 @@ class Training:
     """The size of the network, and how it is trained.
 
     Attributes:
-        vocabulary: So many of the commonest words are told apart, up to 65,535.
+        vocabulary: So many of the commonest repeated words make up the head.
         radius: How many words are seen on each side of a masked one.
         width: The size of an embedding and of the hidden layer.
         mask_rate: The share of each document's words that training predicts. Scoring predicts all.
         merges: How often the shards' changes are averaged during the one pass over the corpus.
         shard_words: About the most words that one task trains on.
         rate: The learning rate.
+        tail_embeddings: As neighbours, the words of the tail are hashed to so many embeddings.
     """
 
     vocabulary: int = 50_000
@@ -60,39 +66,46 @@ class Training:
     merges: int = 3
     shard_words: int = 8_000_000
     rate: float = 0.2
+    tail_embeddings: int = 1 << 17
 
     def __post_init__(self) -> None:
-        if not 0 < self.vocabulary <= np.iinfo(_ID_TYPE).max:
-            raise ValueError("the vocabulary has 1 to 65,535 words")
+        if self.vocabulary < 1 or self.tail_embeddings < 1:
+            raise ValueError("the head needs a word and the tail an embedding")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words. All others share the next number, and its probability."""
+    """The hashes of the head's words. Those of the tail are hashed to the numbers after theirs."""
 
     hashes: pd.Index
-    unknown_words: int
+    tail_embeddings: int
+    tail_count: int
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all words, and the bounds of the texts among them."""
-        words = folded_words(texts)
-        ids = self.hashes.get_indexer(words.hashes)
-        return np.where(ids < 0, len(self.hashes), ids).astype(_ID_TYPE), words.bounds
+    def encode(self, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of the words with these hashes."""
+        ids = self.hashes.get_indexer(hashes).astype(_ID_TYPE)
+        tail = np.flatnonzero(ids < 0)
+        ids[tail] = len(self.hashes) + hashes[tail] % self.tail_embeddings
+        return ids
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network and the words that it knows."""
+    """A trained network, its head, and a table of the ``hash`` and ``count`` of all other words."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    tail: DataFrame
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of words and its pseudo-log-likelihood."""
-        ids, bounds = self.vocabulary.encode(texts)
-        scores = self.network.log_probabilities(*self.network.pad(ids, bounds))
-        scores[ids == len(self.vocabulary.hashes)] -= log(1 + self.vocabulary.unknown_words)
-        return np.diff(bounds), row_sums(scores, bounds, float)
+        """Each text's number of words and its pseudo-log-likelihood. Not for use inside a task."""
+        sizes, scores, hashes, times = _score_slice(texts, self.vocabulary, self.network)
+        if len(hashes.values):
+            wanted = self.tail.sparkSession.createDataFrame(pa.table({"hash": hashes.values}))
+            counts = dict(self.tail.join(wanted, "hash", "left_semi").collect())
+            logs = np.log([counts.get(hashed, 1) for hashed in hashes.values.to_pylist()])
+            scores += row_sums(times.values.to_numpy() * logs, times.offsets.to_numpy(), float)
+        return sizes, scores
 
 
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
@@ -102,44 +115,76 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     repeated row counts each time. A corpus without words gives a model that knows none.
     Partitioning affects the model only if a row repeats so often that several shards share it.
     """
-    vocabulary, counts = _count_vocabulary(docs, training.vocabulary)
-    network = WindowNetwork.untrained(counts, training.radius, training.width)
+    vocabulary, counts, tail = _count_vocabulary(docs, training)
+    aliases = training.tail_embeddings - 1
+    network = WindowNetwork.untrained(counts, training.radius, training.width, aliases=aliases)
     if len(vocabulary.hashes):
         shards = max(_FEWEST_SHARDS, ceil(counts.sum() / (training.merges * training.shard_words)))
         encoded = _stage_encoded(docs, vocabulary, training.merges)
         for sharded in _deal_shards(encoded, training.merges, shards):
             change = _mean_change(_train_shards(sharded, network, training), network)
             network = replace(network, weights=network.weights + change)
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network, tail)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``log_likelihood`` and ``perplexity``.
 
     A text without words, such as a null one, has log likelihood 0 and a null perplexity. Null ids
-    and repeated rows pass through.
+    and repeated rows pass through. A word that training never saw counts as seen once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.network))
 
     def score(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], *shared.value.score(batch["text"])
-
-    ddl = "doc_id bigint, n_words bigint, log_likelihood double"
-    scored = map_slices(docs.select(doc_id(), valid_text()), score, ddl)
+        return batch["doc_id"], *_score_slice(batch["text"], *shared.value)
+
+    ddl = "doc_id bigint, n_words bigint, score double, hash array<bigint>, times array<bigint>"
+    parts = map_slices(docs.select(doc_id(), valid_text()), score, ddl)
+    parts = stage_result(parts.withColumn("row", F.monotonically_increasing_id()), "scores")
+    wanted = parts.selectExpr("row", "inline(arrays_zip(hash, times))")
+    found = Salting.from_counts(model.tail, "hash", "count").join(wanted, model.tail, by="row")
+    logs = found.groupBy("row").agg(F.expr("sum(times * ln(count)) AS log_counts"))
+    scored = parts.join(logs, "row", "left").selectExpr(
+        "doc_id", "n_words", "score + coalesce(log_counts, 0) AS log_likelihood"
+    )
     return scored.withColumn("perplexity", F.expr("exp(try_divide(-log_likelihood, n_words))"))
 
 
-def _count_vocabulary(docs: DataFrame, size: int) -> tuple[Vocabulary, np.ndarray]:
-    """The commonest repeated words and their counts. The last count is that of all other words."""
+def _score_slice(texts: pa.Array, vocabulary: Vocabulary, network: WindowNetwork) -> Columns:
+    """Each text's number of words, its score, its words of the tail and how often it has each.
+
+    The score is that for a count of 1 of each such word, so their log counts are still to be added.
+    """
+    words = folded_words(texts)
+    ids = vocabulary.encode(words.hashes)
+    scores = network.log_probabilities(*network.pad(ids, words.bounds))
+    tail = np.flatnonzero(ids >= len(vocabulary.hashes))
+    scores[tail] -= log(vocabulary.tail_count)
+    holders, times, bounds = tally_by_text(words, tail)
+    wanted = to_lists(words.hashes[holders], bounds), to_lists(times, bounds)
+    return np.diff(words.bounds), row_sums(scores, words.bounds, float), *wanted
+
+
+def _count_vocabulary(
+    docs: DataFrame, training: Training
+) -> tuple[Vocabulary, np.ndarray, DataFrame]:
+    """The head, its counts followed by that of the whole tail, and the tail's own counts."""
     counted = count_words(docs.select(F.lit("").alias("label"), valid_text()))
     words = stage_result(counted.select("hash", "count"), "vocabulary")
-    distinct, total = words.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    # No more than a hundred times the vocabulary can pass this test and enter the sort.
-    common = words.where(F.col("count") > max(1, total // (100 * size)))
-    known = common.orderBy(F.desc("count"), "hash").limit(size).toArrow()
-    hashes, counts = known["hash"].to_numpy().view(np.uint64), known["count"].to_numpy()
-    vocabulary = Vocabulary(pd.Index(hashes), distinct - len(hashes))
-    return vocabulary, np.append(counts, max(total - counts.sum(), 1))
+    # N words have at most sqrt(2N) different counts. These tell which words need to be sorted.
+    histogram = sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    ranks = zip(histogram, accumulate(size for _, size in histogram), strict=True)
+    least = next((count for (count, _), rank in ranks if rank >= training.vocabulary), 0)
+    common = words.where(F.col("count") >= max(2, least))
+    head = common.orderBy(F.desc("count"), "hash").limit(training.vocabulary).toArrow()
+    hashes, counts, tail = head["hash"].to_numpy(), head["count"].to_numpy(), words
+    if len(head):
+        tied = (F.col("count") == int(counts[-1])) & (F.col("hash") > int(hashes[-1]))
+        tail = words.where((F.col("count") < int(counts[-1])) | tied)
+    # One count more leaves a share for a word that the corpus lacks.
+    tail_count = sum(count * size for count, size in histogram) - int(counts.sum()) + 1
+    vocabulary = Vocabulary(pd.Index(hashes.view(np.uint64)), training.tail_embeddings, tail_count)
+    return vocabulary, np.append(counts, tail_count), tail
 
 
 def _stage_encoded(docs: DataFrame, vocabulary: Vocabulary, turns: int) -> DataFrame:
@@ -147,7 +192,8 @@ def _stage_encoded(docs: DataFrame, vocabulary: Vocabulary, turns: int) -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        return batch["lot"], to_binaries(*shared.value.encode(batch["text"]))
+        words = folded_words(batch["text"])
+        return batch["lot"], to_binaries(shared.value.encode(words.hashes), words.bounds)
 
     lot = F.shiftrightunsigned(F.xxhash64(row_key()), 1).alias("lot")
     encoded = map_slices(docs.select(lot, valid_text()), encode, "lot bigint, ids binary")

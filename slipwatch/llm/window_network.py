@@ -69,37 +69,46 @@ class _Pass(NamedTuple):
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The network for words numbered from 0. The next number stands for "beyond the text".
+    """The network for words numbered from 0. After any aliases comes "beyond the text".
 
     Attributes:
         radius: How many words are seen on each side.
         weights: The rows of the embeddings, of the tree's nodes, of the hidden layer and of its
             bias, in one matrix so that they can be averaged and sent as one.
+        aliases: So many further numbers are predicted as the last word, but have embeddings of
+            their own as neighbours.
     """
 
     tree: HuffmanTree
     radius: int
     weights: np.ndarray
+    aliases: int = 0
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, radius: int, width: int, seed: int = 0) -> WindowNetwork:
+    def untrained(
+        cls, counts: np.ndarray, radius: int, width: int, seed: int = 0, aliases: int = 0
+    ) -> WindowNetwork:
         random, inputs = np.random.RandomState(seed), 2 * radius * width
         blocks = [
-            random.normal(0, 0.1, (len(counts) + 1, width)),
+            random.normal(0, 0.1, (len(counts) + aliases + 1, width)),
             np.zeros((len(counts) - 1, width)),
             random.normal(0, inputs**-0.5, (inputs, width)),
             np.zeros((1, width)),
         ]
-        return cls(HuffmanTree.of(counts), radius, np.vstack(blocks).astype(np.float32))
+        return cls(HuffmanTree.of(counts), radius, np.vstack(blocks).astype(np.float32), aliases)
 
     @property
     def n_words(self) -> int:
         return len(self.tree.bounds) - 1
 
+    @property
+    def n_embeddings(self) -> int:
+        return self.n_words + self.aliases + 1
+
     def pad(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Texts end to end with room between them, and the place of each of their words."""
         places = np.arange(len(ids)) + self.radius * (1 + owners(np.diff(bounds)))
-        padded = np.full(len(ids) + self.radius * len(bounds), self.n_words, np.int32)
+        padded = np.full(len(ids) + self.radius * len(bounds), self.n_embeddings - 1, np.int32)
         padded[places] = ids
         return padded, places
 
@@ -116,7 +125,8 @@ class WindowNetwork:
     def forward(self, padded: np.ndarray, places: np.ndarray) -> _Pass:
         embeddings, nodes, layer, bias = self._blocks
         sides = np.delete(np.arange(-self.radius, self.radius + 1), self.radius)
-        neighbours, words = padded[places[:, None] + sides], padded[places]
+        neighbours = padded[places[:, None] + sides]
+        words = np.minimum(padded[places], self.n_words - 1)
         inputs = embeddings.take(neighbours, axis=0).reshape(len(places), -1)
         hidden = np.tanh(inputs @ layer + bias)
         firsts = self.tree.bounds[words]
@@ -137,8 +147,8 @@ class WindowNetwork:
         by_hidden *= 1 - done.hidden**2
         rows = [
             done.neighbours.ravel(),
-            self.n_words + 1 + self.tree.nodes[done.steps],
-            np.arange(2 * self.n_words, len(self.weights)),
+            self.n_embeddings + self.tree.nodes[done.steps],
+            np.arange(self.n_embeddings + self.n_words - 1, len(self.weights)),
         ]
         slopes = [
             (by_hidden @ layer.T).reshape(-1, width),
@@ -154,7 +164,8 @@ class WindowNetwork:
 
     @cached_property
     def _blocks(self) -> list[np.ndarray]:
-        return np.split(self.weights, [self.n_words + 1, 2 * self.n_words, len(self.weights) - 1])
+        ends = [self.n_embeddings, self.n_embeddings + self.n_words - 1, len(self.weights) - 1]
+        return np.split(self.weights, ends)
 
 
 class Trainer:

@@ -38,3 +38,14 @@ def tally(
     counts = np.bincount(numbers, np.repeat(weights, sizes)).astype(np.int64)
     hashes = words.hashes[holders].view(np.int64)
     return coded.dictionary.take(codes[holders]), hashes, counts, holders
+
+
+def tally_by_text(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count the words at the rising positions ``chosen`` within each text.
+
+    Gives one occurrence and the count of each text's different words, and the texts' bounds.
+    """
+    texts = np.searchsorted(words.bounds, chosen, "right") - 1
+    numbers, holders = distinct_of(words.hashes[chosen] + texts.astype(np.uint64))
+    bounds = np.searchsorted(texts[holders], np.arange(len(words.bounds)))
+    return chosen[holders], np.bincount(numbers), bounds

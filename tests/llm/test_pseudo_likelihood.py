@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -115,3 +116,26 @@ def test_row_that_makes_up_a_third_of_the_corpus_is_dealt_over_the_shards(spark,
     fit_masked_model(documents(spark, rows), Training(merges=1, shard_words=900))
     assert sum(sizes) == len(rows) and len(sizes) == 11
     assert max(sizes) < 600
+
+
+def test_words_beyond_the_head_keep_their_own_counts(spark):
+    texts = [f"a a a b b c{n % 7} c{n % 3} d{n}" for n in range(400)]
+    rows = [*enumerate(texts), (0, texts[0]), (None, "b d1"), (-1, "a"), (-2, "")]
+    counts = Counter(word for _, text in rows for word in text.split())
+    model = fit_masked_model(documents(spark, rows), Training(vocabulary=1, merges=1))
+    assert np.exp(model.score(pa.array([*counts, "unseen"]))[1]).sum() == pytest.approx(1)
+
+    rows.append((-3, "unseen b unseen"))
+    blind = replace(model, network=replace(model.network, weights=0 * model.network.weights))
+    scored = rows_of(score_documents(documents(spark, rows), blind), "doc_id", "log_likelihood")
+    assert len(scored) == len(rows)
+    for doc_id, score in scored:
+        shares = [(counts[word] or 1) / (counts.total() + 1) for word in dict(rows)[doc_id].split()]
+        assert score == pytest.approx(np.log(shares).sum(), rel=1e-5)
+
+
+def test_words_beyond_the_head_are_told_apart_as_context(spark):
+    texts = ["p left", "q left", "r right", "s right"] * 30_000
+    model = fit_masked_model(documents(spark, enumerate(texts)), Training(vocabulary=2))
+    _, scores = model.score(pa.array(["p left", "p right", "r right", "r left"]))
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
