@@ -52,7 +52,6 @@ class Training:
         vocabulary: So many of the commonest repeated words make up the head.
         radius: How many words are seen on each side of a masked one.
         width: The size of an embedding and of the hidden layer.
-        mask_rate: The share of each document's words that training predicts. Scoring predicts all.
         merges: How often the shards' changes are averaged during the one pass over the corpus.
         shard_words: About the most words that one task trains on.
         rate: The learning rate.
@@ -62,7 +61,6 @@ class Training:
     vocabulary: int = 50_000
     radius: int = 2
     width: int = 16
-    mask_rate: float = 0.15
     merges: int = 3
     shard_words: int = 8_000_000
     rate: float = 0.2
@@ -109,7 +107,7 @@ class MaskedModel:
 
 
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Count the words of all rows and train on all rows.
+    """Count the words of all rows and train on every one of those words.
 
     Words are runs of letters and digits in lower case. Null and empty texts add nothing, and a
     repeated row counts each time. A corpus without words gives a model that knows none.
@@ -219,8 +217,7 @@ def _train_shards(sharded: DataFrame, network: WindowNetwork, training: Training
         for part in (batch[rows] for batch in batches for rows in slices(batch["ids"])):
             padded, places = trainer.network.pad(*from_binaries(part["ids"], _ID_TYPE))
             random = np.random.default_rng(part["lot"][0].as_py())
-            masked = places[random.random(len(places), np.float32) < training.mask_rate]
-            trainer.learn(padded, random.permutation(masked))
+            trainer.learn(padded, random.permutation(places))
         change = trainer.network.weights - shared.value.weights
         rows = np.flatnonzero(change.any(axis=1))
         rows = rows[np.argsort(rows % _BLOCKS, kind="stable")]

@@ -17,11 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from slipwatch.llm.arrays import bounds_of, owners, ranges
+from slipwatch.llm.arrays import bounds_of, owners, ranges, row_sums
 
 # Words are scored so many at a time, which keeps their paths in the processor's cache.
 _SCORING_BATCH = 1024
 
+# Most steps are at one of the tree's heaviest nodes, its *top*. Matrix products serve all of those.
+_TOP_NODES = 128
+
 
 class HuffmanTree(NamedTuple):
     """Each word's path as inner ``nodes`` and ``turns`` of 1 or -1, between its ``bounds``."""
@@ -55,16 +58,22 @@ class HuffmanTree(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """What the forward pass computed. The last four have a row for each step of each path."""
+    """What the forward pass computed.
+
+    ``targets``, ``turns`` and ``margins`` have a row for each step of each path. The steps in the
+    top come first and have ``cells`` in its product. The others have ``nodes`` and the last two.
+    """
 
     neighbours: np.ndarray
     inputs: np.ndarray
     hidden: np.ndarray
-    depths: np.ndarray
-    steps: np.ndarray
+    targets: np.ndarray
+    turns: np.ndarray
+    margins: np.ndarray
+    cells: np.ndarray
+    nodes: np.ndarray
     step_hidden: np.ndarray
     step_weights: np.ndarray
-    margins: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -118,54 +127,60 @@ class WindowNetwork:
         for start in range(0, len(places) if self.n_words > 1 else 0, _SCORING_BATCH):
             done = self.forward(padded, places[start : start + _SCORING_BATCH])
             by_turn = np.minimum(done.margins, 0) - np.log1p(np.exp(-np.abs(done.margins)))
-            firsts = bounds_of(done.depths)[:-1]
-            scores[start : start + _SCORING_BATCH] = np.add.reduceat(by_turn, firsts)
+            scores[start : start + _SCORING_BATCH] = np.bincount(done.targets, by_turn)
         return scores
 
     def forward(self, padded: np.ndarray, places: np.ndarray) -> _Pass:
-        embeddings, nodes, layer, bias = self._blocks
-        sides = np.delete(np.arange(-self.radius, self.radius + 1), self.radius)
-        neighbours = padded[places[:, None] + sides]
-        words = np.minimum(padded[places], self.n_words - 1)
+        embeddings, lower, top, layer, bias = self._blocks
+        sides = [side for side in range(-self.radius, self.radius + 1) if side]
+        neighbours = padded.take(places[:, None] + sides)
+        words = np.minimum(padded.take(places), self.n_words - 1)
         inputs = embeddings.take(neighbours, axis=0).reshape(len(places), -1)
         hidden = np.tanh(inputs @ layer + bias)
-        firsts = self.tree.bounds[words]
-        depths = self.tree.bounds[words + 1] - firsts
-        steps = ranges(firsts, depths)
-        step_hidden = np.repeat(hidden, depths, axis=0)
-        step_weights = nodes.take(self.tree.nodes[steps], axis=0)
-        logits = np.einsum("ij,ij->i", step_hidden, step_weights) + self.tree.biases[steps]
-        margins = logits * self.tree.turns[steps]
-        return _Pass(neighbours, inputs, hidden, depths, steps, step_hidden, step_weights, margins)
+
+        firsts, sizes = self._stretches.take(words, axis=0).T.reshape(2, -1)
+        steps, targets = ranges(firsts, sizes), np.tile(np.arange(len(places)), 2).repeat(sizes)
+        nodes, split = self.tree.nodes.take(steps), sizes[: len(places)].sum()
+        cells, nodes = targets[:split] * len(top) + (nodes[:split] - len(lower)), nodes[split:]
+        pairs = hidden.take(targets[split:], axis=0), lower.take(nodes, axis=0)
+        logits = np.concatenate([(hidden @ top.T).take(cells), np.einsum("ij,ij->i", *pairs)])
+        turns = self.tree.turns.take(steps)
+        margins = (logits + self.tree.biases.take(steps)) * turns
+        return _Pass(neighbours, inputs, hidden, targets, turns, margins, cells, nodes, *pairs)
 
     def gradient(self, padded: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``weights`` that these words' log probability depends on, and its slopes."""
-        done, (_, _, layer, _) = self.forward(padded, places), self._blocks
-        width = self.weights.shape[1]
-        by_logit = (self.tree.turns[done.steps] * (1 - np.tanh(done.margins / 2)) / 2)[:, None]
-        by_hidden = np.add.reduceat(by_logit * done.step_weights, bounds_of(done.depths)[:-1])
+        done, (_, lower, top, layer, _) = self.forward(padded, places), self._blocks
+        split = len(done.cells)
+        by_logit = done.turns * (1 - np.tanh(done.margins / 2)) / 2
+        by_top, by_lower = np.zeros((len(places), len(top)), np.float32), by_logit[split:, None]
+        by_top.reshape(-1)[done.cells] = by_logit[:split]
+        by_hidden = by_top @ top
+        _add_rows(by_hidden, done.targets[split:], by_lower * done.step_weights)
         by_hidden *= 1 - done.hidden**2
-        rows = [
-            done.neighbours.ravel(),
-            self.n_embeddings + self.tree.nodes[done.steps],
-            np.arange(self.n_embeddings + self.n_words - 1, len(self.weights)),
-        ]
-        slopes = [
-            (by_hidden @ layer.T).reshape(-1, width),
-            by_logit * done.step_hidden,
-            done.inputs.T @ by_hidden,
-            by_hidden.sum(axis=0, keepdims=True),
-        ]
-        numbers, distinct = pd.factorize(np.concatenate(rows))
-        cells = (width * numbers[:, None] + np.arange(width)).ravel()
-        summed = np.zeros(width * len(distinct), np.float32)
-        np.add.at(summed, cells, np.vstack(slopes).ravel())
-        return distinct, summed.reshape(-1, width)
+
+        rows = np.concatenate([done.neighbours.ravel(), self.n_embeddings + done.nodes])
+        numbers, distinct = pd.factorize(rows)
+        summed = np.zeros((len(distinct), self.weights.shape[1]), np.float32)
+        _add_rows(summed, numbers[: done.neighbours.size], by_hidden @ layer.T)
+        _add_rows(summed, numbers[done.neighbours.size :], by_lower * done.step_hidden)
+        dense = np.arange(self.n_embeddings + len(lower), len(self.weights))
+        slopes = [summed, by_top.T @ done.hidden, done.inputs.T @ by_hidden, by_hidden.sum(axis=0)]
+        return np.concatenate([distinct, dense]), np.vstack(slopes)
 
     @cached_property
     def _blocks(self) -> list[np.ndarray]:
-        ends = [self.n_embeddings, self.n_embeddings + self.n_words - 1, len(self.weights) - 1]
-        return np.split(self.weights, ends)
+        """The embeddings, the nodes below the top, those in it, the hidden layer and its bias."""
+        nodes = self.n_words - 1
+        ends = self.n_embeddings + np.array([0, max(nodes - _TOP_NODES, 0), nodes])
+        return np.split(self.weights, [*ends, len(self.weights) - 1])
+
+    @cached_property
+    def _stretches(self) -> np.ndarray:
+        """For each word, its first steps in the top and below it, and how many it has of each."""
+        bounds = self.tree.bounds
+        below = row_sums(self.tree.nodes < len(self._blocks[1]), bounds)
+        return np.column_stack([bounds[:-1] + below, bounds[:-1], np.diff(bounds) - below, below])
 
 
 class Trainer:
@@ -177,8 +192,22 @@ class Trainer:
         self._squares = np.full(len(network.weights), 0.1, np.float32)
 
     def learn(self, padded: np.ndarray, masked: np.ndarray) -> None:
+        weights = self.network.weights
+        whole_row = f"V{weights.strides[0]}"
         for start in range(0, len(masked), self._batch_size):
             rows, slopes = self.network.gradient(padded, masked[start : start + self._batch_size])
-            self._squares[rows] += np.einsum("ij,ij->i", slopes, slopes)
-            slopes *= (self._rate / np.sqrt(self._squares[rows]))[:, None]
-            self.network.weights[rows] = self.network.weights.take(rows, axis=0) + slopes
+            squares = self._squares.take(rows) + np.einsum("ij,ij->i", slopes, slopes)
+            self._squares[rows] = squares
+            slopes *= (self._rate / np.sqrt(squares))[:, None]
+            slopes += weights.take(rows, axis=0)
+            weights.view(whole_row).put(rows, slopes.view(whole_row))
+
+
+def _add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to ``rows`` of ``sums``, which may repeat."""
+    values = values.astype(sums.dtype, copy=False)
+    if sums.shape[1] % 2 == 0:
+        # The time goes by the number of cells, and a complex one holds two numbers.
+        sums, values = (array.view(f"c{2 * array.itemsize}") for array in (sums, values))
+    cells = np.arange(sums.size).reshape(sums.shape).take(rows, axis=0)
+    np.add.at(sums.reshape(-1), cells.ravel(), values.ravel())

@@ -139,3 +139,19 @@ def test_words_beyond_the_head_are_told_apart_as_context(spark):
     model = fit_masked_model(documents(spark, enumerate(texts)), Training(vocabulary=2))
     _, scores = model.score(pa.array(["p left", "p right", "r right", "r left"]))
     assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+
+
+def test_every_word_is_a_target_in_training(spark):
+    texts = [f"a{n} b{n} a{n} b{n}" for n in range(300)]
+    network = fit_masked_model(documents(spark, enumerate(texts)), Training(merges=1)).network
+    # A node starts at zero, and moves only when a word beneath it is predicted.
+    nodes = network.weights[network.n_embeddings :][: network.n_words - 1]
+    assert nodes.any(axis=1).all()
+
+
+@pytest.mark.parametrize("width", [3, 4])
+def test_tree_larger_than_its_top_is_normalised_and_has_the_right_gradient(width):
+    large = WindowNetwork.untrained(np.arange(1, 400), radius=2, width=width, aliases=5)
+    large = replace(large, weights=np.random.default_rng(0).normal(size=large.weights.shape))
+    assert chances_between(large, [0, 401], [398, 7]).sum() == pytest.approx(1)
+    test_gradient_equals_finite_differences(large)
