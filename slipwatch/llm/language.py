@@ -3,6 +3,9 @@
 A word that any language knows is scored by its log frequency in each. Any other word is scored by
 the longest of its character n-grams that some language knows. A text's score is the mean over its
 words (Jauhiainen, Lindén and Jauhiainen, 2016). Words are runs of letters, in lower case.
+
+Every word and n-gram of the training texts is kept. The common ones are sent to the executors, and
+the others are looked up by joins.
 """
 
 from __future__ import annotations
@@ -14,13 +17,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slipwatch.llm.arrays import owners, ranges, row_sums
+from slipwatch.llm.arrays import bounds_of, owners, ranges, row_sums, to_lists
 from slipwatch.llm.batches import Columns, doc_id, map_partitions, map_slices, slices, valid_text
+from slipwatch.llm.joins import Salting
 from slipwatch.llm.texts import Texts, Words, distinct_of, folded_words
-from slipwatch.llm.word_counts import count_words, tally
+from slipwatch.llm.word_counts import count_words, tally, tally_by_text
 from slipwatch.sources.literals import literal_rows
 from slipwatch.sources.scratch import stage_result
 
@@ -28,13 +32,18 @@ UNDETERMINED = "und"
 
 _LETTERS_AND_MARKS = "LM"
 
-# A language that lacks a feature is scored as if it had it so much less often than any it keeps.
+# A language that lacks a feature is scored as if it had it so much less often than once in the most
+# training text of any language. That text counts as at least so many features long.
 _PENALTY = 10
+_LEAST_TOTAL = 500_000
+
+# This share of a join's rows is enough to tell its hot keys. The join itself takes all rows.
+_PLANNING_SHARE = 0.05
 
 
 @dataclass(frozen=True)
 class _Frequencies:
-    """The words, or the n-grams of one length, each with an entry per language that has it.
+    """The common words, or n-grams of one length, each with an entry per language that has it.
 
     A *gain* is a log frequency, counted from that of a feature which the language lacks.
     """
@@ -51,47 +60,37 @@ class _Frequencies:
         columns = entries["language"].to_numpy(), entries["gain"].to_numpy()
         return cls(pd.Index(hashes.view(np.uint64)), np.append(firsts, len(entries)), *columns)
 
-    def fill(self, scores: np.ndarray, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Give rows of ``scores`` the mean gain of their known features. Say which rows had any."""
+    def add(self, sums: np.ndarray, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Add the features' gains to their ``rows`` of ``sums``. Say which features were found."""
         found = self.hashes.get_indexer(hashes)
-        rows, found = rows[found >= 0], found[found >= 0]
-        known = np.bincount(rows, minlength=len(scores))
+        known = found >= 0
+        rows, found = rows[known], found[known]
         sizes = self.bounds[found + 1] - self.bounds[found]
         entries, rows = ranges(self.bounds[found], sizes), np.repeat(rows, sizes)
-        cells = rows * scores.shape[1] + self.languages[entries]
-        np.add.at(scores.reshape(-1), cells, self.gains[entries] / known[rows])
-        return known > 0
+        cells = rows * sums.shape[1] + self.languages[entries]
+        np.add.at(sums.reshape(-1), cells, self.gains[entries])
+        return known
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted languages, and the frequencies of words (at 0) and of n-grams (at ``n``)."""
+    """The sorted languages, and the frequencies of words (length 0) and of n-grams (length ``n``).
+
+    Attributes:
+        frequencies: By length, the features that are common in some language.
+        rare: The ``length``, ``hash``, ``word`` if it is one, and ``gains`` of all other features.
+    """
 
     languages: tuple[str, ...]
     frequencies: tuple[_Frequencies, ...]
+    rare: DataFrame
 
     def predict(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's language, and that language's share of the likelihood of an average word."""
-        if not self.languages:
-            return pa.repeat(UNDETERMINED, len(column)), np.zeros(len(column))
-        words = folded_words(column, _LETTERS_AND_MARKS)
-        numbers, holders = distinct_of(words.hashes)
-        by_language = np.ascontiguousarray(self._word_scores(words, holders).T)
-        sums = np.stack([row_sums(gains[numbers], words.bounds, float) for gains in by_language])
-        means = sums / np.maximum(np.diff(words.bounds), 1)
-        shares = 1 / np.exp(means - means.max(axis=0)).sum(axis=0)
-        has_letter = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False)
-        best = pa.array(self.languages).take(means.argmax(axis=0))
-        return pc.if_else(has_letter, best, UNDETERMINED), np.where(has_letter, shares, 0.0)
-
-    def _word_scores(self, words: Words, chosen: np.ndarray) -> np.ndarray:
-        scores, rows = np.zeros((len(chosen), len(self.languages))), np.arange(len(chosen))
-        rows = rows[~self.frequencies[0].fill(scores, words.hashes[chosen], rows)]
-        for length in range(len(self.frequencies) - 1, 0, -1):
-            grams = _ngrams(words.strings(chosen[rows]), length)
-            of_gram = rows[owners(np.diff(grams.bounds))]
-            rows = rows[~self.frequencies[length].fill(scores, grams.hashes, of_gram)[rows]]
-        return scores
+        """Each text's language and score by ``identify_languages``. Not for use inside a task."""
+        texts = pa.table({"doc_id": np.arange(len(column)), "text": column})
+        docs = self.rare.sparkSession.createDataFrame(texts)
+        predicted = identify_languages(docs, self).toArrow().sort_by("doc_id")
+        return predicted["lang_pred"].combine_chunks(), predicted["score"].to_numpy()
 
 
 def fit_languages(
@@ -104,45 +103,147 @@ def fit_languages(
     """Count the words and n-grams of all rows whose ``label`` is not null.
 
     Args:
-        min_frequency: A language keeps the features that make up at least this share of their
-            sort, so at most the inverse of this many, however large the corpus is.
-        max_entries: The model is sent to every executor, at about 30 bytes an entry. Very many
+        min_frequency: A feature is common if it makes up this share of its sort in some language,
+            which at most the inverse of this many do. This decides the cost, not the scores.
+        max_entries: Common features go to every executor, at about 30 bytes an entry. Very many
             languages can exceed this limit; the job then stops and asks for a higher frequency.
     """
     texts = docs.select(F.col(label).cast("string").alias("label"), valid_text())
     words = stage_result(count_words(texts.dropna(), _LETTERS_AND_MARKS), "language-words")
     ngrams = stage_result(_count_ngrams(words, longest_ngram), "language-ngrams")
-    counts = ngrams.unionByName(words.selectExpr("0 AS length", "label", "hash", "count"))
+    counts = ngrams.unionByName(words.withColumn("length", F.lit(0)), allowMissingColumns=True)
 
     totals = counts.groupBy("length", "label").sum("count").limit(max_entries + 1).collect()
     languages = tuple(sorted({row.label for row in totals}))
     numbers = {language: number for number, language in enumerate(languages)}
-    ddl = "length int, label string, total bigint, language int"
-    totals = literal_rows(docs.sparkSession, ddl, [(*row, numbers[row.label]) for row in totals])
-    times_least = F.col("count") / F.col("total") / min_frequency
-    frequent = counts.join(F.broadcast(totals), ["length", "label"]).where(times_least >= 1)
-    if frequent.count() > max_entries:
+    largest = [_LEAST_TOTAL] * (longest_ngram + 1)
+    for length, _, total in totals:
+        largest[length] = max(largest[length], total)
+    ddl = "length int, label string, total bigint, language int, largest bigint"
+    totals = [(*row, numbers[row.label], largest[row.length]) for row in totals]
+    totals = F.broadcast(literal_rows(docs.sparkSession, ddl, totals))
+    frequency = F.col("count") / F.col("total")
+    entry = F.struct("language", F.log(frequency * F.col("largest") * _PENALTY))
+    features = counts.join(totals, ["length", "label"]).groupBy("length", "hash", "word")
+    features = features.agg(
+        F.map_from_entries(F.collect_list(entry)).alias("gains"),
+        (F.max(frequency) >= min_frequency).alias("common"),
+    )
+    features = stage_result(features, "language-features")
+    common = features.where("common")
+    common = common.select("length", "hash", F.explode("gains").alias("language", "gain"))
+    if common.count() > max_entries:
         raise ValueError(f"the model has over {max_entries} entries; raise min_frequency")
-    gain = F.log(times_least * _PENALTY).alias("gain")
-    entries = frequent.select("length", "hash", "language", gain).toArrow()
+    entries = common.toArrow()
     by_length = (entries.filter(pc.field("length") == n) for n in range(longest_ngram + 1))
-    return LanguageModel(languages, tuple(map(_Frequencies.of, by_length)))
+    frequencies = tuple(map(_Frequencies.of, by_length))
+    return LanguageModel(languages, frequencies, features.where("NOT common").drop("common"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row, with its ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1.
 
+    The score is that language's share of the likelihood of an average word.
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     learned nothing. Equal scores go to the first language in the alphabet. Null ids and repeated
     rows pass through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], *shared.value.predict(batch["text"])
+    if not model.languages:
+        return docs.select(doc_id(), F.lit(UNDETERMINED).alias("lang_pred"), F.expr("0D AS score"))
+    texts = _stage_common_words(docs, model)
+    parts = texts.selectExpr("row", "doc_id", "n_words", "1L AS times", "gains")
+    parts = parts.unionByName(_gains_of_other_words(texts, model), allowMissingColumns=True)
+    carried = (F.max(name).alias(name) for name in ("doc_id", "n_words"))
+    summed = parts.groupBy("row").agg(*carried, _summed_gains(model))
+    language = F.element_at(F.lit(list(model.languages)), F.expr("int(array_position(gains, top))"))
+    share = F.expr("1 / aggregate(gains, 0D, (odds, gain) -> odds + exp((gain - top) / n_words))")
+    return summed.withColumn("top", F.array_max("gains")).select(
+        "doc_id",
+        F.when(F.col("n_words") > 0, language).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("n_words") > 0, share).otherwise(0.0).alias("score"),
+    )
+
+
+def _stage_common_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each ``row``'s ``gains`` from common words, and how many ``times`` it has any other ``word``.
+
+    ``n_words`` is 0 just for the texts without a letter.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model.frequencies[0])
+    width = len(model.languages)
 
-    ddl = "doc_id bigint, lang_pred string, score double"
-    return map_slices(docs.select(doc_id(), valid_text()), predict, ddl)
+    def split(batch: pa.RecordBatch) -> Columns:
+        words = folded_words(batch["text"], _LETTERS_AND_MARKS)
+        numbers, holders = distinct_of(words.hashes)
+        gains = np.zeros((len(holders), width))
+        common = shared.value.add(gains, words.hashes[holders], np.arange(len(holders)))
+        by_language = np.ascontiguousarray(gains.T)
+        sums = np.column_stack([row_sums(row[numbers], words.bounds, float) for row in by_language])
+        others, times, bounds = tally_by_text(words, np.flatnonzero(~common[numbers]))
+        spelled = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words.strings(others))
+        has_letter = pc.fill_null(pc.match_substring_regex(batch["text"], r"\pL"), False)
+        sizes = np.where(has_letter, np.maximum(np.diff(words.bounds), 1), 0)
+        return batch["doc_id"], sizes, _rows_as_lists(sums), spelled, to_lists(times, bounds)
+
+    ddl = "n_words bigint, gains array<double>, word array<string>, times array<bigint>"
+    texts = map_slices(docs.select(doc_id(), valid_text()), split, f"doc_id bigint, {ddl}")
+    return stage_result(texts.withColumn("row", F.monotonically_increasing_id()), "language-texts")
+
+
+def _gains_of_other_words(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``gains`` that each ``row`` gets so many ``times`` from its rare and its unseen words."""
+    wanted = texts.selectExpr("row", "inline(arrays_zip(word, times))")
+    rare = model.rare.where("length = 0").select("word", "gains")
+    salting = Salting.measure(wanted.sample(_PLANNING_SHARE, seed=0), "word")
+    found = salting.join(wanted, rare, by="row", how="left")
+    found = found.groupBy("row", F.expr("if(gains IS NULL, word, NULL) AS unseen"))
+    found = found.agg(F.sum("times").alias("times"), _summed_gains(model))
+    found = stage_result(found, "language-found")
+    unseen = found.where("unseen IS NOT NULL").selectExpr("row", "times", "unseen AS word")
+    # A key stands for the word, which would otherwise be copied for each of its n-grams.
+    unseen = unseen.withColumn("key", F.xxhash64("word"))
+    guesses = _back_off(unseen.select("key", "word").distinct(), model)
+    guessed = Salting.measure(unseen, "key").join(unseen, guesses, by="row").drop("key", "word")
+    seen = found.where("unseen IS NULL").selectExpr("row", "1L AS times", "gains")
+    return seen.unionByName(guessed)
+
+
+def _back_off(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The mean ``gains`` of each ``word``'s longest known n-grams, if any, by its ``key``."""
+    shared = words.sparkSession.sparkContext.broadcast(model.frequencies[1:])
+    width = len(model.languages)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for left in (batch[rows] for batch in batches for rows in slices(batch["word"])):
+            for length in range(len(shared.value), 0, -1):
+                grams, sums = _ngrams(left["word"], length), np.zeros((len(left), width))
+                sizes = np.diff(grams.bounds)
+                common = shared.value[length - 1].add(sums, grams.hashes, owners(sizes))
+                known = row_sums(common, grams.bounds)
+                others = to_lists(grams.hashes[~common], bounds_of(sizes - known))
+                yield left["key"], np.full(len(left), length), known, _rows_as_lists(sums), others
+                left = left.filter(known == 0)
+
+    ddl = "key bigint, length int, known bigint, gains array<double>, others array<bigint>"
+    parts = stage_result(map_partitions(words, split, ddl), "language-unseen")
+    wanted = parts.selectExpr("key", "length", "1L AS known", "explode(others) AS hash")
+    rare = model.rare.where("length > 0").select("hash", "gains")
+    found = Salting.measure(wanted, "hash").join(wanted, rare, by="key").drop("hash")
+    found = found.withColumn("gains", F.array(*(F.col("gains")[at] for at in range(width))))
+    parts = parts.drop("others").unionByName(found).withColumn("times", F.lit(1))
+    sums = parts.groupBy("key", "length").agg(F.sum("known").alias("known"), _summed_gains(model))
+    mean = F.expr("max_by(transform(gains, gain -> gain / known), length) AS gains")
+    return sums.where("known > 0").groupBy("key").agg(mean)
+
+
+def _summed_gains(model: LanguageModel) -> Column:
+    """The sum of ``times * gains`` for each language, whether ``gains`` is a list or a map."""
+    sums = (f"coalesce(sum(times * gains[{number}]), 0)" for number in range(len(model.languages)))
+    return F.expr(f"array({', '.join(sums)}) AS gains")
+
+
+def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    return to_lists(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
 
 
 def _count_ngrams(words: DataFrame, longest: int) -> DataFrame:

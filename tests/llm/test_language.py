@@ -84,3 +84,19 @@ def test_held_out_documents_of_the_sample_get_their_language(spark, sample):
     judged = predicted_languages(spark, sample).join(read_table(spark, sample), "doc_id")
     (accuracy,) = judged.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()
     assert accuracy > 0.97
+
+
+@pytest.mark.parametrize("min_frequency", [0.005, 1.0])
+def test_scores_do_not_depend_on_which_features_are_common(spark, training, min_frequency):
+    labels, texts = zip(*training, strict=True)
+    docs = documents(spark, enumerate(texts), lang=labels)
+    model = fit_languages(docs, min_frequency=min_frequency)
+    test_scores_equal_backing_off_word_by_word(model, training)
+
+
+def test_word_seen_once_among_millions_counts_for_its_language(spark):
+    texts = ["a " * 100_000] * 60 + ["seldom both", "seldoms both"]
+    model = fit_languages(documents(spark, enumerate(texts), lang=["large"] * 61 + ["small"]))
+    languages, shares = model.predict(pa.array(["seldom seldom", "both"]))
+    assert languages.to_pylist() == ["large", "small"]
+    assert shares / (1 - shares) == pytest.approx([10, 6_000_002 / 2])
