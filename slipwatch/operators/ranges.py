@@ -7,6 +7,7 @@ both sides into one sequence and read the answer from a running aggregate.
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ BUCKET = "_bucket"
 # A block is this many times as long as the reach into it, so a quarter of the rows are copied.
 _REACHES_PER_BLOCK = 4
 
+# Spark may broadcast about so many pieces of ranges in all, or so many for each range.
+_MOST_PIECES = 1_000_000
+_PIECES_PER_RANGE = 3
+
 
 def join_ranges(
     points: DataFrame,
@@ -33,14 +38,10 @@ def join_ranges(
     """Join each point to its key's ranges that hold it: ``start_ts <= at <= stop_ts``.
 
     Each range is copied into every ``bucket`` that it touches, which also spreads a hot key over
-    many tasks. A bucket somewhat shorter than a typical range works well.
+    many tasks. A bucket somewhat shorter than a typical range works well. ``ranges`` is measured
+    first, so it should be cheap to read.
     """
-    buckets = F.sequence(ticks("start_ts", bucket), ticks("stop_ts", bucket))
-    pieces = (
-        ranges.where("start_ts <= stop_ts")
-        .withColumnRenamed(key, "_key")
-        .withColumn(BUCKET, F.explode(buckets))
-    )
+    pieces, bucket = _into_pieces(ranges.withColumnRenamed(key, "_key"), bucket)
     holds = F.expr(f"{key} = _key AND {at} >= start_ts AND {at} <= stop_ts")
     joined = points.join(pieces, holds & (ticks(at, bucket) == F.col(BUCKET)), how)
     return joined.drop("_key", BUCKET)
@@ -49,12 +50,12 @@ def join_ranges(
 def near_ranges(
     points: DataFrame, ranges: DataFrame, key: str, at: str, bucket: timedelta
 ) -> DataFrame:
-    """The points that lie in a ``bucket`` of time which one of their key's ranges touches.
+    """At least the points in their key's ranges: those in a bucket of time that one touches.
 
     Each gains that ``BUCKET``, so that a grouping which follows can share the join's shuffle.
     """
-    buckets = F.explode(F.sequence(ticks("start_ts", bucket), ticks("stop_ts", bucket)))
-    touched = ranges.where("start_ts <= stop_ts").select(key, buckets.alias(BUCKET)).distinct()
+    pieces, bucket = _into_pieces(ranges, bucket)
+    touched = pieces.select(key, BUCKET).distinct()
     return points.withColumn(BUCKET, ticks(at, bucket)).join(touched, [key, BUCKET], "left_semi")
 
 
@@ -177,6 +178,23 @@ def with_trailing_counts(
     return rows.where("NOT _is_copy").drop(BLOCK, "_is_copy", "_tick", "_seen", *edges)
 
 
+def _into_pieces(ranges: DataFrame, bucket: timedelta) -> tuple[DataFrame, timedelta]:
+    """Each range once for every ``BUCKET`` that it touches, and the length of those buckets.
+
+    Spark takes the pieces to be no larger than the ranges, and so would broadcast any number of
+    them. Too many are therefore made fewer by longer buckets, or else marked to be shuffled.
+    """
+    ranges = ranges.where("start_ts <= stop_ts")
+    crossed = F.zeroifnull(F.sum(ticks("stop_ts", bucket) - ticks("start_ts", bucket)))
+    count, copies = ranges.agg(F.count("*"), crossed).first()
+    is_large = count + copies > max(_MOST_PIECES, _PIECES_PER_RANGE * count)
+    if is_large and 2 * count <= _MOST_PIECES:
+        bucket, is_large = bucket * ceil(copies / (_MOST_PIECES - count)), False
+    buckets = F.sequence(ticks("start_ts", bucket), ticks("stop_ts", bucket))
+    pieces = ranges.withColumn(BUCKET, F.explode(buckets))
+    return pieces.hint("merge") if is_large else pieces, bucket
+
+
 def _stack(probes: DataFrame, points: DataFrame) -> DataFrame:
     """Both sides as one table, in which ``_is_point`` sorts a probe before points of its time."""
     return probes.withColumn("_is_point", F.lit(False)).unionByName(
