@@ -13,16 +13,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipwatch.sources.scratch import stage_result
 
 SLICE = "_slice"
 
-# Rows are shared evenly among the cores, within these bounds for one task.
+# Rows are shared evenly among the cores, within these bounds for one task. A task holds its rows
+# once for each sort, and the rule has five.
 _FEWEST_TASK_ROWS = 10_000
-_MOST_TASK_ROWS = 1_000_000
+_MOST_TASK_ROWS = 250_000
 
 # A key is hot if it alone has more rows than a task's share, or than this session setting says.
 HOT_KEY_ROWS = "spark.slipwatch.hotKeyRows"
@@ -36,6 +37,18 @@ _CUTS_PER_SHARE = 16
 _MOST_BROADCAST_CUTS = 4_000_000
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks to sort so many rows in: whole waves, so that no task grows with the input."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = max(1, ceil(rows / (cores * _MOST_TASK_ROWS)))
+    return min(cores * waves, 1 + rows // _FEWEST_TASK_ROWS)
+
+
+def deal(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Shuffle by the keys into so many tasks, or else into as many as Spark chooses."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def _fingerprint(keys: Sequence[str]) -> str:
     """SQL for a hash of the key. A collision merely slices a key that did not need it."""
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
@@ -69,9 +82,7 @@ class HotKeys:
         resemble the rows that will be sliced: the raw log will do for anything derived from it.
         """
         spark, total = rows.sparkSession, rows.count() if total is None else total
-        cores = spark.sparkContext.defaultParallelism
-        waves = max(1, ceil(total / (cores * _MOST_TASK_ROWS)))
-        tasks = min(cores * waves, 1 + total // _FEWEST_TASK_ROWS)
+        cores, tasks = spark.sparkContext.defaultParallelism, task_count(spark, total)
         share = max(int(spark.conf.get(HOT_KEY_ROWS, str(total // tasks))), 1)
         if total <= share:
             return cls(tuple(keys))
@@ -141,10 +152,8 @@ class HotKeys:
         return joined.select(*own, *map(F.expr, steps)).select(*own, F.col(passed).alias(SLICE))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle cut rows once for several windows."""
-        if self.tasks:
-            return rows.repartition(self.tasks, *self.partition)
-        return rows.repartition(*self.partition)
+        """Shuffle cut rows once for all the windows that follow."""
+        return deal(rows, self.tasks, *self.partition)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         """Without keys every fingerprint is 0. Deriving it from a column keeps this a hash join."""

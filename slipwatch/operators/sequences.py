@@ -42,7 +42,7 @@ def with_neighbour(
         columns = list(dict.fromkeys([*order, *fields]))
         relays = [_edge_rows(sliced, hot, shared, columns, step) for shared in groups.values()]
         rows = _add_relays(rows, relays)
-    if len(groups) > 1:
+    if hot.found or len(groups) > 1:
         rows = hot.spread(rows)
     neighbour = F.lead(F.struct(*fields), step)
     neighbours = {}
