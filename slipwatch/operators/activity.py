@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import DAY, MICROSECOND, MINUTE, shift
 from slipwatch.operators.access import log_during, user_actions
-from slipwatch.operators.hot_keys import HotKeys
+from slipwatch.operators.hot_keys import HotKeys, task_count
 from slipwatch.operators.ranges import (
     BUCKET,
     count_between,
@@ -27,12 +27,18 @@ def busy_accounts(access_log: DataFrame) -> HotKeys:
     return HotKeys.measure(access_log, ["user_id"], "access_time")
 
 
+def log_tasks(sources: Sources) -> int:
+    """How many tasks it takes to sort the access log."""
+    return task_count(sources.spark, sources["access_log"].count())
+
+
 def actions_during(sources: Sources, spans: DataFrame, bucket: timedelta = DAY) -> DataFrame:
     """At least the distinct actions of each span's user from its ``start_ts`` to its ``stop_ts``.
 
     Removing repeats takes all columns, so the log is first narrowed to these users and times.
     """
-    near = near_ranges(log_during(sources, spans), spans, "user_id", "access_time", bucket)
+    log = log_during(sources, spans)
+    near = near_ranges(log, spans, "user_id", "access_time", bucket, log_tasks(sources))
     return user_actions(near).drop(BUCKET)
 
 
@@ -74,7 +80,9 @@ def with_last_chart(orders: DataFrame, access_log: DataFrame) -> DataFrame:
     )
 
 
-def with_recent_activity(orders: DataFrame, actions: DataFrame, span: timedelta) -> DataFrame:
+def with_recent_activity(
+    orders: DataFrame, actions: DataFrame, span: timedelta, tasks: int | None = None
+) -> DataFrame:
     """Add the user's actions, charts and workstations in the ``span`` before each order."""
     actions = actions.selectExpr(
         "user_id", "access_time AS order_ts", "patient_id", "workstation_id"
@@ -87,6 +95,7 @@ def with_recent_activity(orders: DataFrame, actions: DataFrame, span: timedelta)
         counted=F.isnull("order_id"),
         counts={"access_rows": (), "own_patient_rows": ("patient_id",)},
         distincts={"patients": "patient_id", "workstation_count": "workstation_id"},
+        tasks=tasks,
     )
     return counted.where(F.isnotnull("order_id")).selectExpr(
         *orders.columns,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import MICROSECOND, MINUTE, shift, ticks
-from slipwatch.operators.hot_keys import HotKeys
+from slipwatch.operators.hot_keys import HotKeys, deal
 from slipwatch.operators.sequences import with_running
 
 BLOCK = "_block"
@@ -48,14 +48,20 @@ def join_ranges(
 
 
 def near_ranges(
-    points: DataFrame, ranges: DataFrame, key: str, at: str, bucket: timedelta
+    points: DataFrame,
+    ranges: DataFrame,
+    key: str,
+    at: str,
+    bucket: timedelta,
+    tasks: int | None = None,
 ) -> DataFrame:
     """At least the points in their key's ranges: those in a bucket of time that one touches.
 
     Each gains that ``BUCKET``, so that a grouping which follows can share the join's shuffle.
+    If the join needs a shuffle, that has so many ``tasks``.
     """
     pieces, bucket = _into_pieces(ranges, bucket)
-    touched = pieces.select(key, BUCKET).distinct()
+    touched = deal(pieces.select(key, BUCKET), tasks, key, BUCKET).distinct()
     return points.withColumn(BUCKET, ticks(at, bucket)).join(touched, [key, BUCKET], "left_semi")
 
 
@@ -134,23 +140,21 @@ def with_trailing_counts(
     counted: Column,
     counts: Mapping[str, Sequence[str]],
     distincts: Mapping[str, str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Describe, for each row, its key's ``counted`` rows with ``at - span <= time < at``.
 
     ``counts`` maps a new column to the further columns in which the rows to count must equal the
     row itself. ``distincts`` maps a new column to the column whose non-null values to count.
+    The rows are sorted several times, so large inputs should come with a number of ``tasks``.
 
     A value's sightings at most ``span`` apart form a run, and the value is in view from the run's
     first sighting until ``span`` after its last. So a distinct count is the runs begun less the
     runs expired, and costs the same however many rows are in view.
     """
     width = span // MICROSECOND
-    rows = (
-        in_blocks(rows, at, -span, counted)
-        .withColumn("_tick", ticks(at, MICROSECOND))
-        .repartition(key, BLOCK)
-        .withColumn("_seen", F.when(counted, F.col("_tick")))
-    )
+    rows = in_blocks(rows, at, -span, counted).withColumn("_tick", ticks(at, MICROSECOND))
+    rows = deal(rows, tasks, key, BLOCK).withColumn("_seen", F.when(counted, F.col("_tick")))
 
     def sequence(*shared: str) -> WindowSpec:
         return Window.partitionBy(BLOCK, key, *shared).orderBy("_tick")

@@ -10,6 +10,7 @@ from slipwatch.operators.access import log_during, user_actions
 from slipwatch.operators.activity import (
     actions_before,
     actions_during,
+    log_tasks,
     with_last_chart,
     with_recent_activity,
 )
@@ -40,7 +41,8 @@ def pre_order_activity(
     search = Search(spark, source, study)
     orders = search.judged().select("order_id", "user_id", "patient_id", "order_ts", "is_event")
     actions = actions_before(search.sources, search.sources["order_log"], span)
-    return with_recent_activity(orders, actions, span).drop("user_id", "patient_id", "order_ts")
+    described = with_recent_activity(orders, actions, span, log_tasks(search.sources))
+    return described.drop("user_id", "patient_id", "order_ts")
 
 
 def matched_control_orders(

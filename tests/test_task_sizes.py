@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from slipwatch.functions.clock import MINUTE
 from slipwatch.operators import hot_keys
-from slipwatch.operators.hot_keys import HotKeys
+from slipwatch.operators.hot_keys import HotKeys, task_count
+from slipwatch.operators.ranges import near_ranges, with_trailing_counts
 from slipwatch.operators.sequences import NEXT, with_neighbour
 
 TASK_ROWS = 10_000
@@ -37,3 +39,14 @@ def test_sliced_neighbours_are_found_in_small_tasks(rows):
     hot = HotKeys.measure(rows, ["user_id"], "seen")
     found = with_neighbour(rows, hot, NEXT, ["seen"], ["id"], {"next": ()})
     assert hot.found and largest_task(found, F.count("next")) < 2 * TASK_ROWS
+
+
+def test_lead_ups_are_selected_and_counted_in_small_tasks(rows):
+    rows.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tasks = task_count(rows.sparkSession, rows.count())
+    spans = rows.selectExpr("user_id", "seen AS start_ts", "seen AS stop_ts")
+    near = near_ranges(rows, spans, "user_id", "seen", MINUTE, tasks).distinct()
+    assert largest_task(near, F.count("id")) < 2 * TASK_ROWS
+    counts = {"recent": ()}
+    counted = with_trailing_counts(rows, "user_id", "seen", MINUTE, F.lit(True), counts, {}, tasks)
+    assert largest_task(counted, F.expr("count_if(recent >= 0)")) < 2 * TASK_ROWS
