@@ -76,7 +76,7 @@ def with_running(
 
     running = so_far(hot.partition, order, include_own)
     if not hot.found:
-        return rows.withColumns(running)
+        return (hot.spread(rows) if hot.tasks else rows).withColumns(running)
     # A relay has nulls in the ordering columns, which puts it at the head of its slice.
     relays = (
         hot.cut(rows, order[0], only_hot=True)
@@ -84,7 +84,8 @@ def with_running(
         .agg(*(function(name).alias(name) for name, function in functions.items()))
         .withColumns(so_far(hot.keys, [SLICE], own=False))
     )
-    return _drop_relays(_add_relays(hot.cut(rows, order[0]), [relays]).withColumns(running))
+    rows = hot.spread(_add_relays(hot.cut(rows, order[0]), [relays]))
+    return _drop_relays(rows.withColumns(running))
 
 
 def _edge_rows(

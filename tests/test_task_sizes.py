@@ -7,7 +7,7 @@ from slipwatch.functions.clock import MINUTE
 from slipwatch.operators import hot_keys
 from slipwatch.operators.hot_keys import HotKeys, task_count
 from slipwatch.operators.ranges import near_ranges, with_trailing_counts
-from slipwatch.operators.sequences import NEXT, with_neighbour
+from slipwatch.operators.sequences import NEXT, with_neighbour, with_running
 
 TASK_ROWS = 10_000
 
@@ -50,3 +50,11 @@ def test_lead_ups_are_selected_and_counted_in_small_tasks(rows):
     counts = {"recent": ()}
     counted = with_trailing_counts(rows, "user_id", "seen", MINUTE, F.lit(True), counts, {}, tasks)
     assert largest_task(counted, F.expr("count_if(recent >= 0)")) < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("users", ["true", "user_id >= 0"], ids=["shared login", "even"])
+def test_running_aggregates_are_taken_in_small_tasks(rows, users):
+    rows = rows.where(users)
+    hot = HotKeys.measure(rows, ["user_id"], "seen")
+    found = with_running(rows, hot, ["seen"], {"latest": (F.max, F.col("id"))})
+    assert largest_task(found, F.count("latest")) < 2 * TASK_ROWS
