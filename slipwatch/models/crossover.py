@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import MINUTE
 from slipwatch.models.odds import Likelihood, maximise_with_ridge
-from slipwatch.operators.activity import actions_before, with_recent_activity
+from slipwatch.operators.activity import actions_before, log_tasks, with_recent_activity
 from slipwatch.operators.cohort import logged_once
 from slipwatch.reports.exposures import matched_control_orders
 from slipwatch.sources.catalog import Source, Sources
@@ -58,7 +58,8 @@ def _matched_sets(sources: Sources, study: Study, span: timedelta) -> DataFrame:
     ).distinct()
     logged = sources["order_log"].select("order_id", "user_id", "patient_id", "order_ts")
     orders = stage_result(logged_once(logged.join(members, "order_id", "left_semi")), "members")
-    described = with_recent_activity(orders, actions_before(sources, orders, span), span)
+    actions = actions_before(sources, orders, span)
+    described = with_recent_activity(orders, actions, span, log_tasks(sources))
     terms, is_event = F.array(*TERMS).cast("array<double>"), F.expr("order_id = event_id")
     return (
         members.join(described, "order_id")
