@@ -156,14 +156,16 @@ def workload_event_rates(
     spark: SparkSession, source: Source, study: Study = STANDARD, span: timedelta = HOUR
 ) -> DataFrame:
     """Relate the rate to the number of patients that the user ordered for just before."""
+    search = Search(spark, source, study)
     orders = with_trailing_counts(
-        Search(spark, source, study).judged(),
+        search.judged(),
         key="user_id",
         at="order_ts",
         span=span,
         counted=F.lit(True),
         counts={},
         distincts={"recent_patients": "patient_id"},
+        tasks=search.busy_users.tasks,
     )
     return orders.groupBy("recent_patients").agg(*tallies()).withColumn("rate", rate())
 
