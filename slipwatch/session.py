@@ -31,13 +31,15 @@ def session_for_state(spark: SparkSession) -> SparkSession:
     """A copy of the session for stateful streams, with one shuffle partition per core.
 
     Every partition commits its own state files in every batch, and none is ever coalesced. The
-    many partitions that suit large batch jobs would therefore make each small batch slow.
+    many partitions that suit large batch jobs would therefore make each small batch slow. Only the
+    latest version of the state is kept in memory, since the one before holds the expired rows too.
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         if spark.conf.isModifiable(key):
             session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.streaming.maxBatchesToRetainInMemory", 1)
     return session
 
 

@@ -111,6 +111,7 @@ def stream_early_alerts(
     """Deliver the period's orders, records and edits as they were received; return the alerts.
 
     A row without a receipt is taken to arrive at its own time, or else at that of its order.
+    A long history is delivered in more than ``batches`` batches, to keep the state small.
     """
     replay = Replay(spark, source, target, batches, stateful=True)
     sources, _ = cohort.narrow_to_period(replay.sources, study.period)
@@ -197,7 +198,9 @@ def _in_time(name: str, lateness: timedelta) -> Column:
 
 def _eligible(suspects: DataFrame, sources: Sources, study: Study) -> DataFrame:
     """The suspects whose two orders were both created by a person, for a valid patient."""
-    valid = sources["valid_patients"].toDF("valid_id")
+    # Narrowed first, or every batch would shuffle all patients.
+    named = suspects.selectExpr("explode(array(patient_id, reorder_patient_id)) AS patient_id")
+    valid = sources["valid_patients"].join(named, "patient_id", "left_semi").toDF("valid_id")
     barred = cohort.barred_creators(cohort.background_users(sources["user_accounts"], study))
     for prefix in ("", "reorder_"):
         suspects = suspects.join(valid, F.expr(f"{prefix}patient_id = valid_id"), "left_semi")

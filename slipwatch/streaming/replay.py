@@ -16,9 +16,22 @@ BATCHES = 3
 # A batch is spread over a file per core, as long as each file gets about this many rows.
 _FEWEST_FILE_ROWS = 50_000
 
+# A watermark frees state only between batches, so a stateful job holds two whole batches in memory.
+# Each therefore brings no more than about this many rows for a core.
+_MOST_STATEFUL_ROWS = 200_000
+
+# A replay's state can be rebuilt from its feed, so it keeps few versions and no checksum files.
+_LEAN_CHECKPOINTS = {
+    "spark.sql.streaming.minBatchesToRetain": "2",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 class Replay:
-    """Streams tables in about ``batches`` batches each, for a job that writes to ``outputs``."""
+    """Streams tables in about ``batches`` batches each, for a job that writes to ``outputs``.
+
+    A ``stateful`` job gets more batches of a long history, so that its state stays bounded.
+    """
 
     def __init__(
         self,
@@ -28,15 +41,18 @@ class Replay:
         batches: int,
         stateful: bool = False,
     ):
-        self.spark, self.batches = spark, batches
+        self.spark, self.batches, self.stateful = spark, batches, stateful
         self.sources, self.outputs = Sources.of(spark, source), Outputs(spark, target)
         self._reader = session_for_state(spark) if stateful else spark
+        if stateful:
+            for key, value in _LEAN_CHECKPOINTS.items():
+                self._reader.conf.set(key, value)
 
     def table(self, name: str) -> DataFrame:
-        """A source table in the order of its files. It is copied only if it has too few."""
+        """A source table in the order of its files. It is copied if they make too few batches."""
         rows, path = self.sources[name], self.sources.plain_path(name)
         files = len(rows.inputFiles())
-        if path and files >= self.batches:
+        if path and files >= self.batches and not self.stateful:
             return self._stream(path, SOURCES[name], files)
         return self.copy(rows, SOURCES[name], name)
 
@@ -49,6 +65,8 @@ class Replay:
         if not folder.holds("_SUCCESS"):
             total, cores = rows.count(), self.spark.sparkContext.defaultParallelism
             files = self.batches * min(cores, 1 + total // (self.batches * _FEWEST_FILE_ROWS))
+            if self.stateful:
+                files = max(files, ceil(total / _MOST_STATEFUL_ROWS))
             if in_order_of:
                 writer = rows.repartitionByRange(files, in_order_of).write
             else:
@@ -58,4 +76,7 @@ class Replay:
         return self._stream(path, layout, len(folder.names()))
 
     def _stream(self, path: str, layout: Layout, files: int) -> DataFrame:
-        return read_feed(self._reader, path, layout, max(1, round(files / self.batches)))
+        per_batch = max(1, round(files / self.batches))
+        if self.stateful:
+            per_batch = min(per_batch, self.spark.sparkContext.defaultParallelism)
+        return read_feed(self._reader, path, layout, per_batch)

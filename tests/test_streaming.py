@@ -12,7 +12,7 @@ from slipwatch.operators.arrivals import ROW_KEYS
 from slipwatch.plans.intervals import pull_intervals
 from slipwatch.session import session_for_state
 from slipwatch.sources.layouts import EVENTS, SOURCES
-from slipwatch.streaming import access, alerts, cancellations, detection, intervals
+from slipwatch.streaming import access, alerts, cancellations, detection, intervals, replay
 from slipwatch.streaming.feeds import drain, read_feed, with_landing_time
 from tests.hospital import Hospital, at, crowded_hospital, deliver
 from tests.support import assert_same_rows, rows_of, select, stop_after_commits
@@ -233,3 +233,15 @@ def test_in_delivery_order_alerts_catch_the_timely_events_and_are_mostly_right(s
     assert len(raised) == len(set(raised)) and len(timely) > 0.8 * len(events)
     assert len(timely.intersection(raised)) >= 0.99 * len(timely)
     assert len(events.intersection(raised)) >= 0.7 * len(raised)
+
+
+def test_long_history_reaches_a_stateful_job_in_small_ordered_batches(spark, target, monkeypatch):
+    monkeypatch.setattr(replay, "_MOST_STATEFUL_ROWS", 100)
+    share, batches = 100 * spark.sparkContext.defaultParallelism, []
+    history = spark.range(6 * share).selectExpr("format_string('%09d', id) AS patient_id")
+    player = replay.Replay(spark, "", target, replay.BATCHES, stateful=True)
+    feed = player.copy(history, SOURCES["valid_patients"], "patients", "patient_id")
+    writer = feed.writeStream.option("checkpointLocation", f"{target}/checkpoint")
+    drain(writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch))))
+    assert max(map(len, batches)) < 1.5 * share
+    assert [row for batch in batches for row in batch] == rows_of(history)
