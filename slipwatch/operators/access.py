@@ -1,6 +1,6 @@
 """Selecting access-log rows by interval, and screening them for the keyed extract."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import DAY
@@ -64,6 +64,28 @@ def bad_rows(pulled: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
+def compare_pull(access_log: DataFrame, intervals: DataFrame, stored: DataFrame) -> DataFrame:
+    """What must change for a stored extract to hold just the good rows that the intervals call for.
+
+    ``net`` is 1 for a row to add and -1 for one to withdraw. Bad rows are listed too, with their
+    ``reason``. One shuffle by key removes the repeats, finds the conflicts and compares both sides.
+    """
+    pulled = join_access_intervals(project_access_columns(access_log), intervals)
+    conflict = F.when(F.col("versions") > 1, KEY_CONFLICT)
+    return (
+        pulled.withColumn("is_pulled", F.lit(True))
+        .unionByName(stored.withColumn("is_pulled", F.lit(False)))
+        .repartition(*ACCESS_KEY)
+        .groupBy(*ACCESS.names)
+        .agg(F.expr("any(is_pulled) AS is_wanted"), F.expr("any(NOT is_pulled) AS is_stored"))
+        .withColumn("versions", F.count_if("is_wanted").over(Window.partitionBy(*ACCESS_KEY)))
+        .withColumn("reason", F.when(F.col("is_wanted"), breach_reason(ACCESS, conflict)))
+        .withColumn("net", F.expr("int(is_wanted AND reason IS NULL) - int(is_stored)"))
+        .where("net != 0 OR reason IS NOT NULL")
+        .select(*ACCESS.names, "reason", "net")
+    )
+
+
 def _other_versions(rows: DataFrame, pulled: DataFrame) -> DataFrame:
     """The rows that share their key with a different pulled row."""
     content = f"struct({', '.join(name for name in ACCESS.names if name not in ACCESS_KEY)})"

@@ -7,6 +7,7 @@ from slipwatch.functions.clock import calendar_date, shift
 from slipwatch.functions.labels import UNKNOWN, label_in, same_label_yn
 from slipwatch.sources.catalog import Sources
 from slipwatch.sources.layouts import DETAIL, EVENTS, MATCHES, REVIEW
+from slipwatch.sources.scratch import stage_result, stage_together
 from slipwatch.study import Study
 
 # The event table's two kinds of order, and the specialty of an emergency department.
@@ -36,6 +37,14 @@ def subtype_records(sources: Sources) -> DataFrame:
     return procedures.unionByName(medications, allowMissingColumns=True)
 
 
+def own_records(matches: DataFrame, sources: Sources) -> Sources:
+    """The sources with just the records of these stored events, for several lookups to share."""
+    named = matches.selectExpr("explode(array(order_id, reorder_id)) AS order_id")
+    named, tables = stage_result(named, "named-orders"), ("med_orders", "proc_orders")
+    records = {name: sources[name].join(named, "order_id", "left_semi") for name in tables}
+    return sources.with_frames(**dict(zip(tables, stage_together(**records), strict=True)))
+
+
 def _encounter_types(sources: Sources) -> DataFrame:
     names = sources.code_names("encounter_type", "enc_type_code", "enc_type")
     return sources["encounters"].drop("service_code").join(names, "enc_type_code", "left")

@@ -20,6 +20,7 @@ from slipwatch.session import side_by_side
 from slipwatch.sources.catalog import Source, Sources
 from slipwatch.sources.layouts import ACCESS_KEY
 from slipwatch.sources.outputs import Outputs
+from slipwatch.sources.pruning import near
 from slipwatch.sources.scratch import short_lived_stages, stage_result
 from slipwatch.sources.table import StoredTable
 from slipwatch.study import STANDARD, Study
@@ -50,9 +51,10 @@ def update_surveillance(
     before, run = outputs.begin_run("update_surveillance", study), run_name(study)
     with short_lived_stages(spark):
         outputs.matches.replace(search.matches(), [run])
-        review = enrichment.review_listing(outputs.matches.read(), search.sources)
+        lookups = enrichment.own_records(outputs.matches.read(), search.sources)
+        review = enrichment.review_listing(outputs.matches.read(), lookups)
         store_review = partial(outputs.review.replace, review, [run])
-        side_by_side(spark, store_review, partial(_update_events, search, outputs))
+        side_by_side(spark, store_review, partial(_update_events, lookups, study, outputs))
         intervals = number_intervals(merge_event_windows(outputs.events.read()))
         outputs.intervals.replace(intervals, [run])
         _update_extract(sources, outputs, as_of)
@@ -62,22 +64,23 @@ def update_surveillance(
     return reduce(DataFrame.unionByName, changes)
 
 
-def _update_events(search: Search, outputs: Outputs) -> None:
-    rows = enrichment.event_rows(outputs.matches.read(), search.sources, search.study)
-    events, run, period = check_events(rows), run_name(search.study), in_period(search.study.period)
+def _update_events(sources: Sources, study: Study, outputs: Outputs) -> None:
+    rows = enrichment.event_rows(outputs.matches.read(), sources, study)
+    events, run, period = check_events(rows), run_name(study), in_period(study.period)
     _make_equal(outputs.rejected_events, events.rejected, ["order_id"], run, period)
     _make_equal(outputs.events, events.storable, ["order_id"], run, period)
 
 
 def _update_extract(sources: Sources, outputs: Outputs, as_of: date | None) -> None:
-    pulled = access.pull_from_log(sources, outputs.intervals.read())
+    intervals = outputs.intervals.read()
+    log = access.log_during(sources, intervals)
     if as_of:
-        pulled = pulled.where(F.col("access_time") < wall_clock(as_of))
-    pulled = stage_result(pulled, "pulled")
-    bad = access.bad_rows(pulled, others=pulled.limit(0))
+        log = log.where(F.col("access_time") < wall_clock(as_of))
+    changes = stage_result(access.compare_pull(log, intervals, outputs.access.read()), "changes")
+    bad = changes.where(F.isnotnull("reason")).drop("net")
     _make_equal(outputs.rejected_access, bad, ACCESS_KEY, FINISHED_PULL)
-    good = pulled.join(outputs.rejected_access.read(), list(ACCESS_KEY), "left_anti")
-    _make_equal(outputs.access, good, ACCESS_KEY, FINISHED_PULL)
+    withdrawn = stage_result(changes.where("net < 0").select(*ACCESS_KEY), "withdrawn")
+    outputs.access.replace_keys(withdrawn, changes.where("net > 0"), [FINISHED_PULL])
 
 
 def _make_equal(
@@ -104,9 +107,15 @@ def _net_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _changes(name: str, table: StoredTable, version: int) -> DataFrame:
-    net = _net_changes(*(rows.drop(*_NOT_COMPARED) for rows in table.rewritten_since(version)))
+    old, new = (rows.drop(*_NOT_COMPARED) for rows in table.rewritten_since(version))
+    # A row that is far from every old one is plainly added, and need not be shuffled.
+    is_close = F.lit(True)
+    if column := table.layout.skip_by:
+        is_close = F.coalesce(near(old, column), F.isnull(column))
+    net = _net_changes(old, new.where(is_close)).select("net")
+    added = new.where(~is_close).selectExpr("1L AS net")
     stored = table.read().selectExpr("bigint(NULL) AS net")
-    return stored.union(net.select("net")).selectExpr(
+    return stored.union(net.union(added)).selectExpr(
         f"'{name}' AS output_name",
         "count_if(net IS NULL) AS row_count",
         "coalesce(sum(greatest(net, 0)), 0) AS added_rows",

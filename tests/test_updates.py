@@ -8,9 +8,11 @@ import pytest
 
 from slipwatch import Outputs, Study
 from slipwatch.operators.worklist import DONE, FAILED
+from slipwatch.plans import updates
 from slipwatch.plans.publication import PUBLISHED, publish_results
 from slipwatch.plans.surveillance import run_surveillance
 from slipwatch.plans.updates import update_surveillance
+from slipwatch.sources.scratch import stage_result
 from tests.hospital import Hospital, at
 from tests.support import Stopped, rows_of, stop_after_commits
 
@@ -93,3 +95,28 @@ def test_target_refuses_other_settings_and_publication_spares_foreign_folders(
     (tmp_path / "shared" / "events").mkdir(parents=True)
     with pytest.raises(FileExistsError, match="not an earlier publication"):
         publish_results(spark, revised, target, str(tmp_path / "shared"))
+
+
+def test_update_stages_no_access_row_that_stays_as_it_is(spark, tmp_path, target, monkeypatch):
+    def recording(rows, purpose):
+        staged = stage_result(rows, purpose)
+        if "access_time" in staged.columns:
+            copied.update(rows_of(staged, "access_time"))
+        return staged
+
+    hospital, copied = Hospital.with_ward(), set()
+    hospital.slip(10, "10:00")
+    for time in ("06:00", "07:00", "08:00"):
+        hospital.access(time)
+    update_surveillance(spark, hospital.write(tmp_path / "first"), target=target)
+
+    hospital.tables["access_log"][-1]["metric_id"] = None
+    hospital.access("06:00")
+    hospital.access("07:00", metric_id=2)
+    hospital.access("09:00", access_instant=9)
+    monkeypatch.setattr(updates, "stage_result", recording)
+    report = update_surveillance(spark, hospital.write(tmp_path / "second"), target=target)
+    assert {("access", 3, 2, 2), ("rejected_access", 2, 2, 0)} <= set(rows_of(report))
+    assert copied == {(at(time),) for time in ("07:00", "08:00", "09:00")}
+    stored = rows_of(Outputs(spark, target).access.read(), "access_time", "metric_id")
+    assert stored == [(at("06:00"), 1), (at("08:00"), None), (at("09:00"), 1)]
