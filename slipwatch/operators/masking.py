@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slipwatch.sources.scratch import stage_result
+
 
 def distinct_subjects(rows: DataFrame, *kinds: str) -> DataFrame:
     """The different people that the rows name, as ``kind`` and ``subject_id``."""
@@ -17,11 +19,15 @@ def draw_masks(subjects: DataFrame, masks: DataFrame) -> DataFrame:
 
 
 def apply_masks(rows: DataFrame, masks: DataFrame, *kinds: str) -> DataFrame:
-    """Replace each ``<kind>_id`` column by ``masked_<kind>_id``."""
+    """Replace each ``<kind>_id`` column by ``masked_<kind>_id``.
+
+    Each kind's masks are staged, so that Spark can tell the few staff from the many patients and
+    broadcast them. Name the most numerous kind first, so that its shuffle carries no other mask.
+    """
     for kind in kinds:
         column = f"{kind}_id"
         lookup = masks.where(F.col("kind") == kind).selectExpr(
             f"subject_id AS {column}", f"masked_id AS masked_{column}"
         )
-        rows = rows.join(lookup, column, "left").drop(column)
+        rows = rows.join(stage_result(lookup, "masks"), column, "left").drop(column)
     return rows

@@ -13,7 +13,7 @@ from slipwatch.plans.pulls import extract_access_logs, is_pulled
 from slipwatch.sources.catalog import Source
 from slipwatch.sources.layouts import Layout
 from slipwatch.sources.outputs import Outputs
-from slipwatch.sources.scratch import stage_result
+from slipwatch.sources.scratch import short_lived_stages, stage_result
 from slipwatch.study import STANDARD, Study
 
 EVENT_EXPORT = Layout.of(
@@ -65,18 +65,20 @@ def masked_access_export(
 
 def export_events(detail: DataFrame, outputs: Outputs) -> DataFrame:
     """Replace the target's export of event details."""
-    kinds = ("user", "creator", "patient")
+    kinds = ("patient", "user", "creator")
     return _export(stage_result(detail, "detail"), outputs, "events", EVENT_EXPORT, kinds)
 
 
 def export_access(extract: DataFrame, outputs: Outputs) -> DataFrame:
     """Replace the target's export of access rows."""
-    return _export(extract, outputs, "access", ACCESS_EXPORT, ("user", "patient"))
+    return _export(extract, outputs, "access", ACCESS_EXPORT, ("patient", "user"))
 
 
 def _export(
     rows: DataFrame, outputs: Outputs, name: str, layout: Layout, kinds: tuple[str, ...]
 ) -> DataFrame:
     export = outputs.table(f"exports/{name}", layout)
-    export.replace(apply_masks(rows, extend_masks(rows, outputs, *kinds), *kinds))
+    # No staged part of the private map may outlast the export.
+    with short_lived_stages(outputs.spark):
+        export.replace(apply_masks(rows, extend_masks(rows, outputs, *kinds), *kinds))
     return export.read()
