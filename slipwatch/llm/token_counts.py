@@ -144,7 +144,8 @@ def apply_replacements(
     """Like ``apply_edits``, for every match of some regular expressions, and without a shuffle.
 
     A replacement may refer to its match's groups. Of overlapping matches the one that starts first
-    is replaced, or at one start that of the expression listed first.
+    is replaced, or at one start that of the expression listed first. Pass a stored ``index``: one
+    that is built on the way takes a second Python worker, and tokenizer, for every task.
     """
     patterns = {re.compile(pattern): template for pattern, template in replacements.items()}
 

@@ -90,3 +90,12 @@ def test_sample_is_counted_before_and_after_the_clean_up(spark, sample, encode):
     expected = [(doc_id, len(encode(text)), len(encode(cleaned(text)))) for doc_id, text in texts]
     assert [row[:3] for row in rows_of(edited_token_counts(spark, sample))] == expected
     assert any(before != after for _, before, after in expected)
+
+
+def test_clean_up_takes_one_python_worker_for_a_task(spark, tmp_path, encode):
+    text = "Voilà.\n\nSchön!!!\n Déjà, 1234567890"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    counts = edited_token_counts(spark, str(tmp_path))
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    expected = (len(encode(text)), len(encode("Voilà.\n\nSchön!\n Déjà, [NUMBER]")))
+    assert rows_of(counts, "n_tokens", "n_tokens_edited") == [expected]
