@@ -2,7 +2,8 @@
 
 Eligibility is settled before any order is compared with its neighbours, so an excluded order is
 never anyone's "next order". No join is hinted: Spark broadcasts a side only if its measured size
-allows, and otherwise splits skewed partitions itself.
+allows, and otherwise splits skewed partitions itself. A log that outgrows the session's shuffle
+partitions is dealt over more tasks instead, with its hot patients sliced.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slipwatch.functions.clock import DAY, wall_clock
 from slipwatch.functions.labels import label_in
+from slipwatch.operators.hot_keys import HotKeys, outgrows_session, widen
 from slipwatch.sources.catalog import Sources
 from slipwatch.study import Period, Study
 
@@ -42,8 +44,12 @@ def filter_standard_orders(orders: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def keep_valid_patients(orders: DataFrame, valid_patients: DataFrame) -> DataFrame:
-    """Drop the orders for test records and unknown patients."""
+def keep_valid_patients(
+    orders: DataFrame, valid_patients: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Drop the orders for test records and unknown patients. ``hot`` spreads a large lookup."""
+    if hot:
+        return hot.keep_listed(orders, valid_patients, "order_id")
     return orders.join(valid_patients, "patient_id", "left_semi")
 
 
@@ -143,10 +149,14 @@ def narrow_to_period(sources: Sources, period: Period) -> tuple[Sources, int]:
     return sources.with_frames(order_log=logged.where(in_range), **narrowed), rows
 
 
-def screen_log(sources: Sources, study: Study) -> DataFrame:
+def screen_log(sources: Sources, study: Study, log_rows: int = 0) -> DataFrame:
     """The orders that pass the tests on the log's own columns, once each."""
-    orders = filter_standard_orders(filter_date_range(sources["order_log"], study.period), study)
-    return logged_once(keep_valid_patients(orders, sources["valid_patients"]))
+    logged = filter_date_range(sources["order_log"], study.period)
+    is_large = outgrows_session(logged.sparkSession, log_rows)
+    hot = HotKeys.measure(logged, ["patient_id"], total=log_rows) if is_large else None
+    orders = filter_standard_orders(logged, study)
+    orders = keep_valid_patients(orders, sources["valid_patients"], hot)
+    return logged_once(widen(orders, log_rows, "order_id"))
 
 
 def screen_creators(orders: DataFrame, sources: Sources, study: Study) -> DataFrame:
@@ -155,14 +165,15 @@ def screen_creators(orders: DataFrame, sources: Sources, study: Study) -> DataFr
     return exclude_background(join_subtypes(orders, sources), background)
 
 
-def cohort(sources: Sources, study: Study) -> DataFrame:
+def cohort(sources: Sources, study: Study, log_rows: int = 0) -> DataFrame:
     """The eligible orders with their items and cancellations: the input of detection.
 
     The patient test comes first and the creator test last, so that everything in between shares
-    one shuffle by order id.
+    one shuffle by order id. A task of it sorts its part of all four order tables at once, so pass
+    the period's number of ``log_rows`` to keep the tasks small.
     """
-    cancellations = latest_cancellation(sources["order_edits"], study)
-    orders = join_cancellations(screen_log(sources, study), cancellations, study)
+    cancellations = latest_cancellation(widen(sources["order_edits"], log_rows, "order_id"), study)
+    orders = join_cancellations(screen_log(sources, study, log_rows), cancellations, study)
     return screen_creators(orders, sources, study)
 
 

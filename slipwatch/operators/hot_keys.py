@@ -49,6 +49,20 @@ def deal(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def outgrows_session(spark: SparkSession, total: int) -> bool:
+    """Whether so many rows are too many to sort in the session's shuffle partitions."""
+    return total > int(spark.conf.get("spark.sql.shuffle.partitions")) * _MOST_TASK_ROWS
+
+
+def widen(rows: DataFrame, total: int, *keys: str) -> DataFrame:
+    """Shuffle by the keys into enough tasks for ``total`` rows, if those outgrow the session.
+
+    Adaptive execution does not split these tasks, so no key should be hot.
+    """
+    spark = rows.sparkSession
+    return deal(rows, task_count(spark, total), *keys) if outgrows_session(spark, total) else rows
+
+
 def _fingerprint(keys: Sequence[str]) -> str:
     """SQL for a hash of the key. A collision merely slices a key that did not need it."""
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
@@ -155,6 +169,20 @@ class HotKeys:
         """Shuffle cut rows once for all the windows that follow."""
         return deal(rows, self.tasks, *self.partition)
 
+    def keep_listed(self, rows: DataFrame, listed: DataFrame, by: str) -> DataFrame:
+        """Keep the rows whose key is ``listed``. Unless that is broadcast, they follow its tasks.
+
+        A hot key's rows are sliced by a hash of ``by``, and its entry is copied into every slice.
+        """
+        listed = listed.select(*self.keys)
+        if self.found:
+            slices = "coalesce(_sampled, 1)"
+            own = f"pmod(xxhash64({by}), {slices}) AS {SLICE}"
+            every = f"explode(sequence(0, {slices} - 1)) AS {SLICE}"
+            rows = self._join(rows, "left").selectExpr(*rows.columns, own)
+            listed = self._join(listed, "left").selectExpr(*self.keys, every)
+        return rows.join(self.spread(listed).distinct(), self.partition, "left_semi").drop(SLICE)
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         """Without keys every fingerprint is 0. Deriving it from a column keeps this a hash join."""
         own = _fingerprint(self.keys) if self.keys else f"xxhash64({rows.columns[0]}) % 1"

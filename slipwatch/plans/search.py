@@ -38,7 +38,7 @@ class Search:
     @cached_property
     def cohort(self) -> DataFrame:
         """The eligible orders, with their items and cancellations."""
-        return cohort.cohort(self.sources, self.study)
+        return cohort.cohort(self.sources, self.study, self._rows)
 
     @cached_property
     def busy_users(self) -> HotKeys:

@@ -3,11 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from slipwatch.definitions import definition
 from slipwatch.functions.clock import MINUTE
 from slipwatch.operators import hot_keys
-from slipwatch.operators.hot_keys import HotKeys, task_count
+from slipwatch.operators.cohort import keep_valid_patients
+from slipwatch.operators.hot_keys import HotKeys, outgrows_session, task_count
 from slipwatch.operators.ranges import near_ranges, with_trailing_counts
 from slipwatch.operators.sequences import NEXT, with_neighbour, with_running
+from slipwatch.plans.search import Search, eligible_orders
+from slipwatch.sources.catalog import Sources
+from tests.support import assert_equals_sql, rows_of
 
 TASK_ROWS = 10_000
 
@@ -58,3 +63,45 @@ def test_running_aggregates_are_taken_in_small_tasks(rows, users):
     hot = HotKeys.measure(rows, ["user_id"], "seen")
     found = with_running(rows, hot, ["seen"], {"latest": (F.max, F.col("id"))})
     assert largest_task(found, F.count("latest")) < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_cohort_is_joined_in_small_tasks(rows, empty, broadcast_limit):
+    session = rows.sparkSession
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    blank = Sources(session, empty)
+
+    def table(name, *columns):
+        return blank[name].unionByName(rows.selectExpr(*columns), allowMissingColumns=True)
+
+    order, patient = "id AS order_id", "string(id) AS patient_id"
+    placed = ("seen AS order_ts", "string(user_id) AS user_id", "'Standard' AS order_mode")
+    sources = blank.with_frames(
+        order_log=table("order_log", order, patient, *placed, "'ITEM' AS order_desc"),
+        order_edits=table("order_edits", order, "1 AS line_no", "4 AS action_code"),
+        med_orders=table("med_orders", order, "id AS dispensable_id"),
+        proc_orders=table("proc_orders", order, "id AS proc_id"),
+        valid_patients=table("valid_patients", patient),
+    )
+    joined = F.expr("count(action_code, dispensable_id, proc_id)")
+    assert 0 < largest_task(Search(session, sources).cohort, joined) < 2 * TASK_ROWS
+
+
+def test_a_placeholder_patient_is_looked_up_in_small_tasks(rows):
+    rows.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    orders = rows.selectExpr("id AS order_id", "string(nullif(user_id, 1)) AS patient_id")
+    valid = orders.where("order_id < 2000 AND NOT patient_id <=> '2'").select("patient_id")
+    hot = HotKeys.measure(orders, ["patient_id"])
+    kept = keep_valid_patients(orders, valid, hot)
+    assert hot.found and largest_task(kept, F.count("order_id")) < 2 * TASK_ROWS
+    assert rows_of(kept) == rows_of(orders.where("patient_id != '2'"), "patient_id", "order_id")
+
+
+def test_a_cohort_in_many_tasks_gives_the_defined_orders(rows, crowded, monkeypatch):
+    monkeypatch.setattr(hot_keys, "_FEWEST_TASK_ROWS", 100)
+    monkeypatch.setattr(hot_keys, "_MOST_TASK_ROWS", 100)
+    session = rows.sparkSession
+    log = Sources(session, crowded)["order_log"]
+    assert outgrows_session(session, log.count()) and HotKeys.measure(log, ["patient_id"]).found
+    orders = eligible_orders(session, crowded)
+    assert_equals_sql(orders.dtypes, rows_of(orders), crowded, definition("eligible_orders"))
