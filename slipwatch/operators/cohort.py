@@ -183,14 +183,25 @@ def join_role(orders: DataFrame, sources: Sources) -> DataFrame:
     return orders.join(roles, "provider_id", "left")
 
 
-def join_order_context(orders: DataFrame, sources: Sources) -> DataFrame:
-    """Add ``user_role`` and the ``service`` of the hospital stay.
+def join_service(orders: DataFrame, sources: Sources, log_rows: int = 0) -> DataFrame:
+    """Add the ``service`` of the hospital stay.
 
-    Detection needs neither, so a search looks them up for its few events only.
+    For a whole cohort, pass the period's number of ``log_rows`` to keep the tasks small.
     """
     services = (
         sources["encounters"]
         .join(sources.code_names("service", "service_code", "service"), "service_code")
         .select("encounter_id", "service")
     )
-    return join_role(orders.join(services, "encounter_id", "left"), sources)
+    if not outgrows_session(orders.sparkSession, log_rows):
+        return orders.join(services, "encounter_id", "left")
+    hot = HotKeys.measure(sources["order_log"], ["encounter_id"], total=log_rows)
+    return hot.look_up(orders, services, "order_id")
+
+
+def join_order_context(orders: DataFrame, sources: Sources, log_rows: int = 0) -> DataFrame:
+    """Add ``user_role`` and the ``service`` of the hospital stay.
+
+    Detection needs neither, so a search looks them up for its few events only.
+    """
+    return join_role(join_service(orders, sources, log_rows), sources)

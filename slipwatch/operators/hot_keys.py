@@ -174,15 +174,30 @@ class HotKeys:
 
         A hot key's rows are sliced by a hash of ``by``, and its entry is copied into every slice.
         """
-        listed = listed.select(*self.keys)
-        if self.found:
-            slices = "coalesce(_sampled, 1)"
-            own = f"pmod(xxhash64({by}), {slices}) AS {SLICE}"
-            every = f"explode(sequence(0, {slices} - 1)) AS {SLICE}"
-            rows = self._join(rows, "left").selectExpr(*rows.columns, own)
-            listed = self._join(listed, "left").selectExpr(*self.keys, every)
+        rows, listed = self._scatter(rows, listed.select(*self.keys), by)
         return rows.join(self.spread(listed).distinct(), self.partition, "left_semi").drop(SLICE)
 
+    def look_up(self, rows: DataFrame, listed: DataFrame, by: str) -> DataFrame:
+        """Left-join ``listed`` by the key, spreading the work as ``keep_listed`` does."""
+        rows, listed = self._scatter(rows, listed, by)
+        return rows.join(self.spread(listed), self.partition, "left").drop(SLICE)
+
+    def _scatter(self, rows: DataFrame, listed: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+        """Put each of a hot key's rows into one slice, and its ``listed`` entries into all.
+
+        These slices replace any that an earlier window left on the rows.
+        """
+        rows = rows.drop(SLICE)
+        if not self.found:
+            return rows, listed
+        slices = "coalesce(_sampled, 1)"
+        own = f"pmod(xxhash64({by}), {slices}) AS {SLICE}"
+        every = f"explode(sequence(0, {slices} - 1)) AS {SLICE}"
+        return (
+            self._join(rows, "left").selectExpr(*rows.columns, own),
+            self._join(listed, "left").selectExpr(*listed.columns, every),
+        )
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         """Without keys every fingerprint is 0. Deriving it from a column keeps this a hash join."""
         own = _fingerprint(self.keys) if self.keys else f"xxhash64({rows.columns[0]}) % 1"

@@ -33,16 +33,17 @@ class Search:
 
     def __init__(self, spark: SparkSession, source: Source, study: Study = STANDARD):
         self.study = study
-        self.sources, self._rows = cohort.narrow_to_period(Sources.of(spark, source), study.period)
+        sources = Sources.of(spark, source)
+        self.sources, self.log_rows = cohort.narrow_to_period(sources, study.period)
 
     @cached_property
     def cohort(self) -> DataFrame:
         """The eligible orders, with their items and cancellations."""
-        return cohort.cohort(self.sources, self.study, self._rows)
+        return cohort.cohort(self.sources, self.study, self.log_rows)
 
     @cached_property
     def busy_users(self) -> HotKeys:
-        return detection.busy_users(self.sources["order_log"], self._rows)
+        return detection.busy_users(self.sources["order_log"], self.log_rows)
 
     def staged(self, *carry: str) -> Search:
         """This search with its cohort computed once, for callers that read it several times."""
@@ -92,7 +93,7 @@ def latest_cancellation(spark: SparkSession, source: Source, study: Study = STAN
 def eligible_orders(spark: SparkSession, source: Source, study: Study = STANDARD) -> DataFrame:
     """List the standard orders that people entered for real patients in the period."""
     search = Search(spark, source, study)
-    return cohort.join_order_context(search.cohort, search.sources).select(
+    return cohort.join_order_context(search.cohort, search.sources, search.log_rows).select(
         "order_id",
         "order_ts",
         "retract_ts",

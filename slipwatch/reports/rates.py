@@ -16,13 +16,13 @@ from slipwatch.functions.clock import (
 )
 from slipwatch.functions.labels import label
 from slipwatch.functions.rates import rate, tallies
-from slipwatch.operators.cohort import join_order_context, join_role
+from slipwatch.operators.cohort import join_role, join_service
 from slipwatch.operators.enrichment import join_calendar
 from slipwatch.operators.percentiles import exact_percentiles
 from slipwatch.operators.ranges import with_trailing_counts
 from slipwatch.plans.search import Search
 from slipwatch.reports.counts import order_year
-from slipwatch.sources.catalog import Source
+from slipwatch.sources.catalog import Source, Sources
 from slipwatch.study import STANDARD, Study
 
 
@@ -36,6 +36,12 @@ def _hourly_tallies(search: Search) -> DataFrame:
     return join_calendar(hours, search.sources)
 
 
+def _role_tallies(judged: DataFrame, sources: Sources, *keys: str) -> DataFrame:
+    """Orders and events per ``keys`` and role. Only each provider's counts look up the role."""
+    providers = judged.groupBy("provider_id", *keys).agg(*tallies())
+    return join_role(providers, sources).groupBy(*keys, label("user_role")).agg(*_summed_tallies())
+
+
 def weekly_event_rate(
     spark: SparkSession, source: Source, study: Study = STANDARD, trailing_weeks: int = 13
 ) -> DataFrame:
@@ -71,10 +77,12 @@ def event_rate_cube(spark: SparkSession, source: Source, study: Study = STANDARD
     """
     search = Search(spark, source, study)
     dimensions = ("order_year", "user_role", "service")
+    judged = search.judged("provider_id", "encounter_id")
+    orders = join_service(judged, search.sources, search.log_rows).select(
+        "provider_id", "is_event", order_year(), label("service")
+    )
     return (
-        join_order_context(search.judged("provider_id", "encounter_id"), search.sources)
-        .groupBy(order_year(), label("user_role"), label("service"))
-        .agg(*tallies())
+        _role_tallies(orders, search.sources, "order_year", "service")
         .cube(*dimensions)
         .agg(F.grouping_id().cast("int").alias("total_level"), *_summed_tallies())
         .select("total_level", *dimensions, "order_count", "event_count", rate().alias("rate"))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from slipwatch.definitions import definition
 from slipwatch.functions.clock import MINUTE
 from slipwatch.operators import hot_keys
-from slipwatch.operators.cohort import keep_valid_patients
+from slipwatch.operators.cohort import join_service, keep_valid_patients
 from slipwatch.operators.hot_keys import HotKeys, outgrows_session, task_count
 from slipwatch.operators.ranges import near_ranges, with_trailing_counts
 from slipwatch.operators.sequences import NEXT, with_neighbour, with_running
 from slipwatch.plans.search import Search, eligible_orders
+from slipwatch.reports.rates import event_rate_cube
 from slipwatch.sources.catalog import Sources
 from tests.support import assert_equals_sql, rows_of
 
@@ -105,3 +106,86 @@ def test_a_cohort_in_many_tasks_gives_the_defined_orders(rows, crowded, monkeypa
     assert outgrows_session(session, log.count()) and HotKeys.measure(log, ["patient_id"]).found
     orders = eligible_orders(session, crowded)
     assert_equals_sql(orders.dtypes, rows_of(orders), crowded, definition("eligible_orders"))
+
+
+@pytest.fixture
+def judged_sources(rows, empty, monkeypatch):
+    """Made-up orders that stand in for the rule's result, so that only a report's own steps run."""
+    session = rows.sparkSession
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    judged = rows.selectExpr(
+        "id AS order_id",
+        "seen AS order_ts",
+        "string(user_id) AS user_id",
+        "string(nullif(user_id, -1)) AS provider_id",
+        "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 0 ELSE id END AS encounter_id",
+        "id % 3 AS dept_id",
+        "id % 97 = 0 AS is_event",
+        "if(id % 97 = 0, 4, NULL) AS action_code",
+        "named_struct('order_id', id + 1000) AS med_reorder",
+        "named_struct('order_id', id + 1000) AS proc_reorder",
+    )
+    monkeypatch.setattr(Search, "judged", lambda search, *carry: judged)
+    blank = Sources(session, empty)
+    return blank.with_frames(
+        order_log=blank["order_log"].unionByName(judged, allowMissingColumns=True),
+        encounters=rows.selectExpr("id AS encounter_id", "id % 3 AS service_code"),
+        code_names=session.range(2).selectExpr(
+            "id AS code", "'service' AS code_set", "string(id) AS code_name"
+        ),
+        providers=session.range(900).selectExpr(
+            "string(id) AS provider_id", "string(id % 7) AS provider_type"
+        ),
+    )
+
+
+def rows_sorted_per_task(result, column):
+    """Run a plan, and give the highest mean rows per task among its sorts that hold a column."""
+
+    def sizes(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from sizes(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from sizes(node.plan())
+        elif node.nodeName() == "Sort" and column in node.schema().fieldNames():
+            feed = node.child()
+            while feed.nodeName() != "ShuffleQueryStage":
+                feed = feed.children().head()
+            shuffled = feed.shuffle().metrics().apply("shuffleRecordsWritten").value()
+            yield shuffled / node.execute().getNumPartitions()
+        for at in range(node.children().size()):
+            yield from sizes(node.children().apply(at))
+
+    result.collect()
+    return max(sizes(result._jdf.queryExecution().executedPlan()), default=0)
+
+
+def test_the_cube_looks_up_services_and_roles_in_small_tasks(judged_sources):
+    cube = event_rate_cube(judged_sources.spark, judged_sources)
+    assert 0 < rows_sorted_per_task(cube, "is_event") < 2 * TASK_ROWS
+    (total,) = (row for row in cube.collect() if row.total_level == 7)
+    assert (total.order_count, total.event_count) == (160_000, 1650)
+
+
+def test_a_lookup_ignores_the_slices_of_an_earlier_window(rows):
+    hot = HotKeys.measure(rows, ["user_id"], "seen")
+    sliced = with_running(rows, hot, ["seen"], {"latest": (F.max, F.col("id"))})
+    names = rows.selectExpr("user_id", "string(user_id) AS name").distinct()
+    found = hot.look_up(sliced, names, "id")
+    assert hot.found and found.where("name = string(user_id)").count() == rows.count()
+
+
+def test_missing_and_placeholder_encounters_are_looked_up_in_small_tasks(judged_sources):
+    orders = judged_sources["order_log"].select("order_id", "encounter_id")
+    joined = join_service(orders, judged_sources, orders.count())
+    assert largest_task(joined, F.expr("count(coalesce(service, order_id))")) < 2 * TASK_ROWS
+    assert rows_of(joined) == rows_of(join_service(orders, judged_sources))
+
+
+@pytest.mark.parametrize("report", [event_rate_cube])
+def test_a_report_in_many_tasks_gives_the_defined_rows(rows, crowded, monkeypatch, report):
+    monkeypatch.setattr(hot_keys, "_FEWEST_TASK_ROWS", 100)
+    monkeypatch.setattr(hot_keys, "_MOST_TASK_ROWS", 100)
+    rows.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = report(rows.sparkSession, crowded)
+    assert_equals_sql(result.dtypes, rows_of(result), crowded, definition(report.__name__))
