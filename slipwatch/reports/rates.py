@@ -97,9 +97,7 @@ def department_event_rates(
     role = Window.partitionBy("user_role")
     role_share = F.sum("event_count").over(role) / F.sum("order_count").over(role)
     return (
-        join_role(search.judged("provider_id", "dept_id"), search.sources)
-        .groupBy("dept_id", label("user_role"))
-        .agg(*tallies())
+        _role_tallies(search.judged("provider_id", "dept_id"), search.sources, "dept_id")
         .withColumn("expected_events", F.col("order_count") * role_share)
         .groupBy("dept_id")
         .agg(*_summed_tallies(), F.sum("expected_events").alias("expected_events"))

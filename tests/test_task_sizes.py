@@ -11,7 +11,7 @@ from slipwatch.operators.hot_keys import HotKeys, outgrows_session, task_count
 from slipwatch.operators.ranges import near_ranges, with_trailing_counts
 from slipwatch.operators.sequences import NEXT, with_neighbour, with_running
 from slipwatch.plans.search import Search, eligible_orders
-from slipwatch.reports.rates import event_rate_cube
+from slipwatch.reports.rates import department_event_rates, event_rate_cube
 from slipwatch.sources.catalog import Sources
 from tests.support import assert_equals_sql, rows_of
 
@@ -182,7 +182,13 @@ def test_missing_and_placeholder_encounters_are_looked_up_in_small_tasks(judged_
     assert rows_of(joined) == rows_of(join_service(orders, judged_sources))
 
 
-@pytest.mark.parametrize("report", [event_rate_cube])
+def test_department_rates_sort_counts_rather_than_orders_to_find_roles(judged_sources):
+    departments = department_event_rates(judged_sources.spark, judged_sources)
+    assert 0 < rows_sorted_per_task(departments, "provider_id") < 2 * TASK_ROWS
+    assert sum(row.order_count for row in departments.collect()) == 160_000
+
+
+@pytest.mark.parametrize("report", [event_rate_cube, department_event_rates])
 def test_a_report_in_many_tasks_gives_the_defined_rows(rows, crowded, monkeypatch, report):
     monkeypatch.setattr(hot_keys, "_FEWEST_TASK_ROWS", 100)
     monkeypatch.setattr(hot_keys, "_MOST_TASK_ROWS", 100)
