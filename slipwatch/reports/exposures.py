@@ -15,6 +15,7 @@ from slipwatch.operators.activity import (
     with_recent_activity,
 )
 from slipwatch.operators.detection import reported_reorder
+from slipwatch.operators.hot_keys import widen
 from slipwatch.operators.ranges import join_ranges
 from slipwatch.operators.sequences import with_running
 from slipwatch.plans.search import Search
@@ -56,7 +57,8 @@ def matched_control_orders(
 
     A control was never cancelled, is no event's reorder, and is at least ``washout`` older than
     the event. Each user's controls are numbered in time order, and an event fetches the last few
-    by their numbers, so it never meets the rest.
+    by their numbers, so it never meets the rest. In both joins the events' side sets the number of
+    tasks, so the controls are not shuffled at all where the events can be broadcast.
     """
     search = Search(spark, source, study)
     hot = search.busy_users
@@ -66,7 +68,7 @@ def matched_control_orders(
     orders = stage_result(orders, "orders")
 
     events = orders.where("is_event")
-    reorders = events.selectExpr("reorder_id AS order_id")
+    reorders = widen(events.selectExpr("reorder_id AS order_id"), search.log_rows, "order_id")
     controls = orders.where("NOT is_event").join(reorders, "order_id", "left_anti")
     line = controls.unionByName(events.withColumn("order_ts", shift("order_ts", -washout)))
     positions = {"position": (F.sum, F.expr("if(is_event, 0, 1)"))}
@@ -76,10 +78,13 @@ def matched_control_orders(
     numbered = line.where("NOT is_event").selectExpr(
         "user_id", "position", "order_id AS control_id", "order_ts AS control_ts"
     )
-    return (
+    wanted = (
         line.where("is_event")
         .withColumn("control_rank", F.explode(F.sequence(F.lit(1), F.lit(per_event))))
         .withColumn("position", F.expr("position - control_rank + 1"))
+    )
+    return (
+        widen(wanted, search.log_rows, "user_id", "position")
         .join(numbered, ["user_id", "position"])
         .where(F.col("control_ts") >= shift("order_ts", washout - study.look_back))
         .select("order_id", "control_rank", "control_id", "control_ts")

@@ -11,8 +11,11 @@ from slipwatch.operators.hot_keys import HotKeys, outgrows_session, task_count
 from slipwatch.operators.ranges import near_ranges, with_trailing_counts
 from slipwatch.operators.sequences import NEXT, with_neighbour, with_running
 from slipwatch.plans.search import Search, eligible_orders
+from slipwatch.reports import exposures
+from slipwatch.reports.exposures import matched_control_orders
 from slipwatch.reports.rates import department_event_rates, event_rate_cube
 from slipwatch.sources.catalog import Sources
+from slipwatch.sources.scratch import stage_result
 from tests.support import assert_equals_sql, rows_of
 
 TASK_ROWS = 10_000
@@ -188,7 +191,22 @@ def test_department_rates_sort_counts_rather_than_orders_to_find_roles(judged_so
     assert sum(row.order_count for row in departments.collect()) == 160_000
 
 
-@pytest.mark.parametrize("report", [event_rate_cube, department_event_rates])
+def test_controls_are_screened_and_fetched_in_small_tasks(judged_sources, monkeypatch):
+    def recording(rows, purpose):
+        sizes.append(rows_sorted_per_task(rows, "order_ts"))
+        return stage_result(rows, purpose)
+
+    sizes = []
+    monkeypatch.setattr(hot_keys, "stage_result", recording)
+    monkeypatch.setattr(exposures, "stage_result", recording)
+    controls = matched_control_orders(judged_sources.spark, judged_sources)
+    assert 0 < max(sizes) < 2 * TASK_ROWS
+    assert 0 < rows_sorted_per_task(controls, "control_id") < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize(
+    "report", [event_rate_cube, department_event_rates, matched_control_orders]
+)
 def test_a_report_in_many_tasks_gives_the_defined_rows(rows, crowded, monkeypatch, report):
     monkeypatch.setattr(hot_keys, "_FEWEST_TASK_ROWS", 100)
     monkeypatch.setattr(hot_keys, "_MOST_TASK_ROWS", 100)
